@@ -95,7 +95,7 @@ def school_inequality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_students(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct students and schools per state and year, straight from Bronze."""
-    return estimates.distinct_counts(student_versions(Dataset(spark, data_dir)), *_silver(spark, data_dir, DIMENSION))
+    return estimates.distinct_counts(student_versions(Dataset.open(spark, data_dir)), *_silver(spark, data_dir, DIMENSION))
 
 
 def approx_proficiency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

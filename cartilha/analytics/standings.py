@@ -84,7 +84,7 @@ def benchmarks(silver: Tables) -> DataFrame:
             (F.col("group_size") - F.col("below") - F.col("ties") + 1).alias(f"{scope}_rank"),
             F.col("group_size").alias(f"{scope}_peers"),
         )
-        return lookup(rows, materialize(ranks), [*group, RATE])
+        return lookup(rows, ranks, [*group, RATE])
 
     states = silver.read("uf").select(*peers, "sigla_uf", F.col(RATE).alias("state_rate"))
     country = silver.read("meta_brasil").select("ano", "rede", F.col(RATE).alias("national_rate"))

@@ -4,15 +4,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartilha.functions.cleaning import integer
 from cartilha.functions.records import csv_cells
-from cartilha.operators.frames import computed_once, record, rows_of, union_all
-from cartilha.operators.joins import fits_broadcast, lookup
+from cartilha.operators.frames import computed_once, literal_frame, record, rows_of, union_all
+from cartilha.operators.joins import Lookup
 from cartilha.schema import SNAPSHOTS, Snapshot
 from cartilha.session import in_parallel
 from cartilha.sources import storage
@@ -22,6 +21,8 @@ from cartilha.sources.lake import RUN_ID_PATTERN, checked_run_id
 # Records with equal values in these columns have the same fields in the same places.
 _LAYOUT = ("run_id", "file_name", "header_line")
 
+_FIELDS = tuple(dict.fromkeys(field for table in SNAPSHOTS.values() for field in table.fields))
+
 
 def file_name(table: Snapshot) -> str:
     return f"{table.name}.csv"
@@ -36,7 +37,7 @@ def _header() -> Column:
 
 
 def _find_file(spark: SparkSession, folder: str, table: Snapshot) -> str:
-    for name in filter(None, (table.name, table.long_name)):
+    for name in table.names:
         if storage.exists(spark, path := f"{folder}/{name}.csv"):
             return path
     raise FileNotFoundError(f"{folder} lacks the file {file_name(table)}")
@@ -72,18 +73,21 @@ class Drops:
         An unsafe run id, a missing file or a missing column raises at once. Turn ``multiline`` off
         for very large single files without line breaks in their values, so that Spark can split them.
         """
-        stamp = {"run_id": F.lit(checked_run_id(run_id)), "delivered_at": F.lit(delivered_at or datetime.now(UTC))}
+        run_id, arrival = checked_run_id(run_id), F.lit(delivered_at or datetime.now(UTC))
 
-        def read(table: Snapshot) -> DataFrame:
+        def read(table: Snapshot) -> tuple[DataFrame, tuple]:
             path = _find_file(spark, folder, table)
             header = read_header(spark, path)
             require_columns(path, header, table.fields)
-            header_line = ",".join('"{}"'.format(name.replace('"', '""')) for name in header)
-            layout = {"file_name": F.lit(file_name(table)), "header_line": F.lit(header_line)}
-            return read_cells(spark, path, len(header), multiline).withColumns(stamp | layout)
+            layout = (run_id, file_name(table), ",".join('"{}"'.format(name.replace('"', '""')) for name in header))
+            labels = dict(zip(_LAYOUT, map(F.lit, layout), strict=True), delivered_at=arrival)
+            return read_cells(spark, path, len(header), multiline).withColumns(labels), (*layout, 0)
 
-        records = union_all(in_parallel(spark, read, SNAPSHOTS.values()).values())
-        return cls(records, F.col("cells"), _layouts(records))
+        files, layouts = zip(*in_parallel(spark, read, SNAPSHOTS.values()).values(), strict=True)
+        records = union_all(files)
+        counted = _layouts(records)
+        # Listing every layout once more, with no lines, keeps a file that is only a header from counting as missing.
+        return cls(records, F.col("cells"), counted.union(literal_frame(spark, layouts, counted.schema)))
 
     def verdicts(self) -> DataFrame:
         """Six rows per drop, saying what each table's file lacks and whether the drop may be loaded."""
@@ -102,7 +106,7 @@ class Drops:
             self.layouts.withColumn("header", _header())
             .select("run_id", rows_of(map(as_file_of, SNAPSHOTS.values())))
             .groupBy("run_id", "table_name")
-            .agg(F.sum("lines").alias("line_count"), F.when(F.sum("lines") > 0, missing).alias("missing_columns"))
+            .agg(F.sum("lines").alias("line_count"), F.when(F.count("missing") > 0, missing).alias("missing_columns"))
             .withColumn("run_id_valid", F.col("run_id").rlike(rf"\A{RUN_ID_PATTERN}\z"))
             .withColumn("drop_accepted", F.col("run_id_valid") & complete)
         )
@@ -114,8 +118,9 @@ class Drops:
     def reader(self, runs: DataFrame) -> DropReader:
         """A reader of the snapshot files of the drops whose ``run_id`` is in ``runs``."""
         known = self.layouts.where(F.col("file_name").isin(*map(file_name, SNAPSHOTS.values())))
-        chosen = known.join(runs, "run_id", "left_semi").select(*_LAYOUT, _header().alias("header"))
-        return DropReader(self, storage.materialize(chosen))
+        chosen = known.join(runs, "run_id", "left_semi").where(F.col("lines") > 0).withColumn("header", _header())
+        places = (F.array_position("header", field).cast("int").alias(f"_at_{field}") for field in _FIELDS)
+        return DropReader(self, Lookup(chosen.select(*_LAYOUT, F.size("header").alias("_width"), *places), _LAYOUT))
 
     def accepted(self) -> DropReader:
         """A reader of the drops that may be loaded."""
@@ -127,20 +132,19 @@ class DropReader:
     """Splits the records of the chosen ``layouts`` into Bronze rows and rejected lines."""
 
     drops: Drops
-    layouts: DataFrame
+    layouts: Lookup
 
     def rows(self, table: Snapshot, *keep: str) -> DataFrame:
         """A table's sound records in the Bronze shape, after the columns in ``keep``.
 
         Fields are found by header name. Empty fields become null, and only the year is typed.
         """
-        places = [F.array_position("header", field).cast("int").alias(f"_at_{field}") for field in table.fields]
 
         def value(field: str) -> Column:
             text = F.nullif(F.try_element_at("_cells", F.col(f"_at_{field}")), F.lit(""))
             return (integer(text) if field == "ano" else text).alias(field)
 
-        records = self._parsed(self.drops.records.where(F.col("file_name") == file_name(table)), places)
+        records = self._parsed(self.drops.records.where(F.col("file_name") == file_name(table)))
         return records.where("_sound").select(
             *keep,
             *map(value, table.fields),
@@ -151,13 +155,8 @@ class DropReader:
 
     def rejected_lines(self) -> DataFrame:
         """The lines that are not one record with as many fields as their header."""
-        return self._parsed(self.drops.records, []).where(~F.col("_sound")).select("run_id", "file_name", "data_line")
-
-    @cached_property
-    def _small(self) -> bool:
-        return fits_broadcast(self.layouts.select(*_LAYOUT))
+        return self._parsed(self.drops.records).where(~F.col("_sound")).select("run_id", "file_name", "data_line")
 
-    def _parsed(self, records: DataFrame, places: list[Column]) -> DataFrame:
-        layouts = self.layouts.select(*_LAYOUT, F.size("header").alias("_width"), *places)
-        parsed = computed_once(lookup(records, layouts, _LAYOUT, "inner", small=self._small), _cells=self.drops.cells)
+    def _parsed(self, records: DataFrame) -> DataFrame:
+        parsed = computed_once(self.layouts.join(records, "inner"), _cells=self.drops.cells)
         return parsed.withColumn("_sound", F.array_size("_cells").eqNullSafe(F.col("_width")))

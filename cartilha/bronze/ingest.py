@@ -41,7 +41,12 @@ def load_ledger(lake: Lake) -> Table:
 
 def rejected_line_table(lake: Lake) -> Table:
     schema = raw_schema(("run_id", "file_name", "data_line"))
-    return lake.table("quarantine/csv_lines", schema=schema, split_by=("run_id",), sort_by=("file_name",))
+    return lake.table("quarantine/csv_lines", schema=schema, split_by=("run_id",), gathered=True)
+
+
+def refused_drop_table(lake: Lake) -> Table:
+    """The verdicts on the drops that the latest load refused."""
+    return lake.table("quarantine/refused_drops")
 
 
 def _ledger_entries(lake: Lake, verdicts: DataFrame) -> DataFrame:
@@ -62,24 +67,26 @@ def ingest_drops(lake: Lake, drops: Drops) -> IngestReport:
     A drop enters the ledger last. From then on its run id is skipped, so a loaded run never changes.
     Before that, loading it again replaces the folders of the interrupted attempt.
     """
-    drops = drops.scanned()
+    drops, ledger, refused = drops.scanned(), load_ledger(lake), refused_drop_table(lake)
     verdicts = materialize(drops.verdicts())
     accepted = verdicts.where("drop_accepted")
-    ledger = load_ledger(lake)
     new = materialize(accepted.join(ledger.read(), "run_id", "left_anti")) if ledger.exists() else accepted
-    if not new.isEmpty():
-        reader = drops.reader(new)
+    reader = drops.reader(new)
+
+    def land(name: str) -> int:
+        rows = reader.rows(SNAPSHOTS[name]).withColumnRenamed("_run_id", "run_id")
+        return run_table(lake, name).replace_partitions(rows)
 
-        def land(name: str) -> int:
-            rows = reader.rows(SNAPSHOTS[name]).withColumnRenamed("_run_id", "run_id")
-            return run_table(lake, name).replace_partitions(rows)
+    def set_aside() -> int:
+        return rejected_line_table(lake).replace_partitions(reader.rejected_lines())
 
-        def set_aside() -> int:
-            return rejected_line_table(lake).replace_partitions(reader.rejected_lines())
+    def load() -> None:
+        if not reader.layouts.is_empty:
+            together(lake.spark, *(partial(land, name) for name in SNAPSHOTS), set_aside)
+            ledger.replace_partitions(_ledger_entries(lake, new))
 
-        together(lake.spark, *(partial(land, name) for name in SNAPSHOTS), set_aside)
-        ledger.replace_partitions(_ledger_entries(lake, new))
-    return IngestReport(ledger.read().join(accepted, "run_id", "left_semi"), verdicts.where(~F.col("drop_accepted")))
+    together(lake.spark, load, lambda: refused.replace(verdicts.where(~F.col("drop_accepted"))))
+    return IngestReport(ledger.read().join(accepted, "run_id", "left_semi"), refused.read())
 
 
 def ingest_directory(lake: Lake, path: str) -> int:

@@ -24,12 +24,12 @@ REHEARSAL_STUDENTS = 100_000
 
 def csv_contract_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each CSV drop has a safe run id, all six files and every required column."""
-    return Drops.from_lines(Dataset(spark, data_dir).read(CSV_LINES)).verdicts()
+    return Drops.from_lines(Dataset.open(spark, data_dir).read(CSV_LINES)).verdicts()
 
 
 def bronze_alunos_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The student lines of the accepted drops in the Bronze shape, whatever each file's column order."""
-    return Drops.from_lines(Dataset(spark, data_dir).read(CSV_LINES)).accepted().rows(STUDENTS, "line_id")
+    return Drops.from_lines(Dataset.open(spark, data_dir).read(CSV_LINES)).accepted().rows(STUDENTS, "line_id")
 
 
 def ingest_csv_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

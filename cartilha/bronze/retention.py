@@ -30,7 +30,8 @@ def expired_folders(table: Table, today: date, retention_days: int = RETENTION_D
     levels = table.split_by[: table.split_by.index("event_date") + 1]
     folders = storage.matching(table.spark, "/".join([table.path, *(f"{level}=*" for level in levels)]))
     last = last_expired_day(today, retention_days).isoformat()
-    return [folder for folder in folders if folder.rpartition("=")[2] <= last]
+    # Dates sort as text. Years beyond 9999 start with '+', which sorts before the digits, and a null date after them.
+    return [folder for folder in folders if "0" <= folder.rpartition("=")[2] <= last]
 
 
 class EventArchive:
@@ -42,9 +43,8 @@ class EventArchive:
 
     def __init__(self, spark: SparkSession, parent: str) -> None:
         self._folder = storage.OwnFolder(spark, parent, "events")
-        self.table = Table(
-            spark, self._folder.path, INPUT_SCHEMAS[EVENTS], split_by=("event_date",), sort_by=STUDENTS.clustering
-        )
+        layout = {"split_by": ("event_date",), "sort_by": STUDENTS.clustering, "gathered": True}
+        self.table = Table(spark, self._folder.path, INPUT_SCHEMAS[EVENTS], **layout)
 
     def expire(self, today: date, retention_days: int = RETENTION_DAYS) -> int:
         """Remove the expired days, leave the other days' files as they are, and return the number removed."""

@@ -35,6 +35,7 @@ def event_table(lake: Lake) -> Table:
         schema=typed_schema(("message_id", *EVENT_FIELDS, *LINEAGE, "commit")),
         split_by=("commit", "event_date", "ano"),
         sort_by=STUDENTS.clustering,
+        gathered=True,
     )
 
 

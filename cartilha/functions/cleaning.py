@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -77,6 +78,7 @@ _READERS = {
 }
 
 
+@cache
 def cleaned(field: str) -> Column:
     """A Bronze field as Silver holds it. A field is read the same way in every table."""
     raw = F.col(field)

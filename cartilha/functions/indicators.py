@@ -29,6 +29,11 @@ def two_decimals(value: Column) -> Column:
     return F.round(value * 100) / 100
 
 
+def mean_to_two_decimals(value: Column) -> Column:
+    """Aggregate: the rounded mean. One that lies on a half rounds up, in whatever order the values were added."""
+    return F.round(F.round(F.avg(value) * 100, 6)) / 100
+
+
 def percent(part: Column, whole: Column) -> Column:
     """100 * part / whole, or null when the whole is zero."""
     return F.try_divide(100.0 * part, whole)

@@ -18,6 +18,7 @@ from cartilha.functions.indicators import (
     NO_TARGET,
     is_present,
     is_yes,
+    mean_to_two_decimals,
     percent,
     target_for,
     target_status,
@@ -107,7 +108,7 @@ def monitor_figures(students: DataFrame) -> DataFrame:
         F.count("*").alias("alunos_recebidos"),
         present.alias("alunos_presentes"),
         two_decimals(percent(F.count_if(is_yes("alfabetizado")), present)).alias("taxa_alfabetizacao_amostra"),
-        two_decimals(F.avg(F.when(is_present(), F.col("proficiencia")))).alias("media_proficiencia"),
+        mean_to_two_decimals(F.when(is_present(), F.col("proficiencia"))).alias("media_proficiencia"),
         F.max("event_ts").alias("ultimo_evento"),
     )
 

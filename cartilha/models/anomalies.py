@@ -32,7 +32,7 @@ def _with_robust_z(rows: DataFrame, name: str, points: str, peers: Sequence[str]
         quartiles[1].alias("_median"), F.when(F.count(points) >= FEWEST_PEERS, scale).alias("_scale")
     )
     z_score = (F.col(points) - F.col("_median")) / F.col("_scale")
-    return lookup(rows, materialize(norms), peers).withColumn(name, z_score).drop("_median", "_scale")
+    return lookup(rows, norms, peers).withColumn(name, z_score).drop("_median", "_scale")
 
 
 def anomalous_results(results: DataFrame, targets: DataFrame, students: DataFrame) -> DataFrame:

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,17 +44,26 @@ def _with_history(results: DataFrame, *carried: str) -> DataFrame:
 
 
 def _with_features(rows: DataFrame, *more: Column) -> DataFrame:
-    return rows.withColumn("features", array_to_vector(F.concat("anchors", F.array(*(c.cast("double") for c in more)))))
+    return rows.withColumn("features", F.concat("anchors", F.array(*(feature.cast("double") for feature in more))))
+
+
+def _labelled(examples: DataFrame, label: Column) -> DataFrame:
+    return examples.select(array_to_vector("features").alias("features"), label.cast("double").alias("label"))
+
+
+def _linear_score(model: LinearRegressionModel | LogisticRegressionModel) -> Column:
+    """The fitted function as a plain expression, so that no model object has to be sent to the executors."""
+    terms = (F.col("features")[place] * float(weight) for place, weight in enumerate(model.coefficients.toArray()))
+    return sum(terms, F.lit(model.intercept))
 
 
 def _predict_rates(examples: DataFrame, rows: DataFrame, name: str) -> DataFrame:
     """Learn the change to the next result from ``examples``, and add the predicted rate to ``rows``."""
     if examples.isEmpty():
         return rows.withColumn(name, F.col(RATE))
-    labelled = examples.withColumn("label", F.col("next")[RATE] - F.col(RATE))
-    model = LinearRegression(solver="normal", regParam=_RIDGE).fit(labelled)
-    rate = F.round(F.col(RATE) + F.col("prediction"), _DIGITS)
-    return model.transform(rows).withColumn(name, F.least(F.greatest(rate, F.lit(0.0)), F.lit(100.0)))
+    model = LinearRegression(solver="normal", regParam=_RIDGE).fit(_labelled(examples, F.col("next")[RATE] - F.col(RATE)))
+    rate = F.round(F.col(RATE) + _linear_score(model), _DIGITS)
+    return rows.withColumn(name, F.least(F.greatest(rate, F.lit(0.0)), F.lit(100.0)))
 
 
 def forecast_rates(results: DataFrame) -> DataFrame:
@@ -87,6 +96,6 @@ def miss_probabilities(indicator: DataFrame) -> DataFrame:
     training, test = examples.where(year < test_year), examples.where(year == test_year)
     chance = F.lit(0.5)
     if not training.isEmpty():
-        model = LogisticRegression(regParam=_RIDGE).fit(training.withColumn("label", F.col("missed").cast("double")))
-        test, chance = model.transform(test), F.round(vector_to_array(F.col("probability"))[1], _DIGITS)
+        model = LogisticRegression(family="binomial", regParam=_RIDGE).fit(_labelled(training, F.col("missed")))
+        chance = F.round(1 / (1 + F.exp(-_linear_score(model))), _DIGITS)
     return test.select(year, *SERIES, target, "missed", chance.alias("miss_probability"))

@@ -110,4 +110,4 @@ def shrunken_means(students: DataFrame, steps: int = 20) -> DataFrame:
     )
     pulled = F.col("mean") + _reliability(F.col("spread"), size) * (mean - F.col("mean"))
     shrunk = F.when(F.col("noise") > 0, pulled).otherwise(mean).alias("shrunk_mean")
-    return lookup(municipalities, materialize(fitted), ["ano"]).select("ano", "id_municipio", size, mean, shrunk)
+    return lookup(municipalities, fitted, ["ano"]).select("ano", "id_municipio", size, mean, shrunk)

@@ -41,6 +41,12 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", rows_of([record(**columns)]))
 
 
+def spread(rows: DataFrame, unique_column: str) -> DataFrame:
+    """Ahead of costly work on each row, give every core some rows. A large input does so already, and stays put."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if rows.rdd.getNumPartitions() > cores else rows.repartition(cores, unique_column)
+
+
 @contextmanager
 def persisted(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the length of the block. They keep their lineage, so lost blocks are computed again."""

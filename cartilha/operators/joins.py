@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from functools import reduce
 from operator import add, and_
@@ -10,28 +9,17 @@ from operator import add, and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartilha.operators.frames import literal_frame
+from cartilha.operators.skew import SALT, HotKeys
+from cartilha.sources.storage import materialize_measured
 
 # Session setting with the largest measured size, in bytes, that is sent to every executor.
 BROADCAST_LIMIT = "spark.cartilha.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
-# Hot keys are found by counting rows in this many hash slots, which bounds the count's size.
-HASH_SLOTS = 65_536
-
 
 def _size_in_bytes(table: DataFrame) -> Column:
     texts = (F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in table.dtypes if kind == "string")
-    return F.coalesce(F.sum(reduce(add, texts, F.lit(16 * len(table.columns)).cast("long"))), F.lit(0))
-
-
-def _within_limit(table: DataFrame, size: int) -> bool:
-    return size <= int(table.sparkSession.conf.get(BROADCAST_LIMIT, str(DEFAULT_BROADCAST_LIMIT)))
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a table of scalar columns, with one Spark job, against the broadcast limit."""
-    return _within_limit(table, table.agg(_size_in_bytes(table)).first()[0])
+    return F.sum(reduce(add, texts, F.lit(16 * len(table.columns)).cast("long")))
 
 
 def join_on_values(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -41,73 +29,60 @@ def join_on_values(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
-def _salted(facts: DataFrame, table: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Add ``_salt`` to both sides, so that a key gets as many tasks as its share of the facts calls for."""
-    spark = facts.sparkSession
-    slot = F.pmod(F.xxhash64(*on), F.lit(HASH_SLOTS)).alias("_slot")
-    counts = dict(facts.groupBy(slot).count().collect())
-    fair_share = sum(counts.values()) / int(spark.conf.get("spark.sql.shuffle.partitions"))
-    hot = [(number, math.ceil(rows / fair_share)) for number, rows in counts.items() if rows > fair_share]
-    splits = F.broadcast(literal_frame(spark, hot, "_slot long, _splits int"))
-    ways = F.coalesce("_splits", F.lit(1))
-
-    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-        return side.select("*", slot).join(splits, "_slot", "left").withColumn("_salt", salt).drop("_slot", "_splits")
-
-    # The input partition salts identical rows too, and gives a retried task the same salts again.
-    return (
-        with_salt(facts, F.pmod(F.spark_partition_id(), ways)),
-        with_salt(table, F.explode(F.sequence(F.lit(0), ways - 1))),
-    )
-
+class Lookup:
+    """A table of scalar columns with one row per key, to be joined to facts of which one key may hold most.
 
-def lookup(
-    facts: DataFrame,
-    table: DataFrame,
-    on: Sequence[str],
-    how: str = "left",
-    *,
-    match_nulls: bool = False,
-    small: bool | None = None,
-) -> DataFrame:
-    """Join facts to a table with one row per key, without sending a hot key to a single task.
-
-    The table is measured first, unless the caller has done so and passes the outcome as ``small``.
-    A small table is broadcast and the facts stay where they are. Otherwise the join is shuffled,
-    with hot keys salted. ``how`` is left, inner, left_semi or left_anti.
+    The table is computed once, into the shared folder, and its size and any further ``metrics`` are
+    measured in that same pass. A small table is broadcast and the facts stay where they are.
+    Otherwise the join is shuffled, with the hot keys salted.
     """
 
-    def join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
-        return join_on_values(left, right, key, how) if match_nulls else left.join(right, list(key), how)
+    def __init__(self, table: DataFrame, on: Sequence[str], *metrics: Column, match_nulls: bool = False) -> None:
+        self.rows, (size, *self.metrics) = materialize_measured(table, _size_in_bytes(table), *metrics)
+        self.is_empty = size is None
+        self._on = list(on)
+        self._match_nulls = match_nulls
+        self._small = (size or 0) <= int(table.sparkSession.conf.get(BROADCAST_LIMIT, str(DEFAULT_BROADCAST_LIMIT)))
 
-    if fits_broadcast(table) if small is None else small:
-        return join(facts, F.broadcast(table), on)
-    return join(*_salted(facts, table, on), [*on, "_salt"]).drop("_salt")
+    def join(self, facts: DataFrame, how: str = "left") -> DataFrame:
+        """``how`` is left, inner, left_semi or left_anti."""
+        if self._small:
+            table, on = F.broadcast(self.rows), self._on
+        else:
+            hot = HotKeys(facts, self._on)
+            facts, table, on = hot.split(facts), hot.replicate(self.rows), [*self._on, SALT]
+        return join_on_values(facts, table, on, how) if self._match_nulls else facts.join(table, on, how)
 
 
 class Restriction:
     """A filter for the rows that equal some row of ``wanted`` in all of its columns; null equals null.
 
     Besides the semi-join, the range of each wanted column becomes a plain condition, with which a scan
-    can skip whole partitions and row groups. ``wanted`` is measured once, however often it is applied.
+    can skip whole partitions and row groups. ``wanted`` is computed once, however often it is applied.
     """
 
     def __init__(self, wanted: DataFrame) -> None:
-        self._keys = wanted.distinct()
+        names = wanted.columns
         instants = {name for name, kind in wanted.dtypes if kind == "timestamp"}
         # Instants travel as microseconds, since a Python datetime in local time can be ambiguous.
-        values = (F.unix_micros(name) if name in instants else F.col(name) for name in wanted.columns)
-        spans = (F.struct(F.min(value), F.max(value), F.bool_or(value.isNull())) for value in values)
-        size, *ranges = self._keys.agg(_size_in_bytes(wanted), *spans).first()
-        self._small = _within_limit(wanted, size)
+        values = (F.unix_micros(name) if name in instants else F.col(name) for name in names)
+        spans = (F.struct(F.min(value), F.max(value), F.max(value.isNull())) for value in values)
+        self._lookup = Lookup(wanted.distinct(), names, *spans, match_nulls=True)
+        self.values, self.is_empty = self._lookup.rows, self._lookup.is_empty
         self._in_range = F.lit(True)
-        for name, (*ends, has_null) in zip(wanted.columns, ranges, strict=True):
+        for name, (*ends, has_null) in zip(names, self._lookup.metrics, strict=True):
             inside = F.col(name).between(*(F.timestamp_micros(F.lit(end)) if name in instants else end for end in ends))
             self._in_range &= inside | F.isnull(name) if has_null else inside
 
     def __call__(self, rows: DataFrame) -> DataFrame:
-        near = rows.where(self._in_range)
-        return lookup(near, self._keys, self._keys.columns, "left_semi", match_nulls=True, small=self._small)
+        return self._lookup.join(rows.where(self._in_range), "left_semi")
+
+
+def lookup(
+    facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", *, match_nulls: bool = False
+) -> DataFrame:
+    """Use a ``Lookup`` once."""
+    return Lookup(table, on, match_nulls=match_nulls).join(facts, how)
 
 
 def restrict(rows: DataFrame, wanted: DataFrame) -> DataFrame:

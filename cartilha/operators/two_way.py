@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartilha.operators.frames import persisted
-from cartilha.operators.joins import fits_broadcast, lookup
+from cartilha.operators.joins import Lookup
 from cartilha.sources.storage import materialize
 
 # Computes one side's term. Its argument adds an expression up over the cells of one row, or of one column.
@@ -37,9 +37,9 @@ def alternate(
     row_term = row_step(lambda value: F.sum(value).over(in_row))
     column_term = column_step(F.sum).alias("column_term")
     with persisted(cells.repartition(*row_key).sortWithinPartitions(*row_key)) as by_row:
-        columns = by_row.select(*column_key).distinct().withColumn("column_term", F.lit(start))
-        small = fits_broadcast(columns)
+        current = by_row.withColumn("column_term", F.lit(start))
         for _ in range(passes):
-            fitted = lookup(by_row, columns, column_key, "inner", small=small).withColumn("row_term", row_term)
-            columns = materialize(fitted.groupBy(*column_key).agg(column_term))
-        return materialize(lookup(fitted.drop("column_term"), columns, column_key, "inner", small=small))
+            fitted = current.withColumn("row_term", row_term)
+            columns = Lookup(fitted.groupBy(*column_key).agg(column_term), column_key)
+            current = columns.join(by_row, "inner")
+        return materialize(columns.join(fitted.drop("column_term"), "inner"))

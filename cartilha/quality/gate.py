@@ -104,6 +104,7 @@ def daily_results_table(lake: Lake) -> Table:
         schema=StructType.fromDDL(f"{RESULT_SCHEMA}, checked_at timestamp, check_date date"),
         split_by=("check_date",),
         sort_by=("layer", "table_name", "severity"),
+        gathered=True,
     )
 
 

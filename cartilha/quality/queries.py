@@ -96,24 +96,24 @@ def dq_gold_grain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_key_defects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which load brought blank, repeated or conflicting keys into Bronze."""
-    return profiling.key_defects(Dataset(spark, data_dir))
+    return profiling.key_defects(Dataset.open(spark, data_dir))
 
 
 def dq_parse_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each load's null numbers were missing at the source or lost in typing."""
-    return profiling.parse_losses(Dataset(spark, data_dir))
+    return profiling.parse_losses(Dataset.open(spark, data_dir))
 
 
 def dq_label_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw spelling of the yes/no student fields and what Silver makes of it."""
-    return profiling.label_spellings(Dataset(spark, data_dir))
+    return profiling.label_spellings(Dataset.open(spark, data_dir))
 
 
 def snapshot_volume_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's Bronze volume against the previous load, which shows short and doubled loads."""
-    return profiling.volume_drift(Dataset(spark, data_dir))
+    return profiling.volume_drift(Dataset.open(spark, data_dir))
 
 
 def batch_freshness_slo(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each load day had all six tables ready by 06:00 UTC."""
-    return profiling.load_freshness(Dataset(spark, data_dir))
+    return profiling.load_freshness(Dataset.open(spark, data_dir))

@@ -55,6 +55,11 @@ class Snapshot:
     place: str | None
     long_name: str | None = None
 
+    @property
+    def names(self) -> tuple[str, ...]:
+        """The names under which sources deliver the table."""
+        return (self.name, self.long_name) if self.long_name else (self.name,)
+
     @property
     def values(self) -> tuple[str, ...]:
         return tuple(field for field in self.fields if field not in self.key)

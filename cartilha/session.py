@@ -1,10 +1,12 @@
-"""Spark sessions for the jobs, and helpers for sharing one session between them."""
+"""Spark sessions for the jobs, and helpers for sharing one session between them.
+
+No result depends on any setting in this module. They only make the jobs cheaper or steadier.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterator, Mapping
+from collections.abc import Callable, Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from functools import partial
 from typing import TypeVar
 
@@ -14,49 +16,67 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# No result depends on these settings; they only make the jobs cheaper.
-RECOMMENDED_SETTINGS = {
-    # The default INT96 timestamps have no min/max statistics, so time filters could skip nothing.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+_TUNING = {
+    # No event is ever too late, so streams have no watermark and keep a row per key. That has to live on disk.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Split a skewed join even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sketches are kept per year, state and network: a few hundred groups, which need no sort.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
 }
 
-# Settings for one machine, where inputs are a few small files on a local disk.
-SINGLE_MACHINE_SETTINGS = {
+# On one machine the inputs are a few small files, which are cheap to open and to list.
+_SINGLE_MACHINE_TUNING = {
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+}
+
+# For sessions that run nothing but these jobs.
+_STARTUP = {
     "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # The default INT96 timestamps have no min/max statistics, so time filters could skip nothing.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Lets all streams and stages of a run share the code that has been generated and compiled for them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+_SINGLE_MACHINE_STARTUP = {
     "spark.ui.showConsoleProgress": "false",
     "spark.driver.memory": "8g",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
-    "spark.sql.files.openCostInBytes": "1m",
+    # Without Hadoop's native library every new local file, a checksum file too, starts a chmod process.
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Djdk.lang.Process.launchMechanism=VFORK",
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
 }
 
 
+def on_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
+def tune(spark: SparkSession) -> SparkSession:
+    """Fill in the execution settings that suit the jobs. A value that the session already has is kept."""
+    wanted = dict(_TUNING)
+    if on_one_machine(spark):
+        wanted |= _SINGLE_MACHINE_TUNING | {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    for name, value in wanted.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
+
+
 def build_session(cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on the cluster that ``spark-submit`` names, or on ``cores`` local threads."""
-    chosen = dict(RECOMMENDED_SETTINGS)
-    if cores is not None:
-        chosen |= SINGLE_MACHINE_SETTINGS
-        chosen |= {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
-    return SparkSession.builder.appName("cartilha").config(map={**chosen, **(settings or {})}).getOrCreate()
-
-
-@contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those settings that the session has no own value for."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    local = {} if cores is None else _SINGLE_MACHINE_STARTUP | {"spark.master": f"local[{cores}]"}
+    builder = SparkSession.builder.appName("cartilha").config(map={**_STARTUP, **local, **(settings or {})})
+    return tune(builder.getOrCreate())
 
 
 def together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:

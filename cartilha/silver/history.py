@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from cartilha.functions.instants import period_number, utc_date
 from cartilha.operators.joins import lookup
+from cartilha.operators.skew import HotKeys
 from cartilha.operators.versions import latest_by
 from cartilha.schema import STUDENTS
 from cartilha.silver.tables import STUDENT_RANK, current_students, snapshot_versions
 from cartilha.sources.storage import materialize
 
-# A student with more versions than this has them handled in hourly stretches, by several tasks.
-VERSIONS_PER_TASK = 1_000_000
+# A hot student id with more versions than this has them handled in hourly stretches, by several tasks.
+VERSIONS_PER_TASK = 100_000
 
 _STUDENT = ("id_aluno", "ano")
 
@@ -49,7 +50,7 @@ def snapshot_changes(snapshots: DataFrame) -> DataFrame:
     )
     is_old, is_new = day == F.col("old_date"), day == F.col("new_date")
     pairs = (
-        lookup(_identified(snapshot_versions(snapshots)), materialize(compared_days), ["ano"], "inner")
+        lookup(_identified(snapshot_versions(snapshots)), compared_days, ["ano"], "inner")
         .where(is_old | is_new)
         .groupBy(*_STUDENT, "old_date", "new_date")
         .agg(_best_version(is_old).alias("old"), _best_version(is_new).alias("new"))
@@ -99,22 +100,24 @@ def version_history(versions: DataFrame, versions_per_task: int = VERSIONS_PER_T
     """One row per period in which a student's values stood unchanged. A mere redelivery opens no period."""
 
     def timeline(rows: DataFrame) -> DataFrame:
-        return latest_by(rows, (*_STUDENT, "_ingested_at"), STUDENT_RANK[1:]).select(
-            *_STUDENT, F.col("_ingested_at").alias("valid_from"), F.struct(*STUDENTS.values).alias("values")
-        )
+        return rows.select(*_STUDENT, F.col("_ingested_at").alias("valid_from"), F.struct(*STUDENTS.values).alias("values"))
 
     def published(periods: DataFrame) -> DataFrame:
         return periods.select(*STUDENTS.key, "version_no", "valid_from", "valid_to", "values.*")
 
+    def best_per_instant(rows: DataFrame) -> DataFrame:
+        return latest_by(rows, (*_STUDENT, "_ingested_at"), STUDENT_RANK[1:])
+
     def whole_histories(rows: DataFrame) -> DataFrame:
-        return published(_periods(timeline(rows), list(_STUDENT), F.lit(None)))
+        # One shuffle by student serves both the choice per instant and the numbering.
+        return published(_periods(timeline(best_per_instant(rows.repartition(*_STUDENT))), list(_STUDENT), F.lit(None)))
 
     versions = _identified(versions)
-    busy = materialize(versions.groupBy(*_STUDENT).count().where(F.col("count") > versions_per_task).drop("count"))
-    if busy.isEmpty():
+    busy = HotKeys(versions, _STUDENT, at_least=versions_per_task)
+    if not busy:
         return whole_histories(versions)
-    long_histories = published(_periods_in_stretches(timeline(lookup(versions, busy, _STUDENT, "left_semi"))))
-    return whole_histories(lookup(versions, busy, _STUDENT, "left_anti")).unionByName(long_histories)
+    long_histories = published(_periods_in_stretches(timeline(best_per_instant(versions.where(busy.is_hot())))))
+    return whole_histories(versions.where(~busy.is_hot())).unionByName(long_histories)
 
 
 def reconcile_sources(versions: DataFrame) -> DataFrame:

@@ -131,14 +131,14 @@ def silver_clustered_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The students added, removed or changed between the two latest snapshots of each year."""
-    return history.snapshot_changes(Dataset(spark, data_dir).read(STUDENTS.name))
+    return history.snapshot_changes(Dataset.open(spark, data_dir).read(STUDENTS.name))
 
 
 def student_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each student's record history, with the period in which each version was valid."""
-    return history.version_history(student_versions(Dataset(spark, data_dir)))
+    return history.version_history(student_versions(Dataset.open(spark, data_dir)))
 
 
 def batch_stream_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per municipality, the students that only snapshots or only events know, and their disagreements."""
-    return history.reconcile_sources(student_versions(Dataset(spark, data_dir)))
+    return history.reconcile_sources(student_versions(Dataset.open(spark, data_dir)))

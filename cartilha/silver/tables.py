@@ -96,7 +96,7 @@ class SilverView:
     @classmethod
     def over(cls, spark: SparkSession, data_dir: str) -> SilverView:
         """The view of a folder of input tables."""
-        return cls(Dataset(spark, data_dir))
+        return cls(Dataset.open(spark, data_dir))
 
     def read(self, name: str) -> DataFrame:
         if name not in self._plans:

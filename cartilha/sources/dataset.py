@@ -1,4 +1,4 @@
-"""Read-only input: a folder with one Parquet file or folder per table."""
+"""Read-only input: a folder with one Parquet file or folder per table, or an upstream database."""
 
 from __future__ import annotations
 
@@ -6,11 +6,23 @@ from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from cartilha.operators.frames import literal_frame
-from cartilha.schema import EVENTS, INPUT_SCHEMAS
+from cartilha.schema import EVENTS, INPUT_SCHEMAS, SNAPSHOTS
+from cartilha.session import tune
 from cartilha.sources import storage
 
+# A backlog is worked off in micro-batches of this many bytes per core, so that a stop loses little work.
+_BATCH_BYTES_PER_CORE = 512 * 1024 * 1024
+
+
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader of file streams whose micro-batches are limited by size, or else to ``files_per_batch``."""
+    if files_per_batch:
+        return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    return spark.readStream.option("maxBytesPerTrigger", _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+
 
 class Tables(Protocol):
     """Anything that hands out tables by name: an input folder, a stored layer or a computed one."""
@@ -25,6 +37,11 @@ class Dataset:
     spark: SparkSession
     folder: str
 
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> Dataset:
+        """The input of a query, which may be handed any session and so has it tuned first."""
+        return cls(tune(spark), folder)
+
     def has(self, name: str) -> bool:
         return storage.exists(self.spark, f"{self.folder}/{name}.parquet")
 
@@ -38,12 +55,24 @@ class Dataset:
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of its files, including those that are added later."""
         self._require(name)
-        reader = self.spark.readStream.schema(INPUT_SCHEMAS[name])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = file_stream(self.spark, files_per_batch).schema(INPUT_SCHEMAS[name])
         # The file source insists on a folder unless it is given a pattern, which matches a single file too.
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 
     def _require(self, name: str) -> None:
         if not self.has(name):
             raise FileNotFoundError(f"Table {name} is missing from {self.folder}")
+
+
+@dataclass(frozen=True)
+class Database:
+    """The snapshot tables of an upstream database in any of the session's catalogs, under either of their names."""
+
+    spark: SparkSession
+    name: str
+
+    def read(self, name: str) -> DataFrame:
+        for spelling in SNAPSHOTS[name].names:
+            if self.spark.catalog.tableExists(table := f"{self.name}.{spelling}"):
+                return self.spark.table(table)
+        raise FileNotFoundError(f"Table {name} is missing from {self.name}")

@@ -53,7 +53,8 @@ class Lake:
     @classmethod
     def scratch(cls, spark: SparkSession, data_dir: str) -> Lake:
         """An empty lake on top of the tables in ``data_dir`` that lasts as long as the application."""
-        return cls(spark, storage.OwnFolder.scratch(spark, "lake").path, Dataset(spark, data_dir))
+        folder = storage.OwnFolder(spark, storage.shared_folder(spark), "lake").until_exit()
+        return cls(spark, folder.path, Dataset.open(spark, data_dir))
 
     @property
     def silver(self) -> Layer:

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import json
-import re
 import tempfile
 import uuid
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from cartilha.session import on_one_machine
 
 
 def _hadoop(spark: SparkSession, class_name: str) -> Any:
@@ -58,6 +59,9 @@ def write_json(spark: SparkSession, path: str, document: Any) -> None:
         stream.write(json.dumps(document, ensure_ascii=False, indent=2).encode())
     finally:
         stream.close()
+    if system.getUri().getScheme() == "file" and system.rename(draft, location):
+        return
+    # Elsewhere a plain rename refuses to replace a file.
     rename = _hadoop(spark, "Options$Rename")
     options = spark.sparkContext._gateway.new_array(rename, 1)
     options[0] = rename.OVERWRITE
@@ -72,9 +76,9 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not on_one_machine(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="cartilha-")
+        folder = OwnFolder(spark, tempfile.gettempdir(), "cartilha").until_exit().path
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -86,6 +90,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_measured(rows: DataFrame, *metrics: Column) -> tuple[DataFrame, list[Any]]:
+    """Like ``materialize``, and also return the values of some aggregates, computed in the same pass."""
+    observation, named = Observation(), {f"metric_{place}": metric for place, metric in enumerate(metrics)}
+    stored = materialize(rows.observe(observation, *(metric.alias(name) for name, metric in named.items())))
+    values = observation.get
+    return stored, [values[name] for name in named]
+
+
 class OwnFolder:
     """A folder that this object has just created under a new name.
 
@@ -98,17 +110,15 @@ class OwnFolder:
         self._system, self._location = _resolve(spark, self._path)
         self._system.mkdirs(self._location)
 
-    @classmethod
-    def scratch(cls, spark: SparkSession, label: str) -> OwnFolder:
-        """A folder in the shared folder that lasts as long as the Spark application."""
-        folder = cls(spark, shared_folder(spark), label)
-        folder._system.deleteOnExit(folder._location)
-        return folder
-
     @property
     def path(self) -> str:
         return self._path
 
+    def until_exit(self) -> OwnFolder:
+        """Have the folder removed when the Spark application ends."""
+        self._system.deleteOnExit(self._location)
+        return self
+
     def remove_children(self, names: set[str]) -> None:
         for status in self._system.listStatus(self._location):
             if status.getPath().getName() in names:

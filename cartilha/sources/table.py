@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
-from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -28,31 +28,34 @@ class Table:
     empty and is unreadable when its build was interrupted.
 
     ``cluster_by`` orders the rows across all files of a partition, so that a reader of one value
-    skips most files. ``sort_by`` is the cheaper choice for many small partitions: each is gathered
-    into as few files as its size allows, sorted inside.
+    skips most files. ``sort_by`` orders them only inside each file, which needs no shuffle. A
+    ``gathered`` table has each partition in as few files as its size allows.
     """
 
-    SCHEMA_FILE: ClassVar[str] = "_schema.json"
-
     spark: SparkSession
     path: str
     schema: StructType | None = None
     split_by: tuple[str, ...] = ()
     cluster_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
+    gathered: bool = False
     compression: str = "zstd"
 
     def exists(self) -> bool:
         return storage.exists(self.spark, self.path if self.schema else self._schema_path)
 
-    def read(self) -> DataFrame:
-        """All rows. Files are matched to the schema by column name, and an absent column is null."""
+    def read(self, partitions: Iterable[object] = ()) -> DataFrame:
+        """All rows, or those of some values of the first split column, without listing the other folders.
+
+        Files are matched to the schema by column name, and an absent column is null.
+        """
         if self.schema and not self.exists():
             return literal_frame(self.spark, [], self.schema)
         if self._unpublished():
             raise RuntimeError(f"A rewrite of {self.path} is under way or was interrupted; let its job run to the end")
         schema = self.schema or self._recorded_schema()
-        return self.spark.read.schema(schema).parquet(self.path).select(*schema.names)
+        folders = [self.partition(value).path for value in partitions] or [self.path]
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).select(*schema.names)
 
     def partition(self, value: object) -> Table:
         """The folder of one value of the first split column, as a table of its own."""
@@ -97,7 +100,7 @@ class Table:
 
     @property
     def _schema_path(self) -> str:
-        return f"{self.path}/{self.SCHEMA_FILE}"
+        return f"{self.path}/_schema.json"
 
     @property
     def _rewrite_path(self) -> str:
@@ -118,7 +121,7 @@ class Table:
         if self.cluster_by:
             # The input partition breaks ties, so that one very large cluster spans several files.
             rows = rows.repartitionByRange(*self.split_by, *self.cluster_by, F.spark_partition_id())
-        elif self.sort_by:
+        elif self.gathered:
             rows = rows.hint("rebalance", *self.split_by)
         written = Observation()
         rows = rows.observe(written, F.count("*").alias("rows"))

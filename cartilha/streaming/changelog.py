@@ -1,15 +1,15 @@
-"""A keyed Parquet table to which a micro-batch writes only the keys that it changed."""
+"""A keyed Parquet table to which a micro-batch appends only the keys that it changed."""
 
 from __future__ import annotations
 
-import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cartilha.operators.joins import Restriction, join_on_values
+from cartilha.operators.joins import join_on_values
 from cartilha.sources import storage
 from cartilha.sources.table import Table
 
@@ -18,58 +18,80 @@ from cartilha.sources.table import Table
 class ChangeLog:
     """A full copy of the table as of one commit, and a folder of changes for each commit since.
 
-    The rows of a key are those of the last commit that names it. Every ``compact_every`` commits a
-    new full copy is written, which bounds the work of a read. A commit writes only to folders with its
-    own number, so it can be repeated, and a stop leaves all earlier commits intact.
+    Commits count from 0, and the rows of a key are those of the last commit that names it. A commit
+    writes only to folders with its own number and is announced last, so it can be repeated after a stop.
+
+    Every ``review_every`` commits, a new full copy is written if the changes have grown to a quarter
+    of the old one. So reads stay cheap, and a large table is not rewritten for a few changes.
     """
 
     spark: SparkSession
     path: str
     key: tuple[str, ...]
     split_by: tuple[str, ...] = ()
-    compact_every: int = 64
+    review_every: int = 32
 
-    def exists(self, through: int | None = None) -> bool:
-        return bool(self._numbers("full", through))
+    def exists(self) -> bool:
+        return storage.exists(self.spark, self._head_path)
 
     def commit(self, number: int, rows: DataFrame, retired: DataFrame | None = None) -> None:
         """Replace the rows of every key in ``rows``, and remove the other keys in ``retired``."""
-        copies = self._numbers("full", number - 1)
-        if not copies:
-            self._folder("full", number).replace(rows)
-            return
-        changes = rows.withColumn("_retired", F.lit(False))
-        if retired is not None:
-            changes = changes.unionByName(retired.withColumn("_retired", F.lit(True)), allowMissingColumns=True)
-        self._folder("changes", number).replace(changes)
-        if number - copies[-1] >= self.compact_every and not self._folder("full", number).exists():
-            self._folder("full", number).replace(self.read(number))
-
-    def read(self, through: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        if number == 0:
+            copies = [0]
+            self._folder(0, "full").replace(rows)
+        else:
+            copies = self._copies(number - 1)
+            changes = rows.withColumn("_retired", F.lit(False))
+            if retired is not None:
+                changes = changes.unionByName(retired.withColumn("_retired", F.lit(True)), allowMissingColumns=True)
+            self._folder(copies[-1], f"changes/_commit={number}").replace(changes)
+            if number % self.review_every == 0 and self._outgrown(copies[-1]):
+                self._folder(number, "full").replace(self._with_changes(copies[-1], number, None))
+                copies.append(number)
+        storage.write_json(self.spark, self._head_path, {"last": number, "copies": copies})
+
+    def read(self, through: int | None = None, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The table as of commit ``through``, by default the last.
 
-        ``matching`` holds wanted values of some key columns, and is applied before versions are compared.
+        ``only`` is a filter on key columns. It is applied to the files, before versions are compared.
         """
-        copies = self._numbers("full", through)
-        if not copies:
+        through = self._head()["last"] if through is None else through
+        return self._with_changes(self._copies(through)[-1], through, only)
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that neither a reader nor a repeat of the last commit needs, for their owner to remove."""
+        return [f"{self.path}/since={copy}" for copy in self._copies(self._head()["last"] - 1)[:-1]]
+
+    @property
+    def _head_path(self) -> str:
+        return f"{self.path}/_head.json"
+
+    def _head(self) -> dict:
+        head = storage.read_json(self.spark, self._head_path)
+        if head is None:
             raise FileNotFoundError(f"Nothing has been committed to {self.path}")
-        wanted = Restriction(matching) if matching is not None else lambda rows: rows
-        full = self._folder("full", copies[-1]).read()
-        later = [self._folder("changes", n).path for n in self._numbers("changes", through) if n > copies[-1]]
-        if not later:
-            return wanted(full)
-        schema = StructType(list(full.schema)).add("_retired", "boolean").add("commit", "long")
-        changes = wanted(self.spark.read.schema(schema).option("basePath", f"{self.path}/changes").parquet(*later))
-        age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("commit")))
-        changed = changes.withColumn("_age", age).where(F.col("_age") == 1).where(~F.col("_retired"))
-        unchanged = join_on_values(wanted(full), changes.select(*self.key), self.key, "left_anti")
-        return unchanged.unionByName(changed.select(*full.columns))
+        return head
+
+    def _copies(self, through: int) -> list[int]:
+        return [copy for copy in self._head()["copies"] if copy <= through]
+
+    def _folder(self, copy: int, name: str) -> Table:
+        order = tuple(column for column in self.key if column not in self.split_by)
+        return Table(self.spark, f"{self.path}/since={copy}/{name}", split_by=self.split_by, sort_by=order)
 
-    def _folder(self, kind: str, number: int) -> Table:
-        return Table(self.spark, f"{self.path}/{kind}/commit={number}", split_by=self.split_by)
+    def _outgrown(self, copy: int) -> bool:
+        full, changes = (storage.size_in_bytes(self.spark, self._folder(copy, name).path) for name in ("full", "changes"))
+        return 4 * changes >= full
 
-    def _numbers(self, kind: str, through: int | None) -> list[int]:
-        """The commits up to ``through`` whose folder of this kind is complete, in order."""
-        markers = storage.matching(self.spark, f"{self.path}/{kind}/commit=*/{Table.SCHEMA_FILE}")
-        numbers = sorted(int(re.findall(r"/commit=(\d+)/", marker)[-1]) for marker in markers)
-        return [number for number in numbers if through is None or number <= through]
+    def _with_changes(self, copy: int, through: int, only: Callable[[DataFrame], DataFrame] | None) -> DataFrame:
+        only = only or (lambda rows: rows)
+        full = only(self._folder(copy, "full").read())
+        if through == copy:
+            return full
+        schema = StructType(list(full.schema)).add("_retired", "boolean").add("_commit", "long")
+        changes = self.spark.read.schema(schema).parquet(self._folder(copy, "changes").path)
+        changes = only(changes.where(F.col("_commit") <= through))
+        age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("_commit")))
+        changed = changes.withColumn("_age", age).where(F.col("_age") == 1).where(~F.col("_retired"))
+        unchanged = join_on_values(full, changes.select(*self.key), self.key, "left_anti")
+        return unchanged.unionByName(changed.select(*full.columns))

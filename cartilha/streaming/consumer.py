@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.bronze.store import event_table
-from cartilha.operators.frames import persisted
-from cartilha.operators.joins import restrict
+from cartilha.operators.frames import persisted, spread
+from cartilha.operators.joins import Restriction
 from cartilha.schema import MESSAGE_FIELDS, raw_schema
 from cartilha.session import together
 from cartilha.sources.lake import Lake
 from cartilha.sources.table import Table
+from cartilha.streaming.changelog import ChangeLog
 from cartilha.streaming.inbox import with_message_ids
 from cartilha.streaming.messages import as_events, is_refused, is_valid, judge, mark_duplicates
 from cartilha.streaming.runner import run_stream, stream_identity
@@ -20,7 +23,7 @@ from cartilha.streaming.runner import run_stream, stream_identity
 def dead_letter_table(lake: Lake) -> Table:
     """The refused messages, untouched, each with its reason."""
     schema = raw_schema((*MESSAGE_FIELDS, "reason", "commit"))
-    return lake.table("quarantine/dead_letters", schema=schema, split_by=("commit",), sort_by=("message_id",))
+    return lake.table("quarantine/dead_letters", schema=schema, split_by=("commit",), gathered=True)
 
 
 class Consumer:
@@ -35,42 +38,54 @@ class Consumer:
         self.lake = lake
         self.name = name
         self.widened = widened
-        self.identity = stream_identity(lake, name)
+        self._identity = stream_identity(lake, name)
+        # Which commits hold messages of which delivery batch.
+        self._batches = ChangeLog(lake.spark, lake.path(f"checkpoints/{name}/batches"), ("batch_id", "commit"))
+
+    def consume(self, messages: DataFrame, every: str | None = None) -> int:
+        """Work through the messages that are new in the stream, and return the number of events landed.
 
-    def consume(self, messages: DataFrame) -> int:
-        """Work through the messages that are new in the stream, and return the number of events landed."""
-        landed = []
+        With an interval such as ``every="1 minute"``, keep consuming until the query is stopped.
+        """
+        landed = 0
 
         def on_batch(batch: DataFrame, number: int) -> None:
-            with persisted(judge(with_message_ids(batch), self.widened)) as judged:
-                landed.append(self.handle(judged, number))
+            nonlocal landed
+            with persisted(judge(spread(with_message_ids(batch), "message_id"), self.widened)) as judged:
+                landed += self.handle(judged, number)
 
-        run_stream(self.lake, self.name, messages, on_batch)
-        return sum(landed)
+        run_stream(self.lake, self.name, messages, on_batch, every)
+        return landed
 
     def handle(self, judged: DataFrame, number: int) -> int:
         """Store one micro-batch of judged messages, and return the number of events landed."""
-        marked = self.without_duplicates(judged, number)
-        return self.store(marked.where(is_valid()), marked.where(is_refused()), self.commit_name(number))
+        commit, batches = self.commit_name(number), judged.select("batch_id").distinct()
+        marked = mark_duplicates(judged, self._landed_earlier(batches, number))
+
+        def note_batches() -> None:
+            self._batches.commit(number, batches.withColumn("commit", F.lit(commit)))
+
+        return self.store(marked.where(is_valid()), marked.where(is_refused()), commit, note_batches)
 
     def commit_name(self, number: int) -> str:
-        return f"{self.identity}-{number:010d}"
+        return f"{self._identity}-{number:010d}"
 
-    def without_duplicates(self, judged: DataFrame, number: int) -> DataFrame:
-        """Fault repeated events, also where a delivery batch began in an earlier micro-batch."""
-        if number == 0:
-            return mark_duplicates(judged)
-        commit = F.col("commit")
-        earlier = event_table(self.lake).read().where((commit >= self.commit_name(0)) & (commit < self.commit_name(number)))
-        earlier = earlier.withColumnRenamed("_run_id", "batch_id")
-        return mark_duplicates(judged, restrict(earlier, judged.select("batch_id")))
-
-    def store(self, accepted: DataFrame, refused: DataFrame, commit: str) -> int:
-        landed, _ = together(self.lake.spark, lambda: self.land(accepted, commit), lambda: self.set_aside(refused, commit))
-        return landed
+    def store(self, accepted: DataFrame, refused: DataFrame, commit: str, *meanwhile: Callable[[], object]) -> int:
+        writes = (lambda: self.land(accepted, commit), lambda: self.set_aside(refused, commit))
+        return together(self.lake.spark, *writes, *meanwhile)[0]
 
     def land(self, judged: DataFrame, commit: str) -> int:
         return event_table(self.lake).partition(commit).replace(as_events(judged))
 
     def set_aside(self, judged: DataFrame, commit: str) -> int:
         return dead_letter_table(self.lake).partition(commit).replace(judged.withColumnRenamed("fault", "reason"))
+
+    def _landed_earlier(self, batches: DataFrame, number: int) -> DataFrame | None:
+        """The landed events of those delivery batches that began in an earlier micro-batch, if any did."""
+        if number == 0:
+            return None
+        of_batches = Restriction(batches)
+        commits = [row.commit for row in self._batches.read(number - 1, of_batches).select("commit").distinct().collect()]
+        if not commits:
+            return None
+        return of_batches(event_table(self.lake).read(commits).withColumnRenamed("_run_id", "batch_id"))

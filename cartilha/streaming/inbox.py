@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 
 from cartilha.functions.cleaning import number
 from cartilha.schema import EVENT_FIELDS, MESSAGE_FIELDS, STUDENTS
+from cartilha.sources.dataset import file_stream
 
 
 def read_json_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The lines of the files in ``folder`` as a stream of messages. Each file is one delivery batch."""
-    reader = spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.text(folder).select(
+    lines = file_stream(spark, files_per_batch).text(folder)
+    return lines.select(
         F.col("_metadata.file_name").alias("batch_id"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.col("_metadata.file_modification_time").alias("published_at"),

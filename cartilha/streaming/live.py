@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from cartilha.operators.frames import literal_frame, persisted
+from cartilha.operators.frames import literal_frame
 from cartilha.sources.lake import Lake
 from cartilha.sources.storage import materialize
 from cartilha.streaming.changelog import ChangeLog
@@ -49,32 +49,32 @@ class LiveSummary:
     def _members(self) -> ChangeLog:
         # Keyed by group too, so that a group can be read without looking at any other. Kept with the
         # stream's state rather than beside the summary, since members carry student and school ids.
-        key = tuple(dict.fromkeys((*self.key, *self.group)))
+        key = tuple(dict.fromkeys((*self.group, *self.key)))
         return ChangeLog(self.lake.spark, self.lake.path(f"checkpoints/{self.name}/members"), key, self.split_by)
 
     def apply(self, updates: DataFrame, number: int) -> None:
-        """Take in the new versions of some members as commit ``number``. ``updates`` is read more than once."""
+        """Take in the new versions of some members as commit ``number``.
+
+        Stored members are scanned but not shuffled: only those of the touched groups are summarised again.
+        """
         members = self._members
-        if not members.exists(number - 1):
-            members.commit(number, updates)
-            self.table.commit(number, self.summarize(members.read(number)))
+        if number == 0:
+            members.commit(0, updates)
+            self.table.commit(0, self.summarize(members.read(0)))
             return
-        touched, former_places = updates.select(*self.group), None
+        updates = materialize(updates)
+        groups, former_places = updates.select(*self.group), None
         if not set(self.group) <= set(self.key):
-            former_places = materialize(members.read(number - 1, updates.select(*self.key)).select(*members.key))
-            touched = touched.unionByName(former_places.select(*self.group))
-        touched = materialize(touched.distinct())
+            known = members.read(number - 1, Restriction(updates.select(*self.key)))
+            former_places = materialize(known.select(*members.key))
+            groups = groups.unionByName(former_places.select(*self.group))
+        touched = Restriction(groups)
         members.commit(number, updates, retired=former_places)
-        self.table.commit(number, self.summarize(members.read(number, touched)), retired=touched)
+        self.table.commit(number, self.summarize(members.read(number, touched)), retired=touched.values)
 
     def follow(self, updates: DataFrame) -> DataFrame:
         """Apply a streaming aggregation by ``key``, and return the summary once it has caught up."""
-
-        def on_batch(batch: DataFrame, number: int) -> None:
-            with persisted(batch):
-                self.apply(batch, number)
-
-        run_stream(self.lake, self.name, updates, on_batch)
+        run_stream(self.lake, self.name, updates, self.apply)
         if self.table.exists():
             return self.table.read()
         return self.summarize(literal_frame(self.lake.spark, [], updates.schema))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +15,6 @@ from cartilha.operators.frames import computed_once
 from cartilha.operators.joins import lookup
 from cartilha.operators.versions import first_by
 from cartilha.schema import EVENT_FIELDS, STUDENTS
-from cartilha.sources.storage import materialize
 
 # What can be wrong with a message, in the order in which it is looked for.
 BLANK = "blank"
@@ -55,31 +54,45 @@ def _mistyped(field: str) -> Column:
     return (_kind(field) != "VOID") & (wrong_kind | F.col(field).isNull())
 
 
-def judge(messages: DataFrame, widened: bool = False) -> DataFrame:
-    """Add the event fields of each ``payload``, and its first ``fault``, which is null for a valid event.
-
-    Fields of a faulty message are still read as far as they can be. ``sent_event_id`` is the id in
-    its JSON form, whatever its type. The ``widened`` schema ignores unknown keys and takes absent
-    fields as null. Works on streams too.
-    """
-    members = F.col("_members")
-    unpacked = {}
+@cache
+def _unpacked() -> dict[str, Column]:
+    """Each event field of the parsed ``_members`` as text, and the kind of JSON value that it was sent as."""
+    columns = {}
     for field in EVENT_FIELDS:
-        unpacked[field] = F.try_variant_get(members[field], "$", "string")
-        unpacked[f"_kind_{field}"] = F.coalesce(F.schema_of_variant(members[field]), F.lit("VOID"))
-    known = F.size(F.array_intersect(F.map_keys(members), F.lit(list(EVENT_FIELDS))))
+        value = F.col("_members")[field]
+        columns[field] = F.try_variant_get(value, "$", "string")
+        columns[f"_kind_{field}"] = F.coalesce(F.schema_of_variant(value), F.lit("VOID"))
+    return columns
+
+
+@cache
+def _typed() -> dict[str, Column]:
+    sent_event_id = F.when(_kind("event_id") != "VOID", F.to_json(F.col("_members")["event_id"]))
+    return {field: read(F.col(field)) for field, read in _READERS.items()} | {"sent_event_id": sent_event_id}
 
+
+@cache
+def _first_fault(widened: bool) -> Column:
+    members = F.col("_members")
     fault = F.when(members.isNull(), F.when(F.col("payload").rlike(r"\A\s*+\z"), BLANK).otherwise(MALFORMED))
     if not widened:
+        known = F.size(F.array_intersect(F.map_keys(members), F.lit(list(EVENT_FIELDS))))
         fault = fault.when(known < len(EVENT_FIELDS), MISSING_FIELD)
         fault = fault.when(F.size(members) > len(EVENT_FIELDS), UNKNOWN_FIELD)
     fault = fault.when(reduce(or_, (_kind(field) == "VOID" for field in REQUIRED_FIELDS)), NULL_REQUIRED)
-    fault = fault.when(reduce(or_, map(_mistyped, EVENT_FIELDS)), BAD_TYPE)
+    return fault.when(reduce(or_, map(_mistyped, EVENT_FIELDS)), BAD_TYPE)
+
+
+def judge(messages: DataFrame, widened: bool = False) -> DataFrame:
+    """Add the event fields of each ``payload``, and its first ``fault``, which is null for a valid event.
 
-    texts = computed_once(messages, _members=json_members(F.col("payload"))).withColumns(unpacked)
-    typed = texts.withColumns({field: read(F.col(field)) for field, read in _READERS.items()})
-    sent_event_id = F.when(_kind("event_id") != "VOID", F.to_json(members["event_id"])).alias("sent_event_id")
-    return computed_once(typed, fault=fault).select(*messages.columns, *EVENT_FIELDS, sent_event_id, "fault")
+    Fields of a faulty message are still read as far as they can be. ``sent_event_id`` is the id in
+    its JSON form, whatever its type. The ``widened`` schema ignores unknown keys and takes absent
+    fields as null. Works on streams too.
+    """
+    parsed = computed_once(messages, _members=json_members(F.col("payload")))
+    judged = computed_once(parsed.withColumns(_unpacked()).withColumns(_typed()), fault=_first_fault(widened))
+    return judged.select(*messages.columns, *EVENT_FIELDS, "sent_event_id", "fault")
 
 
 def is_valid() -> Column:
@@ -107,7 +120,7 @@ def mark_duplicates(judged: DataFrame, landed: DataFrame | None = None) -> DataF
         .where(F.col("_claims") > 1)
     )
     repeats = F.col("_claims").isNotNull() & ~F.col("message_id").eqNullSafe(F.col("_kept"))
-    marked = lookup(judged, materialize(contested), DELIVERY)
+    marked = lookup(judged, contested, DELIVERY)
     return marked.withColumn("fault", F.coalesce("fault", F.when(repeats, DUPLICATE))).select(*judged.columns)
 
 

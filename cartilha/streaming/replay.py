@@ -32,7 +32,7 @@ def rejudge(dead_letters: DataFrame, landed: DataFrame) -> DataFrame:
     known = restrict(landed.select("event_id"), valid.select("event_id")).distinct()
     recovered = first_by(valid, ["event_id"], _MESSAGE).join(known, "event_id", "left_anti")
     outcome = F.when(~is_valid(), STILL_INVALID).when(F.col("_recovered"), RECOVERED).otherwise(ALREADY_LANDED)
-    marks = materialize(recovered.select(*_MESSAGE, F.lit(True).alias("_recovered")))
+    marks = recovered.select(*_MESSAGE, F.lit(True).alias("_recovered"))
     return lookup(judged, marks, _MESSAGE).withColumn("outcome", outcome).drop("_recovered")
 
 

@@ -1,4 +1,4 @@
-"""Running a stream from its recorded position to the end of its input."""
+"""Running a stream from its recorded position."""
 
 from __future__ import annotations
 
@@ -8,17 +8,9 @@ from collections.abc import Callable
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
-from cartilha.session import default_settings
+from cartilha.session import tune
 from cartilha.sources.lake import Lake, checked_run_id
 
-# No event is ever too late, so there is no watermark and state has a row per key. It has to live on disk.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def stream_identity(lake: Lake, name: str) -> str:
     """A name for what the stream writes. It changes if the position is lost and batch numbers start again."""
@@ -30,8 +22,12 @@ def stream_identity(lake: Lake, name: str) -> str:
     return identity
 
 
-def run_stream(lake: Lake, name: str, stream: DataFrame, on_batch: Callable[[DataFrame, int], None]) -> None:
-    """Hand every new micro-batch and its number to ``on_batch``, then return.
+def run_stream(
+    lake: Lake, name: str, stream: DataFrame, on_batch: Callable[[DataFrame, int], None], every: str | None = None
+) -> None:
+    """Hand every new micro-batch and its number to ``on_batch``, and return at the end of the input.
+
+    With an interval such as ``every="1 minute"``, it keeps looking for input until the query is stopped.
 
     For an aggregation, a micro-batch holds the keys that it changed. Spark records the position, in
     the lake, only after ``on_batch`` has returned. After a stop it repeats the unfinished micro-batch
@@ -46,9 +42,14 @@ def run_stream(lake: Lake, name: str, stream: DataFrame, on_batch: Callable[[Dat
             errors.append(error)
             raise
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(guarded).trigger(availableNow=True)
-    with default_settings(lake.spark, _STATE_ON_DISK):
-        query = writer.option("checkpointLocation", lake.path(f"checkpoints/{checked_run_id(name)}")).start()
+    tune(lake.spark)
+    query = (
+        stream.writeStream.outputMode("update")
+        .foreachBatch(guarded)
+        .trigger(**{"processingTime": every} if every else {"availableNow": True})
+        .option("checkpointLocation", lake.path(f"checkpoints/{checked_run_id(name)}"))
+        .start()
+    )
     try:
         query.awaitTermination()
     except StreamingQueryException:

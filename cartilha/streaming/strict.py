@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.operators.frames import literal_frame
-from cartilha.operators.joins import lookup
+from cartilha.operators.joins import Restriction, lookup
 from cartilha.schema import INBOX, INPUT_SCHEMAS
 from cartilha.sources.lake import Lake
 from cartilha.streaming.consumer import Consumer
@@ -57,7 +57,7 @@ class StrictConsumer(Consumer):
 
     def handle(self, judged: DataFrame, number: int) -> int:
         self._verdicts.apply(judged.select("batch_id", "message_id", "sent_event_id", "fault"), number)
-        verdicts = self._verdicts.table.read(number, judged.select("batch_id")).select("batch_id", "accepted")
+        verdicts = self._verdicts.table.read(number, Restriction(judged.select("batch_id"))).select("batch_id", "accepted")
         if self._stop_on_refusal:
             first_refused = verdicts.where(~F.col("accepted")).agg(F.min("batch_id")).first()[0]
             if first_refused is not None:

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from cartilha.functions.cleaning import cleaned
 from cartilha.functions.indicators import AWAITED, NO_TARGET, target_for
 from cartilha.gold.products import monitor_figures, student_monitor, with_gap_and_status
-from cartilha.operators.frames import persisted
 from cartilha.schema import NETWORK_YEAR, STUDENTS
 from cartilha.silver.tables import STUDENT_COLUMNS, STUDENT_RANK, event_versions
 from cartilha.silver.upsert import weigh_against_stored
 from cartilha.sources.lake import Lake
+from cartilha.sources.storage import materialize
 from cartilha.streaming.changelog import ChangeLog
 from cartilha.streaming.live import LiveSummary, follow
 from cartilha.streaming.runner import run_stream
@@ -41,9 +41,8 @@ def follow_students(lake: Lake, events: DataFrame, snapshot_students: DataFrame)
         table.commit(0, snapshot_students.select(*STUDENT_COLUMNS, F.lit(0).cast("long").alias("deliveries")))
 
     def merge(batch: DataFrame, number: int) -> None:
-        with persisted(batch):
-            merged = weigh_against_stored(batch, table.read(through=number))
-            table.commit(number + 1, merged.select(*STUDENT_COLUMNS, "deliveries"))
+        merged = weigh_against_stored(materialize(batch), table.read(through=number))
+        table.commit(number + 1, merged.select(*STUDENT_COLUMNS, "deliveries"))
 
     run_stream(lake, "students", current_events(events), merge)
     return table.read()

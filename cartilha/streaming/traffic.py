@@ -16,7 +16,6 @@ from cartilha.operators.ranking import value_ranks
 from cartilha.schema import EVENT_FIELDS
 from cartilha.silver.tables import with_state
 from cartilha.sources.lake import Lake
-from cartilha.sources.storage import materialize
 from cartilha.streaming.live import LiveSummary, follow
 
 # The objective: this percentage of events is in Bronze within this many seconds of being made.
@@ -94,7 +93,7 @@ def upload_sittings(events: DataFrame) -> DataFrame:
         .select(*slot, F.max("opening").over(in_time).alias("session_start"))
     )
     return (
-        lookup(slotted, materialize(sittings), slot)
+        lookup(slotted, sittings, slot)
         .groupBy("id_escola", "session_start")
         .agg(
             F.max("event_ts").alias("session_end"),
