@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cartilha.analytics.microdata import weighted_rates
 from cartilha.functions.indicators import is_percentage, levels_add_up
+from cartilha.operators.frames import names_that_apply
 from cartilha.operators.joins import lookup
 from cartilha.schema import LEVELS, NETWORK_YEAR, PARTICIPATION, RATE, RESULT_KEY, SERIES
 from cartilha.sources.storage import materialize
@@ -72,6 +73,6 @@ def anomalous_results(results: DataFrame, targets: DataFrame, students: DataFram
         "implausible_participation": ~F.col(PARTICIPATION).between(LOWEST_PARTICIPATION, 100),
         "contradicts_microdata": F.abs("microdata_z") > Z_LIMIT,
     }
-    reasons = F.concat_ws(",", *(F.when(failed, reason) for reason, failed in tests.items())).alias("reasons")
+    reasons = names_that_apply(tests).alias("reasons")
     judged = rows.select(*RESULT_KEY, RATE, PARTICIPATION, "history_z", "profile_z", "microdata_z", reasons)
     return judged.where(F.col("reasons") != "")

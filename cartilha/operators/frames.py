@@ -32,6 +32,11 @@ def rows_of(records: Iterable[Column]) -> Column:
     return F.inline(F.array(*records))
 
 
+def names_that_apply(conditions: Mapping[str, Column]) -> Column:
+    """The names of the conditions that hold, in order and separated by commas; empty if none does."""
+    return F.concat_ws(",", *(F.when(condition, name) for name, condition in conditions.items()))
+
+
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that each is evaluated once per row.
 

@@ -18,10 +18,23 @@ from cartilha.functions.indicators import (
     two_decimals,
 )
 from cartilha.gold.products import PRODUCTS
-from cartilha.operators.frames import key_counts, stacked
-from cartilha.schema import LEVELS, NETWORK_YEAR, PARTICIPATION, RATE, RESULT_KEY, RESULT_TABLES, TARGET_TABLES, TARGETS
+from cartilha.operators.frames import key_counts, stacked, union_all
+from cartilha.operators.versions import latest_by
+from cartilha.schema import (
+    LEVELS,
+    NETWORK_YEAR,
+    PARTICIPATION,
+    RATE,
+    RESULT_KEY,
+    RESULT_TABLES,
+    SNAPSHOTS,
+    TARGET_TABLES,
+    TARGETS,
+    Snapshot,
+)
 from cartilha.silver.tables import DIMENSION
 from cartilha.sources.dataset import Tables
+from cartilha.sources.storage import materialize
 
 # How far, in percentage points, a target statement may be from the published rate that it repeats.
 RATE_TOLERANCE = 0.01
@@ -93,6 +106,37 @@ def rate_mismatches(results: DataFrame, targets: DataFrame) -> DataFrame:
     )
 
 
+def unmatched_targets(results: DataFrame, targets: DataFrame) -> DataFrame:
+    """The municipal networks that have results but no target statement in a year, or the reverse."""
+    key = list(NETWORK_YEAR)
+    reported, stated = results.groupBy(*key).agg(F.count("*").alias("results")), targets.select(*key)
+    sides = {
+        "no_targets": reported.join(stated, key, "left_anti"),
+        "no_results": stated.join(reported, key, "left_anti").withColumn("results", F.lit(0)),
+    }
+    return stacked(sides, "finding").select(*key, "results", "finding")
+
+
+def category_variants(silver: Tables) -> DataFrame:
+    """The grades and networks that differ from a more common one only in case or white space.
+
+    Silver keeps them apart, so each splits a series in two and misses its targets.
+    """
+
+    def categories(table: Snapshot) -> DataFrame:
+        columns = [column for column in ("serie", "rede") if column in table.fields]
+        return silver.read(table.name).unpivot([], columns, "column_name", "spelling")
+
+    alike = ["column_name", "folded"]
+    spellings = materialize(
+        union_all(map(categories, SNAPSHOTS.values()))
+        .groupBy("column_name", "spelling")
+        .agg(F.count("*").alias("row_count"), F.lower(F.regexp_replace("spelling", r"\s", "")).alias("folded"))
+    )
+    usual = latest_by(spellings, alike, ("row_count", "spelling")).select(*alike, F.col("spelling").alias("usual_spelling"))
+    return spellings.join(usual, alike).where(F.col("spelling") != F.col("usual_spelling")).drop("folded")
+
+
 def total(column: Column | str) -> Column:
     """A sum that is 0 over no rows."""
     return F.coalesce(F.sum(column), F.lit(0))

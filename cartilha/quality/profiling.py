@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartilha.functions.cleaning import LABELS, cleaned, is_blank, label, number
+from cartilha.functions.geography import region_of
 from cartilha.functions.indicators import percent
 from cartilha.functions.instants import seconds_between, utc_date, utc_midnight
-from cartilha.operators.frames import stacked
+from cartilha.operators.frames import names_that_apply, stacked
+from cartilha.operators.joins import join_on_values
 from cartilha.quality.checks import has_blank_key
-from cartilha.schema import EVENTS, SNAPSHOTS, STUDENTS, Snapshot
+from cartilha.schema import DIRECTORY_FIELDS, EVENTS, SNAPSHOTS, STUDENTS, Snapshot
+from cartilha.silver.tables import municipal_dimension
 from cartilha.sources.dataset import Tables
 
 # The hour of the day, in UTC, by which that day's data should be ready for its readers.
@@ -79,6 +82,21 @@ def label_spellings(bronze: Tables) -> DataFrame:
     )
 
 
+def directory_defects(directory: DataFrame) -> DataFrame:
+    """The municipalities whose entries contradict each other, or whose chosen entry would enrich Gold badly."""
+    variants = directory.select(*map(cleaned, DIRECTORY_FIELDS)).distinct().groupBy("id_municipio").count()
+    region = region_of(F.col("sigla_uf"))
+    tests = {
+        "conflicting_entries": F.col("count") > 1,
+        "no_name": is_blank(F.col("nome_municipio")),
+        "unknown_state": region.isNull(),
+        "wrong_region": region != F.coalesce("regiao", F.lit("")),
+    }
+    shown = ("id_municipio", "nome_municipio", "sigla_uf", "regiao", F.col("count").alias("variants"))
+    entries = join_on_values(municipal_dimension(directory), variants, ["id_municipio"])
+    return entries.select(*shown, names_that_apply(tests).alias("defects")).where(F.col("defects") != "")
+
+
 def _loads(bronze: Tables, *also: str) -> DataFrame:
     """The number of ``rows`` of each load, split further by the columns in ``also``."""
     load = ("_ingested_at", "_run_id", *also)

@@ -18,6 +18,7 @@ from cartilha.operators.frames import literal_frame
 from cartilha.quality import findings, gate, profiling
 from cartilha.quality.backfill import backfill_student_checks, backfill_table
 from cartilha.quality.checks import RESULT_SCHEMA
+from cartilha.schema import DIRECTORY
 from cartilha.silver.build import rebuild_silver
 from cartilha.silver.tables import SilverView
 from cartilha.sources.dataset import Dataset
@@ -89,6 +90,22 @@ def dq_cross_rate_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     return findings.rate_mismatches(silver.read("municipio"), silver.read("meta_municipio"))
 
 
+def dq_unmatched_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The municipal networks with results but no targets in a year, or with targets but no results."""
+    silver = SilverView.over(spark, data_dir)
+    return findings.unmatched_targets(silver.read("municipio"), silver.read("meta_municipio"))
+
+
+def dq_category_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spellings of grades and networks that split a series because Silver keeps them apart."""
+    return findings.category_variants(SilverView.over(spark, data_dir))
+
+
+def dq_directory_defects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The directory's municipalities with conflicting entries, no name, an unknown state or a wrong region."""
+    return profiling.directory_defects(Dataset.open(spark, data_dir).read(DIRECTORY))
+
+
 def dq_gold_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five Gold products tested for repeats at their declared grain."""
     return findings.gold_grain(GoldView(SilverView.over(spark, data_dir)))

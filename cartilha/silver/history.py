@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartilha.functions.instants import period_number, utc_date
+from cartilha.operators.frames import names_that_apply
 from cartilha.operators.joins import lookup
 from cartilha.operators.skew import HotKeys
 from cartilha.operators.versions import latest_by
@@ -56,7 +57,7 @@ def snapshot_changes(snapshots: DataFrame) -> DataFrame:
         .agg(_best_version(is_old).alias("old"), _best_version(is_new).alias("new"))
     )
     old, new = F.col("old"), F.col("new")
-    differing = F.concat_ws(",", *(F.when(~old[field].eqNullSafe(new[field]), field) for field in STUDENTS.values))
+    differing = names_that_apply({field: ~old[field].eqNullSafe(new[field]) for field in STUDENTS.values})
     change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
     return pairs.select(
         *STUDENTS.key,

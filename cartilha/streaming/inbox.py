@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartilha.functions.cleaning import number
+from cartilha.functions.cleaning import integer, number
 from cartilha.schema import EVENT_FIELDS, MESSAGE_FIELDS, STUDENTS
 from cartilha.sources.dataset import file_stream
 
@@ -48,7 +48,8 @@ def publish_students(students: DataFrame, folder: str, made_at: datetime | None
         "event_ts": F.lit(made_at.isoformat()),
         "event_date": F.lit(made_at.date().isoformat()),
     }
-    events = students.withColumns({field: number(F.col(field)) for field in STUDENTS.numbers} | envelope)
+    numbers = {field: number(F.col(field)) for field in STUDENTS.numbers}
+    events = students.withColumns({"ano": integer(F.col("ano").cast("string")), **numbers, **envelope})
     published = Observation()
     lines = events.select(F.to_json(F.struct(*EVENT_FIELDS), {"ignoreNullFields": "false"}))
     lines.observe(published, F.count("*").alias("rows")).write.mode("append").text(folder)

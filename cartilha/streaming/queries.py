@@ -11,6 +11,7 @@ from cartilha.silver.tables import DIMENSION, SilverView, current_students, snap
 from cartilha.sources.lake import Lake
 from cartilha.streaming import health, students, traffic
 from cartilha.streaming.consumer import Consumer, dead_letter_table
+from cartilha.streaming.inbox import publish_students, read_json_lines
 from cartilha.streaming.replay import replay_dead_letters
 from cartilha.streaming.retries import RetryingConsumer
 from cartilha.streaming.strict import StrictConsumer
@@ -32,6 +33,17 @@ def consume_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return event_table(_consumed(spark, data_dir)).read().drop("_source", "commit")
 
 
+def publish_and_consume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill the student snapshots through a JSON Lines inbox, and count what landed per year or was refused."""
+    lake = Lake.scratch(spark, data_dir)
+    publish_students(lake.history.read(STUDENTS.name), lake.path("inbox"))
+    Consumer(lake).consume(read_json_lines(spark, lake.path("inbox")))
+    landed = event_table(lake).read().select(F.lit(health.LANDED).alias("outcome"), "ano")
+    refused = dead_letter_table(lake).read().select(F.col("reason").alias("outcome"))
+    messages = landed.unionByName(refused, allowMissingColumns=True)
+    return messages.groupBy("outcome", "ano").agg(F.count("*").alias("messages"))
+
+
 def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the inbox, and return the refused messages with their reasons."""
     return dead_letter_table(_consumed(spark, data_dir)).read().select("message_id", "batch_id", "reason", "payload")
