@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cartilha.bronze.drops import file_name
 from cartilha.schema import FIRST_YEAR, SNAPSHOTS, STUDENTS, raw_schema
 from cartilha.session import in_parallel
+from cartilha.sources import storage
 from cartilha.sources.csv_files import read_csv, require_columns, write_counted_csv
 from cartilha.sources.dataset import Tables
 
@@ -48,6 +49,9 @@ def extract_tables(
         raise ValueError(f"The first year, {first_year}, lies after the last, {last_year}")
     if student_limit < 0:
         raise ValueError("The student limit cannot be negative")
+    paths = {name: f"{destination}/{file_name(SNAPSHOTS[name])}" for name in names}
+    if taken := [path for path in paths.values() if storage.exists(spark, path)]:
+        raise FileExistsError(f"An extract replaces nothing, and {taken[0]} exists")
 
     def extract(name: str) -> int:
         table, rows = SNAPSHOTS[name], source.read(name)
@@ -55,7 +59,7 @@ def extract_tables(
         rows = rows.where(F.col("ano").between(first_year, last_year)).select(*table.fields)
         if table is STUDENTS and student_limit:
             rows = _any_rows(rows, student_limit)
-        return write_counted_csv(rows if mark_empty else rows.replace("", None), f"{destination}/{file_name(table)}")
+        return write_counted_csv(rows if mark_empty else rows.replace("", None), paths[name])
 
     return in_parallel(spark, extract, names)
 

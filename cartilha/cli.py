@@ -50,8 +50,8 @@ def _upstream(spark: SparkSession, args: Namespace) -> Tables:
 def _open_drop(lake: Lake, args: Namespace) -> Drops:
     """The drop in a folder. A municipal directory that comes with it is loaded right away."""
     drops = Drops.from_folder(lake.spark, args.drop, args.run_id, multiline=args.multiline)
-    if storage.exists(lake.spark, directory := f"{args.drop}/{DIRECTORY}.csv"):
-        ingest_directory(lake, directory)
+    if storage.exists(lake.spark, file := f"{args.drop}/{DIRECTORY}.csv"):
+        ingest_directory(lake, file)
     return drops
 
 
@@ -66,6 +66,11 @@ def ingest(spark: SparkSession, args: Namespace) -> Any:
     return ingest_drops(lake, _open_drop(lake, args)).rows_per_table()
 
 
+def directory(spark: SparkSession, args: Namespace) -> Any:
+    """Replace the municipal directory with a CSV file."""
+    return {"municipalities": ingest_directory(_lake(spark, args), args.file)}
+
+
 def publish(spark: SparkSession, args: Namespace) -> Any:
     """Add the rows of a student CSV file to an inbox as events."""
     students = read_columns(spark, args.students, STUDENTS.fields)
@@ -165,6 +170,9 @@ def _parser() -> ArgumentParser:
     option = add(ingest, lake, run, csv)
     option("--drop", required=True, help="folder with the six CSV files")
 
+    option = add(directory, lake)
+    option("--file", required=True, help="CSV file of municipalities")
+
     option = add(publish)
     option("--students", required=True, help="CSV file of students")
     option("--inbox", required=True, help="folder of JSON Lines files")

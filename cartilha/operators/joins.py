@@ -51,7 +51,8 @@ class Lookup:
         else:
             hot = HotKeys(facts, self._on)
             facts, table, on = hot.split(facts), hot.replicate(self.rows), [*self._on, SALT]
-        return join_on_values(facts, table, on, how) if self._match_nulls else facts.join(table, on, how)
+        joined = join_on_values(facts, table, on, how) if self._match_nulls else facts.join(table, on, how)
+        return joined.drop(SALT)
 
 
 class Restriction:

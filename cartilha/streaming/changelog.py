@@ -48,7 +48,7 @@ class ChangeLog:
             if number % self.review_every == 0 and self._outgrown(copies[-1]):
                 self._folder(number, "full").replace(self._with_changes(copies[-1], number, None))
                 copies.append(number)
-        storage.write_json(self.spark, self._head_path, {"last": number, "copies": copies})
+        self._announce(number, copies)
 
     def read(self, through: int | None = None, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The table as of commit ``through``, by default the last.
@@ -66,6 +66,9 @@ class ChangeLog:
     def _head_path(self) -> str:
         return f"{self.path}/_head.json"
 
+    def _announce(self, number: int, copies: list[int]) -> None:
+        storage.write_json(self.spark, self._head_path, {"last": number, "copies": copies})
+
     def _head(self) -> dict:
         head = storage.read_json(self.spark, self._head_path)
         if head is None:

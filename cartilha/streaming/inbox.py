@@ -9,11 +9,16 @@ from pyspark.sql import functions as F
 
 from cartilha.functions.cleaning import integer, number
 from cartilha.schema import EVENT_FIELDS, MESSAGE_FIELDS, STUDENTS
+from cartilha.sources import storage
 from cartilha.sources.dataset import file_stream
 
 
 def read_json_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The lines of the files in ``folder`` as a stream of messages. Each file is one delivery batch."""
+    """The lines of the files in ``folder`` as a stream of messages. Each file is one delivery batch.
+
+    An inbox that nobody has published to yet is created, empty.
+    """
+    storage.make_folder(spark, folder)
     lines = file_stream(spark, files_per_batch).text(folder)
     return lines.select(
         F.col("_metadata.file_name").alias("batch_id"),
