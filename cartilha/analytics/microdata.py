@@ -74,7 +74,8 @@ def roll_up(students: DataFrame, dimension: DataFrame) -> DataFrame:
         .groupingSets([places, places[:2], places[:1]], *places)
         .agg(level.alias("level"), *(F.sum(s).alias(s) for s in sums), F.count("id_municipio").alias("municipalities"))
     )
-    return _with_estimates(totals.select("ano", "level", "regiao", "sigla_uf", *sums, "municipalities")).drop("weight_sum")
+    totals = totals.select("ano", "level", "regiao", "sigla_uf", *sums, "municipalities")
+    return _with_estimates(totals).drop("weight_sum")
 
 
 def funnel(students: DataFrame, targets: DataFrame) -> DataFrame:

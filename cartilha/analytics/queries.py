@@ -5,27 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartilha.analytics import estimates, microdata, standings, targets
-from cartilha.gold.products import INDICATOR, GoldView
-from cartilha.silver.tables import DIMENSION, SilverView, student_versions
-from cartilha.sources.dataset import Dataset
+from cartilha.gold.products import INDICATOR
+from cartilha.layers import open_bronze, open_gold, open_silver
+from cartilha.silver.tables import DIMENSION, student_versions
 
 
 def _silver(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    return list(map(SilverView.over(spark, data_dir).read, names))
+    return list(map(open_silver(spark, data_dir).read, names))
 
 
 def _indicator(spark: SparkSession, data_dir: str) -> DataFrame:
-    return GoldView(SilverView.over(spark, data_dir)).read(INDICATOR)
+    return open_gold(spark, data_dir).read(INDICATOR)
 
 
 def targets_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """The targets of all three levels as one long table by year."""
-    return targets.long_targets(SilverView.over(spark, data_dir))
+    return targets.long_targets(open_silver(spark, data_dir))
 
 
 def state_national_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """The states and the country against their targets for every year up to 2030."""
-    return targets.upper_level_horizon(SilverView.over(spark, data_dir))
+    return targets.upper_level_horizon(open_silver(spark, data_dir))
 
 
 def target_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ def persistent_critical_streaks(spark: SparkSession, data_dir: str) -> DataFrame
 
 def municipal_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each municipal rate against its state, the country and its peers."""
-    return standings.benchmarks(SilverView.over(spark, data_dir))
+    return standings.benchmarks(open_silver(spark, data_dir))
 
 
 def weighted_literacy_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +95,8 @@ def school_inequality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_students(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct students and schools per state and year, straight from Bronze."""
-    return estimates.distinct_counts(student_versions(Dataset.open(spark, data_dir)), *_silver(spark, data_dir, DIMENSION))
+    versions = student_versions(open_bronze(spark, data_dir))
+    return estimates.distinct_counts(versions, *_silver(spark, data_dir, DIMENSION))
 
 
 def approx_proficiency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 WITH bands AS (
-    SELECT ano, sigla_uf, 743 + 25 * floor((score - 743) / 25) AS band_start, count(*) AS students, sum(weight) AS weight
+    SELECT
+        ano, sigla_uf, 743 + 25 * floor((score - 743) / 25) AS band_start, count(*) AS students, sum(weight) AS weight
     FROM placed_students
     WHERE weight IS NOT NULL
     GROUP BY ALL

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from cartilha.analytics.targets import usable_results
 from cartilha.functions.indicators import CRITICAL, MET, NEAR, NO_TARGET, is_percentage, percent
-from cartilha.operators.joins import lookup
+from cartilha.operators.joins import Lookup
 from cartilha.operators.ranking import value_ranks
 from cartilha.schema import LAST_YEAR, RATE, RESULT_KEY, SERIES
+from cartilha.session import together
 from cartilha.silver.tables import DIMENSION, with_place
 from cartilha.sources.dataset import Tables
 from cartilha.sources.storage import materialize
@@ -28,7 +29,8 @@ def scoreboard(indicator: DataFrame) -> DataFrame:
 def transitions(indicator: DataFrame) -> DataFrame:
     """How many series went from each status to each other between two consecutive years."""
     in_time = Window.partitionBy(*SERIES).orderBy("ano")
-    year_before = F.when(F.lag("ano").over(in_time) == F.col("ano").cast("long") - 1, F.lag("status_meta").over(in_time))
+    consecutive = F.lag("ano").over(in_time) == F.col("ano").cast("long") - 1
+    year_before = F.when(consecutive, F.lag("status_meta").over(in_time))
     return (
         indicator.dropna(subset=RESULT_KEY)
         .select("ano", year_before.alias("from_status"), F.col("status_meta").alias("to_status"))
@@ -77,18 +79,23 @@ def benchmarks(silver: Tables) -> DataFrame:
     rates = with_place(usable_results(silver.read("municipio")), silver.read(DIMENSION), "sigla_uf")
     rates = materialize(rates.select(*RESULT_KEY, "sigla_uf", RATE))
 
-    def with_rank(rows: DataFrame, scope: str, group: list[str]) -> DataFrame:
-        ranks = value_ranks(rates, group, RATE, bucket=F.floor(F.col(RATE) * 10)).select(
-            *group,
-            RATE,
-            (F.col("group_size") - F.col("below") - F.col("ties") + 1).alias(f"{scope}_rank"),
-            F.col("group_size").alias(f"{scope}_peers"),
-        )
-        return lookup(rows, ranks, [*group, RATE])
+    def ranks(scope: str, group: list[str]) -> Lookup:
+        rank = (F.col("group_size") - F.col("below") - F.col("ties") + 1).alias(f"{scope}_rank")
+        placed = value_ranks(rates, group, RATE, bucket=F.floor(F.col(RATE) * 10))
+        return Lookup(placed.select(*group, RATE, rank, F.col("group_size").alias(f"{scope}_peers")), [*group, RATE])
+
+    def published(scope: str, table: str, key: list[str]) -> Lookup:
+        return Lookup(silver.read(table).select(*key, F.col(RATE).alias(f"{scope}_rate")), key)
 
-    states = silver.read("uf").select(*peers, "sigla_uf", F.col(RATE).alias("state_rate"))
-    country = silver.read("meta_brasil").select("ano", "rede", F.col(RATE).alias("national_rate"))
-    ranked = with_rank(with_rank(rates, "national", peers), "state", [*peers, "sigla_uf"])
-    return lookup(lookup(ranked, states, [*peers, "sigla_uf"]), country, ["ano", "rede"]).select(
-        *rates.columns, "state_rate", "national_rate", "state_rank", "national_rank", "national_peers"
+    yardsticks = together(
+        rates.sparkSession,
+        lambda: ranks("national", peers),
+        lambda: ranks("state", [*peers, "sigla_uf"]),
+        lambda: published("national", "meta_brasil", ["ano", "rede"]),
+        lambda: published("state", "uf", [*peers, "sigla_uf"]),
     )
+    compared = rates
+    for yardstick in yardsticks:
+        compared = yardstick.join(compared)
+    added = ("state_rate", "national_rate", "state_rank", "national_rank", "national_peers")
+    return compared.select(*rates.columns, *added)

@@ -18,11 +18,13 @@ from cartilha.sources.dataset import Tables
 from cartilha.sources.lake import Lake, checked_run_id
 from cartilha.sources.table import Table
 
+_FOLDER = "bronze_daily"
+
 
 def daily_table(lake: Lake, name: str) -> Table:
     table = SNAPSHOTS[name]
     return lake.table(
-        f"bronze_daily/{name}",
+        f"{_FOLDER}/{name}",
         schema=raw_schema((*table.fields, *LINEAGE, "ingest_date")),
         split_by=("ingest_date",),
         cluster_by=("ano", *table.clustering),
@@ -89,3 +91,13 @@ class DailyBronze:
         if name in SNAPSHOTS:
             return daily_table(self.lake, name).read().drop("ingest_date")
         return Bronze(self.lake).read(name)
+
+
+def is_scheduled(lake: Lake) -> bool:
+    """Whether the lake is kept by the daily cycle."""
+    return lake.has(_FOLDER)
+
+
+def lake_bronze(lake: Lake) -> Tables:
+    """The edition of Bronze that the lake keeps."""
+    return DailyBronze(lake) if is_scheduled(lake) else Bronze(lake)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -36,6 +37,12 @@ def _header() -> Column:
     return F.coalesce(csv_cells(F.col("header_line")), F.array())
 
 
+@cache
+def _cell(field: str) -> Column:
+    text = F.nullif(F.try_element_at("_cells", F.col(f"_at_{field}")), F.lit(""))
+    return (integer(text) if field == "ano" else text).alias(field)
+
+
 def _find_file(spark: SparkSession, folder: str, table: Snapshot) -> str:
     for name in table.names:
         if storage.exists(spark, path := f"{folder}/{name}.csv"):
@@ -139,15 +146,10 @@ class DropReader:
 
         Fields are found by header name. Empty fields become null, and only the year is typed.
         """
-
-        def value(field: str) -> Column:
-            text = F.nullif(F.try_element_at("_cells", F.col(f"_at_{field}")), F.lit(""))
-            return (integer(text) if field == "ano" else text).alias(field)
-
         records = self._parsed(self.drops.records.where(F.col("file_name") == file_name(table)))
         return records.where("_sound").select(
             *keep,
-            *map(value, table.fields),
+            *map(_cell, table.fields),
             F.col("delivered_at").alias("_ingested_at"),
             F.col("run_id").alias("_run_id"),
             F.lit(f"csv:{file_name(table)}").alias("_source"),

@@ -15,6 +15,7 @@ from cartilha.bronze.retention import EventArchive, is_expired
 from cartilha.functions.instants import utc_date
 from cartilha.operators.frames import literal_frame, stacked
 from cartilha.schema import CSV_LINES, EVENTS, FIRST_YEAR, LAST_YEAR, SNAPSHOTS, STUDENTS
+from cartilha.session import tune
 from cartilha.sources.dataset import Dataset
 from cartilha.sources.lake import Lake
 
@@ -24,12 +25,12 @@ REHEARSAL_STUDENTS = 100_000
 
 def csv_contract_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each CSV drop has a safe run id, all six files and every required column."""
-    return Drops.from_lines(Dataset.open(spark, data_dir).read(CSV_LINES)).verdicts()
+    return Drops.from_lines(Dataset(tune(spark), data_dir).read(CSV_LINES)).verdicts()
 
 
 def bronze_alunos_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The student lines of the accepted drops in the Bronze shape, whatever each file's column order."""
-    return Drops.from_lines(Dataset.open(spark, data_dir).read(CSV_LINES)).accepted().rows(STUDENTS, "line_id")
+    return Drops.from_lines(Dataset(tune(spark), data_dir).read(CSV_LINES)).accepted().rows(STUDENTS, "line_id")
 
 
 def ingest_csv_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +80,8 @@ def bronze_daily_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each ingestion day's last load, and count what is then stored per day and year."""
     lake = Lake.scratch(spark, data_dir)
     snapshot_daily(lake, lake.history)
-    stored = stacked({name: daily_table(lake, name).read().select("ingest_date", "ano", "_run_id") for name in SNAPSHOTS})
+    load = ("ingest_date", "ano", "_run_id")
+    stored = stacked({name: daily_table(lake, name).read().select(*load) for name in SNAPSHOTS})
     days = stored.groupBy("table_name", "ingest_date", "ano", F.col("_run_id").alias("run_id"))
     return days.agg(F.count("*").alias("row_count"))
 

@@ -7,8 +7,10 @@ from datetime import date, timedelta
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from cartilha.bronze.store import LAST_EXPIRED_DAY, event_table
 from cartilha.schema import EVENTS, INPUT_SCHEMAS, STUDENTS
 from cartilha.sources import storage
+from cartilha.sources.lake import Lake
 from cartilha.sources.table import Table
 
 RETENTION_DAYS = 365
@@ -34,11 +36,20 @@ def expired_folders(table: Table, today: date, retention_days: int = RETENTION_D
     return [folder for folder in folders if "0" <= folder.rpartition("=")[2] <= last]
 
 
+def expire_events(lake: Lake, today: date, retention_days: int = RETENTION_DAYS) -> list[str]:
+    """Withdraw the expired days from everything that is built from the lake's Bronze from now on.
+
+    Returns their folders, which earlier runs wrote, for the owner or a storage lifecycle rule to remove.
+    """
+    lake.write_json(LAST_EXPIRED_DAY, last_expired_day(today, retention_days).isoformat())
+    return expired_folders(event_table(lake), today, retention_days)
+
+
 class EventArchive:
     """Events stored by day in a new folder, from which the archive removes the expired days.
 
-    The library deletes only what it has itself written in the same run. For a table from an earlier
-    run, ``expired_folders`` names what its owner or a storage lifecycle rule should remove.
+    The library deletes only what it has itself written in the same run. For the events of earlier
+    runs there is ``expire_events``.
     """
 
     def __init__(self, spark: SparkSession, parent: str) -> None:

@@ -5,7 +5,7 @@ WITH expected AS (
 files AS (
     SELECT
         run_id, table_name, count(*) AS lines,
-        list_distinct(flatten(list(DISTINCT [name FOR name IN fields IF NOT list_contains(coalesce(header, []), name)])))
+        list_distinct(flatten(list([name FOR name IN fields IF NOT list_contains(coalesce(header, []), name)])))
             AS missing
     FROM csv_records
     JOIN source_fields ON file_name = table_name || '.csv'

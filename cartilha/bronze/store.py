@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cartilha.operators.frames import literal_frame, union_all
 from cartilha.schema import (
@@ -21,6 +23,8 @@ from cartilha.schema import (
 from cartilha.sources.lake import Lake
 from cartilha.sources.table import Table
 
+LAST_EXPIRED_DAY = "bronze_stream/last_expired_day.json"
+
 
 def run_table(lake: Lake, name: str) -> Table:
     """All loads of a snapshot table, in folders by run and year. Runs may differ in their columns."""
@@ -29,7 +33,7 @@ def run_table(lake: Lake, name: str) -> Table:
 
 
 def event_table(lake: Lake) -> Table:
-    """The landed events. Each micro-batch has its own ``commit`` folder, which a repeat of it replaces."""
+    """The landed events. Each micro-batch has its own ``commit`` folder, which never changes once complete."""
     return lake.table(
         f"bronze_stream/{STUDENTS.name}",
         schema=typed_schema(("message_id", *EVENT_FIELDS, *LINEAGE, "commit")),
@@ -45,7 +49,10 @@ def directory_table(lake: Lake) -> Table:
 
 @dataclass(frozen=True)
 class Bronze:
-    """Everything that a lake knows: its earlier history, if any, and what has been landed since."""
+    """Everything that a lake knows: its earlier history, if any, and what has been landed since.
+
+    Events that have been expired are left out.
+    """
 
     lake: Lake
 
@@ -57,8 +64,11 @@ class Bronze:
         schema = INPUT_SCHEMAS[name]
         landed = event_table(self.lake) if name == EVENTS else run_table(self.lake, name)
         if landed.exists():
-            parts.append(landed.read().withColumnRenamed("run_id", "_run_id").select(*schema.names))
-        return union_all(parts) if parts else literal_frame(self.lake.spark, [], schema)
+            parts.append(landed.read().withColumnRenamed("run_id", "_run_id").selectExpr(*schema.names))
+        rows = union_all(parts) if parts else literal_frame(self.lake.spark, [], schema)
+        if name == EVENTS and (day := self.lake.read_json(LAST_EXPIRED_DAY)):
+            return rows.where(F.col("event_date") > date.fromisoformat(day))
+        return rows
 
     def _directory(self, earlier: list[DataFrame]) -> DataFrame:
         """The directory has no versions: one that was loaded into the lake supersedes the history's."""

@@ -11,12 +11,12 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from cartilha.bronze.daily import Load
+from cartilha.bronze.daily import Load, is_scheduled, lake_bronze
 from cartilha.bronze.drops import Drops
 from cartilha.bronze.extract import extract_tables
 from cartilha.bronze.ingest import ingest_directory, ingest_drops
-from cartilha.bronze.retention import RETENTION_DAYS, expired_folders
-from cartilha.bronze.store import Bronze, event_table
+from cartilha.bronze.retention import RETENTION_DAYS, expire_events
+from cartilha.bronze.store import event_table
 from cartilha.catalog import QUERIES
 from cartilha.gold.build import export_indicator, rebuild_gold
 from cartilha.plans.daily_run import STAGES, DailyCycle
@@ -26,10 +26,12 @@ from cartilha.quality.gate import QualityFailure, enforce_gate
 from cartilha.schema import DIRECTORY, FIRST_YEAR, STUDENTS
 from cartilha.session import build_session
 from cartilha.silver.build import rebuild_silver
+from cartilha.silver.tables import DIMENSION
 from cartilha.sources import storage
 from cartilha.sources.csv_files import read_columns
 from cartilha.sources.dataset import Database, Dataset, Tables
 from cartilha.sources.lake import Lake, new_run_id
+from cartilha.streaming import students, traffic
 from cartilha.streaming.consumer import Consumer
 from cartilha.streaming.inbox import publish_students, read_json_lines
 from cartilha.streaming.replay import replay_dead_letters
@@ -38,6 +40,18 @@ from cartilha.streaming.strict import BatchRefused, StrictConsumer
 
 Command = Callable[[SparkSession, Namespace], Any]
 
+# Each live table's job, and the Silver tables that it takes besides the events.
+_LIVE_TABLES = {
+    "events": (traffic.follow_events,),
+    "hourly-volume": (traffic.follow_hourly_volume, DIMENSION),
+    "upload-sittings": (traffic.follow_upload_sittings,),
+    "latency-objective": (traffic.follow_latency_objective,),
+    "latency-percentiles": (traffic.follow_latency_percentiles,),
+    "monitor": (students.follow_monitor, DIMENSION),
+    "target-status": (students.follow_target_status, "meta_municipio"),
+    "stale-overwrites": (students.follow_stale_overwrites,),
+}
+
 
 def _lake(spark: SparkSession, args: Namespace) -> Lake:
     return Lake(spark, args.lake, Dataset(spark, args.history) if args.history else None)
@@ -73,8 +87,8 @@ def directory(spark: SparkSession, args: Namespace) -> Any:
 
 def publish(spark: SparkSession, args: Namespace) -> Any:
     """Add the rows of a student CSV file to an inbox as events."""
-    students = read_columns(spark, args.students, STUDENTS.fields)
-    return {"published": publish_students(students.limit(args.events) if args.events else students, args.inbox)}
+    rows = read_columns(spark, args.students, STUDENTS.fields)
+    return {"published": publish_students(rows.limit(args.events) if args.events else rows, args.inbox)}
 
 
 def consume(spark: SparkSession, args: Namespace) -> Any:
@@ -88,20 +102,27 @@ def consume(spark: SparkSession, args: Namespace) -> Any:
     return {"landed": StrictConsumer(lake, stop_on_refusal=args.on_error == "stop").consume(messages, args.every)}
 
 
+def follow(spark: SparkSession, args: Namespace) -> Any:
+    """Bring a live table up to date with the events that have landed."""
+    lake, (job, *silver_tables) = _lake(spark, args), _LIVE_TABLES[args.table]
+    return {"rows": job(lake, event_table(lake).stream(), *map(lake.silver.read, silver_tables)).count()}
+
+
 def replay(spark: SparkSession, args: Namespace) -> Any:
     """Land the dead letters that the widened event schema accepts."""
-    return dict(replay_dead_letters(_lake(spark, args), args.scheduled).groupBy("outcome").count().collect())
+    return dict(replay_dead_letters(_lake(spark, args)).groupBy("outcome").count().collect())
 
 
 def silver(spark: SparkSession, args: Namespace) -> Any:
     """Rebuild Silver from Bronze."""
     lake = _lake(spark, args)
-    return rebuild_silver(lake, Bronze(lake))
+    return rebuild_silver(lake, lake_bronze(lake), scheduled=is_scheduled(lake))
 
 
 def gold(spark: SparkSession, args: Namespace) -> Any:
     """Rebuild Gold from Silver."""
-    return rebuild_gold(_lake(spark, args))
+    lake = _lake(spark, args)
+    return rebuild_gold(lake, clustered=is_scheduled(lake))
 
 
 def export(spark: SparkSession, args: Namespace) -> Any:
@@ -130,9 +151,9 @@ def daily(spark: SparkSession, args: Namespace) -> Any:
     return cycle.run_stage(args.stage) if args.stage else cycle.run()
 
 
-def expired(spark: SparkSession, args: Namespace) -> Any:
-    """List the folders of landed events that are past retention."""
-    return expired_folders(event_table(_lake(spark, args)), args.today, args.days)
+def expire(spark: SparkSession, args: Namespace) -> Any:
+    """Withdraw the events that are past retention from Bronze, and list their folders for removal."""
+    return expire_events(_lake(spark, args), args.today, args.days)
 
 
 def query(spark: SparkSession, args: Namespace) -> Any:
@@ -183,10 +204,10 @@ def _parser() -> ArgumentParser:
     option("--on-error", choices=("set-aside", "retry", "refuse-batch", "stop"), default="set-aside")
     option("--every", help="keep running, and look for new files at this interval, such as '1 minute'")
 
-    option = add(replay, lake)
-    option("--scheduled", action="store_true", help="the lake is kept by the daily cycle")
+    option = add(follow, lake)
+    option("table", choices=_LIVE_TABLES)
 
-    for command in (silver, gold, export):
+    for command in (replay, silver, gold, export):
         add(command, lake)
 
     option = add(quality, lake, run)
@@ -199,13 +220,13 @@ def _parser() -> ArgumentParser:
     option = add(daily, lake, run, upstream)
     option("--stage", choices=STAGES)
 
-    option = add(expired, lake)
+    option = add(expire, lake)
     option("--today", type=date.fromisoformat, default=datetime.now(UTC).date())
     option("--days", type=int, default=RETENTION_DAYS)
 
     option = add(query)
     option("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))
-    option("--tables", required=True, help="folder of input tables")
+    option("--tables", required=True, help="folder of input tables or, for a read-only query, the root of a lake")
     option("--output", required=True)
     return parser
 

@@ -48,7 +48,7 @@ def rebuild_gold(lake: Lake, clustered: bool = False) -> dict[str, int]:
     """Replace all products and the preview from the stored Silver, and return the rows per product."""
     view = GoldView(lake.silver)
     # Planned up front, so that an unfinished Silver stops the job before any product is touched.
-    plans = {name: stamped(view.read(name)) for name in PRODUCTS}
+    plans = in_parallel(lake.spark, lambda name: stamped(view.read(name)), PRODUCTS)
 
     def write(name: str) -> int:
         rows = gold_table(lake, name, clustered).replace(plans[name])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cartilha.gold import build
 from cartilha.gold.products import INDICATOR, MONITOR, PRODUCTS, municipal_evolution, state_summary
 from cartilha.gold.refresh import refresh_monitor
+from cartilha.layers import open_silver
 from cartilha.operators.frames import stacked
 from cartilha.schema import INBOX, TARGETS
 from cartilha.silver.build import rebuild_silver
@@ -53,13 +54,13 @@ def gold_monitoramento_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_evolucao_serie(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change of each municipality's literacy rate, with every grade compared only with itself."""
-    silver = SilverView.over(spark, data_dir)
+    silver = open_silver(spark, data_dir)
     return municipal_evolution(silver.read("municipio"), silver.read(DIMENSION), by_grade=True)
 
 
 def gold_resumo_uf_all_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state summary with a target and a gap in every year that has one, not only in 2024."""
-    silver = SilverView.over(spark, data_dir)
+    silver = open_silver(spark, data_dir)
     return state_summary(silver.read("uf"), silver.read("meta_uf"), TARGETS)
 
 

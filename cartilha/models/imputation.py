@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.functions.indicators import is_present
-from cartilha.operators.joins import lookup
+from cartilha.operators.joins import Lookup, lookup
 from cartilha.schema import STUDENTS
-from cartilha.sources.storage import materialize
+from cartilha.session import in_parallel
+from cartilha.sources.storage import materialize, materialize_measured
 
 # A group's mean is blended with the wider mean as if that came from this many more students. It is
 # fixed rather than fitted, because a fitted value would carry every student's own score.
@@ -20,6 +21,26 @@ _GROUPS = {
     "municipality": ("id_municipio",),
     "school": ("id_municipio", "id_escola"),
 }
+# The students of one class belong to the same groups.
+_CLASS = ("ano", "id_municipio", "id_escola", "serie", "rede")
+
+
+def _group_totals(students: DataFrame) -> DataFrame:
+    """Per class: the number and the sum of the observed scores in each of its groups, and in all."""
+
+    def totals(name: str) -> list[Column]:
+        return [F.sum(figure).alias(f"{name}_{figure}") for figure in ("size", "sum")]
+
+    per_class = students.groupBy(*_CLASS).agg(F.count("observed").alias("size"), F.sum("observed").alias("sum"))
+    classes, (size, points) = materialize_measured(per_class.fillna(0, ["sum"]), *totals("all"))
+
+    def by_group(name: str) -> Lookup:
+        return Lookup(classes.groupBy(*_GROUPS[name]).agg(*totals(name)), _GROUPS[name], match_nulls=True)
+
+    enriched = classes.select(*_CLASS, F.lit(size or 0).alias("all_size"), F.lit(points or 0.0).alias("all_sum"))
+    for group in in_parallel(students.sparkSession, by_group, _GROUPS).values():
+        enriched = group.join(enriched)
+    return enriched
 
 
 def impute_scores(students: DataFrame) -> DataFrame:
@@ -30,15 +51,9 @@ def impute_scores(students: DataFrame) -> DataFrame:
     so the error on the observed scores is an honest measure of the error on the missing ones.
     """
     observed = F.col("observed")
-    columns = dict.fromkeys((*STUDENTS.key, *(column for group in _GROUPS.values() for column in group)))
-    rows = materialize(students.select(*columns, F.when(is_present(), F.col("proficiencia")).alias("observed")))
-
-    def totals(name: str) -> list[Column]:
-        return [F.count(observed).alias(f"{name}_size"), F.coalesce(F.sum(observed), F.lit(0.0)).alias(f"{name}_sum")]
-
-    enriched = rows.withColumns({name: F.lit(value) for name, value in rows.agg(*totals("all")).first().asDict().items()})
-    for name, group in _GROUPS.items():
-        enriched = lookup(enriched, rows.groupBy(*group).agg(*totals(name)), group, match_nulls=True)
+    score = F.when(is_present(), F.col("proficiencia")).alias("observed")
+    rows = materialize(students.select("id_aluno", *_CLASS, score))
+    enriched = lookup(rows, _group_totals(rows), _CLASS, match_nulls=True)
 
     def mean_of_others(name: str, wider_mean: Column | None = None) -> Column:
         points = F.col(f"{name}_sum") - F.coalesce(observed, F.lit(0.0))

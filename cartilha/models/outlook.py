@@ -61,7 +61,8 @@ def _predict_rates(examples: DataFrame, rows: DataFrame, name: str) -> DataFrame
     """Learn the change to the next result from ``examples``, and add the predicted rate to ``rows``."""
     if examples.isEmpty():
         return rows.withColumn(name, F.col(RATE))
-    model = LinearRegression(solver="normal", regParam=_RIDGE).fit(_labelled(examples, F.col("next")[RATE] - F.col(RATE)))
+    changes = _labelled(examples, F.col("next")[RATE] - F.col(RATE))
+    model = LinearRegression(solver="normal", regParam=_RIDGE).fit(changes)
     rate = F.round(F.col(RATE) + _linear_score(model), _DIGITS)
     return rows.withColumn(name, F.least(F.greatest(rate, F.lit(0.0)), F.lit(100.0)))
 

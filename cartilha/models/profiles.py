@@ -9,18 +9,20 @@ from pyspark.sql import functions as F
 
 from cartilha.functions.indicators import levels_add_up
 from cartilha.schema import LEVELS, RESULT_KEY
-from cartilha.sources.storage import materialize
+from cartilha.sources.storage import materialize_measured
 
-_POINTS_PER_TASK = 1_000_000
+_POINTS_PER_TASK = 50_000
 
 
 def cluster_profiles(results: DataFrame, clusters: int = 5, seed: int = 0) -> DataFrame:
     """The k-means cluster of each complete level profile, and its distance from that cluster's mean."""
-    points = materialize(results.dropna(subset=LEVELS).where(levels_add_up()).select(*RESULT_KEY, *LEVELS))
+    complete = results.dropna(subset=LEVELS).where(levels_add_up()).select(*RESULT_KEY, *LEVELS)
+    points, (count,) = materialize_measured(complete, F.count("*"))
     points = points.withColumn("features", array_to_vector(F.array(*LEVELS)))
-    if count := points.count():
+    if count:
         # K-means draws its first centres partition by partition, so a repeatable fit needs a fixed layout.
-        in_fixed_order = points.repartition(count // _POINTS_PER_TASK + 1, *RESULT_KEY).sortWithinPartitions(*RESULT_KEY)
+        tasks = count // _POINTS_PER_TASK + 1
+        in_fixed_order = points.repartition(tasks, *RESULT_KEY).sortWithinPartitions(*RESULT_KEY)
         model = KMeans(k=clusters, seed=seed, maxIter=40, tol=0.02, predictionCol="cluster").fit(in_fixed_order)
         assigned = model.transform(points)
     else:

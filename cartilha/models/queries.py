@@ -4,53 +4,54 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartilha.gold.products import INDICATOR, GoldView
+from cartilha.gold.products import INDICATOR
+from cartilha.layers import open_gold, open_silver
 from cartilha.models import anomalies, calibration, imputation, outlook, profiles, uncertainty
-from cartilha.silver.tables import DIMENSION, SilverView
+from cartilha.silver.tables import DIMENSION
 
 
 def bootstrap_rate_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error margins for each state's weighted literacy rate, from resampling whole schools."""
-    silver = SilverView.over(spark, data_dir)
+    silver = open_silver(spark, data_dir)
     return uncertainty.rate_intervals(silver.read("alunos"), silver.read(DIMENSION))
 
 
 def shrunken_municipal_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Municipal mean scores, steadied by pulling those of small municipalities toward the common mean."""
-    return uncertainty.shrunken_means(SilverView.over(spark, data_dir).read("alunos"))
+    return uncertainty.shrunken_means(open_silver(spark, data_dir).read("alunos"))
 
 
 def rake_student_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sampling weights calibrated for absence, by municipality and by network."""
-    return calibration.rake_weights(SilverView.over(spark, data_dir).read("alunos"))
+    return calibration.rake_weights(open_silver(spark, data_dir).read("alunos"))
 
 
 def booklet_difficulty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether some booklets score higher than others, apart from the schools that received them."""
-    return calibration.booklet_means(SilverView.over(spark, data_dir).read("alunos"))
+    return calibration.booklet_means(open_silver(spark, data_dir).read("alunos"))
 
 
 def predict_target_miss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each municipality's chance of missing its latest target, learned from earlier years."""
-    return outlook.miss_probabilities(GoldView(SilverView.over(spark, data_dir)).read(INDICATOR))
+    return outlook.miss_probabilities(open_gold(spark, data_dir).read(INDICATOR))
 
 
 def forecast_municipal_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next year's municipal literacy rates, with a backtest on the latest known year."""
-    return outlook.forecast_rates(SilverView.over(spark, data_dir).read("municipio"))
+    return outlook.forecast_rates(open_silver(spark, data_dir).read("municipio"))
 
 
 def cluster_level_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Municipal results grouped into five types by their spread over the nine performance levels."""
-    return profiles.cluster_profiles(SilverView.over(spark, data_dir).read("municipio"))
+    return profiles.cluster_profiles(open_silver(spark, data_dir).read("municipio"))
 
 
 def impute_missing_proficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated scores for absent and unscored students, from their school, municipality, grade and network."""
-    return imputation.impute_scores(SilverView.over(spark, data_dir).read("alunos"))
+    return imputation.impute_scores(open_silver(spark, data_dir).read("alunos"))
 
 
 def anomalous_municipal_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published results that look implausible beside their history, levels, participation or students."""
-    silver = SilverView.over(spark, data_dir)
+    silver = open_silver(spark, data_dir)
     return anomalies.anomalous_results(silver.read("municipio"), silver.read("meta_municipio"), silver.read("alunos"))

@@ -37,6 +37,8 @@ def rate_intervals(students: DataFrame, dimension: DataFrame, resamples: int = 4
     rates = (
         with_state(schools, dimension)
         .withColumn("ticket", F.xxhash64(F.lit(seed), *school))
+        # Spark sizes tasks by their input, and cannot know that each of these rows becomes hundreds.
+        .repartition(students.sparkSession.sparkContext.defaultParallelism, "ticket")
         .withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
         .withColumn("ticket", F.xxhash64("ticket", "resample"))
         .withColumn("times", F.when(is_original, 1).otherwise(draws))

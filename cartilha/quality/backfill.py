@@ -11,9 +11,9 @@ from pyspark.sql.types import StructType
 
 from cartilha.functions.indicators import contradicts_cutoff
 from cartilha.functions.instants import utc_date
+from cartilha.operators.joins import lookup
 from cartilha.operators.versions import latest_by
 from cartilha.quality.checks import has_blank_key
-from cartilha.quality.findings import total
 from cartilha.schema import STUDENTS
 from cartilha.silver.tables import DIMENSION, STUDENT_RANK, SilverView, student_versions
 from cartilha.sources.dataset import Tables
@@ -34,27 +34,26 @@ def student_checks_by_day(versions: DataFrame, dimension: DataFrame, days: Itera
     Rather than rebuilding the students once per day, each version gets the span of days on which it
     was current. Spans are counted first, and only those counts are spread over their days.
     """
-    calendar = F.lit(sorted(set(days))).cast("array<date>")
-    first_day = F.array_min(F.filter(calendar, lambda day: day >= utc_date("_ingested_at")))
-    seen = versions.withColumn("since", first_day)
+    in_time = Window.partitionBy("id_aluno", "ano").orderBy("since")
+    daily = latest_by(versions.withColumn("since", utc_date("_ingested_at")), (*STUDENTS.key, "since"), STUDENT_RANK)
     spans = (
-        latest_by(seen, (*STUDENTS.key, "since"), STUDENT_RANK)
-        .select(*STUDENTS.key, "since", "id_municipio", contradicts_cutoff().alias("conflict"))
-        .withColumn("until", F.lead("since").over(Window.partitionBy("id_aluno", "ano").orderBy(F.asc_nulls_last("since"))))
-        .groupBy("since", "until", "id_municipio")
+        lookup(daily, dimension.select("id_municipio", F.lit(True).alias("listed")), ["id_municipio"])
+        .select(*STUDENTS.key, "since", "listed", contradicts_cutoff().alias("conflict"))
+        .withColumn("until", F.lead("since").over(in_time))
+        .groupBy("since", "until")
         .agg(
             F.count("*").alias("row_count"),
             F.count_if(has_blank_key(STUDENTS.key)).alias("null_keys"),
+            F.count_if(F.isnull("listed")).alias("orphans"),
             F.count_if("conflict").alias("cutoff_conflicts"),
         )
     )
-    covered = F.filter(calendar, lambda day: (day >= F.col("since")) & (F.isnull("until") | (day < F.col("until"))))
+    day = F.col("as_of_date")
     return (
-        spans.join(dimension.select("id_municipio", F.lit(True).alias("listed")), "id_municipio", "left")
-        .withColumn("orphans", F.when(F.isnull("listed"), F.col("row_count")))
-        .select(F.explode(covered).alias("as_of_date"), *_COUNTS)
-        .groupBy("as_of_date")
-        .agg(*(total(count).alias(count) for count in _COUNTS))
+        spans.withColumn("as_of_date", F.explode(F.lit(sorted(set(days))).cast("array<date>")))
+        .where((day >= F.col("since")) & (F.isnull("until") | (day < F.col("until"))))
+        .groupBy(day)
+        .agg(*(F.sum(count).alias(count) for count in _COUNTS))
     )
 
 

@@ -1,8 +1,7 @@
-"""The quality checks, and their evaluation in a single Spark query."""
+"""The quality checks and their evaluation."""
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cache, reduce
@@ -17,6 +16,7 @@ from cartilha.gold.products import INDICATOR, PRODUCTS
 from cartilha.operators.frames import key_counts, record, rows_of, union_all
 from cartilha.quality.findings import MUNICIPAL_TABLES, RATE_TOLERANCE, rate_mismatches, unlisted
 from cartilha.schema import LITERACY_CUTOFF, PARTICIPATION, RATE, RESULT_TABLES, SNAPSHOTS, TARGET_TABLES, TARGETS
+from cartilha.session import in_parallel
 from cartilha.silver.tables import DIMENSION
 from cartilha.sources.dataset import Tables
 
@@ -42,6 +42,10 @@ class Check:
     severity: str = CRITICAL
     expects_rows: bool = False
 
+    def judged(self, rows: int) -> CheckResult:
+        passed = (rows > 0) == self.expects_rows
+        return CheckResult(self.name, _layer_of(self.table), self.table, self.severity, passed, rows, self.expectation)
+
 
 @dataclass(frozen=True)
 class CheckResult:
@@ -132,21 +136,27 @@ def daily_checks() -> list[Check]:
     return [replace(standard[key], name=name) for key, name in _DAILY_NAMES.items()]
 
 
-def evaluate(checks: Sequence[Check], silver: Tables, gold: Tables) -> list[CheckResult]:
-    """Run the checks. All conditions on single rows of a table share one scan of it."""
-    layers = {"silver": silver, "gold": gold}
-    read = cache(lambda table: layers[_layer_of(table)].read(table))
-    conditions, tallies = defaultdict(list), []
+def _observe(checks: Sequence[Check], read: Reader) -> dict[Check, int]:
+    """The numbers that the checks of one table count. All conditions on single rows share one scan."""
+    conditions, tallies = [], []
     for position, check in enumerate(checks):
         if isinstance(check.counts, Column):
-            conditions[check.table].append(record(position=F.lit(position), rows=F.count_if(check.counts)))
+            conditions.append(record(position=F.lit(position), rows=F.count_if(check.counts)))
         else:
             tallies.append(check.counts(read).select(F.lit(position).alias("position"), "rows"))
-    tallies += [read(table).select(rows_of(counts)) for table, counts in conditions.items()]
+    if conditions:
+        tallies.append(read(checks[0].table).select(rows_of(conditions)))
     observed = dict(union_all(tallies).groupBy("position").sum("rows").collect())
+    return {check: observed.get(position, 0) for position, check in enumerate(checks)}
+
+
+def evaluate(checks: Sequence[Check], silver: Tables, gold: Tables) -> list[CheckResult]:
+    """Run the checks, with one Spark query per table and all tables at once."""
+    layers = {"silver": silver, "gold": gold}
+    read = cache(lambda table: layers[_layer_of(table)].read(table))
 
-    def result(check: Check, rows: int) -> CheckResult:
-        passed = (rows > 0) == check.expects_rows
-        return CheckResult(check.name, _layer_of(check.table), check.table, check.severity, passed, rows, check.expectation)
+    def observe(table: str) -> dict[Check, int]:
+        return _observe([check for check in checks if check.table == table], read)
 
-    return [result(check, observed.get(position, 0)) for position, check in enumerate(checks)]
+    observed = in_parallel(read(checks[0].table).sparkSession, observe, {check.table for check in checks})
+    return [check.judged(observed[check.table][check]) for check in checks]

@@ -133,11 +133,12 @@ def category_variants(silver: Tables) -> DataFrame:
         .groupBy("column_name", "spelling")
         .agg(F.count("*").alias("row_count"), F.lower(F.regexp_replace("spelling", r"\s", "")).alias("folded"))
     )
-    usual = latest_by(spellings, alike, ("row_count", "spelling")).select(*alike, F.col("spelling").alias("usual_spelling"))
+    commonest = latest_by(spellings, alike, ("row_count", "spelling"))
+    usual = commonest.select(*alike, F.col("spelling").alias("usual_spelling"))
     return spellings.join(usual, alike).where(F.col("spelling") != F.col("usual_spelling")).drop("folded")
 
 
-def total(column: Column | str) -> Column:
+def _total(column: Column | str) -> Column:
     """A sum that is 0 over no rows."""
     return F.coalesce(F.sum(column), F.lit(0))
 
@@ -145,9 +146,9 @@ def total(column: Column | str) -> Column:
 def grain_profile(rows: DataFrame, grain: Sequence[str]) -> DataFrame:
     """One row that says how far ``rows`` is from having one row per ``grain``."""
     return key_counts(rows, grain).agg(
-        total("rows").alias("row_count"),
+        _total("rows").alias("row_count"),
         F.count("*").alias("distinct_keys"),
-        total(F.col("rows") - 1).alias("surplus_rows"),
+        _total(F.col("rows") - 1).alias("surplus_rows"),
         F.count_if(F.col("rows") > 1).alias("repeated_keys"),
     )
 

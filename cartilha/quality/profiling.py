@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartilha.functions.cleaning import LABELS, cleaned, is_blank, label, number
@@ -19,6 +19,9 @@ from cartilha.sources.dataset import Tables
 # The hour of the day, in UTC, by which that day's data should be ready for its readers.
 FRESHNESS_DEADLINE_HOUR = 6
 
+# What becomes of the text of a number.
+_MISSING, _UNPARSABLE, _WITH_COMMA, _WITH_DOT = range(4)
+
 
 def _keys_per_run(raw: DataFrame, table: Snapshot) -> DataFrame:
     rows = raw.select(
@@ -47,21 +50,28 @@ def key_defects(bronze: Tables) -> DataFrame:
     )
 
 
+def _fate(field: str) -> Column:
+    text = F.col(field)
+    unread = F.when(is_blank(text), _MISSING).when(number(text).isNull(), _UNPARSABLE)
+    return unread.when(text.contains(","), _WITH_COMMA).otherwise(_WITH_DOT).alias(field)
+
+
 def parse_losses(bronze: Tables) -> DataFrame:
     """Per table, load and numeric column: the values that were missing, were read, or were lost in typing."""
-    run = F.col("_run_id").alias("run_id")
-    texts = stacked(
-        {name: bronze.read(name).unpivot(run, list(each.numbers), "column_name", "text") for name, each in SNAPSHOTS.items()}
-    )
-    missing, parsed = F.col("is_missing"), F.col("is_parsed")
+
+    def fates(table: Snapshot) -> DataFrame:
+        rows = bronze.read(table.name).select(F.col("_run_id").alias("run_id"), *map(_fate, table.numbers))
+        return rows.unpivot("run_id", list(table.numbers), "column_name", "fate")
+
+    fate = F.col("fate")
     return (
-        texts.withColumns({"is_missing": is_blank(F.col("text")), "is_parsed": number(F.col("text")).isNotNull()})
+        stacked({name: fates(table) for name, table in SNAPSHOTS.items()})
         .groupBy("table_name", "run_id", "column_name")
         .agg(
-            F.count_if(missing).alias("missing"),
-            F.count_if(parsed).alias("parsed"),
-            F.count_if(~missing & ~parsed).alias("unparsable"),
-            F.count_if(parsed & F.col("text").contains(",")).alias("comma_decimals"),
+            F.count_if(fate == _MISSING).alias("missing"),
+            F.count_if(fate.isin(_WITH_DOT, _WITH_COMMA)).alias("parsed"),
+            F.count_if(fate == _UNPARSABLE).alias("unparsable"),
+            F.count_if(fate == _WITH_COMMA).alias("comma_decimals"),
         )
     )
 
@@ -101,7 +111,8 @@ def _loads(bronze: Tables, *also: str) -> DataFrame:
     """The number of ``rows`` of each load, split further by the columns in ``also``."""
     load = ("_ingested_at", "_run_id", *also)
     rows = stacked({name: bronze.read(name).select(*load) for name in SNAPSHOTS})
-    return rows.groupBy("table_name", *load).agg(F.count("*").alias("rows"), utc_date("_ingested_at").alias("ingest_date"))
+    day = utc_date("_ingested_at").alias("ingest_date")
+    return rows.groupBy("table_name", *load).agg(F.count("*").alias("rows"), day)
 
 
 def volume_drift(bronze: Tables) -> DataFrame:

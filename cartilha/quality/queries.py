@@ -13,15 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartilha.gold.build import rebuild_gold, write_product
-from cartilha.gold.products import INDICATOR, PRODUCTS, GoldView
+from cartilha.gold.products import INDICATOR, PRODUCTS
+from cartilha.layers import open_bronze, open_gold, open_silver
 from cartilha.operators.frames import literal_frame
 from cartilha.quality import findings, gate, profiling
 from cartilha.quality.backfill import backfill_student_checks, backfill_table
 from cartilha.quality.checks import RESULT_SCHEMA
 from cartilha.schema import DIRECTORY
 from cartilha.silver.build import rebuild_silver
-from cartilha.silver.tables import SilverView
-from cartilha.sources.dataset import Dataset
 from cartilha.sources.lake import Lake, new_run_id
 
 _VERDICT_SCHEMA = "status string, score_pct double, checks long, passed long, critical_failures long, warnings long"
@@ -66,71 +65,71 @@ def quality_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_range_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every current rate, target and participation outside 0 to 100."""
-    return findings.range_violations(SilverView.over(spark, data_dir))
+    return findings.range_violations(open_silver(spark, data_dir))
 
 
 def dq_level_sum_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current results whose nine performance levels do not add up to 100."""
-    return findings.level_sum_violations(SilverView.over(spark, data_dir))
+    return findings.level_sum_violations(open_silver(spark, data_dir))
 
 
 def dq_orphan_municipalities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The municipality codes that the directory lacks, with the rows that depend on each."""
-    return findings.orphan_municipalities(SilverView.over(spark, data_dir))
+    return findings.orphan_municipalities(open_silver(spark, data_dir))
 
 
 def dq_cutoff_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The students whose literacy label contradicts their score."""
-    return findings.cutoff_violations(SilverView.over(spark, data_dir).read("alunos"))
+    return findings.cutoff_violations(open_silver(spark, data_dir).read("alunos"))
 
 
 def dq_cross_rate_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published municipal rates that differ from the rate in their target statement."""
-    silver = SilverView.over(spark, data_dir)
+    silver = open_silver(spark, data_dir)
     return findings.rate_mismatches(silver.read("municipio"), silver.read("meta_municipio"))
 
 
 def dq_unmatched_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The municipal networks with results but no targets in a year, or with targets but no results."""
-    silver = SilverView.over(spark, data_dir)
+    silver = open_silver(spark, data_dir)
     return findings.unmatched_targets(silver.read("municipio"), silver.read("meta_municipio"))
 
 
 def dq_category_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spellings of grades and networks that split a series because Silver keeps them apart."""
-    return findings.category_variants(SilverView.over(spark, data_dir))
+    return findings.category_variants(open_silver(spark, data_dir))
 
 
 def dq_directory_defects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The directory's municipalities with conflicting entries, no name, an unknown state or a wrong region."""
-    return profiling.directory_defects(Dataset.open(spark, data_dir).read(DIRECTORY))
+    return profiling.directory_defects(open_bronze(spark, data_dir).read(DIRECTORY))
 
 
 def dq_gold_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five Gold products tested for repeats at their declared grain."""
-    return findings.gold_grain(GoldView(SilverView.over(spark, data_dir)))
+    return findings.gold_grain(open_gold(spark, data_dir))
 
 
 def dq_key_defects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which load brought blank, repeated or conflicting keys into Bronze."""
-    return profiling.key_defects(Dataset.open(spark, data_dir))
+    return profiling.key_defects(open_bronze(spark, data_dir))
 
 
 def dq_parse_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each load's null numbers were missing at the source or lost in typing."""
-    return profiling.parse_losses(Dataset.open(spark, data_dir))
+    return profiling.parse_losses(open_bronze(spark, data_dir))
 
 
 def dq_label_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw spelling of the yes/no student fields and what Silver makes of it."""
-    return profiling.label_spellings(Dataset.open(spark, data_dir))
+    return profiling.label_spellings(open_bronze(spark, data_dir))
 
 
 def snapshot_volume_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's Bronze volume against the previous load, which shows short and doubled loads."""
-    return profiling.volume_drift(Dataset.open(spark, data_dir))
+    return profiling.volume_drift(open_bronze(spark, data_dir))
 
 
 def batch_freshness_slo(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each load day had all six tables ready by 06:00 UTC."""
-    return profiling.load_freshness(Dataset.open(spark, data_dir))
+    return profiling.load_freshness(open_bronze(spark, data_dir))

@@ -7,7 +7,8 @@ spellings AS (
     GROUP BY ALL
 )
 SELECT *, first(spelling) OVER (
-    PARTITION BY column_name, lower(regexp_replace(spelling, '[[:space:]]', '', 'g')) ORDER BY row_count DESC, spelling DESC
+    PARTITION BY column_name, lower(regexp_replace(spelling, '[[:space:]]', '', 'g'))
+    ORDER BY row_count DESC, spelling DESC
 ) AS usual_spelling
 FROM spellings
 QUALIFY spelling <> usual_spelling

@@ -13,7 +13,8 @@ WITH rules (check_name, tables, expectation) AS (
         ('enrichment_complete', 'indicador_municipio', 'every result has its municipality''s name and state')
 ),
 keys AS (
-    SELECT table_name, ano, [unit, rede, if(starts_with(table_name, 'meta_'), 'all', serie)] AS parts FROM published_rows
+    SELECT table_name, ano, [unit, rede, if(starts_with(table_name, 'meta_'), 'all', serie)] AS parts
+    FROM published_rows
     UNION ALL SELECT 'alunos', ano, [id_aluno] FROM silver_alunos
 ),
 counted (check_name, table_name, amount) AS (

@@ -32,6 +32,7 @@ _TUNING = {
 # On one machine the inputs are a few small files, which are cheap to open and to list.
 _SINGLE_MACHINE_TUNING = {
     "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
 }
 
@@ -52,7 +53,7 @@ _SINGLE_MACHINE_STARTUP = {
     "spark.ui.showConsoleProgress": "false",
     "spark.driver.memory": "8g",
     # Without Hadoop's native library every new local file, a checksum file too, starts a chmod process.
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Djdk.lang.Process.launchMechanism=VFORK",
+    "spark.driver.extraJavaOptions": "-Xms4g -XX:+UseParallelGC -Djdk.lang.Process.launchMechanism=VFORK",
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
 }
 

@@ -36,7 +36,7 @@ def rebuild_silver(
     """Replace Silver tables with what the whole Bronze history gives, and return the rows per table."""
     view = SilverView(bronze, scheduled)
     # Planned up front, so that a missing input stops the job before any table is touched.
-    plans = {name: stamped(view.read(name)) for name in names}
+    plans = in_parallel(lake.spark, lambda name: stamped(view.read(name)), names)
     return in_parallel(lake.spark, lambda name: silver_table(lake, name, scheduled).replace(plans[name]), names)
 
 

@@ -101,7 +101,8 @@ def version_history(versions: DataFrame, versions_per_task: int = VERSIONS_PER_T
     """One row per period in which a student's values stood unchanged. A mere redelivery opens no period."""
 
     def timeline(rows: DataFrame) -> DataFrame:
-        return rows.select(*_STUDENT, F.col("_ingested_at").alias("valid_from"), F.struct(*STUDENTS.values).alias("values"))
+        values = F.struct(*STUDENTS.values).alias("values")
+        return rows.select(*_STUDENT, F.col("_ingested_at").alias("valid_from"), values)
 
     def published(periods: DataFrame) -> DataFrame:
         return periods.select(*STUDENTS.key, "version_no", "valid_from", "valid_to", "values.*")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cartilha.bronze.drops import Drops
 from cartilha.functions.instants import utc_date
+from cartilha.layers import open_bronze
 from cartilha.operators.frames import literal_frame, stacked, union_all
 from cartilha.operators.joins import join_on_values
 from cartilha.schema import CSV_LINES, DIRECTORY, EVENTS, LINEAGE, STUDENTS
@@ -23,7 +24,6 @@ from cartilha.silver.tables import (
     student_versions,
 )
 from cartilha.silver.upsert import merge_students
-from cartilha.sources.dataset import Dataset
 from cartilha.sources.lake import Lake
 
 _INPUTS = {STUDENTS.name: (STUDENTS.name, EVENTS), DIMENSION: (DIRECTORY,)}
@@ -131,14 +131,14 @@ def silver_clustered_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The students added, removed or changed between the two latest snapshots of each year."""
-    return history.snapshot_changes(Dataset.open(spark, data_dir).read(STUDENTS.name))
+    return history.snapshot_changes(open_bronze(spark, data_dir).read(STUDENTS.name))
 
 
 def student_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each student's record history, with the period in which each version was valid."""
-    return history.version_history(student_versions(Dataset.open(spark, data_dir)))
+    return history.version_history(student_versions(open_bronze(spark, data_dir)))
 
 
 def batch_stream_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per municipality, the students that only snapshots or only events know, and their disagreements."""
-    return history.reconcile_sources(student_versions(Dataset.open(spark, data_dir)))
+    return history.reconcile_sources(student_versions(open_bronze(spark, data_dir)))

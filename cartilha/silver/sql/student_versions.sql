@@ -16,8 +16,8 @@ clean AS (
         lpad(trim(id_municipio, ' '), 7, '0') AS id_municipio,
         trim(COLUMNS(['id_escola', 'id_aluno', 'caderno', 'serie', 'rede']), ' '),
         if(lower(trim(presenca, ' ')) IN ('presente', 'sim', '1', 'true'), 'Presente', 'Ausente') AS presenca,
-        if(lower(trim(preenchimento_caderno, ' ')) IN ('preenchido', 'sim', '1', 'true'), 'Preenchido', 'Nao preenchido')
-            AS preenchimento_caderno,
+        if(lower(trim(preenchimento_caderno, ' ')) IN ('preenchido', 'sim', '1', 'true'),
+            'Preenchido', 'Nao preenchido') AS preenchimento_caderno,
         if(lower(trim(alfabetizado, ' ')) IN ('sim', 's', '1', 'true'), 'Sim', 'Nao') AS alfabetizado,
         if(isfinite(proficiencia), proficiencia, NULL) AS proficiencia,
         if(isfinite(peso_aluno), peso_aluno, NULL) AS peso_aluno,

@@ -10,7 +10,6 @@ from pyspark.sql.streaming import DataStreamReader
 
 from cartilha.operators.frames import literal_frame
 from cartilha.schema import EVENTS, INPUT_SCHEMAS, SNAPSHOTS
-from cartilha.session import tune
 from cartilha.sources import storage
 
 # A backlog is worked off in micro-batches of this many bytes per core, so that a stop loses little work.
@@ -37,11 +36,6 @@ class Dataset:
     spark: SparkSession
     folder: str
 
-    @classmethod
-    def open(cls, spark: SparkSession, folder: str) -> Dataset:
-        """The input of a query, which may be handed any session and so has it tuned first."""
-        return cls(tune(spark), folder)
-
     def has(self, name: str) -> bool:
         return storage.exists(self.spark, f"{self.folder}/{name}.parquet")
 

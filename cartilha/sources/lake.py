@@ -9,6 +9,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartilha.session import tune
 from cartilha.sources import storage
 from cartilha.sources.dataset import Dataset
 from cartilha.sources.table import Table
@@ -54,7 +55,7 @@ class Lake:
     def scratch(cls, spark: SparkSession, data_dir: str) -> Lake:
         """An empty lake on top of the tables in ``data_dir`` that lasts as long as the application."""
         folder = storage.OwnFolder(spark, storage.shared_folder(spark), "lake").until_exit()
-        return cls(spark, folder.path, Dataset.open(spark, data_dir))
+        return cls(spark, folder.path, Dataset(tune(spark), data_dir))
 
     @property
     def silver(self) -> Layer:
@@ -67,6 +68,9 @@ class Lake:
     def path(self, location: str) -> str:
         return f"{self.root.rstrip('/')}/{location}"
 
+    def has(self, location: str) -> bool:
+        return storage.exists(self.spark, self.path(location))
+
     def table(self, location: str, **layout: Any) -> Table:
         return Table(self.spark, self.path(location), **layout)
 

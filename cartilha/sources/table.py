@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from cartilha.operators.frames import literal_frame
 from cartilha.sources import storage
+from cartilha.sources.dataset import file_stream
 
 
 def writing_order(file_name: str) -> list[Column]:
@@ -55,7 +56,13 @@ class Table:
             raise RuntimeError(f"A rewrite of {self.path} is under way or was interrupted; let its job run to the end")
         schema = self.schema or self._recorded_schema()
         folders = [self.partition(value).path for value in partitions] or [self.path]
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).select(*schema.names)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).selectExpr(*schema.names)
+
+    def stream(self) -> DataFrame:
+        """A table that only ever gains files, as a stream."""
+        if not self.exists():
+            raise FileNotFoundError(f"Nothing has been written to {self.path} yet")
+        return file_stream(self.spark).schema(self.schema or self._recorded_schema()).parquet(self.path)
 
     def partition(self, value: object) -> Table:
         """The folder of one value of the first split column, as a table of its own."""
@@ -75,6 +82,10 @@ class Table:
             storage.write_json(self.spark, self._schema_path, rows.schema.jsonValue())
         return written
 
+    def write_once(self, rows: DataFrame) -> int:
+        """Like ``replace``, but a complete earlier write stays, so that a stream never meets its rows twice."""
+        return self.read().count() if storage.exists(self.spark, f"{self.path}/_SUCCESS") else self.replace(rows)
+
     def replace_partitions(self, rows: DataFrame) -> int:
         """Replace the partitions in which ``rows`` fall and leave the others untouched."""
         return self._write(rows, "overwrite", scope="dynamic")
@@ -117,7 +128,7 @@ class Table:
 
     def _write(self, rows: DataFrame, mode: str, scope: str = "static") -> int:
         if self.schema:
-            rows = rows.select(*self.schema.names)
+            rows = rows.selectExpr(*self.schema.names)
         if self.cluster_by:
             # The input partition breaks ties, so that one very large cluster spans several files.
             rows = rows.repartitionByRange(*self.split_by, *self.cluster_by, F.spark_partition_id())

@@ -83,8 +83,8 @@ class ChangeLog:
         return Table(self.spark, f"{self.path}/since={copy}/{name}", split_by=self.split_by, sort_by=order)
 
     def _outgrown(self, copy: int) -> bool:
-        full, changes = (storage.size_in_bytes(self.spark, self._folder(copy, name).path) for name in ("full", "changes"))
-        return 4 * changes >= full
+        full, changes = (self._folder(copy, name).path for name in ("full", "changes"))
+        return 4 * storage.size_in_bytes(self.spark, changes) >= storage.size_in_bytes(self.spark, full)
 
     def _with_changes(self, copy: int, through: int, only: Callable[[DataFrame], DataFrame] | None) -> DataFrame:
         only = only or (lambda rows: rows)

@@ -75,7 +75,7 @@ class Consumer:
         return together(self.lake.spark, *writes, *meanwhile)[0]
 
     def land(self, judged: DataFrame, commit: str) -> int:
-        return event_table(self.lake).partition(commit).replace(as_events(judged))
+        return event_table(self.lake).partition(commit).write_once(as_events(judged))
 
     def set_aside(self, judged: DataFrame, commit: str) -> int:
         return dead_letter_table(self.lake).partition(commit).replace(judged.withColumnRenamed("fault", "reason"))
@@ -85,7 +85,8 @@ class Consumer:
         if number == 0:
             return None
         of_batches = Restriction(batches)
-        commits = [row.commit for row in self._batches.read(number - 1, of_batches).select("commit").distinct().collect()]
+        sightings = self._batches.read(number - 1, of_batches)
+        commits = [row.commit for row in sightings.select("commit").distinct().collect()]
         if not commits:
             return None
         return of_batches(event_table(self.lake).read(commits).withColumnRenamed("_run_id", "batch_id"))

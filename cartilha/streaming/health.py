@@ -69,7 +69,8 @@ def follow_backlog(lake: Lake, messages: DataFrame) -> DataFrame:
 
 def _outcomes_per_batch(tallies: DataFrame) -> DataFrame:
     """Count every valid message as a duplicate, then move the first of each event over to the landed."""
-    counted = tallies.select("batch_id", "hour_start", F.coalesce("fault", F.lit(DUPLICATE)).alias("outcome"), "messages")
+    outcome = F.coalesce("fault", F.lit(DUPLICATE)).alias("outcome")
+    counted = tallies.select("batch_id", "hour_start", outcome, "messages")
     moves = [record(outcome=F.lit(LANDED), messages=F.lit(1)), record(outcome=F.lit(DUPLICATE), messages=F.lit(-1))]
     firsts = first_by(tallies.where(is_valid()), DELIVERY, ["first_message"])
     return (

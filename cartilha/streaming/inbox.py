@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cartilha.functions.cleaning import integer, number
@@ -32,13 +32,12 @@ def read_json_lines(spark: SparkSession, folder: str, files_per_batch: int | Non
 def with_message_ids(batch: DataFrame) -> DataFrame:
     """A micro-batch with a ``message_id`` that rises with the position in the delivery batch.
 
-    A log supplies its own. Lines of a file get the offset of their block plus their place in it,
-    which stays below the next block's offset because no line is shorter than a byte.
+    A log supplies its own. For a line of a file, the high bits are the start of its block in KiB and
+    the low 30 bits count the lines that its task has read, so numbering needs no shuffle.
     """
     if "message_id" not in batch.columns:
-        place = F.row_number().over(Window.partitionBy("batch_id", "block_start").orderBy("read_order"))
-        batch = batch.withColumn("read_order", F.monotonically_increasing_id())
-        batch = batch.withColumn("message_id", F.col("block_start") + place)
+        lines_read = F.monotonically_increasing_id() % 2**30
+        batch = batch.withColumn("message_id", F.shiftright("block_start", 10) * 2**30 + lines_read)
     return batch.select(*MESSAGE_FIELDS)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cartilha.functions.cleaning import integer, number
 from cartilha.functions.instants import iso_date, rfc3339_instant
 from cartilha.functions.records import json_members
-from cartilha.operators.frames import computed_once
+from cartilha.operators.frames import computed_once, spread
 from cartilha.operators.joins import lookup
 from cartilha.operators.versions import first_by
 from cartilha.schema import EVENT_FIELDS, STUDENTS
@@ -137,4 +137,4 @@ def as_events(judged: DataFrame) -> DataFrame:
 
 def accepted_events(messages: DataFrame) -> DataFrame:
     """The events that the consumer would land from a table of messages."""
-    return as_events(first_by(judge(messages).where(is_valid()), DELIVERY, ["message_id"]))
+    return as_events(first_by(judge(spread(messages, "message_id")).where(is_valid()), DELIVERY, ["message_id"]))

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartilha.bronze.drops import Drops
 from cartilha.bronze.store import event_table
-from cartilha.schema import EVENTS, INBOX, STUDENTS
+from cartilha.schema import CSV_LINES, EVENTS, INBOX, STUDENTS
 from cartilha.silver.tables import DIMENSION, SilverView, current_students, snapshot_versions
 from cartilha.sources.lake import Lake
 from cartilha.streaming import health, students, traffic
@@ -34,9 +35,9 @@ def consume_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_and_consume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill the student snapshots through a JSON Lines inbox, and count what landed per year or was refused."""
+    """Send the dropped students through a JSON Lines inbox, and count what landed per year or was refused."""
     lake = Lake.scratch(spark, data_dir)
-    publish_students(lake.history.read(STUDENTS.name), lake.path("inbox"))
+    publish_students(Drops.from_lines(lake.history.read(CSV_LINES)).accepted().rows(STUDENTS), lake.path("inbox"))
     Consumer(lake).consume(read_json_lines(spark, lake.path("inbox")))
     landed = event_table(lake).read().select(F.lit(health.LANDED).alias("outcome"), "ano")
     refused = dead_letter_table(lake).read().select(F.col("reason").alias("outcome"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartilha.bronze.daily import DailyBronze
+from cartilha.bronze.daily import is_scheduled, lake_bronze
 from cartilha.bronze.store import Bronze, event_table
 from cartilha.operators.joins import lookup, restrict
 from cartilha.operators.versions import first_by
@@ -36,16 +36,16 @@ def rejudge(dead_letters: DataFrame, landed: DataFrame) -> DataFrame:
     return lookup(judged, marks, _MESSAGE).withColumn("outcome", outcome).drop("_recovered")
 
 
-def replay_dead_letters(lake: Lake, scheduled: bool = False) -> DataFrame:
+def replay_dead_letters(lake: Lake) -> DataFrame:
     """Land the dead letters that have become valid, rebuild the Silver students, and return every outcome.
 
     Events keep their ids, which is why a second replay finds them landed and adds nothing. The
-    dead-letter table is left as it is. ``scheduled`` names the edition of Silver that the lake keeps.
+    dead-letter table is left as it is.
     """
     outcomes = rejudge(dead_letter_table(lake).read(), Bronze(lake).read(EVENTS))
     recovered = outcomes.where(F.col("outcome") == RECOVERED)
     if not recovered.isEmpty():
         event_table(lake).partition(f"replay-{new_run_id()}").replace(as_events(recovered))
-    rebuild_silver(lake, DailyBronze(lake) if scheduled else Bronze(lake), (STUDENTS.name,), scheduled)
+    rebuild_silver(lake, lake_bronze(lake), (STUDENTS.name,), is_scheduled(lake))
     event_id = F.when(is_valid(), F.col("event_id")).alias("event_id")
     return outcomes.select("message_id", "reason", "outcome", event_id)

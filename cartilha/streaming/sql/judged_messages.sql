@@ -63,6 +63,7 @@ faults AS (
     FROM fields
 )
 SELECT *, coalesce(
-    fault, if(message_id = min(message_id) OVER (PARTITION BY batch_id, event_id, fault), 'landed', 'duplicate_event_id')
+    fault,
+    if(message_id = min(message_id) OVER (PARTITION BY batch_id, event_id, fault), 'landed', 'duplicate_event_id')
 ) AS outcome
 FROM faults

@@ -8,7 +8,8 @@ WITH events AS (
     FROM stream_dedup_events
 )
 SELECT
-    hour_start, sigla_uf, count(*) AS events, count(*) FILTER (attended) AS present, count(*) FILTER (reads) AS literate,
+    hour_start, sigla_uf, count(*) AS events,
+    count(*) FILTER (attended) AS present, count(*) FILTER (reads) AS literate,
     avg(proficiencia) FILTER (attended AND isfinite(proficiencia)) AS mean_score
 FROM events
 LEFT JOIN dim_municipio USING (id_municipio)

@@ -1,5 +1,6 @@
 WITH events AS (SELECT * REPLACE (trim(id_aluno, ' ') AS id_aluno) FROM alunos_stream)
-SELECT ano, id_aluno, event_id, event_ts, _ingested_at, max(event_ts) OVER (PARTITION BY ano, id_aluno) AS newest_event_ts
+SELECT
+    ano, id_aluno, event_id, event_ts, _ingested_at, max(event_ts) OVER (PARTITION BY ano, id_aluno) AS newest_event_ts
 FROM events
 WHERE id_aluno <> ''
 QUALIFY event_ts < newest_event_ts AND row_number() OVER (

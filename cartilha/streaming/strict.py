@@ -57,7 +57,8 @@ class StrictConsumer(Consumer):
 
     def handle(self, judged: DataFrame, number: int) -> int:
         self._verdicts.apply(judged.select("batch_id", "message_id", "sent_event_id", "fault"), number)
-        verdicts = self._verdicts.table.read(number, Restriction(judged.select("batch_id"))).select("batch_id", "accepted")
+        in_this_batch = Restriction(judged.select("batch_id"))
+        verdicts = self._verdicts.table.read(number, in_this_batch).select("batch_id", "accepted")
         if self._stop_on_refusal:
             first_refused = verdicts.where(~F.col("accepted")).agg(F.min("batch_id")).first()[0]
             if first_refused is not None:

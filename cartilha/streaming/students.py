@@ -88,4 +88,5 @@ def follow_stale_overwrites(lake: Lake, events: DataFrame) -> DataFrame:
 
 
 def _monitored(events: DataFrame) -> DataFrame:
-    return current_events(events).select(*NETWORK_YEAR, "id_aluno", "presenca", "alfabetizado", "proficiencia", "event_ts")
+    needed = ("id_aluno", "presenca", "alfabetizado", "proficiencia", "event_ts")
+    return current_events(events).select(*NETWORK_YEAR, *needed)

@@ -7,10 +7,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from cartilha.operators.joins import BROADCAST_LIMIT
 from cartilha.session import build_session
 from cartilha.sources.lake import Lake
-from tests.support.spark import settings
+from tests.support.spark import NOTHING_IS_SMALL, settings
 
 
 @pytest.fixture(scope="session")
@@ -41,6 +40,5 @@ def lake(spark: SparkSession, tmp_path: Path) -> Lake:
 
 @pytest.fixture
 def nothing_is_small(spark: SparkSession) -> Iterator[None]:
-    """Makes every join take the way that it takes when both sides are too large to broadcast."""
-    with settings(spark, {BROADCAST_LIMIT: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(spark, NOTHING_IS_SMALL):
         yield

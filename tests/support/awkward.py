@@ -43,7 +43,8 @@ def _events() -> list[dict]:
 
 def _messages() -> list[dict]:
     payloads = [
-        *("", " \t\r\n", "null", "7", "[]", "{}", payload() + "x", payload()[:-1] + ",}", payload()[:-1] + ', "ano": 1}'),
+        *("", " \t\r\n", "null", "7", "[]", "{}"),
+        *(payload()[:-1] + ending for ending in ("}x", ",}", ', "ano": 1}')),
         *(payload(f"text-{n}", caderno=text) for n, text in enumerate(TEXTS)),
         *(payload("typed", ano=year) for year in (2025.0, "2025", True, 2**31, None)),
         *(payload("scored", proficiencia=score) for score in (math.nan, "750", [750], 10**40)),

@@ -38,7 +38,7 @@ def _published(first_rate: float, participation: int, **place: str) -> list[dict
 def _class_of_eight(year: int, school: int, code: str) -> list[dict]:
     scores = [670 + 19 * seat + 14 * (year - 2023) + 2 * school for seat in range(1, 8)]
     marks = [{"proficiencia": str(score), "alfabetizado": "Sim" if score >= 743 else "Nao"} for score in scores]
-    absent = {"presenca": "Ausente", "preenchimento_caderno": "Nao preenchido", "alfabetizado": "Nao", "proficiencia": None}
+    absent = dict(presenca="Ausente", preenchimento_caderno="Nao preenchido", alfabetizado="Nao", proficiencia=None)
     return [
         row(ano=year, id_municipio=code, id_escola=f"E{school}", id_aluno=f"{school}-{seat}", rede="Publica", **mark)
         for seat, mark in enumerate([*marks, absent])
@@ -68,7 +68,8 @@ def write_drop(folder: Path, **replaced: list[dict]) -> str:
     """The sample as CSV files, with the target tables under their long names."""
     folder.mkdir(parents=True, exist_ok=True)
     for name, rows in (sample_tables() | replaced).items():
-        stem, fields = (name, DIRECTORY_FIELDS) if name == DIRECTORY else (SNAPSHOTS[name].names[-1], SNAPSHOTS[name].fields)
+        table = SNAPSHOTS.get(name)
+        stem, fields = (table.names[-1], table.fields) if table else (DIRECTORY, DIRECTORY_FIELDS)
         with open(folder / f"{stem}.csv", "w", encoding="utf-8", newline="") as file:
             csv.writer(file).writerows([fields, *([each[field] for field in fields] for each in rows)])
     return str(folder)

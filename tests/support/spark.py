@@ -3,14 +3,23 @@
 from __future__ import annotations
 
 import io
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from threading import Lock
 from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from cartilha.operators.joins import BROADCAST_LIMIT
+
+# Makes every join take the way that it takes when both sides are too large to broadcast.
+NOTHING_IS_SMALL = {BROADCAST_LIMIT: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+_STDOUT = Lock()
+
 
 class Stopped(Exception):
     """Stands for the process being killed."""
@@ -35,8 +44,18 @@ def stopping_at(target: str) -> Iterator[None]:
         yield
 
 
+def run_selected(request: pytest.FixtureRequest, job: Callable[[str], object]) -> dict[str, Future]:
+    """Run ``job`` for the ``name`` of every selected test that uses the requesting fixture, several at a time.
+
+    On small tables a job mostly waits for its next stage, and leaves the cores idle.
+    """
+    names = [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {name: pool.submit(job, name) for name in names}
+
+
 def plan_of(rows: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as text:
+    with _STDOUT, redirect_stdout(io.StringIO()) as text:
         rows.explain("formatted")
     return text.getvalue()
 

@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from cartilha.bronze.daily import Load, apply_loads, daily_table
 from cartilha.bronze.drops import Drops
@@ -88,7 +89,8 @@ def test_a_daily_load_replaces_only_its_own_day(spark, lake):
     table = daily_table(lake, "uf")
 
     def load(run_id, hours, *years):
-        apply_loads(table, frame(spark, "uf", [row(ano=y, _run_id=run_id, _ingested_at=at(hours=hours)) for y in years]))
+        rows = [row(ano=year, _run_id=run_id, _ingested_at=at(hours=hours)) for year in years]
+        apply_loads(table, frame(spark, "uf", rows))
         return values(table.read(), "_run_id", "ano")
 
     assert load("a", 1, 2022, 2023, 2023, None) == [("a", 2023)] * 2
@@ -100,7 +102,7 @@ def test_a_daily_load_replaces_only_its_own_day(spark, lake):
 
 
 def test_an_upstream_database_is_stamped_as_one_load(spark):
-    typed = frame(spark, "meta_brasil", [row()]).selectExpr("* EXCEPT (taxa_alfabetizacao)", "61.5D AS taxa_alfabetizacao")
+    typed = frame(spark, "meta_brasil", [row()]).withColumn("taxa_alfabetizacao", F.lit(61.5))
     typed.createOrReplaceGlobalTempView("meta_alfabetizacao_brasil")
     load = Load(Database(spark, "global_temp"), "upstream", "run", at(days=3))
     found = values(load.read("meta_brasil"), "taxa_alfabetizacao", "_ingested_at", "_source")
@@ -130,7 +132,8 @@ def test_an_impossible_extract_is_refused(spark, tmp_path, arguments):
 def test_retention_removes_exactly_the_expired_days(spark, tmp_path):
     today = date(2026, 12, 31)
     archive = EventArchive(spark, str(tmp_path))
-    archive.table.replace(frame(spark, EVENTS, [event(str(n), event_date=today - timedelta(n)) for n in (366, 365, 364, -9)]))
+    events = [event(str(age), event_date=today - timedelta(age)) for age in (366, 365, 364, -9)]
+    archive.table.replace(frame(spark, EVENTS, events))
     before = data_files(archive.table.path)
     assert (archive.expire(today), archive.expire(today)) == (2, 0)
     assert values(archive.table.read(), "event_id") == ["-9", "364"]

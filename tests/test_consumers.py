@@ -20,13 +20,13 @@ from cartilha.streaming.replay import replay_dead_letters
 from cartilha.streaming.retries import RetryingConsumer, RetryPolicy
 from cartilha.streaming.strict import BatchRefused, StrictConsumer
 from tests.support.rows import add_file, frame, message, payload
-from tests.support.spark import settings, stopping_at, values
+from tests.support.spark import data_files, settings, stopping_at, values
 
 # Payloads, and their fault under the event schema and under the widened one.
 FAULTS = [
     (payload(caderno=None, proficiencia=7, peso_aluno=1e-3), None, None),
     (" \t\r\n", "blank", "blank"),
-    (" ", "malformed", "malformed"),
+    ("\N{NO-BREAK SPACE}", "malformed", "malformed"),
     (payload()[:-9], "malformed", "malformed"),
     (f"[{payload()}]", "malformed", "malformed"),
     (payload(without="caderno"), "missing_field", None),
@@ -73,9 +73,9 @@ def test_the_consumer_resumes_and_stores_each_message_once(lake, deliver):
     inbox = deliver(message(4, payload("a")), message(5, payload("a"), "b2"), message(6, payload("b")))
     with stopping_at("cartilha.streaming.consumer.Consumer.set_aside"):
         Consumer(lake).consume(inbox)
-    assert _landed(lake) == [1, 5, 6]
+    written = data_files(event_table(lake).path)
     assert (Consumer(lake).consume(inbox), Consumer(lake).consume(inbox)) == (2, 0)
-    assert _landed(lake) == [1, 5, 6]
+    assert _landed(lake) == [1, 5, 6] and data_files(event_table(lake).path) == written
     assert _refused(lake) == [(2, "malformed"), (4, "duplicate_event_id")]
     assert [len(expired_folders(event_table(lake), day)) for day in (date(2027, 2, 28), date(2027, 3, 1))] == [0, 2]
 

@@ -10,7 +10,7 @@ from cartilha.definitions import has_definition
 from cartilha.schema import EVENTS, SNAPSHOTS
 from tests.support.awkward import with_awkward_rows
 from tests.support.rows import write_tables
-from tests.support.spark import plan_of
+from tests.support.spark import NOTHING_IS_SMALL, plan_of, run_selected, settings
 from tests.support.sql import assert_same_rows, defined, select
 
 
@@ -24,26 +24,45 @@ def empty_tables(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, tables):
+    def run(name):
+        result = QUERIES[name](spark, tables)
+        return result.toArrow(), plan_of(result)
+
+    return run_selected(request, run)
+
+
+@pytest.fixture(scope="module")
+def shuffled_results(request, spark, tables):
+    with settings(spark, NOTHING_IS_SMALL):
+        return run_selected(request, lambda name: QUERIES[name](spark, tables).toArrow())
+
+
+@pytest.fixture(scope="module")
+def empty_results(request, spark, empty_tables):
+    return run_selected(request, lambda name: QUERIES[name](spark, empty_tables).toArrow())
+
+
 @pytest.mark.parametrize("name", list(filter(has_definition, QUERIES)))
-def test_query_returns_what_its_definition_says(spark, tables, name):
-    result = QUERIES[name](spark, tables)
-    assert_same_rows(result, defined(tables, name))
-    plan = plan_of(result)
+def test_query_returns_what_its_definition_says(tables, results, name):
+    rows, plan = results[name].result()
+    assert_same_rows(rows, defined(tables, name))
     assert not [operator for operator in ("Cartesian", "NestedLoop", "EvalPython") if operator in plan]
 
 
 @pytest.mark.exhaustive
 @pytest.mark.parametrize("name", list(filter(has_definition, QUERIES)))
-def test_query_returns_the_same_without_broadcasts(spark, tables, nothing_is_small, name):
-    assert_same_rows(QUERIES[name](spark, tables), defined(tables, name))
+def test_query_returns_the_same_without_broadcasts(tables, shuffled_results, name):
+    assert_same_rows(shuffled_results[name].result(), defined(tables, name))
 
 
 @pytest.mark.exhaustive
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_copes_with_empty_tables(spark, empty_tables, name):
-    result = QUERIES[name](spark, empty_tables).toArrow()
+def test_query_copes_with_empty_tables(empty_tables, empty_results, name):
+    rows = empty_results[name].result()
     if has_definition(name):
-        assert_same_rows(result, defined(empty_tables, name))
+        assert_same_rows(rows, defined(empty_tables, name))
 
 
 def _with_dropped_rows(tables: str, name: str) -> pa.Table:
@@ -71,7 +90,8 @@ def test_full_run_counts_the_enlarged_bronze(spark, tables):
 
 def test_daily_cycle_counts_each_days_last_load(spark, tables):
     last_loads = "rank() OVER (PARTITION BY _ingested_at::DATE ORDER BY _ingested_at DESC, _run_id DESC) = 1"
-    bronze = {name: select(tables, f"FROM {name} QUALIFY {last_loads} AND ano BETWEEN 2023 AND 2030") for name in SNAPSHOTS}
+    kept = f"{last_loads} AND ano BETWEEN 2023 AND 2030"
+    bronze = {name: select(tables, f"SELECT * FROM {name} QUALIFY {kept}") for name in SNAPSHOTS}
     bronze[EVENTS] = select(tables, "SELECT * REPLACE (event_ts AS _ingested_at) FROM alunos_stream")
     counts = """
         SELECT 'bronze' AS stage, table_name AS name, count(*) AS value FROM snapshot_rows GROUP BY ALL
@@ -88,7 +108,8 @@ def test_upsert_gives_the_dropped_students_of_a_full_rebuild(spark, tables):
         SELECT after.*, CASE WHEN before._source IS NULL THEN 'insert'
             WHEN before IS DISTINCT FROM after THEN 'update' ELSE 'keep' END AS action
         FROM rebuilt AS after
-        LEFT JOIN silver_alunos AS before ON (before.ano, before.id_aluno) IS NOT DISTINCT FROM (after.ano, after.id_aluno)
+        LEFT JOIN silver_alunos AS before
+            ON (before.ano, before.id_aluno) IS NOT DISTINCT FROM (after.ano, after.id_aluno)
         SEMI JOIN bronze_alunos_from_csv AS new
             ON (new.ano, trim(new.id_aluno, ' ')) IS NOT DISTINCT FROM (after.ano, after.id_aluno)
     """
@@ -109,7 +130,7 @@ def test_refresh_names_the_groups_that_new_events_touch(spark, tables):
         after AS (SELECT struct_pack(ano, id_municipio, rede) AS key, * FROM monitor_after)
         SELECT
             unnest(affected.key),
-            CASE WHEN existed IS NULL THEN 'insert' WHEN alunos_recebidos IS NULL THEN 'delete' ELSE 'update' END AS action,
+            if(existed IS NULL, 'insert', if(alunos_recebidos IS NULL, 'delete', 'update')) AS action,
             coalesce(alunos_recebidos, 0) AS alunos_recebidos, coalesce(alunos_presentes, 0) AS alunos_presentes,
             taxa_alfabetizacao_amostra, media_proficiencia, ultimo_evento
         FROM affected

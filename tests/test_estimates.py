@@ -9,12 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartilha.catalog import QUERIES
-from cartilha.gold.products import INDICATOR, GoldView
+from cartilha.gold.products import INDICATOR
+from cartilha.layers import open_gold, open_silver
 from cartilha.models.imputation import impute_scores
 from cartilha.models.outlook import forecast_rates, miss_probabilities
 from cartilha.models.profiles import cluster_profiles
 from cartilha.schema import LEVELS, PARTICIPATION, RATE, RESULT_KEY
-from cartilha.silver.tables import SilverView, snapshot_versions
+from cartilha.silver.tables import snapshot_versions
 from tests.support.rows import frame, row, write_tables
 from tests.support.spark import values
 from tests.support.sql import assert_same_rows, defined, select
@@ -43,7 +44,8 @@ def test_distinct_counts_are_within_five_percent(spark, tables):
             count(DISTINCT nullif(id_aluno, '')) AS students, count(DISTINCT nullif(id_escola, '')) AS schools
         FROM student_versions LEFT JOIN dim_municipio USING (id_municipio) GROUP BY ano, ROLLUP (sigla_uf)
     """
-    both = _beside(QUERIES["approx_distinct_students"](spark, tables), select(tables, exact), ("ano", "level", "sigla_uf"))
+    estimates = QUERIES["approx_distinct_students"](spark, tables)
+    both = _beside(estimates, select(tables, exact), ("ano", "level", "sigla_uf"))
     assert (both.bronze_rows == both.bronze_rows_true).all()
     for count in ("students", "schools"):
         assert ((both[count] - both[f"{count}_true"]).abs() <= np.maximum(2, 0.05 * both[f"{count}_true"])).all()
@@ -51,7 +53,8 @@ def test_distinct_counts_are_within_five_percent(spark, tables):
 
 def test_score_percentiles_are_within_one_percent_of_their_rank(spark, tables):
     exact = "SELECT ano, sigla_uf, rede, list(score) AS scores FROM placed_students WHERE score NOTNULL GROUP BY ALL"
-    both = _beside(QUERIES["approx_proficiency_quantiles"](spark, tables), select(tables, exact), ("ano", "sigla_uf", "rede"))
+    estimates = QUERIES["approx_proficiency_quantiles"](spark, tables)
+    both = _beside(estimates, select(tables, exact), ("ano", "sigla_uf", "rede"))
     for group in both.itertuples():
         assert group.students == len(group.scores)
         for percent in (10, 25, 50, 75, 90):
@@ -68,7 +71,8 @@ def test_the_sample_covers_every_stratum_and_resembles_the_population(spark, tab
     assert_same_rows(drawn, select(tables, f"{strata} GROUP BY ALL"))
     rows = sample.toArrow().to_pandas()
     literate = select(tables, "SELECT avg((alfabetizado = 'Sim')::INTEGER) FROM silver_alunos")[0][0].as_py()
-    assert abs(np.average(rows.alfabetizado == "Sim", weights=rows.sample_weight) - literate) <= 2 / math.sqrt(len(rows))
+    estimate = np.average(rows.alfabetizado == "Sim", weights=rows.sample_weight)
+    assert abs(estimate - literate) <= 2 / math.sqrt(len(rows))
 
 
 def test_bootstrap_margins_agree_with_the_linearised_standard_error(spark, data_root):
@@ -79,7 +83,10 @@ def test_bootstrap_margins_agree_with_the_linearised_standard_error(spark, data_
             GROUP BY ano, sigla_uf, id_municipio, id_escola
         )
         SELECT ano, sigla_uf, count(*) AS schools, 100 * avg(r) AS rate, 100 * sqrt(sum((y - r * w) ** 2)) / sum(w) AS s
-        FROM (SELECT *, sum(y) OVER state / sum(w) OVER state AS r FROM schools WINDOW state AS (PARTITION BY ano, sigla_uf))
+        FROM (
+            SELECT *, sum(y) OVER state / sum(w) OVER state AS r
+            FROM schools WINDOW state AS (PARTITION BY ano, sigla_uf)
+        )
         GROUP BY ALL
     """
     tables = str(data_root / "sf0.1")
@@ -88,7 +95,8 @@ def test_bootstrap_margins_agree_with_the_linearised_standard_error(spark, data_
     assert (both.std_error.isna() == (both.schools == 1)).all()
     large = both[both.schools >= 30]
     assert len(large) > 10 and (large.std_error / large.s).between(0.7, 1.3).all()
-    assert all((margin / large.s).between(1, 3.5).all() for margin in (large.rate - large.ci_low, large.ci_high - large.rate))
+    for margin in (large.rate - large.ci_low, large.ci_high - large.rate):
+        assert (margin / large.s).between(1, 3.5).all()
 
 
 def _with_other_rates_in(rows, year):
@@ -101,14 +109,15 @@ def test_miss_probabilities_beat_the_base_rate_without_seeing_the_test_year(spar
         FROM gold_indicador_municipio AS now JOIN usable_results AS past USING (id_municipio, serie, rede)
         WHERE past.ano = now.ano - 1 AND meta_ano NOTNULL AND now.taxa_alfabetizacao BETWEEN 0 AND 100
     """
-    indicator = GoldView(SilverView.over(spark, tables)).read(INDICATOR)
+    indicator = open_gold(spark, tables).read(INDICATOR)
     predicted = miss_probabilities(indicator)
     both = _beside(predicted, select(tables, f"{examples} QUALIFY now.ano = max(now.ano) OVER ()"), RESULT_KEY)
     test_year = int(both.ano[0])
     base_rate = select(tables, f"{examples} AND now.ano < {test_year}").to_pandas().missed.mean()
     assert (both.missed == both.missed_true).all()
     assert _rms(both.miss_probability - both.missed) ** 2 <= 0.85 * _rms(base_rate - both.missed) ** 2
-    assert_same_rows(miss_probabilities(_with_other_rates_in(indicator, test_year)).drop("missed"), predicted.drop("missed"))
+    blinded = miss_probabilities(_with_other_rates_in(indicator, test_year))
+    assert_same_rows(blinded.drop("missed"), predicted.drop("missed"))
     assert set(values(miss_probabilities(indicator.where("ano <= 2024")), "miss_probability")) == {0.5}
 
 
@@ -118,7 +127,7 @@ def test_the_backtest_beats_the_previous_rate_without_seeing_the_test_year(spark
         FROM usable_results WHERE ano BETWEEN 2023 AND 2030
         GROUP BY id_municipio, serie, rede QUALIFY count(*) > 1 AND max(ano) = max(max(ano)) OVER ()
     """
-    results = SilverView.over(spark, tables).read("municipio")
+    results = open_silver(spark, tables).read("municipio")
     predicted = forecast_rates(results)
     both = _beside(predicted, select(tables, series), RESULT_KEY[1:])
     assert (both.previous == both.previous_true).all() and both.forecast.between(0, 100).all()
@@ -128,7 +137,7 @@ def test_the_backtest_beats_the_previous_rate_without_seeing_the_test_year(spark
 
 
 def test_clusters_are_tight_and_repeatable(spark, tables):
-    results = SilverView.over(spark, tables).read("municipio")
+    results = open_silver(spark, tables).read("municipio")
     clusters = cluster_profiles(results)
     complete = f"SELECT * FROM silver_municipio WHERE abs({' + '.join(LEVELS)} - 100) <= 0.5"
     both = _beside(clusters, select(tables, complete), RESULT_KEY)
@@ -141,7 +150,8 @@ def test_clusters_are_tight_and_repeatable(spark, tables):
 
 
 def test_imputed_scores_beat_the_overall_mean(spark, tables):
-    both = _beside(QUERIES["impute_missing_proficiency"](spark, tables), defined(tables, "placed_students"), ("ano", "id_aluno"))
+    imputed = QUERIES["impute_missing_proficiency"](spark, tables)
+    both = _beside(imputed, defined(tables, "placed_students"), ("ano", "id_aluno"))
     assert both.observed.equals(both.score) and both.estimate.notna().all()
     assert both.completed.equals(both.score.fillna(both.estimate))
     scored = both.dropna(subset="score")

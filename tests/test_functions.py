@@ -79,7 +79,8 @@ def test_rounding_works_on_the_binary_value(check):
 
 def test_a_mean_on_a_half_does_not_depend_on_the_order_of_the_scores(spark):
     orders = enumerate(itertools.permutations((700.11, 752.37, 801.29, 755.09)))
-    scores = literal_frame(spark, [(order, x) for order, xs in orders for x in xs], "ordering int, x double").coalesce(1)
+    rows = [(ordering, score) for ordering, ordered in orders for score in ordered]
+    scores = literal_frame(spark, rows, "ordering int, x double").coalesce(1)
     assert {mean for _, mean in scores.groupBy("ordering").agg(mean_to_two_decimals(F.col("x"))).collect()} == {752.22}
 
 
@@ -92,10 +93,13 @@ def test_statuses_at_their_bounds(check):
 
 
 def test_instants_must_be_real_and_carry_an_offset(check):
-    real = ("2024-02-29T23:59:59Z", "2026-01-01t00:00:00.5z", "1969-12-31T23:00:00.1234567-03:30", "2026-01-01T00:00:00+23:59")
-    unreal = ("2026-02-29T00:00:00Z", "2026-01-01T24:00:00Z", "2026-01-01T00:00:00", "2026-01-01 00:00:00Z", "now", "", None)
+    real = ("2024-02-29T23:59:59+23:59", "2026-01-01t00:00:00.5z", "1969-12-31T23:00:00.1234567-03:30")
+    real += ("2024-02-29T23:59:59Z",)
+    unreal = ("2026-02-29T00:00:00Z", "2026-01-01T24:00:00Z", "2026-01-01T00:00:00", "2026-01-01 00:00:00Z")
+    unreal += ("now", "", None)
     check(rfc3339_instant, {text: datetime.fromisoformat(text.upper()) for text in real} | dict.fromkeys(unreal))
-    check(iso_date, {"2024-02-29": date(2024, 2, 29)} | dict.fromkeys(("2026-02-29", "2026-1-1", "2026-01-01\n", "2026")))
+    not_days = ("2026-02-29", "2026-1-1", "2026-01-01\n", "2026")
+    check(iso_date, {"2024-02-29": date(2024, 2, 29)} | dict.fromkeys(not_days))
 
 
 def test_days_and_hours_are_utc(check):

@@ -46,13 +46,15 @@ def test_horizon_of_the_sample(sample):
 
 
 def test_evolution_of_the_sample(sample):
-    found = values(sample.gold.read("evolucao_municipio"), "ano", "id_municipio", "taxa_ano_anterior", "variacao_anual_pp")
+    evolution = sample.gold.read("evolucao_municipio")
+    found = values(evolution, "ano", "id_municipio", "taxa_ano_anterior", "variacao_anual_pp")
     assert found[:6] == [(2023, code, None, None) for code, _ in FIRST_RATES]
     assert found[6:] == [(2024, code, rate, 5.0) for code, rate in FIRST_RATES]
 
 
 def test_state_summary_of_the_sample(sample):
-    found = values(sample.gold.read("resumo_uf").where("meta_ano IS NOT NULL"), "sigla_uf", RATE, "meta_ano", "gap_meta_pp")
+    with_target = sample.gold.read("resumo_uf").dropna(subset="meta_ano")
+    found = values(with_target, "sigla_uf", RATE, "meta_ano", "gap_meta_pp")
     assert found == [("AC", 55.5, 57.5, -2.0), ("PR", 67.5, 69.5, -2.0), ("SP", 68.5, 70.5, -2.0)]
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from cartilha.streaming.strict import StrictConsumer
 from tests.support.awkward import with_awkward_rows
 from tests.support.rows import add_file, at, event, frame, message, write_tables
 from tests.support.spark import stopping_at, values
-from tests.support.sql import assert_same_rows, defined, select
+from tests.support.sql import assert_same_rows, defined
 
 
 def _follow_verdicts(lake, messages):
@@ -27,7 +28,8 @@ def _follow_verdicts(lake, messages):
 
 
 def _follow_students(lake, events, snapshots):
-    return students.follow_students(lake, events, current_students(snapshot_versions(snapshots))).where("deliveries > 0")
+    stored = students.follow_students(lake, events, current_students(snapshot_versions(snapshots)))
+    return stored.where("deliveries > 0")
 
 
 # The definition of each live table, its job, its stream and the tables that stand still.
@@ -79,8 +81,10 @@ def test_order_cuts_and_stops_do_not_show(spark, lake, tmp_path, rows, tables, n
 
 def test_latency_percentiles_hold_their_rank_across_restarts(spark, lake, tmp_path):
     chance = random.Random(4)
-    events = [event("e", event_ts=at(seconds=-chance.expovariate(0.01)), _ingested_at=at(hours=n % 2)) for n in range(3_000)]
-    hours = _in_three_starts(spark, tmp_path / "feed", EVENTS, events, lambda fed: traffic.follow_latency_percentiles(lake, fed))
+    made = [at(seconds=-chance.expovariate(0.01)) for _ in range(3_000)]
+    events = [event("e", event_ts=instant, _ingested_at=at(hours=n % 2)) for n, instant in enumerate(made)]
+    follow = partial(traffic.follow_latency_percentiles, lake)
+    hours = _in_three_starts(spark, tmp_path / "feed", EVENTS, events, follow)
     found = values(hours, "hour_start", "deliveries", "p50_seconds", "p95_seconds", "p99_seconds")
     assert [hour[:2] for hour in found] == [(at(), 1_500), (at(hours=1), 1_500)]
     for hour, size, *estimates in found:
@@ -90,10 +94,11 @@ def test_latency_percentiles_hold_their_rank_across_restarts(spark, lake, tmp_pa
 
 
 def test_an_alert_needs_five_full_minutes_also_across_midnight(spark, tmp_path):
-    messages = [message(n, "", published_at=at(minutes=-3, seconds=-n % 50), received_at=at(minutes=4)) for n in range(1_000)]
+    published = [at(minutes=-3, seconds=n % 50) for n in range(1_000)]
+    messages = [message(n, "", published_at=instant, received_at=at(minutes=4)) for n, instant in enumerate(published)]
     minutes = health.backlog_by_minute(health.backlog_changes(frame(spark, INBOX, messages))).drop("day")
     assert values(minutes.where("alert"), "minute_ts") == [at(minutes=2), at(minutes=3)]
-    assert_same_rows(minutes, select(write_tables(tmp_path, alunos_inbox=messages), "SELECT * FROM stream_backlog_alerts"))
+    assert_same_rows(minutes, defined(write_tables(tmp_path, alunos_inbox=messages), "stream_backlog_alerts"))
 
 
 def test_a_change_log_equals_a_dictionary_through_repeats_and_new_copies(spark, tmp_path):
@@ -103,7 +108,8 @@ def test_a_change_log_equals_a_dictionary_through_repeats_and_new_copies(spark,
         changed = literal_frame(spark, [(key, number) for key in written], "key int, version int")
         for _ in range(2):
             log.commit(number, changed, literal_frame(spark, [(key,) for key in retired], "key int"))
-        expected = {key: version for key, version in expected.items() if key not in retired} | dict.fromkeys(written, number)
+        expected = {key: version for key, version in expected.items() if key not in retired}
+        expected |= dict.fromkeys(written, number)
         assert sorted(map(tuple, log.read().collect()), key=str) == sorted(expected.items(), key=str)
     assert values(log.read(1, lambda rows: rows.where(F.col("key") < 3)), "key", "version") == [(1, 1)]
     assert log.superseded_folders() == [f"{tmp_path}/since=0"]

@@ -80,7 +80,11 @@ DEFECTS = {
     ),
     "missing municipality": (
         {"dim_municipio": lambda rows: rows[1:]},
-        {("municipality_fk", "municipio"): 2, ("municipality_fk", "meta_municipio"): 2, ("municipality_fk", "alunos"): 16},
+        {
+            ("municipality_fk", "municipio"): 2,
+            ("municipality_fk", "meta_municipio"): 2,
+            ("municipality_fk", "alunos"): 16,
+        },
     ),
 }
 
@@ -130,7 +134,8 @@ def test_gold_is_released_on_warnings_and_held_back_on_failure(built):
     with pytest.raises(gate.QualityFailure, match=r"enrichment_complete on indicador_municipio \(12 rows\)"):
         gate.enforce_gate(built, "failed")
     report = built.latest_evidence("quality")
-    assert (report["run_id"], report["status"], report["score_pct"], len(report["results"])) == ("failed", "FAIL", 97.14, 35)
+    assert (report["run_id"], report["status"], report["score_pct"]) == ("failed", "FAIL", 97.14)
+    assert len(report["results"]) == 35
     assert set(values(gate.released_gold(built).read(INDICATOR), "sigla_uf")) == {"AC", "PR", "SP"}
 
 

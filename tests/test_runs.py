@@ -9,6 +9,7 @@ from unittest.mock import patch
 import pytest
 
 from cartilha import cli
+from cartilha.layers import create_views
 from cartilha.plans.daily_run import DailyCycle
 from cartilha.quality.gate import released_gold
 from cartilha.schema import RATE
@@ -16,7 +17,7 @@ from cartilha.sources.dataset import Dataset
 from cartilha.sources.lake import Lake
 from tests.support.rows import at, payload, write_tables
 from tests.support.sample import sample_tables, write_drop
-from tests.support.spark import stopping_at
+from tests.support.spark import stopping_at, values
 
 LOADED = {"uf": 6, "municipio": 12, "meta_brasil": 2, "meta_uf": 6, "meta_municipio": 12, "alunos": 96}
 SILVER = LOADED | {"dim_municipio": 6}
@@ -63,7 +64,7 @@ def test_a_failed_run_leaves_its_manifest_and_releases_nothing(command, lake, tm
     assert (lake.latest_evidence("run")["status"], released_gold(lake)) == ("FAIL", None)
 
 
-def test_the_stages_as_single_commands(command, lake, tmp_path):
+def test_the_stages_as_single_commands(spark, command, lake, tmp_path):
     tables, drop, inbox = write_tables(tmp_path / "tables", **sample_tables()), tmp_path / "drop", tmp_path / "inbox"
     in_lake = ("--lake", lake.root)
     assert "has not been loaded" in command("silver", *in_lake)
@@ -80,8 +81,15 @@ def test_the_stages_as_single_commands(command, lake, tmp_path):
     assert command("quality", *in_lake, "--check-targets")["passed"] == 38
     assert command("export", *in_lake) == {"exported": 12}
     assert command("replay", *in_lake) == {"recovered": 1}
-    assert len(command("expired", *in_lake, "--today", "2030-01-01")) == 1
-    assert command("query", "status_scoreboard", "--tables", tables, "--output", tmp_path / "board") == {"rows": 6}
+    assert command("query", "status_scoreboard", "--tables", lake.root, "--output", tmp_path / "board") == {"rows": 6}
+    assert command("follow", "monitor", *in_lake) == {"rows": 1}
+    (inbox / "newer.jsonl").write_text(payload("e2", id_aluno="other", event_date="2029-06-01"))
+    assert command("consume", *in_lake, "--inbox", inbox) == {"landed": 1}
+    assert command("follow", "monitor", *in_lake) == {"rows": 2}
+    assert len(command("expire", *in_lake, "--today", "2030-01-01")) == 1
+    assert len(create_views(spark, lake.root)) == 20
+    assert values(spark.table("bronze_alunos_stream"), "event_id") == ["e2"]
+    assert spark.sql("SELECT count(_processed_at) FROM silver_alunos").first()[0] == 97
 
 
 def test_the_daily_cycle_resumes_and_can_be_repeated(spark, tmp_path):

@@ -5,12 +5,12 @@ from itertools import pairwise
 
 import pytest
 
+from cartilha.layers import open_silver
 from cartilha.schema import EVENTS
 from cartilha.silver.build import PROCESSED_AT, file_spans, rebuild_silver, silver_table, stamped
 from cartilha.silver.history import students_as_of, version_history
 from cartilha.silver.tables import (
     SILVER_TABLES,
-    SilverView,
     current_students,
     event_versions,
     snapshot_versions,
@@ -53,7 +53,7 @@ def test_a_late_event_wins_by_arrival_but_not_by_event_time(spark):
 
 
 def test_a_year_filter_on_current_students_reaches_the_scan(spark, data_root):
-    students = SilverView.over(spark, str(data_root / "sf0.001")).read("alunos")
+    students = open_silver(spark, str(data_root / "sf0.001")).read("alunos")
     assert plan_of(students.where("ano = 2025")).count("EqualTo(ano,2025)") == 2
 
 
@@ -74,7 +74,8 @@ def test_a_rebuild_needs_the_directory_but_no_events_and_keeps_nothing(spark, la
 
 
 def test_a_merge_equals_a_rebuild_also_when_stopped_or_repeated(spark, lake):
-    stored = [row(ano=2024), row(id_aluno="updated"), row(id_aluno="kept", _run_id="run-3"), row(ano=None, id_aluno=None)]
+    keyless = row(ano=None, id_aluno=None)
+    stored = [row(ano=2024), row(id_aluno="updated"), row(id_aluno="kept", _run_id="run-3"), keyless]
     new = [each | {"_run_id": "run-2", "caderno": "new"} for each in [*stored[1:], row(id_aluno="inserted")]]
     table = silver_table(lake, "alunos")
     table.replace(stamped(current_students(_versions(spark, stored))))
@@ -101,7 +102,8 @@ def test_a_very_long_history_is_split_without_changing_its_periods(spark, tmp_pa
 
 
 def test_a_large_municipality_spans_several_files_in_order(spark, lake):
-    rows = [row(id_aluno=str(n), id_municipio=None if n % 97 == 0 else "5" if n % 2 else str(n % 10)) for n in range(4_000)]
+    codes = [None if n % 97 == 0 else "5" if n % 2 else str(n % 10) for n in range(4_000)]
+    rows = [row(id_aluno=str(n), id_municipio=code) for n, code in enumerate(codes)]
     table = silver_table(lake, "alunos", clustered=True)
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         assert table.replace(current_students(_versions(spark, rows))) == 4_000

@@ -64,7 +64,8 @@ def test_an_interrupted_rewrite_is_completed_from_its_staged_rows(table):
 
 
 def test_csv_gives_every_text_back(spark, tmp_path):
-    texts = list(enumerate((None, *TEXTS, "\r", "\n", "a\rb", " padded ", '"', '""', "\\", '\\"', "#", "null", "x" * 50_000)))
+    more = ("\r", "\n", "a\rb", " padded ", '"', '""', "\\", '\\"', "#", "null", "x" * 50_000)
+    texts = list(enumerate((None, *TEXTS, *more)))
     rows = literal_frame(spark, texts, "place int, text string").coalesce(1)
     write_csv(rows, str(tmp_path / "texts.csv"))
     assert values(read_csv(spark, str(tmp_path / "texts.csv"), rows.schema), "place", "text") == texts
