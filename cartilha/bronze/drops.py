@@ -13,7 +13,7 @@ from cartilha.functions.cleaning import integer
 from cartilha.functions.records import csv_cells
 from cartilha.operators.frames import computed_once, literal_frame, record, rows_of, union_all
 from cartilha.operators.joins import Lookup
-from cartilha.schema import SNAPSHOTS, Snapshot
+from cartilha.schema import SNAPSHOTS, Snapshot, raw_schema
 from cartilha.session import in_parallel
 from cartilha.sources import storage
 from cartilha.sources.csv_files import read_cells, read_header, require_columns
@@ -29,10 +29,6 @@ def file_name(table: Snapshot) -> str:
     return f"{table.name}.csv"
 
 
-def _layouts(records: DataFrame) -> DataFrame:
-    return records.groupBy(*_LAYOUT).agg(F.count("*").alias("lines"))
-
-
 def _header() -> Column:
     return F.coalesce(csv_cells(F.col("header_line")), F.array())
 
@@ -64,7 +60,7 @@ class Drops:
     @classmethod
     def from_lines(cls, lines: DataFrame) -> Drops:
         """Drops that are held as a table with one row per data line, beside the header of its file."""
-        return cls(lines, csv_cells(F.col("data_line")), _layouts(lines))
+        return cls(lines, csv_cells(F.col("data_line")), lines.groupBy(*_LAYOUT).agg(F.count("*").alias("lines")))
 
     @classmethod
     def from_folder(
@@ -77,8 +73,9 @@ class Drops:
     ) -> Drops:
         """The drop in ``folder``, where ``<table>.csv`` is a file or a folder of part files.
 
-        An unsafe run id, a missing file or a missing column raises at once. Turn ``multiline`` off
-        for very large single files without line breaks in their values, so that Spark can split them.
+        Only the headers are read here, so lines are not counted ahead of a load. An unsafe run id, a
+        missing file or a missing column raises at once. Turn ``multiline`` off for very large single
+        files without line breaks in their values, so that Spark can split them.
         """
         run_id, arrival = checked_run_id(run_id), F.lit(delivered_at or datetime.now(UTC))
 
@@ -91,10 +88,8 @@ class Drops:
             return read_cells(spark, path, len(header), multiline).withColumns(labels), (*layout, 0)
 
         files, layouts = zip(*in_parallel(spark, read, SNAPSHOTS.values()).values(), strict=True)
-        records = union_all(files)
-        counted = _layouts(records)
-        # Listing every layout once more, with no lines, keeps a file that is only a header from counting as missing.
-        return cls(records, F.col("cells"), counted.union(literal_frame(spark, layouts, counted.schema)))
+        schema = raw_schema(_LAYOUT).add("lines", "long")
+        return cls(union_all(files), F.col("cells"), literal_frame(spark, layouts, schema))
 
     def verdicts(self) -> DataFrame:
         """Six rows per drop, saying what each table's file lacks and whether the drop may be loaded."""

@@ -50,15 +50,17 @@ def refused_drop_table(lake: Lake) -> Table:
 
 
 def _ledger_entries(lake: Lake, verdicts: DataFrame) -> DataFrame:
-    """What Bronze holds of the drops in ``verdicts``. Run and year are folder names, so no values are read."""
-    stored = stacked({name: run_table(lake, name).read().select("run_id", "ano") for name in SNAPSHOTS})
-    counts = (
-        restrict(stored, verdicts.select("run_id"))
-        .groupBy("run_id", "table_name")
-        .agg(F.count("*").alias("landed_rows"), F.count_if(F.col("ano").isNull()).alias("null_years"))
+    """What is stored of the drops in ``verdicts``. Run and year are folder names, so no Bronze values are read."""
+    file, landed = ["run_id", "table_name"], F.col("landed")
+    rows = stacked({name: run_table(lake, name).read().select("run_id", "ano") for name in SNAPSHOTS})
+    lines = rejected_line_table(lake).read().select("run_id", F.substring_index("file_name", ".", 1).alias(file[1]))
+    stored = rows.withColumn("landed", F.lit(True)).unionByName(lines, allowMissingColumns=True)
+    counts = restrict(stored, verdicts.select("run_id")).groupBy(*file).agg(
+        F.count_if(landed).alias("landed_rows"),
+        F.count_if(landed.isNull()).alias("rejected_lines"),
+        F.count_if(landed & F.isnull("ano")).alias("null_years"),
     )
-    entries = verdicts.join(counts, ["run_id", "table_name"], "left").fillna(0, ["landed_rows", "null_years"])
-    return entries.withColumn("rejected_lines", F.col("line_count") - F.col("landed_rows"))
+    return verdicts.select(*file).join(counts, file, "left").fillna(0)
 
 
 def ingest_drops(lake: Lake, drops: Drops) -> IngestReport:

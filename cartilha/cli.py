@@ -7,6 +7,7 @@ import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from functools import partial
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -40,6 +41,14 @@ from cartilha.streaming.strict import BatchRefused, StrictConsumer
 
 Command = Callable[[SparkSession, Namespace], Any]
 
+# The consumers, by what they do about a bad message.
+_CONSUMERS = {
+    "set-aside": Consumer,
+    "retry": RetryingConsumer,
+    "refuse-batch": StrictConsumer,
+    "stop": partial(StrictConsumer, stop_on_refusal=True),
+}
+
 # Each live table's job, and the Silver tables that it takes besides the events.
 _LIVE_TABLES = {
     "events": (traffic.follow_events,),
@@ -63,7 +72,7 @@ def _upstream(spark: SparkSession, args: Namespace) -> Tables:
 
 def _open_drop(lake: Lake, args: Namespace) -> Drops:
     """The drop in a folder. A municipal directory that comes with it is loaded right away."""
-    drops = Drops.from_folder(lake.spark, args.drop, args.run_id, multiline=args.multiline)
+    drops = Drops.from_folder(lake.spark, args.drop, args.run_id, multiline=not args.split_files)
     if storage.exists(lake.spark, file := f"{args.drop}/{DIRECTORY}.csv"):
         ingest_directory(lake, file)
     return drops
@@ -93,13 +102,8 @@ def publish(spark: SparkSession, args: Namespace) -> Any:
 
 def consume(spark: SparkSession, args: Namespace) -> Any:
     """Land the new events of an inbox in Bronze."""
-    lake, messages = _lake(spark, args), read_json_lines(spark, args.inbox)
-    if args.on_error == "retry":
-        consumer = RetryingConsumer(lake)
-        return {"landed": consumer.retry_due() + consumer.consume(messages, args.every)}
-    if args.on_error == "set-aside":
-        return {"landed": Consumer(lake).consume(messages, args.every)}
-    return {"landed": StrictConsumer(lake, stop_on_refusal=args.on_error == "stop").consume(messages, args.every)}
+    consumer = _CONSUMERS[args.on_error](_lake(spark, args))
+    return {"landed": consumer.consume(read_json_lines(spark, args.inbox), args.every)}
 
 
 def follow(spark: SparkSession, args: Namespace) -> Any:
@@ -170,7 +174,7 @@ def _parser() -> ArgumentParser:
     source = upstream.add_mutually_exclusive_group(required=True)
     source.add_argument("--tables", help="folder with one Parquet table per source table")
     source.add_argument("--database", help="database of a Spark catalog that holds the source tables")
-    csv.add_argument("--multiline", action="store_true", help="values may hold line breaks; files are then not split")
+    csv.add_argument("--split-files", action="store_true", help="for huge files whose values hold no line breaks")
 
     parser = ArgumentParser(prog="cartilha", description=__doc__)
     parser.add_argument("--cores", type=int, help="run on this many local cores rather than on the submitted cluster")
@@ -201,7 +205,7 @@ def _parser() -> ArgumentParser:
 
     option = add(consume, lake)
     option("--inbox", required=True, help="folder of JSON Lines files")
-    option("--on-error", choices=("set-aside", "retry", "refuse-batch", "stop"), default="set-aside")
+    option("--on-error", choices=_CONSUMERS, default="set-aside")
     option("--every", help="keep running, and look for new files at this interval, such as '1 minute'")
 
     option = add(follow, lake)

@@ -40,13 +40,13 @@ class Lookup:
     def __init__(self, table: DataFrame, on: Sequence[str], *metrics: Column, match_nulls: bool = False) -> None:
         self.rows, (size, *self.metrics) = materialize_measured(table, _size_in_bytes(table), *metrics)
         self.is_empty = size is None
+        self.is_small = (size or 0) <= int(table.sparkSession.conf.get(BROADCAST_LIMIT, str(DEFAULT_BROADCAST_LIMIT)))
         self._on = list(on)
         self._match_nulls = match_nulls
-        self._small = (size or 0) <= int(table.sparkSession.conf.get(BROADCAST_LIMIT, str(DEFAULT_BROADCAST_LIMIT)))
 
     def join(self, facts: DataFrame, how: str = "left") -> DataFrame:
         """``how`` is left, inner, left_semi or left_anti."""
-        if self._small:
+        if self.is_small:
             table, on = F.broadcast(self.rows), self._on
         else:
             hot = HotKeys(facts, self._on)
@@ -69,7 +69,7 @@ class Restriction:
         values = (F.unix_micros(name) if name in instants else F.col(name) for name in names)
         spans = (F.struct(F.min(value), F.max(value), F.max(value.isNull())) for value in values)
         self._lookup = Lookup(wanted.distinct(), names, *spans, match_nulls=True)
-        self.values, self.is_empty = self._lookup.rows, self._lookup.is_empty
+        self.values = self._lookup.rows
         self._in_range = F.lit(True)
         for name, (*ends, has_null) in zip(names, self._lookup.metrics, strict=True):
             inside = F.col(name).between(*(F.timestamp_micros(F.lit(end)) if name in instants else end for end in ends))
@@ -78,6 +78,10 @@ class Restriction:
     def __call__(self, rows: DataFrame) -> DataFrame:
         return self._lookup.join(rows.where(self._in_range), "left_semi")
 
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """Only as much of the filter as needs no shuffle, for rows that are about to be joined anyway."""
+        return self(rows) if self._lookup.is_small else rows.where(self._in_range)
+
 
 def lookup(
     facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", *, match_nulls: bool = False

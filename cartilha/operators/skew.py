@@ -10,23 +10,24 @@ from pyspark.sql import functions as F
 
 from cartilha.operators.frames import literal_frame
 
-# Rows are counted in this many hash slots rather than per key, which bounds the size of the count.
-HASH_SLOTS = 2**18
-
 SALT = "_salt"
 
 
 class HotKeys:
     """The keys of ``rows`` with more than a shuffle partition's fair share, and more than ``at_least`` rows.
 
-    The few ordinary keys that share a hash slot with a hot one count as hot too.
+    Rows are counted per hash slot rather than per key, which keeps the count small however many keys
+    there are. The few ordinary keys that share a slot with a hot one count as hot too.
     """
 
     def __init__(self, rows: DataFrame, key: Sequence[str], at_least: int = 0) -> None:
-        self._slot = F.pmod(F.xxhash64(*key), F.lit(HASH_SLOTS))
-        counts = dict(rows.groupBy(self._slot).count().collect())
-        share = sum(counts.values()) / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        self._tasks = {slot: math.ceil(count / share) for slot, count in counts.items() if count > max(share, at_least)}
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        self._slot = F.pmod(F.xxhash64(*key), F.lit(max(4_096, 16 * partitions)))
+        # Fewer slots than partitions can exceed a partition's share. The roll-up adds the total, under null.
+        slots = rows.select(self._slot.alias("slot")).rollup("slot").count()
+        fullest = dict(slots.orderBy(F.desc("count")).take(partitions + 1))
+        share = fullest.pop(None, 0) / partitions
+        self._tasks = {slot: math.ceil(size / share) for slot, size in fullest.items() if size > max(share, at_least)}
 
     def __bool__(self) -> bool:
         return bool(self._tasks)
@@ -44,7 +45,7 @@ class HotKeys:
         return self._salted(rows, F.explode(F.sequence(F.lit(0), F.col("_tasks") - 1)))
 
     def _salted(self, rows: DataFrame, salt: Column) -> DataFrame:
-        # Fewer rows than there are shuffle partitions, since each stands for more than one's share.
+        # At most one row per shuffle partition.
         tasks = F.broadcast(literal_frame(rows.sparkSession, self._tasks.items(), "_slot long, _tasks int"))
         counted = rows.withColumn("_slot", self._slot).join(tasks, "_slot", "left").fillna(1, ["_tasks"])
         return counted.withColumn(SALT, salt).drop("_slot", "_tasks")

@@ -66,7 +66,8 @@ def tune(spark: SparkSession) -> SparkSession:
     """Fill in the execution settings that suit the jobs. A value that the session already has is kept."""
     wanted = dict(_TUNING)
     if on_one_machine(spark):
-        wanted |= _SINGLE_MACHINE_TUNING | {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        partitions = max(8, spark.sparkContext.defaultParallelism)
+        wanted |= _SINGLE_MACHINE_TUNING | {"spark.sql.shuffle.partitions": str(partitions)}
     for name, value in wanted.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

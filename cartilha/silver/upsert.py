@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartilha.operators.joins import join_on_values, restrict
+from cartilha.operators.joins import Restriction, join_on_values, restrict
 from cartilha.schema import STUDENTS
 from cartilha.silver.build import stamped
 from cartilha.silver.tables import STUDENT_COLUMNS, STUDENT_RANK, current_students
@@ -19,7 +19,7 @@ def weigh_against_stored(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     Returns the winner's columns, any further columns of the candidate, the ``stored`` version as a
     struct, and the ``action``: insert, update if the candidate strictly outranks the stored row, or keep.
     """
-    held = restrict(stored, candidates.select(*STUDENTS.key))
+    held = Restriction(candidates.select(*STUDENTS.key)).narrow(stored)
     held = held.select(*STUDENTS.key, F.struct(*STUDENT_RANK).alias("stored"))
     action = (
         F.when(F.col("stored").isNull(), "insert")

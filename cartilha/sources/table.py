@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -82,9 +82,15 @@ class Table:
             storage.write_json(self.spark, self._schema_path, rows.schema.jsonValue())
         return written
 
-    def write_once(self, rows: DataFrame) -> int:
-        """Like ``replace``, but a complete earlier write stays, so that a stream never meets its rows twice."""
-        return self.read().count() if storage.exists(self.spark, f"{self.path}/_SUCCESS") else self.replace(rows)
+    def write_once(self, rows: DataFrame, key: Sequence[str]) -> int:
+        """Like ``replace``, but a complete earlier write stays and only gains the keys that it lacks.
+
+        So a stream that reads the table never meets a row twice.
+        """
+        if not storage.exists(self.spark, f"{self.path}/_SUCCESS"):
+            return self.replace(rows)
+        stored = self.read()
+        return stored.count() + self._write(rows.join(stored, list(key), "left_anti"), "append")
 
     def replace_partitions(self, rows: DataFrame) -> int:
         """Replace the partitions in which ``rows`` fall and leave the others untouched."""

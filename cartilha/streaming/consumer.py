@@ -75,7 +75,7 @@ class Consumer:
         return together(self.lake.spark, *writes, *meanwhile)[0]
 
     def land(self, judged: DataFrame, commit: str) -> int:
-        return event_table(self.lake).partition(commit).write_once(as_events(judged))
+        return event_table(self.lake).partition(commit).write_once(as_events(judged), ("_run_id", "event_id"))
 
     def set_aside(self, judged: DataFrame, commit: str) -> int:
         return dead_letter_table(self.lake).partition(commit).replace(judged.withColumnRenamed("fault", "reason"))

@@ -60,9 +60,13 @@ class RetryingConsumer(Consumer):
         schema = raw_schema((*MESSAGE_FIELDS, "fault", "outcome", "commit")).add("attempt", "integer")
         self._attempts = lake.table(f"checkpoints/{name}/attempts", schema=schema, split_by=("commit", "attempt"))
 
+    def consume(self, messages: DataFrame, every: str | None = None) -> int:
+        """Retries that have become due are made at the start, and after each micro-batch."""
+        return self.retry_due() + super().consume(messages, every)
+
     def handle(self, judged: DataFrame, number: int) -> int:
         messages = judged.where(~F.col("fault").eqNullSafe(BLANK))
-        return self._attempt(messages, self.commit_name(number), 1, self._clock())
+        return self._attempt(messages, self.commit_name(number), 1, self._clock()) + self.retry_due()
 
     def next_due(self) -> float | None:
         """When, in epoch seconds, the next retry is due; None if no message is waiting."""
@@ -100,9 +104,10 @@ class RetryingConsumer(Consumer):
     def _attempt(self, judged: DataFrame, commit: str, attempt: int, now: float) -> int:
         """One attempt on the messages of one micro-batch. The schedule changes last, so it can be repeated."""
         folder, landed = f"{commit}-{attempt}", 0
-        any_failed = not judged.where(~is_valid()).isEmpty()
+        any_valid, any_failed = judged.agg(F.bool_or(is_valid()), F.bool_or(~is_valid())).first()
         try:
-            landed = self.land(judged.where(is_valid()), folder)
+            if any_valid:
+                landed = self.land(judged.where(is_valid()), folder)
         except (OSError, Py4JJavaError, PySparkException):
             _log.warning("Attempt %d to write %s failed", attempt, commit, exc_info=True)
             judged, any_failed = judged.fillna(WRITE_FAILED, ["fault"]), True

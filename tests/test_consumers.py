@@ -80,6 +80,14 @@ def test_the_consumer_resumes_and_stores_each_message_once(lake, deliver):
     assert [len(expired_folders(event_table(lake), day)) for day in (date(2027, 2, 28), date(2027, 3, 1))] == [0, 2]
 
 
+def test_nothing_is_lost_when_the_schema_is_widened_during_a_stop(lake, deliver):
+    inbox = deliver(message(1, payload("a")), message(2, payload("b", extra=1)))
+    with stopping_at("cartilha.streaming.consumer.Consumer.set_aside"):
+        Consumer(lake).consume(inbox)
+    assert Consumer(lake, widened=True).consume(inbox) == 2
+    assert (_landed(lake), _refused(lake)) == ([1, 2], [])
+
+
 def test_the_first_line_of_a_split_file_wins(spark, lake, tmp_path):
     (tmp_path / "inbox").mkdir()
     lines = [payload(str(n % 20), caderno=str(n)) for n in range(60)]
