@@ -120,7 +120,7 @@ class Drops:
     def reader(self, runs: DataFrame) -> DropReader:
         """A reader of the snapshot files of the drops whose ``run_id`` is in ``runs``."""
         known = self.layouts.where(F.col("file_name").isin(*map(file_name, SNAPSHOTS.values())))
-        chosen = known.join(runs, "run_id", "left_semi").where(F.col("lines") > 0).withColumn("header", _header())
+        chosen = known.join(runs, "run_id", "left_semi").withColumn("header", _header())
         places = (F.array_position("header", field).cast("int").alias(f"_at_{field}") for field in _FIELDS)
         return DropReader(self, Lookup(chosen.select(*_LAYOUT, F.size("header").alias("_width"), *places), _LAYOUT))
 

@@ -11,23 +11,26 @@ from functools import partial
 from typing import Any
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from cartilha.bronze.daily import Load, is_scheduled, lake_bronze
 from cartilha.bronze.drops import Drops
 from cartilha.bronze.extract import extract_tables
 from cartilha.bronze.ingest import ingest_directory, ingest_drops
 from cartilha.bronze.retention import RETENTION_DAYS, expire_events
-from cartilha.bronze.store import event_table
+from cartilha.bronze.store import Bronze, event_table
 from cartilha.catalog import QUERIES
 from cartilha.gold.build import export_indicator, rebuild_gold
+from cartilha.gold.refresh import refresh_monitor
 from cartilha.plans.daily_run import STAGES, DailyCycle
 from cartilha.plans.full_run import run_everything
+from cartilha.quality.backfill import backfill_student_checks
 from cartilha.quality.checks import standard_checks, target_range_checks
 from cartilha.quality.gate import QualityFailure, enforce_gate
 from cartilha.schema import DIRECTORY, FIRST_YEAR, STUDENTS
 from cartilha.session import build_session
-from cartilha.silver.build import rebuild_silver
-from cartilha.silver.tables import DIMENSION
+from cartilha.silver.build import rebuild_silver, roll_back_students
+from cartilha.silver.tables import DIMENSION, student_versions
 from cartilha.sources import storage
 from cartilha.sources.csv_files import read_columns
 from cartilha.sources.dataset import Database, Dataset, Tables
@@ -66,6 +69,18 @@ def _lake(spark: SparkSession, args: Namespace) -> Lake:
     return Lake(spark, args.lake, Dataset(spark, args.history) if args.history else None)
 
 
+def _on_demand_lake(spark: SparkSession, args: Namespace) -> Lake:
+    lake = _lake(spark, args)
+    if is_scheduled(lake):
+        raise ValueError("This command ranks students by arrival, and the daily cycle ranks them by event time")
+    return lake
+
+
+def _instant(text: str) -> datetime:
+    instant = datetime.fromisoformat(text)
+    return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
+
+
 def _upstream(spark: SparkSession, args: Namespace) -> Tables:
     return Database(spark, args.database) if args.database else Dataset(spark, args.tables)
 
@@ -129,6 +144,19 @@ def gold(spark: SparkSession, args: Namespace) -> Any:
     return rebuild_gold(lake, clustered=is_scheduled(lake))
 
 
+def refresh(spark: SparkSession, args: Namespace) -> Any:
+    """Merge the student versions that have arrived since some time into Silver and the monitor, without a rebuild."""
+    lake = _on_demand_lake(spark, args)
+    recent = student_versions(Bronze(lake)).where(F.col("_ingested_at") >= args.since)
+    return dict(refresh_monitor(lake, recent).groupBy("action").count().collect())
+
+
+def roll_back(spark: SparkSession, args: Namespace) -> Any:
+    """Rebuild the Silver students from only what had arrived before some time."""
+    lake = _on_demand_lake(spark, args)
+    return {STUDENTS.name: roll_back_students(lake, Bronze(lake), args.before)}
+
+
 def export(spark: SparkSession, args: Namespace) -> Any:
     """Replace the Parquet export of the municipal indicator."""
     return {"exported": export_indicator(_lake(spark, args))}
@@ -140,6 +168,12 @@ def quality(spark: SparkSession, args: Namespace) -> Any:
     return enforce_gate(_lake(spark, args), args.run_id, checks)
 
 
+def backfill(spark: SparkSession, args: Namespace) -> Any:
+    """Store the student checks as they stood after past days."""
+    lake = _on_demand_lake(spark, args)
+    return {"days": backfill_student_checks(lake, Bronze(lake), args.days)}
+
+
 def run_all(spark: SparkSession, args: Namespace) -> Any:
     """Load a drop and new events, rebuild everything and check it. Repeat a run id to resume that run."""
     lake = _lake(spark, args)
@@ -214,6 +248,15 @@ def _parser() -> ArgumentParser:
     for command in (replay, silver, gold, export):
         add(command, lake)
 
+    option = add(refresh, lake)
+    option("--since", type=_instant, required=True, help="an ISO date or time, by default in UTC")
+
+    option = add(roll_back, lake)
+    option("--before", type=_instant, required=True, help="an ISO date or time, by default in UTC")
+
+    option = add(backfill, lake)
+    option("--days", type=date.fromisoformat, nargs="+", help="by default every day with a student load")
+
     option = add(quality, lake, run)
     option("--check-targets", action="store_true", help="also require the targets to lie from 0 to 100")
 

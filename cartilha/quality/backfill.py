@@ -57,9 +57,12 @@ def student_checks_by_day(versions: DataFrame, dimension: DataFrame, days: Itera
     )
 
 
-def backfill_student_checks(lake: Lake, bronze: Tables, days: Iterable[date] | None = None) -> None:
-    """Recompute and store the given days, by default every day with a student load. Other days stay."""
+def backfill_student_checks(lake: Lake, bronze: Tables, days: Iterable[date] | None = None) -> int:
+    """Recompute and store the given days, by default every day with a student load, and return their number.
+
+    The stored results of other days stay.
+    """
     if days is None:
         days = [row[0] for row in bronze.read(STUDENTS.name).select(utc_date("_ingested_at")).distinct().collect()]
     results = student_checks_by_day(student_versions(bronze), SilverView(bronze).read(DIMENSION), days)
-    backfill_table(lake).replace_partitions(results)
+    return backfill_table(lake).replace_partitions(results)

@@ -43,6 +43,8 @@ _STARTUP = {
     # The default INT96 timestamps have no min/max statistics, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Row counts are observed during a write and reported through this queue, which must not overflow.
+    "spark.scheduler.listenerbus.eventqueue.capacity": "200000",
     # Lets all streams and stages of a run share the code that has been generated and compiled for them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

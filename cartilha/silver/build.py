@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartilha.operators.joins import lookup
-from cartilha.schema import SNAPSHOTS
+from cartilha.schema import SNAPSHOTS, STUDENTS
 from cartilha.session import in_parallel
-from cartilha.silver.tables import DIMENSION, SILVER_TABLES, SilverView
+from cartilha.silver.history import students_as_of
+from cartilha.silver.tables import DIMENSION, SILVER_TABLES, SilverView, student_versions
 from cartilha.sources.dataset import Tables
 from cartilha.sources.lake import Lake
 from cartilha.sources.storage import materialize
@@ -40,6 +43,11 @@ def rebuild_silver(
     return in_parallel(lake.spark, lambda name: silver_table(lake, name, scheduled).replace(plans[name]), names)
 
 
+def roll_back_students(lake: Lake, bronze: Tables, cutoff: datetime) -> int:
+    """Replace the students with what had arrived before ``cutoff``, and return their number. Bronze stays as it is."""
+    return silver_table(lake, STUDENTS.name).replace(stamped(students_as_of(student_versions(bronze), cutoff)))
+
+
 def file_spans(table: Table) -> DataFrame:
     """For each cluster of a clustered table: its rows, and the first and last file of its partition that hold them.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import UTC, date, datetime, time
+from datetime import UTC, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from cartilha.operators.frames import literal_frame, stacked, union_all
 from cartilha.operators.joins import join_on_values
 from cartilha.schema import CSV_LINES, DIRECTORY, EVENTS, LINEAGE, STUDENTS
 from cartilha.silver import history
-from cartilha.silver.build import PROCESSED_AT, file_spans, rebuild_silver, silver_table, stamped
+from cartilha.silver.build import PROCESSED_AT, file_spans, rebuild_silver, roll_back_students, silver_table, stamped
 from cartilha.silver.tables import (
     DIMENSION,
     SILVER_TABLES,
@@ -114,11 +114,10 @@ def silver_alunos_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll the students back to the start of the latest snapshot day, without touching Bronze."""
     lake = Lake.scratch(spark, data_dir)
     last_day = lake.history.read(STUDENTS.name).agg(utc_date(F.max("_ingested_at"))).first()[0]
-    versions = student_versions(lake.history).where(F.lit(last_day is not None))
-    cutoff = datetime.combine(last_day or date.today(), time(), UTC)
-    table = silver_table(lake, STUDENTS.name)
-    table.replace(stamped(history.students_as_of(versions, cutoff)))
-    return table.read().drop(PROCESSED_AT)
+    if last_day is None:
+        return student_versions(lake.history).limit(0)
+    roll_back_students(lake, lake.history, datetime.combine(last_day, time(), UTC))
+    return lake.silver.read(STUDENTS.name).drop(PROCESSED_AT)
 
 
 def silver_clustered_layout(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,10 +9,11 @@ from unittest.mock import patch
 import pytest
 
 from cartilha import cli
+from cartilha.bronze.store import Bronze
 from cartilha.layers import create_views
 from cartilha.plans.daily_run import DailyCycle
 from cartilha.quality.gate import released_gold
-from cartilha.schema import RATE
+from cartilha.schema import EVENTS, RATE
 from cartilha.sources.dataset import Dataset
 from cartilha.sources.lake import Lake
 from tests.support.rows import at, payload, write_tables
@@ -64,32 +65,43 @@ def test_a_failed_run_leaves_its_manifest_and_releases_nothing(command, lake, tm
     assert (lake.latest_evidence("run")["status"], released_gold(lake)) == ("FAIL", None)
 
 
-def test_the_stages_as_single_commands(spark, command, lake, tmp_path):
-    tables, drop, inbox = write_tables(tmp_path / "tables", **sample_tables()), tmp_path / "drop", tmp_path / "inbox"
+def test_the_batch_stages_as_single_commands(spark, command, lake, tmp_path):
+    tables, drop = write_tables(tmp_path / "tables", **sample_tables()), tmp_path / "drop"
+    directory = Path(write_drop(tmp_path / "sample"), "municipios_referencia.csv")
     in_lake = ("--lake", lake.root)
     assert "has not been loaded" in command("silver", *in_lake)
     assert command("extract", "--tables", tables, "--drop", drop) == LOADED
-    directory = Path(write_drop(tmp_path / "sample"), "municipios_referencia.csv")
     assert command("directory", *in_lake, "--file", directory) == {"municipalities": 6}
     assert command("ingest", *in_lake, "--drop", drop) == LOADED
-    assert command("consume", *in_lake, "--inbox", inbox) == {"landed": 0}
-    inbox.mkdir(exist_ok=True)
-    (inbox / "new.jsonl").write_text(payload(id_municipio="1200401", extra=1))
-    assert command("consume", *in_lake, "--inbox", inbox) == {"landed": 0}
     assert command("silver", *in_lake) == SILVER
     assert command("gold", *in_lake) == GOLD
     assert command("quality", *in_lake, "--check-targets")["passed"] == 38
     assert command("export", *in_lake) == {"exported": 12}
-    assert command("replay", *in_lake) == {"recovered": 1}
+    assert command("backfill", *in_lake) == {"days": 1}
     assert command("query", "status_scoreboard", "--tables", lake.root, "--output", tmp_path / "board") == {"rows": 6}
+    assert len(create_views(spark, lake.root)) == 20
+    assert spark.sql("SELECT count(_processed_at) FROM silver_alunos").first()[0] == 96
+
+
+def test_the_life_of_events_as_single_commands(command, lake, tmp_path):
+    in_lake = ("--lake", lake.root, "--history", write_tables(tmp_path / "tables", **sample_tables()))
+    inbox = tmp_path / "inbox"
+    assert (command("silver", *in_lake), command("gold", *in_lake)) == (SILVER, GOLD)
+    assert command("consume", *in_lake, "--inbox", inbox) == {"landed": 0}
+
+    (inbox / "first.jsonl").write_text(payload("e1", id_municipio="1200401", extra=1))
+    assert command("consume", *in_lake, "--inbox", inbox) == {"landed": 0}
+    assert command("replay", *in_lake) == {"recovered": 1}
     assert command("follow", "monitor", *in_lake) == {"rows": 1}
-    (inbox / "newer.jsonl").write_text(payload("e2", id_aluno="other", event_date="2029-06-01"))
+
+    (inbox / "second.jsonl").write_text(payload("e2", id_aluno="other", event_date="2029-06-01"))
     assert command("consume", *in_lake, "--inbox", inbox) == {"landed": 1}
     assert command("follow", "monitor", *in_lake) == {"rows": 2}
+    assert command("refresh", *in_lake, "--since", "2020-01-01") == {"insert": 1}
+
     assert len(command("expire", *in_lake, "--today", "2030-01-01")) == 1
-    assert len(create_views(spark, lake.root)) == 20
-    assert values(spark.table("bronze_alunos_stream"), "event_id") == ["e2"]
-    assert spark.sql("SELECT count(_processed_at) FROM silver_alunos").first()[0] == 97
+    assert values(Bronze(lake).read(EVENTS), "event_id") == ["e2"]
+    assert command("roll-back", *in_lake, "--before", "2020-01-01") == {"alunos": 0}
 
 
 def test_the_daily_cycle_resumes_and_can_be_repeated(spark, tmp_path):
@@ -113,3 +125,4 @@ def test_a_second_daily_load_of_the_day_replaces_the_first(command, lake, tmp_pa
     tables = write_tables(tmp_path / "tables", **sample_tables())
     for _ in range(2):
         assert command("daily", "--lake", lake.root, "--tables", tables, "--stage", "bronze") == LOADED
+    assert "event time" in command("refresh", "--lake", lake.root, "--since", "2020-01-01")
