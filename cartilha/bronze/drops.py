@@ -85,7 +85,7 @@ class Drops:
             require_columns(path, header, table.fields)
             layout = (run_id, file_name(table), ",".join('"{}"'.format(name.replace('"', '""')) for name in header))
             labels = dict(zip(_LAYOUT, map(F.lit, layout), strict=True), delivered_at=arrival)
-            return read_cells(spark, path, len(header), multiline).withColumns(labels), (*layout, 0)
+            return read_cells(spark, path, header, multiline).withColumns(labels), (*layout, 0)
 
         files, layouts = zip(*in_parallel(spark, read, SNAPSHOTS.values()).values(), strict=True)
         schema = raw_schema(_LAYOUT).add("lines", "long")

@@ -47,15 +47,24 @@ def require_columns(source: str, present: Sequence[str], required: Sequence[str]
         raise ValueError(f"{source} lacks the columns {', '.join(missing)}")
 
 
-def read_cells(spark: SparkSession, path: str, width: int, multiline: bool) -> DataFrame:
+def read_cells(spark: SparkSession, path: str, header: Sequence[str], multiline: bool) -> DataFrame:
     """The records of a delivered file, as text: ``cells``, or for a broken record null and its ``data_line``.
 
-    ``multiline`` allows line breaks inside quoted values, at the price of one task per file.
+    A part file with another header fails the read, though Spark can only check a header whose names are
+    distinct. ``multiline`` allows line breaks inside quoted values, at the price of one task per file.
     """
-    columns = [f"cell_{position}" for position in range(width)]
-    options = {"header": True, "multiLine": multiline, "columnNameOfCorruptRecord": "data_line", "columnPruning": False}
-    records = spark.read.schema(raw_schema([*columns, "data_line"])).options(**_DIALECT, **options).csv(path)
-    return records.select(F.when(F.col("data_line").isNull(), F.array(*columns)).alias("cells"), "data_line")
+    places = [f"cell_{place}" for place in range(len(header))]
+    checkable = len({name.lower() for name in header} - {"", "data_line"}) == len(header)
+    reader = spark.read.schema(raw_schema([*(header if checkable else places), "data_line"])).options(
+        **_DIALECT,
+        header=True,
+        enforceSchema=not checkable,
+        multiLine=multiline,
+        columnNameOfCorruptRecord="data_line",
+        columnPruning=False,
+    )
+    records = reader.csv(path).toDF(*places, "data_line")
+    return records.select(F.when(F.col("data_line").isNull(), F.array(*places)).alias("cells"), "data_line")
 
 
 def read_columns(spark: SparkSession, path: str, fields: Sequence[str]) -> DataFrame:
@@ -63,5 +72,5 @@ def read_columns(spark: SparkSession, path: str, fields: Sequence[str]) -> DataF
     header = read_header(spark, path)
     require_columns(path, header, fields)
     cells = F.coalesce("cells", F.raise_error(F.lit(f"{path} holds a record that does not match its header")))
-    records = read_cells(spark, path, len(header), multiline=True)
+    records = read_cells(spark, path, header, multiline=True)
     return records.select(*(cells[header.index(field)].alias(field) for field in fields))

@@ -14,6 +14,7 @@ from cartilha.bronze.ingest import ingest_directory, ingest_drops, rejected_line
 from cartilha.bronze.retention import EventArchive
 from cartilha.bronze.store import Bronze, run_table
 from cartilha.schema import CSV_LINES, DIRECTORY, EVENTS, SNAPSHOTS, STUDENTS
+from cartilha.sources.csv_files import read_columns
 from cartilha.sources.dataset import Database, Dataset
 from tests.support.rows import at, csv_line, drop, event, frame, row, write_tables
 from tests.support.sample import write_drop
@@ -58,6 +59,19 @@ def test_files_are_read_by_their_own_header(spark, lake, tmp_path, multiline):
     ]
 
 
+def test_part_files_must_share_their_header(spark, tmp_path):
+    (tmp_path / "one.csv").write_text("a,b.c\n1,2\n")
+    assert read_columns(spark, str(tmp_path), ["a"]).first() == ("1",)
+    (tmp_path / "other.csv").write_text("b.c,a\n2,1\n")
+    with pytest.raises(Exception, match="CSV header does not conform"):
+        read_columns(spark, str(tmp_path), ["a"]).collect()
+
+
+def test_of_two_columns_with_one_name_the_first_counts(spark, tmp_path):
+    (tmp_path / "one.csv").write_text("A,a,,a\n1,2,3,4\n")
+    assert values(read_columns(spark, str(tmp_path), ["a"]), "a") == ["2"]
+
+
 def test_an_incomplete_folder_is_refused_before_anything_is_read(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="uf.csv"):
         Drops.from_folder(spark, str(tmp_path), "run")
