@@ -23,6 +23,8 @@ _TUNING = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Only a micro-batch or the cells of a fit are cached, and briefly. Compressing them costs more than it saves.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # Split a skewed join even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sketches are kept per year, state and network: a few hundred groups, which need no sort.

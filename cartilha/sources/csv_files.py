@@ -6,9 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from cartilha.schema import raw_schema
+from pyspark.sql.types import StringType, StructField, StructType
 
 # Spark's defaults escape quotes with a backslash and trim values when writing.
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -55,7 +53,8 @@ def read_cells(spark: SparkSession, path: str, header: Sequence[str], multiline:
     """
     places = [f"cell_{place}" for place in range(len(header))]
     checkable = len({name.lower() for name in header} - {"", "data_line"}) == len(header)
-    reader = spark.read.schema(raw_schema([*(header if checkable else places), "data_line"])).options(
+    names = (*(header if checkable else places), "data_line")
+    reader = spark.read.schema(StructType([StructField(name, StringType()) for name in names])).options(
         **_DIALECT,
         header=True,
         enforceSchema=not checkable,

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import json
+import math
+import random
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date
+from datetime import date, datetime
 from threading import Event
 from unittest.mock import patch
 
@@ -11,11 +14,11 @@ import pytest
 
 from cartilha.bronze.retention import expired_folders
 from cartilha.bronze.store import event_table
-from cartilha.schema import INBOX
+from cartilha.schema import EVENT_FIELDS, INBOX
 from cartilha.sources.dataset import Dataset
 from cartilha.streaming.consumer import Consumer, dead_letter_table
 from cartilha.streaming.inbox import read_json_lines
-from cartilha.streaming.messages import judge
+from cartilha.streaming.messages import is_valid, judge
 from cartilha.streaming.replay import replay_dead_letters
 from cartilha.streaming.retries import RetryingConsumer, RetryPolicy
 from cartilha.streaming.strict import BatchRefused, StrictConsumer
@@ -68,6 +71,29 @@ def test_each_message_gets_its_first_fault(spark, widened):
     assert found == [(place, case[1 + widened]) for place, case in enumerate(FAULTS)]
 
 
+def _is_valid_by_python(text):
+    try:
+        pairs = json.loads(text, object_pairs_hook=list)
+        sent = dict(pairs)
+        assert sorted(key for key, _ in pairs) == sorted(EVENT_FIELDS)
+        assert type(sent["ano"]) is int and math.isfinite(sent["proficiencia"] + sent["peso_aluno"])
+        assert date.fromisoformat(sent["event_date"]).isoformat() == sent["event_date"]
+        assert datetime.fromisoformat(sent["event_ts"]).isoformat() == sent["event_ts"]
+    except (AssertionError, ValueError):
+        return False
+    return True
+
+
+def test_randomly_damaged_payloads_are_judged_as_python_judges_them(spark):
+    chance, texts = random.Random(5), []
+    sound = payload(rede=None, proficiencia=-10.5e-7, event_ts="2026-03-01T10:20:30-03:30")
+    for _ in range(5_000):
+        start, noise = chance.randrange(len(sound) + 1), chance.choice(["", *'"\\,:{}-+.0e \t\f\n\x1fé'])
+        texts.append(sound[:start] + noise + sound[start + chance.randrange(2) :])
+    valid = judge(frame(spark, INBOX, [message(place, text) for place, text in enumerate(texts)])).where(is_valid())
+    assert values(valid, "payload") == sorted(filter(_is_valid_by_python, texts))
+
+
 def test_the_consumer_resumes_and_stores_each_message_once(lake, deliver):
     assert Consumer(lake).consume(deliver(message(1, payload("a")), message(2, "{"), message(3, ""))) == 1
     inbox = deliver(message(4, payload("a")), message(5, payload("a"), "b2"), message(6, payload("b")))
