@@ -7,35 +7,35 @@ from pyspark.sql import functions as F
 
 from cartilha.gold.build import gold_table, stamped
 from cartilha.gold.products import MONITOR, MONITOR_COUNTS, MONITOR_FIGURES, monitor_figures, named_monitor
-from cartilha.operators.joins import join_on_values, restrict
+from cartilha.operators.joins import Restriction, join_on_values, restrict
 from cartilha.schema import NETWORK_YEAR, STUDENTS
 from cartilha.silver.build import silver_table
 from cartilha.silver.tables import DIMENSION
-from cartilha.silver.upsert import apply_merge, plan_merge, winners, with_winners
+from cartilha.silver.upsert import Merge
 from cartilha.sources.lake import Lake
 from cartilha.sources.storage import materialize
 
 
-def _affected_groups(decisions: DataFrame) -> DataFrame:
+def _affected_groups(merge: Merge) -> DataFrame:
     """The groups that a changed student enters, stays in or leaves."""
-    entered = winners(decisions).select(*NETWORK_YEAR)
-    left = decisions.where(F.col("action") == "update").select("ano", "stored.id_municipio", "stored.rede")
-    return entered.unionByName(left).distinct()
+    entered = merge.winners.select(*NETWORK_YEAR)
+    left = merge.decisions.where(F.col("action") == "update").select("ano", "stored.id_municipio", "stored.rede")
+    return entered.unionByName(left)
 
 
-def monitor_changes(monitor: DataFrame, students: DataFrame, decisions: DataFrame) -> DataFrame:
-    """The monitor rows to insert, update or delete once the merge ``decisions`` are applied to ``students``.
+def monitor_changes(monitor: DataFrame, students: DataFrame, merge: Merge) -> DataFrame:
+    """The monitor rows to insert, update or delete once the ``merge`` is applied to ``students``.
 
     Affected groups are recounted from their students, because a latest event time cannot be subtracted.
     """
-    affected = materialize(_affected_groups(decisions))
-    after = monitor_figures(with_winners(restrict(students, affected), decisions))
+    affected = Restriction(_affected_groups(merge))
+    after = monitor_figures(merge.applied_to(affected(students)))
     before = monitor.select(*NETWORK_YEAR, F.lit(True).alias("existed"))
     action = (
         F.when(F.col("alunos_recebidos").isNull(), "delete").when(F.col("existed"), "update").otherwise("insert")
     )
     return (
-        join_on_values(join_on_values(affected, after, NETWORK_YEAR, "left"), before, NETWORK_YEAR, "left")
+        join_on_values(join_on_values(affected.values, after, NETWORK_YEAR, "left"), before, NETWORK_YEAR, "left")
         .select(*NETWORK_YEAR, action.alias("action"), *MONITOR_FIGURES)
         .fillna(0, list(MONITOR_COUNTS))
     )
@@ -49,12 +49,12 @@ def refresh_monitor(lake: Lake, versions: DataFrame) -> DataFrame:
     """
     students, monitor = silver_table(lake, STUDENTS.name), gold_table(lake, MONITOR)
     monitor.recover()
-    decisions = plan_merge(students, versions)
-    changes = materialize(monitor_changes(monitor.read(), students.read(), decisions))
+    merge = Merge(students, versions)
+    changes = materialize(monitor_changes(monitor.read(), students.read(), merge))
     if not changes.isEmpty():
         years = restrict(monitor.read(), changes.select("ano"))
         untouched = join_on_values(years, changes.select(*NETWORK_YEAR), NETWORK_YEAR, "left_anti")
         recounted = named_monitor(changes.where(F.col("action") != "delete"), lake.silver.read(DIMENSION))
         monitor.rewrite_partitions(untouched.unionByName(stamped(recounted)))
-        apply_merge(students, decisions)
+        merge.apply()
     return changes

@@ -24,7 +24,9 @@ def _size_in_bytes(table: DataFrame) -> Column:
 
 def join_on_values(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which null equals null. The key columns of ``left`` are kept."""
-    renamed = {column: f"_right_{column}" for column in on}
+    # A sort-merge join is quickest when its first key column tells most rows apart, which a year does not.
+    types = dict(left.dtypes)
+    renamed = {column: f"_right_{column}" for column in sorted(on, key=lambda name: types[name] != "string")}
     equal = reduce(and_, (F.col(column).eqNullSafe(F.col(other)) for column, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 

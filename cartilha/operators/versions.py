@@ -14,10 +14,9 @@ def first_by(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str])
     Spark applies the limit on both sides of the shuffle, so a key with very many versions sends
     one row per map task and no more.
     """
-    # Spark's sort compares a prefix of the first column before anything else. An identifier
-    # settles most comparisons there; a year would settle none.
-    identifiers_first = sorted(key, key=lambda column: not column.startswith("id_"))
-    place = F.row_number().over(Window.partitionBy(*identifiers_first).orderBy(*order))
+    # Spark's sort compares eight bytes of the first column before anything else. Those of a hash settle
+    # nearly all comparisons; those of a year, or of ids with a common beginning, would settle none.
+    place = F.row_number().over(Window.partitionBy(F.xxhash64(*key), *key).orderBy(*order))
     return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 

@@ -11,7 +11,7 @@ from cartilha.bronze.drops import Drops
 from cartilha.functions.instants import utc_date
 from cartilha.layers import open_bronze
 from cartilha.operators.frames import literal_frame, stacked, union_all
-from cartilha.operators.joins import join_on_values
+from cartilha.operators.joins import lookup
 from cartilha.schema import CSV_LINES, DIRECTORY, EVENTS, LINEAGE, STUDENTS
 from cartilha.silver import history
 from cartilha.silver.build import PROCESSED_AT, file_spans, rebuild_silver, roll_back_students, silver_table, stamped
@@ -107,7 +107,7 @@ def silver_alunos_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     table = silver_table(lake, STUDENTS.name)
     dropped = Drops.from_lines(lake.history.read(CSV_LINES)).accepted().rows(STUDENTS)
     actions = merge_students(table, snapshot_versions(dropped)).select(*STUDENTS.key, "action")
-    return join_on_values(table.read().select(*STUDENT_COLUMNS), actions, STUDENTS.key)
+    return lookup(table.read().select(*STUDENT_COLUMNS), actions, STUDENTS.key, "inner", match_nulls=True)
 
 
 def silver_alunos_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartilha.operators.joins import Restriction, join_on_values, restrict
+from cartilha.operators.joins import Lookup, Restriction, join_on_values, restrict
 from cartilha.schema import STUDENTS
 from cartilha.silver.build import stamped
 from cartilha.silver.tables import STUDENT_COLUMNS, STUDENT_RANK, current_students
@@ -34,36 +34,32 @@ def weigh_against_stored(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def plan_merge(table: Table, versions: DataFrame) -> DataFrame:
-    """What merging the clean ``versions`` would do: one decision per student, fixed before the table changes."""
-    table.recover()
-    return materialize(weigh_against_stored(materialize(current_students(versions)), table.read()))
-
-
-def winners(decisions: DataFrame) -> DataFrame:
-    """The decisions in which a new version becomes current."""
-    return decisions.where(F.col("action") != "keep")
+class Merge:
+    """A merge of clean ``versions`` into a table of students, with one of the ``decisions`` per student among them.
 
+    The decisions are fixed before the table changes. It ends as a full rebuild would leave it, so
+    repeating a merge changes nothing.
+    """
 
-def with_winners(stored: DataFrame, decisions: DataFrame) -> DataFrame:
-    """Stored students as they are once the decisions are carried out."""
-    changed = winners(decisions)
-    unchanged = join_on_values(stored, changed.select(*STUDENTS.key), STUDENTS.key, "left_anti")
-    return unchanged.unionByName(stamped(changed.select(*STUDENT_COLUMNS)))
+    def __init__(self, table: Table, versions: DataFrame) -> None:
+        table.recover()
+        self._table = table
+        self.decisions = materialize(weigh_against_stored(materialize(current_students(versions)), table.read()))
+        self.winners = self.decisions.where(F.col("action") != "keep")
+        self._changed = Lookup(self.winners.select(*STUDENTS.key), STUDENTS.key, match_nulls=True)
 
+    def applied_to(self, stored: DataFrame) -> DataFrame:
+        """Stored students as they are after the merge. For a small merge they are not shuffled."""
+        return self._changed.join(stored, "left_anti").unionByName(stamped(self.winners.select(*STUDENT_COLUMNS)))
 
-def apply_merge(table: Table, decisions: DataFrame) -> None:
-    """Carry out the decisions. Only years in which a student changes are read and rewritten."""
-    changed = winners(decisions)
-    if not changed.isEmpty():
-        table.rewrite_partitions(with_winners(restrict(table.read(), changed.select("ano")), decisions))
+    def apply(self) -> None:
+        """Change the table. Only years in which a student changes are read and rewritten."""
+        if not self._changed.is_empty:
+            self._table.rewrite_partitions(self.applied_to(restrict(self._table.read(), self.winners.select("ano"))))
 
 
 def merge_students(table: Table, versions: DataFrame) -> DataFrame:
-    """Merge clean versions into the stored students and return the decisions.
-
-    The table ends as a full rebuild would leave it, so repeating a merge changes nothing.
-    """
-    decisions = plan_merge(table, versions)
-    apply_merge(table, decisions)
-    return decisions
+    """Apply a ``Merge`` and return its decisions."""
+    merge = Merge(table, versions)
+    merge.apply()
+    return merge.decisions

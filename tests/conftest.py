@@ -19,6 +19,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.checkpoint.dir": str(shared / "checkpoints"),
         "spark.sql.warehouse.dir": str(shared / "warehouse"),
         "spark.sql.shuffle.partitions": "8",
+        "spark.stage.maxConsecutiveAttempts": "100",
         # Days and hours are UTC whatever the session's zone, which only shows in a zone that is not.
         "spark.sql.session.timeZone": "America/Sao_Paulo",
     }

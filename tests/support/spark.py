@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
-from threading import Lock
+from threading import Event, Lock
 from unittest.mock import patch
 
 import pytest
@@ -44,6 +44,27 @@ def stopping_at(target: str) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def losing_executors(spark: SparkSession, every_seconds: float) -> Iterator[None]:
+    """Keep discarding what a lost executor takes with it: shuffle output and cached blocks."""
+    context, finished = spark.sparkContext._jsc, Event()
+    blocks, shuffles = context.env().blockManager(), context.env().mapOutputTracker()
+
+    def lose() -> None:
+        while not finished.wait(every_seconds):
+            shuffles.removeOutputsOnHost(blocks.blockManagerId().host())
+            for cached in list(context.getPersistentRDDs()):
+                blocks.master().removeRdd(cached, False)
+
+    with ThreadPoolExecutor() as pool:
+        losing = pool.submit(lose)
+        try:
+            yield
+        finally:
+            finished.set()
+    losing.result()
+
+
 def run_selected(request: pytest.FixtureRequest, job: Callable[[str], object]) -> dict[str, Future]:
     """Run ``job`` for the ``name`` of every selected test that uses the requesting fixture, several at a time.
 

@@ -10,7 +10,7 @@ from cartilha.definitions import has_definition
 from cartilha.schema import EVENTS, SNAPSHOTS
 from tests.support.awkward import with_awkward_rows
 from tests.support.rows import write_tables
-from tests.support.spark import NOTHING_IS_SMALL, plan_of, run_selected, settings
+from tests.support.spark import NOTHING_IS_SMALL, losing_executors, plan_of, run_selected, settings
 from tests.support.sql import assert_same_rows, defined, select
 
 
@@ -35,7 +35,7 @@ def results(request, spark, tables):
 
 @pytest.fixture(scope="module")
 def shuffled_results(request, spark, tables):
-    with settings(spark, NOTHING_IS_SMALL):
+    with settings(spark, NOTHING_IS_SMALL), losing_executors(spark, every_seconds=3):
         return run_selected(request, lambda name: QUERIES[name](spark, tables).toArrow())
 
 
@@ -53,7 +53,7 @@ def test_query_returns_what_its_definition_says(tables, results, name):
 
 @pytest.mark.exhaustive
 @pytest.mark.parametrize("name", list(filter(has_definition, QUERIES)))
-def test_query_returns_the_same_without_broadcasts(tables, shuffled_results, name):
+def test_query_returns_the_same_without_broadcasts_and_with_lost_executors(tables, shuffled_results, name):
     assert_same_rows(shuffled_results[name].result(), defined(tables, name))
 
 
@@ -88,7 +88,7 @@ def test_full_run_counts_the_enlarged_bronze(spark, tables):
     assert_same_rows(QUERIES["run_all"](spark, tables), select(tables, manifest, **bronze))
 
 
-def test_daily_cycle_counts_each_days_last_load(spark, tables):
+def test_daily_cycle_counts_each_days_last_load_even_when_executors_are_lost(spark, tables):
     last_loads = "rank() OVER (PARTITION BY _ingested_at::DATE ORDER BY _ingested_at DESC, _run_id DESC) = 1"
     kept = f"{last_loads} AND ano BETWEEN 2023 AND 2030"
     bronze = {name: select(tables, f"SELECT * FROM {name} QUALIFY {kept}") for name in SNAPSHOTS}
@@ -100,7 +100,9 @@ def test_daily_cycle_counts_each_days_last_load(spark, tables):
         UNION ALL SELECT 'export', 'indicador_municipio', count(*) FROM export_gold_parquet
         UNION ALL SELECT 'quality', check_name, observed FROM quality_daily_checks
     """
-    assert_same_rows(QUERIES["daily_cycle"](spark, tables), select(tables, counts, **bronze))
+    with losing_executors(spark, every_seconds=2):
+        cycle = QUERIES["daily_cycle"](spark, tables)
+    assert_same_rows(cycle, select(tables, counts, **bronze))
 
 
 def test_upsert_gives_the_dropped_students_of_a_full_rebuild(spark, tables):

@@ -102,7 +102,7 @@ def test_a_refresh_ends_as_a_rebuild_would(spark, lake, tmp_path, stopped):
     versions = event_versions(frame(spark, EVENTS, events))
 
     if stopped:
-        with stopping_at("cartilha.gold.refresh.apply_merge"):
+        with stopping_at("cartilha.silver.upsert.Merge.apply"):
             refresh_monitor(lake, versions)
         refresh_monitor(lake, versions)
     else:

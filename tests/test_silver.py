@@ -17,7 +17,7 @@ from cartilha.silver.tables import (
     student_versions,
     students_by_event_time,
 )
-from cartilha.silver.upsert import merge_students
+from cartilha.silver.upsert import Merge, merge_students
 from cartilha.sources.dataset import Dataset
 from tests.support.rows import add_file, at, event, frame, row, write_tables
 from tests.support.sample import sample_tables
@@ -88,6 +88,14 @@ def test_a_merge_equals_a_rebuild_also_when_stopped_or_repeated(spark, lake):
     assert data_files(f"{table.path}/ano=2024") == untouched_year
 
 
+def test_a_small_merge_does_not_shuffle_the_stored_students(spark, lake):
+    table = silver_table(lake, "alunos")
+    table.replace(stamped(_versions(spark, [row()])))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        merged = Merge(table, _versions(spark, [row(id_aluno="new")])).applied_to(table.read())
+        assert "hashpartitioning" not in plan_of(merged)
+
+
 def test_a_very_long_history_is_split_without_changing_its_periods(spark, tmp_path):
     chance = random.Random(2)
     rows = [
