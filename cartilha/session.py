@@ -17,7 +17,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _TUNING = {
-    # No event is ever too late, so streams have no watermark and keep a row per key. That has to live on disk.
+    # No event is ever too late, so aggregations have no watermark and keep every key. That takes a disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

@@ -13,14 +13,15 @@ from cartilha.sources.storage import materialize
 from cartilha.sources.table import Table
 
 
-def weigh_against_stored(candidates: DataFrame, stored: DataFrame) -> DataFrame:
+def weigh_against_stored(candidates: DataFrame, stored: DataFrame, *carried: Column) -> DataFrame:
     """Decide between one candidate version per student and that student's stored row.
 
     Returns the winner's columns, any further columns of the candidate, the ``stored`` version as a
-    struct, and the ``action``: insert, update if the candidate strictly outranks the stored row, or keep.
+    struct, the ``carried`` columns of the stored row, and the ``action``: insert, update if the
+    candidate strictly outranks the stored row, or keep.
     """
     held = Restriction(candidates.select(*STUDENTS.key)).narrow(stored)
-    held = held.select(*STUDENTS.key, F.struct(*STUDENT_RANK).alias("stored"))
+    held = held.select(*STUDENTS.key, F.struct(*STUDENT_RANK).alias("stored"), *carried)
     action = (
         F.when(F.col("stored").isNull(), "insert")
         .when(F.struct(*STUDENT_RANK) > F.col("stored"), "update")

@@ -35,16 +35,19 @@ def follow_students(lake: Lake, events: DataFrame, snapshot_students: DataFrame)
     """Silver students that start as ``snapshot_students`` and take in each micro-batch by key.
 
     A micro-batch writes only its own students. An event replaces a stored row only if it outranks it.
+    The stream keeps no state: a repeated micro-batch is merged into the same earlier commit again.
     """
     table = ChangeLog(lake.spark, lake.path("live/students"), STUDENTS.key, split_by=("ano",))
     if not table.exists():
         table.commit(0, snapshot_students.select(*STUDENT_COLUMNS, F.lit(0).cast("long").alias("deliveries")))
 
     def merge(batch: DataFrame, number: int) -> None:
-        merged = weigh_against_stored(materialize(batch), table.read(through=number))
-        table.commit(number + 1, merged.select(*STUDENT_COLUMNS, "deliveries"))
+        candidates, stored = materialize(current_events(batch)), table.read(through=number)
+        merged = weigh_against_stored(candidates, stored, F.col("deliveries").alias("earlier")).fillna(0, ["earlier"])
+        deliveries = (F.col("earlier") + F.col("deliveries")).alias("deliveries")
+        table.commit(number + 1, merged.select(*STUDENT_COLUMNS, deliveries))
 
-    run_stream(lake, "students", current_events(events), merge)
+    run_stream(lake, "students", events, merge)
     return table.read()
 
 
