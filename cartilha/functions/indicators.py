@@ -30,7 +30,7 @@ def two_decimals(value: Column) -> Column:
 
 
 def mean_to_two_decimals(value: Column) -> Column:
-    """Aggregate: the rounded mean. One that lies on a half rounds up, in whatever order the values were added."""
+    """Aggregate: the rounded mean. One that lies on a half goes away from zero, whatever the order of the sum."""
     return F.round(F.round(F.avg(value) * 100, 6)) / 100
 
 

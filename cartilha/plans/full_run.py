@@ -52,7 +52,7 @@ def run_everything(
         "gold": lambda: rebuild_gold(lake),
     }
     row_counts = {layer: journal.once(layer, build) for layer, build in layers.items()}
-    stored_results = journal.once("quality", lambda: list(map(asdict, gate.review_gold(lake, run_id))))
+    stored_results = journal.once("quality", lambda: list(map(asdict, gate.check_and_release(lake, run_id))))
     results = [CheckResult(**result) for result in stored_results]
 
     manifest = {

@@ -83,7 +83,7 @@ def _release(lake: Lake, run_id: str) -> None:
     lake.write_json(_CURRENT_RELEASE, {"run_id": run_id, "folder": folder})
 
 
-def review_gold(lake: Lake, run_id: str, checks: Sequence[Check] | None = None) -> list[CheckResult]:
+def check_and_release(lake: Lake, run_id: str, checks: Sequence[Check] | None = None) -> list[CheckResult]:
     """Write the report and release the stored Gold, unless a critical check failed."""
     results = write_report(lake, run_id, checks)
     if verdict(results)["status"] != FAIL:
@@ -92,8 +92,8 @@ def review_gold(lake: Lake, run_id: str, checks: Sequence[Check] | None = None)
 
 
 def enforce_gate(lake: Lake, run_id: str, checks: Sequence[Check] | None = None) -> dict[str, Any]:
-    """``review_gold`` as a job of its own: returns the verdict, or raises if Gold was held back."""
-    results = review_gold(lake, run_id, checks)
+    """``check_and_release`` as a job of its own: returns the verdict, or raises if Gold was held back."""
+    results = check_and_release(lake, run_id, checks)
     raise_on_critical(results)
     return verdict(results)
 

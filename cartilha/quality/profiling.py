@@ -52,8 +52,9 @@ def key_defects(bronze: Tables) -> DataFrame:
 
 def _fate(field: str) -> Column:
     text = F.col(field)
-    unread = F.when(is_blank(text), _MISSING).when(number(text).isNull(), _UNPARSABLE)
-    return unread.when(text.contains(","), _WITH_COMMA).otherwise(_WITH_DOT).alias(field)
+    separator = F.when(text.contains(","), _WITH_COMMA).otherwise(_WITH_DOT)
+    fate = F.when(number(text).isNotNull(), separator).when(is_blank(text), _MISSING).otherwise(_UNPARSABLE)
+    return fate.alias(field)
 
 
 def parse_losses(bronze: Tables) -> DataFrame:

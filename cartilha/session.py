@@ -56,8 +56,8 @@ _STARTUP = {
 _SINGLE_MACHINE_STARTUP = {
     "spark.ui.showConsoleProgress": "false",
     "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:InitialRAMPercentage=15 -XX:MetaspaceSize=512m",
     # Without Hadoop's native library every new local file, a checksum file too, starts a chmod process.
-    "spark.driver.extraJavaOptions": "-Xms4g -XX:+UseParallelGC -Djdk.lang.Process.launchMechanism=VFORK",
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
 }
 

@@ -21,7 +21,7 @@ class ChangeLog:
     Commits count from 0, and the rows of a key are those of the last commit that names it. A commit
     writes only to folders with its own number and is announced last, so it can be repeated after a stop.
 
-    Every ``review_every`` commits, a new full copy is written if the changes have grown to a quarter
+    Every ``check_every`` commits, a new full copy is written if the changes have grown to a quarter
     of the old one. So reads stay cheap, and a large table is not rewritten for a few changes.
     """
 
@@ -29,7 +29,7 @@ class ChangeLog:
     path: str
     key: tuple[str, ...]
     split_by: tuple[str, ...] = ()
-    review_every: int = 32
+    check_every: int = 32
 
     def exists(self) -> bool:
         return storage.exists(self.spark, self._head_path)
@@ -45,7 +45,7 @@ class ChangeLog:
             if retired is not None:
                 changes = changes.unionByName(retired.withColumn("_retired", F.lit(True)), allowMissingColumns=True)
             self._folder(copies[-1], f"changes/_commit={number}").replace(changes)
-            if number % self.review_every == 0 and self._outgrown(copies[-1]):
+            if number % self.check_every == 0 and self._outgrown(copies[-1]):
                 self._folder(number, "full").replace(self._with_changes(copies[-1], number, None))
                 copies.append(number)
         self._announce(number, copies)

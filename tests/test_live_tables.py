@@ -102,7 +102,7 @@ def test_an_alert_needs_five_full_minutes_also_across_midnight(spark, tmp_path):
 
 
 def test_a_change_log_equals_a_dictionary_through_repeats_and_new_copies(spark, tmp_path):
-    log, expected = ChangeLog(spark, str(tmp_path), ("key",), review_every=2), {}
+    log, expected = ChangeLog(spark, str(tmp_path), ("key",), check_every=2), {}
     commits = [((None, 1, 2), ()), ((1, 3), (1, 2)), ((2,), (None,)), ((), ()), ((None,), (3,))]
     for number, (written, retired) in enumerate(commits):
         changed = literal_frame(spark, [(key, number) for key in written], "key int, version int")
