@@ -66,7 +66,7 @@ _LIVE_TABLES = {
 
 
 def _lake(spark: SparkSession, args: Namespace) -> Lake:
-    return Lake(spark, args.lake, Dataset(spark, args.history) if args.history else None)
+    return Lake.open(spark, args.lake, args.history)
 
 
 def _on_demand_lake(spark: SparkSession, args: Namespace) -> Lake:
@@ -203,7 +203,7 @@ def query(spark: SparkSession, args: Namespace) -> Any:
 def _parser() -> ArgumentParser:
     lake, run, upstream, csv = (ArgumentParser(add_help=False) for _ in range(4))
     lake.add_argument("--lake", required=True, help="root folder of the lake")
-    lake.add_argument("--history", help="folder of earlier Bronze tables, which is read in place")
+    lake.add_argument("--history", help="folder of earlier Bronze tables, read in place and remembered")
     run.add_argument("--run-id", default=new_run_id())
     source = upstream.add_mutually_exclusive_group(required=True)
     source.add_argument("--tables", help="folder with one Parquet table per source table")

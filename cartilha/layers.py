@@ -11,24 +11,23 @@ from pyspark.sql import SparkSession
 from cartilha.bronze.daily import lake_bronze
 from cartilha.gold.products import PRODUCTS, GoldView
 from cartilha.schema import DIRECTORY, EVENTS, SNAPSHOTS
-from cartilha.session import tune
 from cartilha.silver.tables import SILVER_TABLES, SilverView
 from cartilha.sources.dataset import Dataset, Tables
 from cartilha.sources.lake import Lake
 
 
 def open_bronze(spark: SparkSession, folder: str) -> Tables:
-    lake = Lake(tune(spark), folder)
+    lake = Lake.open(spark, folder)
     return lake_bronze(lake) if lake.has("bronze") else Dataset(spark, folder)
 
 
 def open_silver(spark: SparkSession, folder: str) -> Tables:
-    lake = Lake(tune(spark), folder)
+    lake = Lake.open(spark, folder)
     return lake.silver if lake.has("silver") else SilverView(open_bronze(spark, folder))
 
 
 def open_gold(spark: SparkSession, folder: str) -> Tables:
-    lake = Lake(tune(spark), folder)
+    lake = Lake.open(spark, folder)
     return lake.gold if lake.has("gold") else GoldView(open_silver(spark, folder))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import add, and_
 
@@ -16,6 +16,9 @@ from cartilha.sources.storage import materialize_measured
 BROADCAST_LIMIT = "spark.cartilha.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
+# Up to this many wanted values are spelled out in a filter.
+_LISTED_VALUES = 200
+
 
 def _size_in_bytes(table: DataFrame) -> Column:
     texts = (F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in table.dtypes if kind == "string")
@@ -60,29 +63,41 @@ class Lookup:
 class Restriction:
     """A filter for the rows that equal some row of ``wanted`` in all of its columns; null equals null.
 
-    Besides the semi-join, the range of each wanted column becomes a plain condition, with which a scan
-    can skip whole partitions and row groups. ``wanted`` is computed once, however often it is applied.
+    Each column's wanted values, or their range if they are many, also become a plain condition, with
+    which a scan can skip whole partitions and row groups. ``wanted`` is computed only once.
     """
 
     def __init__(self, wanted: DataFrame) -> None:
         names = wanted.columns
-        instants = {name for name, kind in wanted.dtypes if kind == "timestamp"}
         # Instants travel as microseconds, since a Python datetime in local time can be ambiguous.
-        values = (F.unix_micros(name) if name in instants else F.col(name) for name in names)
-        spans = (F.struct(F.min(value), F.max(value), F.max(value.isNull())) for value in values)
-        self._lookup = Lookup(wanted.distinct(), names, *spans, match_nulls=True)
+        instants = {name for name, kind in wanted.dtypes if kind == "timestamp"}
+        plain = [F.unix_micros(name) if name in instants else F.col(name) for name in names]
+        spans = (F.struct(F.min(value), F.max(value), F.max(value.isNull())) for value in plain)
+        self._lookup = Lookup(wanted.distinct(), names, F.count("*"), *spans, match_nulls=True)
         self.values = self._lookup.rows
-        self._in_range = F.lit(True)
-        for name, (*ends, has_null) in zip(names, self._lookup.metrics, strict=True):
-            inside = F.col(name).between(*(F.timestamp_micros(F.lit(end)) if name in instants else end for end in ends))
-            self._in_range &= inside | F.isnull(name) if has_null else inside
+        count, *ranges = self._lookup.metrics
+        listed = self.values.select(*plain).collect() if 0 < count <= _LISTED_VALUES else None
+        self._is_exact = count == 0 or (listed is not None and len(names) == 1)
+
+        def literals(name: str, values: Iterable) -> list:
+            known = [value for value in values if value is not None]
+            return [F.timestamp_micros(F.lit(value)) for value in known] if name in instants else known
+
+        self._condition = F.lit(True)
+        for place, (name, (low, high, has_null)) in enumerate(zip(names, ranges, strict=True)):
+            if listed or low is None:
+                inside = F.col(name).isin(literals(name, {row[place] for row in listed or ()}))
+            else:
+                inside = F.col(name).between(*literals(name, (low, high)))
+            self._condition &= inside | F.isnull(name) if has_null else inside
 
     def __call__(self, rows: DataFrame) -> DataFrame:
-        return self._lookup.join(rows.where(self._in_range), "left_semi")
+        near = rows.where(self._condition)
+        return near if self._is_exact else self._lookup.join(near, "left_semi")
 
     def narrow(self, rows: DataFrame) -> DataFrame:
         """Only as much of the filter as needs no shuffle, for rows that are about to be joined anyway."""
-        return self(rows) if self._lookup.is_small else rows.where(self._in_range)
+        return self(rows) if self._lookup.is_small else rows.where(self._condition)
 
 
 def lookup(

@@ -17,6 +17,8 @@ from cartilha.sources.table import Table
 # Run ids become folder and file names, so they are limited to characters that are safe there.
 RUN_ID_PATTERN = "[A-Za-z0-9_.-]+"
 
+_HISTORY = "bronze/history.json"
+
 
 def new_run_id() -> str:
     return f"run-{datetime.now(UTC):%Y%m%dT%H%M%S.%fZ}"
@@ -51,6 +53,15 @@ class Lake:
     root: str
     history: Dataset | None = None
 
+    @classmethod
+    def open(cls, spark: SparkSession, root: str, history_dir: str | None = None) -> Lake:
+        """The lake under ``root``. It remembers its history, so that a later rebuild cannot leave that out."""
+        lake = cls(tune(spark), root)
+        if history_dir:
+            lake.write_json(_HISTORY, storage.qualified(spark, history_dir))
+        folder = lake.read_json(_HISTORY)
+        return cls(spark, root, Dataset(spark, folder)) if folder else lake
+
     @classmethod
     def scratch(cls, spark: SparkSession, data_dir: str) -> Lake:
         """An empty lake on top of the tables in ``data_dir`` that lasts as long as the application."""

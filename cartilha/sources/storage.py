@@ -26,6 +26,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in a form that means the same from any working directory."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     system, location = _resolve(spark, path)
     system.mkdirs(location)
@@ -84,7 +90,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not on_one_machine(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         folder = OwnFolder(spark, tempfile.gettempdir(), "cartilha").until_exit().path
-    if not context.getCheckpointDir():
+    if not (context.getCheckpointDir() or "").startswith(qualified(spark, folder)):
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 

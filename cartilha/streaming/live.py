@@ -31,8 +31,11 @@ def follow(lake: Lake, name: str, updates: DataFrame, key: tuple[str, ...]) -> D
 class LiveSummary:
     """``summarize(members)``, stored under ``live/<name>`` and recomputed only for the groups that change.
 
-    Members are unique by ``key`` and may move from one ``group`` to another. ``summarize`` must treat
-    each group on its own and keep the group columns; it may give a group any number of rows.
+    Members are unique by ``key``, and each is in one ``group``. ``summarize`` must treat each group
+    on its own and keep the group columns; it may give a group any number of rows.
+
+    If members can change their group, ``may_have_moved`` names a boolean column that is true for at
+    least those that did. Only a micro-batch with such a member scans the stored keys for former groups.
     """
 
     lake: Lake
@@ -41,6 +44,7 @@ class LiveSummary:
     group: tuple[str, ...]
     summarize: Callable[[DataFrame], DataFrame]
     split_by: tuple[str, ...] = ()
+    may_have_moved: str | None = None
 
     @property
     def table(self) -> ChangeLog:
@@ -54,10 +58,7 @@ class LiveSummary:
         return ChangeLog(self.lake.spark, self.lake.path(f"checkpoints/{self.name}/members"), key, self.split_by)
 
     def apply(self, updates: DataFrame, number: int) -> None:
-        """Take in the new versions of some members as commit ``number``.
-
-        Stored members are scanned but not shuffled: only those of the touched groups are summarised again.
-        """
+        """Take in the new versions of some members as commit ``number``."""
         members = self._members
         if number == 0:
             members.commit(0, updates)
@@ -65,8 +66,8 @@ class LiveSummary:
             return
         updates = materialize(updates)
         groups, former_places = updates.select(*self.group), None
-        if not set(self.group) <= set(self.key):
-            known = members.read(number - 1, Restriction(updates.select(*self.key)))
+        if self.may_have_moved:
+            known = members.read(number - 1, Restriction(updates.where(self.may_have_moved).select(*self.key)))
             former_places = materialize(known.select(*members.key))
             groups = groups.unionByName(former_places.select(*self.group))
         touched = Restriction(groups)

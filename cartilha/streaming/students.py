@@ -5,6 +5,8 @@ A student's current event is a maximum, so no result depends on the order or the
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,12 +53,19 @@ def follow_students(lake: Lake, events: DataFrame, snapshot_students: DataFrame)
     return table.read()
 
 
+def _follow_networks(
+    lake: Lake, name: str, events: DataFrame, summarize: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Keep a summary of the current students of each municipal network. A correction may move a student."""
+    needed = ("id_aluno", "presenca", "alfabetizado", "proficiencia", "event_ts")
+    students = current_events(events).select(*NETWORK_YEAR, *needed, (F.col("deliveries") > 1).alias("resent"))
+    summary = LiveSummary(lake, name, STUDENTS.key, NETWORK_YEAR, summarize, split_by=("ano",), may_have_moved="resent")
+    return summary.follow(students)
+
+
 def follow_monitor(lake: Lake, events: DataFrame, dimension: DataFrame) -> DataFrame:
     """The municipal monitor from events alone, in which each student counts once, in their current version."""
-    summary = LiveSummary(
-        lake, "monitor", STUDENTS.key, NETWORK_YEAR, lambda students: student_monitor(students, dimension), ("ano",)
-    )
-    return summary.follow(_monitored(events))
+    return _follow_networks(lake, "monitor", events, lambda students: student_monitor(students, dimension))
 
 
 def sample_against_targets(students: DataFrame, targets: DataFrame) -> DataFrame:
@@ -69,10 +78,7 @@ def sample_against_targets(students: DataFrame, targets: DataFrame) -> DataFrame
 
 def follow_target_status(lake: Lake, events: DataFrame, targets: DataFrame) -> DataFrame:
     """``sample_against_targets``, kept up to date as events arrive."""
-    summary = LiveSummary(
-        lake, "target-status", STUDENTS.key, NETWORK_YEAR, lambda rows: sample_against_targets(rows, targets), ("ano",)
-    )
-    return summary.follow(_monitored(events))
+    return _follow_networks(lake, "target-status", events, lambda students: sample_against_targets(students, targets))
 
 
 def follow_stale_overwrites(lake: Lake, events: DataFrame) -> DataFrame:
@@ -88,8 +94,3 @@ def follow_stale_overwrites(lake: Lake, events: DataFrame) -> DataFrame:
         .select(*STUDENTS.key, "winner.event_id", "winner.event_ts", "winner._ingested_at", "newest_event_ts")
     )
     return follow(lake, "stale-overwrites", students, STUDENTS.key).where(F.col("event_ts") < F.col("newest_event_ts"))
-
-
-def _monitored(events: DataFrame) -> DataFrame:
-    needed = ("id_aluno", "presenca", "alfabetizado", "proficiencia", "event_ts")
-    return current_events(events).select(*NETWORK_YEAR, *needed)

@@ -5,6 +5,8 @@ Delivery is at least once and a redelivery may be months late, so an event is it
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,17 +36,26 @@ def latency() -> Column:
     return seconds_between("event_ts", "_ingested_at")
 
 
-def first_deliveries(deliveries: DataFrame) -> DataFrame:
-    """One row per event: its earliest delivery, untouched, with the number of deliveries and the last arrival."""
+def first_deliveries(deliveries: DataFrame, **aggregates: Column) -> DataFrame:
+    """One row per event: its earliest delivery, untouched, with the number of deliveries and the last arrival.
+
+    Any further ``aggregates`` over the event's deliveries are added under their names.
+    """
     earliest = F.min(F.struct(*_ARRIVAL, *(field for field in EVENT_FIELDS if field not in _EVENT)))
+    figures = {"deliveries": F.count("*"), "last_ingested_at": F.max("_ingested_at"), **aggregates}
     return (
         deliveries.groupBy(*_EVENT)
-        .agg(earliest.alias("first"), F.count("*").alias("deliveries"), F.max("_ingested_at").alias("last_ingested_at"))
+        .agg(earliest.alias("first"), *(figure.alias(name) for name, figure in figures.items()))
         .select("*", "first.*")
-        .select(*EVENT_FIELDS, *_ARRIVAL, "deliveries", "last_ingested_at")
+        .select(*EVENT_FIELDS, *_ARRIVAL, *figures)
     )
 
 
+def _differs(field: str) -> Column:
+    """Aggregate: the rows do not all have the same value in the field, null being a value."""
+    return F.min(F.struct(field)) != F.max(F.struct(field))
+
+
 def follow_events(lake: Lake, deliveries: DataFrame) -> DataFrame:
     """``first_deliveries`` as a stored table."""
     return follow(lake, "events", first_deliveries(deliveries), _EVENT)
@@ -66,13 +77,15 @@ def hourly_volume(events: DataFrame, dimension: DataFrame) -> DataFrame:
 
 def follow_hourly_volume(lake: Lake, deliveries: DataFrame, dimension: DataFrame) -> DataFrame:
     """``hourly_volume`` by the hour in which events were made, however late they come."""
-    events = first_deliveries(deliveries).select(
+    events = first_deliveries(deliveries, disputed=_differs("event_ts")).select(
         *_EVENT,
+        "disputed",
         utc_hour("event_ts").alias("hour_start"),
         *map(cleaned, ("id_municipio", "presenca", "alfabetizado")),
         finite(F.col("proficiencia")).alias("proficiencia"),
     )
-    summary = LiveSummary(lake, "hourly-volume", _EVENT, ("hour_start",), lambda rows: hourly_volume(rows, dimension))
+    by_state = partial(hourly_volume, dimension=dimension)
+    summary = LiveSummary(lake, "hourly-volume", _EVENT, ("hour_start",), by_state, may_have_moved="disputed")
     return summary.follow(events)
 
 
@@ -105,8 +118,11 @@ def upload_sittings(events: DataFrame) -> DataFrame:
 
 def follow_upload_sittings(lake: Lake, deliveries: DataFrame) -> DataFrame:
     """``upload_sittings``, redone for a school whenever it gets an event, since a late one may unite two."""
-    events = first_deliveries(deliveries).select(*_EVENT, "event_ts", *map(cleaned, ("ano", "id_escola", "id_aluno")))
-    return LiveSummary(lake, "upload-sittings", _EVENT, ("id_escola",), upload_sittings).follow(events)
+    events = first_deliveries(deliveries, disputed=_differs("id_escola")).select(
+        *_EVENT, "disputed", "event_ts", *map(cleaned, ("ano", "id_escola", "id_aluno"))
+    )
+    summary = LiveSummary(lake, "upload-sittings", _EVENT, ("id_escola",), upload_sittings, may_have_moved="disputed")
+    return summary.follow(events)
 
 
 def latency_objective(events: DataFrame) -> DataFrame:
@@ -131,10 +147,14 @@ def latency_objective(events: DataFrame) -> DataFrame:
 
 def follow_latency_objective(lake: Lake, deliveries: DataFrame) -> DataFrame:
     """``latency_objective`` by the day on which each event first arrived."""
+    first_day, last_day = utc_date("_ingested_at"), utc_date("last_ingested_at")
     events = first_deliveries(deliveries).select(
-        *_EVENT, utc_date("_ingested_at").alias("ingest_date"), latency().alias("latency")
+        *_EVENT, first_day.alias("ingest_date"), latency().alias("latency"), (first_day != last_day).alias("resent")
     )
-    return LiveSummary(lake, "latency-objective", _EVENT, ("ingest_date",), latency_objective).follow(events)
+    summary = LiveSummary(
+        lake, "latency-objective", _EVENT, ("ingest_date",), latency_objective, may_have_moved="resent"
+    )
+    return summary.follow(events)
 
 
 def follow_latency_percentiles(lake: Lake, deliveries: DataFrame) -> DataFrame:

@@ -79,6 +79,17 @@ def test_order_cuts_and_stops_do_not_show(spark, lake, tmp_path, rows, tables, n
     assert_same_rows(result, defined(tables, name))
 
 
+@pytest.mark.parametrize("name", ["stream_hourly_volume", "stream_upload_sessions", "stream_latency_slo"])
+def test_an_earlier_delivery_that_comes_later_empties_the_events_former_group(spark, lake, tmp_path, name):
+    job, _, *still = JOBS[name]
+    later = event("e", id_escola="other", event_ts=at(hours=5), _ingested_at=at(days=9))
+    bronze = Dataset(spark, write_tables(tmp_path / "tables", alunos_stream=[later]))
+    inputs = list(map(SilverView(bronze).read, still))
+    job(lake, bronze.stream(EVENTS), *inputs)
+    add_file(bronze.folder, EVENTS, [event("e")])
+    assert_same_rows(job(lake, bronze.stream(EVENTS), *inputs), defined(bronze.folder, name))
+
+
 def test_latency_percentiles_hold_their_rank_across_restarts(spark, lake, tmp_path):
     chance = random.Random(4)
     made = [at(seconds=-chance.expovariate(0.01)) for _ in range(3_000)]

@@ -52,15 +52,18 @@ def test_salt_cuts_a_hot_key_down_to_a_fair_share(facts):
     assert not HotKeys(facts, ["key"], at_least=2_000)
 
 
-def test_a_restriction_matches_nulls_and_reaches_the_scan(spark, tmp_path):
-    rows = [(key, at(hours=hour)) for key in (None, 1, 2, 3) for hour in range(3)]
-    literal_frame(spark, rows, "key int, seen timestamp").write.parquet(str(tmp_path / "rows"))
+@pytest.mark.parametrize(("hours", "pushed"), [(2, "In(key, "), (300, "GreaterThanOrEqual(key,1)")])
+def test_a_restriction_matches_nulls_and_reaches_the_scan(spark, tmp_path, hours, pushed):
+    rows = [(key, at(hours=hour), None) for key in (None, 1, 2, 3) for hour in range(hours)]
+    literal_frame(spark, rows, "key int, seen timestamp, unset string").write.parquet(str(tmp_path / "rows"))
     stored = spark.read.parquet(str(tmp_path / "rows"))
-    wanted = [(None, at(hours=1)), (1, at(hours=2)), (3, at(hours=1))]
-    found = restrict(stored, literal_frame(spark, wanted * 2, stored.schema))
-    assert values(found, "key", "seen") == wanted
-    assert "GreaterThanOrEqual(key,1)" in plan_of(found)
-    assert restrict(stored, stored.limit(0)).isEmpty()
+    wanted = [(key, seen, None) for key, seen, _ in rows if key != 2 and seen.hour % 2 == (key == 1)]
+    keys = literal_frame(spark, wanted * 2, stored.schema)
+    found = restrict(stored, keys)
+    assert values(found, *stored.columns) == wanted
+    assert pushed in plan_of(found)
+    assert values(restrict(stored, keys.select("key")), "key") == [key for key, *_ in rows if key != 2]
+    assert "Scan parquet" not in plan_of(restrict(stored, keys.limit(0)))
 
 
 def test_versions_are_cut_to_one_per_key_before_the_shuffle(facts):

@@ -84,9 +84,9 @@ def test_the_batch_stages_as_single_commands(spark, command, lake, tmp_path):
 
 
 def test_the_life_of_events_as_single_commands(command, lake, tmp_path):
-    in_lake = ("--lake", lake.root, "--history", write_tables(tmp_path / "tables", **sample_tables()))
-    inbox = tmp_path / "inbox"
-    assert (command("silver", *in_lake), command("gold", *in_lake)) == (SILVER, GOLD)
+    history = write_tables(tmp_path / "tables", **sample_tables())
+    in_lake, inbox = ("--lake", lake.root), tmp_path / "inbox"
+    assert (command("silver", *in_lake, "--history", history), command("gold", *in_lake)) == (SILVER, GOLD)
     assert command("consume", *in_lake, "--inbox", inbox) == {"landed": 0}
 
     (inbox / "first.jsonl").write_text(payload("e1", id_municipio="1200401", extra=1))
@@ -101,7 +101,7 @@ def test_the_life_of_events_as_single_commands(command, lake, tmp_path):
 
     assert len(command("expire", *in_lake, "--today", "2030-01-01")) == 1
     assert values(Bronze(lake).read(EVENTS), "event_id") == ["e2"]
-    assert command("roll-back", *in_lake, "--before", "2020-01-01") == {"alunos": 0}
+    assert command("roll-back", *in_lake, "--before", at(seconds=1).isoformat()) == {"alunos": 96}
 
 
 def test_the_daily_cycle_resumes_and_can_be_repeated(spark, tmp_path):
