@@ -95,7 +95,9 @@ def funnel(students: DataFrame, targets: DataFrame) -> DataFrame:
 
 def score_bands(students: DataFrame, dimension: DataFrame, width: int = BAND_WIDTH) -> DataFrame:
     """The weighted spread of each state's scores, in bands that have the cutoff as a boundary."""
-    band = LITERACY_CUTOFF + width * F.floor((F.col("proficiencia") - LITERACY_CUTOFF) / width).cast("double")
+    widths = (F.col("proficiencia") - LITERACY_CUTOFF) / width
+    # Spark's floor gives a long, which a wild score would overflow. A double that large is whole already.
+    band = LITERACY_CUTOFF + width * F.when(F.abs(widths) < 2**53, F.floor(widths)).otherwise(widths)
     state = Window.partitionBy("ano", "sigla_uf")
     whole = F.sum("weight").over(state)
     return (

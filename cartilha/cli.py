@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import sys
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 from functools import partial
@@ -215,8 +215,9 @@ def _parser() -> ArgumentParser:
     parser.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(command: Command, *shared: ArgumentParser) -> Callable[..., object]:
-        options = commands.add_parser(command.__name__.replace("_", "-"), help=command.__doc__, parents=shared)
+    def add(command: Command, *shared: ArgumentParser, **page: Any) -> Callable[..., object]:
+        name, purpose = command.__name__.replace("_", "-"), command.__doc__
+        options = commands.add_parser(name, help=purpose, description=purpose, parents=shared, **page)
         options.set_defaults(command=command)
         return options.add_argument
 
@@ -271,8 +272,9 @@ def _parser() -> ArgumentParser:
     option("--today", type=date.fromisoformat, default=datetime.now(UTC).date())
     option("--days", type=int, default=RETENTION_DAYS)
 
-    option = add(query)
-    option("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))
+    listing = "\n".join(f"{name:32}{function.__doc__}" for name, function in QUERIES.items())
+    option = add(query, epilog=listing, formatter_class=RawDescriptionHelpFormatter)
+    option("name", choices=QUERIES, metavar="name", help="one of the queries below")
     option("--tables", required=True, help="folder of input tables or, for a read-only query, the root of a lake")
     option("--output", required=True)
     return parser

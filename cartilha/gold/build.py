@@ -75,6 +75,7 @@ def read_preview(lake: Lake) -> DataFrame:
     schema = read_product(lake, INDICATOR).schema
     lines = read_csv(lake.spark, lake.path(PREVIEW), schema).withColumn("file", F.col("_metadata.file_name"))
     starts, lines_before = [], 0
+    # One row per part file, and a part file has a bounded number of rows.
     for file, count in lines.groupBy("file").count().orderBy(*writing_order("file")).collect():
         starts.append((file, lines_before))
         lines_before += count

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 from operator import add, and_
 
@@ -16,8 +16,9 @@ from cartilha.sources.storage import materialize_measured
 BROADCAST_LIMIT = "spark.cartilha.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
-# Up to this many wanted values are spelled out in a filter.
+# Up to this many wanted values are spelled out in a filter, if they are of a type that Python holds exactly.
 _LISTED_VALUES = 200
+_LITERAL_TYPES = ("int", "bigint", "string", "date")
 
 
 def _size_in_bytes(table: DataFrame) -> Column:
@@ -60,6 +61,16 @@ class Lookup:
         return joined.drop(SALT)
 
 
+def _is_among(name: str, values: set) -> Column:
+    among = F.col(name).isin(sorted(values - {None}))
+    return among | F.isnull(name) if None in values else among
+
+
+def _is_within(name: str, lowest: object, highest: object, or_null: bool) -> Column:
+    within = F.col(name).between(lowest, highest)
+    return within | F.isnull(name) if or_null else within
+
+
 class Restriction:
     """A filter for the rows that equal some row of ``wanted`` in all of its columns; null equals null.
 
@@ -68,28 +79,18 @@ class Restriction:
     """
 
     def __init__(self, wanted: DataFrame) -> None:
-        names = wanted.columns
-        # Instants travel as microseconds, since a Python datetime in local time can be ambiguous.
-        instants = {name for name, kind in wanted.dtypes if kind == "timestamp"}
-        plain = [F.unix_micros(name) if name in instants else F.col(name) for name in names]
-        spans = (F.struct(F.min(value), F.max(value), F.max(value.isNull())) for value in plain)
-        self._lookup = Lookup(wanted.distinct(), names, F.count("*"), *spans, match_nulls=True)
+        names = [name for name, kind in wanted.dtypes if kind in _LITERAL_TYPES]
+        spans = (F.struct(F.min(name), F.max(name), F.max(F.isnull(name))) for name in names)
+        self._lookup = Lookup(wanted.distinct(), wanted.columns, F.count("*"), *spans, match_nulls=True)
         self.values = self._lookup.rows
         count, *ranges = self._lookup.metrics
-        listed = self.values.select(*plain).collect() if 0 < count <= _LISTED_VALUES else None
-        self._is_exact = count == 0 or (listed is not None and len(names) == 1)
-
-        def literals(name: str, values: Iterable) -> list:
-            known = [value for value in values if value is not None]
-            return [F.timestamp_micros(F.lit(value)) for value in known] if name in instants else known
-
-        self._condition = F.lit(True)
-        for place, (name, (low, high, has_null)) in enumerate(zip(names, ranges, strict=True)):
-            if listed or low is None:
-                inside = F.col(name).isin(literals(name, {row[place] for row in listed or ()}))
-            else:
-                inside = F.col(name).between(*literals(name, (low, high)))
-            self._condition &= inside | F.isnull(name) if has_null else inside
+        if count <= _LISTED_VALUES:
+            listed = self.values.collect()
+            conditions = [_is_among(name, {row[name] for row in listed}) for name in names]
+        else:
+            conditions = [_is_within(name, *span) for name, span in zip(names, ranges, strict=True)]
+        self._condition = reduce(and_, conditions, F.lit(True))
+        self._is_exact = count <= _LISTED_VALUES and len(names) == len(wanted.columns) == 1
 
     def __call__(self, rows: DataFrame) -> DataFrame:
         near = rows.where(self._condition)

@@ -31,6 +31,9 @@ _TUNING = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
 }
 
+# A task writes one file per year that it holds, so smaller tasks would leave very many small files.
+_CLUSTER_TUNING = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "512m"}
+
 # On one machine the inputs are a few small files, which are cheap to open and to list.
 _SINGLE_MACHINE_TUNING = {
     "spark.sql.files.openCostInBytes": "512k",
@@ -68,11 +71,12 @@ def on_one_machine(spark: SparkSession) -> bool:
 
 def tune(spark: SparkSession) -> SparkSession:
     """Fill in the execution settings that suit the jobs. A value that the session already has is kept."""
-    wanted = dict(_TUNING)
+    cores = spark.sparkContext.defaultParallelism
     if on_one_machine(spark):
-        partitions = max(8, spark.sparkContext.defaultParallelism)
-        wanted |= _SINGLE_MACHINE_TUNING | {"spark.sql.shuffle.partitions": str(partitions)}
-    for name, value in wanted.items():
+        sizing = _SINGLE_MACHINE_TUNING | {"spark.sql.shuffle.partitions": str(max(8, cores))}
+    else:
+        sizing = _CLUSTER_TUNING | {"spark.sql.shuffle.partitions": str(max(200, 4 * cores))}
+    for name, value in (_TUNING | sizing).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark

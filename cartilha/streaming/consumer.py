@@ -86,6 +86,7 @@ class Consumer:
             return None
         of_batches = Restriction(batches)
         sightings = self._batches.read(number - 1, of_batches)
+        # One name per micro-batch that such a delivery batch was spread over; usually there is none.
         commits = [row.commit for row in sightings.select("commit").distinct().collect()]
         if not commits:
             return None

@@ -62,10 +62,10 @@ def follow_events(lake: Lake, deliveries: DataFrame) -> DataFrame:
 
 
 def hourly_volume(events: DataFrame, dimension: DataFrame) -> DataFrame:
-    """Per ``hour_start`` and state: events, attendance, literate students and mean score."""
+    """Per ``hour``, counted from the epoch, and state: events, attendance, literate students and mean score."""
     return (
         with_state(events, dimension)
-        .groupBy("hour_start", "sigla_uf")
+        .groupBy("hour", "sigla_uf")
         .agg(
             F.count("*").alias("events"),
             F.count_if(is_present()).alias("present"),
@@ -80,13 +80,14 @@ def follow_hourly_volume(lake: Lake, deliveries: DataFrame, dimension: DataFrame
     events = first_deliveries(deliveries, disputed=_differs("event_ts")).select(
         *_EVENT,
         "disputed",
-        utc_hour("event_ts").alias("hour_start"),
+        period_number("event_ts", 3_600).alias("hour"),
         *map(cleaned, ("id_municipio", "presenca", "alfabetizado")),
         finite(F.col("proficiencia")).alias("proficiencia"),
     )
     by_state = partial(hourly_volume, dimension=dimension)
-    summary = LiveSummary(lake, "hourly-volume", _EVENT, ("hour_start",), by_state, may_have_moved="disputed")
-    return summary.follow(events)
+    summary = LiveSummary(lake, "hourly-volume", _EVENT, ("hour",), by_state, may_have_moved="disputed")
+    hour_start = F.timestamp_seconds(F.col("hour") * 3_600).alias("hour_start")
+    return summary.follow(events).select(hour_start, "*").drop("hour")
 
 
 def upload_sittings(events: DataFrame) -> DataFrame:

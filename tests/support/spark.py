@@ -46,12 +46,16 @@ def stopping_at(target: str) -> Iterator[None]:
 
 @contextmanager
 def losing_executors(spark: SparkSession, every_seconds: float) -> Iterator[None]:
-    """Keep discarding what a lost executor takes with it: shuffle output and cached blocks."""
+    """Keep discarding what a lost executor takes with it: shuffle output and cached blocks.
+
+    The pauses grow, so that even a slow machine gets its stages finished.
+    """
     context, finished = spark.sparkContext._jsc, Event()
     blocks, shuffles = context.env().blockManager(), context.env().mapOutputTracker()
 
     def lose() -> None:
-        while not finished.wait(every_seconds):
+        pause = every_seconds
+        while not finished.wait(pause := pause * 1.05):
             shuffles.removeOutputsOnHost(blocks.blockManagerId().host())
             for cached in list(context.getPersistentRDDs()):
                 blocks.master().removeRdd(cached, False)

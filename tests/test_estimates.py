@@ -62,6 +62,12 @@ def test_score_percentiles_are_within_one_percent_of_their_rank(spark, tables):
             assert np.abs(places - percent / 100 * group.students).min() <= 0.01 * group.students + 1
 
 
+def test_bands_have_the_cutoff_as_a_boundary_and_hold_wild_scores(spark, tmp_path):
+    students = [row(id_aluno=score, proficiencia=score) for score in ("742.99", "743", "1e30")]
+    bands = values(QUERIES["proficiency_bands"](spark, write_tables(tmp_path, alunos=students)), "band_start")
+    assert bands == [718, 743, pytest.approx(1e30)]
+
+
 def test_the_sample_covers_every_stratum_and_resembles_the_population(spark, tables):
     sample, stratum = QUERIES["stratified_student_sample"](spark, tables), ("ano", "sigla_uf", "rede")
     drawn = sample.groupBy(*stratum).agg(

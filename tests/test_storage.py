@@ -105,6 +105,12 @@ def test_tuning_keeps_what_the_session_has_chosen(spark):
         assert tune(spark).conf.get("spark.sql.files.openCostInBytes") == "7m"
 
 
+def test_a_cluster_gets_partitions_for_its_cores_and_no_single_machine_settings():
+    cluster = Mock(**{"conf.get.return_value": None}, sparkContext=Mock(master="yarn", defaultParallelism=4_000))
+    chosen = dict(call.args for call in tune(cluster).conf.set.call_args_list)
+    assert chosen["spark.sql.shuffle.partitions"] == "16000" and "spark.sql.files.openCostInBytes" not in chosen
+
+
 def test_a_failure_among_concurrent_actions_waits_for_the_others(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):
