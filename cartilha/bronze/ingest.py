@@ -12,9 +12,9 @@ from pyspark.sql.types import StructType
 from cartilha.bronze.drops import Drops
 from cartilha.bronze.store import directory_table, run_table
 from cartilha.operators.frames import stacked
-from cartilha.operators.joins import restrict
+from cartilha.operators.joins import Restriction
 from cartilha.schema import DIRECTORY_FIELDS, SNAPSHOTS, raw_schema
-from cartilha.session import together
+from cartilha.session import in_parallel, together
 from cartilha.sources.csv_files import read_columns
 from cartilha.sources.lake import Lake
 from cartilha.sources.storage import materialize
@@ -49,13 +49,13 @@ def refused_drop_table(lake: Lake) -> Table:
     return lake.table("quarantine/refused_drops")
 
 
-def _ledger_entries(lake: Lake, verdicts: DataFrame) -> DataFrame:
+def _ledger_entries(lake: Lake, verdicts: DataFrame, of_runs: Restriction) -> DataFrame:
     """What is stored of the drops in ``verdicts``. Run and year are folder names, so no Bronze values are read."""
     file, landed = ["run_id", "table_name"], F.col("landed")
-    rows = stacked({name: run_table(lake, name).read().select("run_id", "ano") for name in SNAPSHOTS})
+    tables = in_parallel(lake.spark, lambda name: run_table(lake, name).read().select("run_id", "ano"), SNAPSHOTS)
     lines = rejected_line_table(lake).read().select("run_id", F.substring_index("file_name", ".", 1).alias(file[1]))
-    stored = rows.withColumn("landed", F.lit(True)).unionByName(lines, allowMissingColumns=True)
-    counts = restrict(stored, verdicts.select("run_id")).groupBy(*file).agg(
+    stored = of_runs(stacked(tables).withColumn("landed", F.lit(True)).unionByName(lines, allowMissingColumns=True))
+    counts = stored.groupBy(*file).agg(
         F.count_if(landed).alias("landed_rows"),
         F.count_if(landed.isNull()).alias("rejected_lines"),
         F.count_if(landed & F.isnull("ano")).alias("null_years"),
@@ -63,17 +63,11 @@ def _ledger_entries(lake: Lake, verdicts: DataFrame) -> DataFrame:
     return verdicts.select(*file).join(counts, file, "left").fillna(0)
 
 
-def ingest_drops(lake: Lake, drops: Drops) -> IngestReport:
-    """Check the drops, add the accepted ones to Bronze and set their broken lines aside.
-
-    A drop enters the ledger last. From then on its run id is skipped, so a loaded run never changes.
-    Before that, loading it again replaces the folders of the interrupted attempt.
-    """
-    drops, ledger, refused = drops.scanned(), load_ledger(lake), refused_drop_table(lake)
-    verdicts = materialize(drops.verdicts())
-    accepted = verdicts.where("drop_accepted")
-    new = materialize(accepted.join(ledger.read(), "run_id", "left_anti")) if ledger.exists() else accepted
-    reader = drops.reader(new)
+def _load(lake: Lake, drops: Drops, verdicts: DataFrame) -> None:
+    """Store the rows and the broken lines of the drops in ``verdicts``, then enter them in the ledger."""
+    reader, of_runs = together(lake.spark, lambda: drops.reader(verdicts), lambda: Restriction(verdicts[["run_id"]]))
+    if reader.layouts.is_empty:
+        return
 
     def land(name: str) -> int:
         rows = reader.rows(SNAPSHOTS[name]).withColumnRenamed("_run_id", "run_id")
@@ -82,12 +76,21 @@ def ingest_drops(lake: Lake, drops: Drops) -> IngestReport:
     def set_aside() -> int:
         return rejected_line_table(lake).replace_partitions(reader.rejected_lines())
 
-    def load() -> None:
-        if not reader.layouts.is_empty:
-            together(lake.spark, *(partial(land, name) for name in SNAPSHOTS), set_aside)
-            ledger.replace_partitions(_ledger_entries(lake, new))
+    together(lake.spark, *(partial(land, name) for name in SNAPSHOTS), set_aside)
+    load_ledger(lake).replace_partitions(_ledger_entries(lake, verdicts, of_runs))
+
 
-    together(lake.spark, load, lambda: refused.replace(verdicts.where(~F.col("drop_accepted"))))
+def ingest_drops(lake: Lake, drops: Drops) -> IngestReport:
+    """Check the drops, add the accepted ones to Bronze and set their broken lines aside.
+
+    A drop enters the ledger last. From then on its run id is skipped, so a loaded run never changes.
+    Before that, loading it again replaces the folders of the interrupted attempt.
+    """
+    drops, ledger, refused = drops.scanned(), load_ledger(lake), refused_drop_table(lake)
+    verdicts = materialize(drops.verdicts())
+    accepted, not_accepted = verdicts.where("drop_accepted"), verdicts.where("NOT drop_accepted")
+    new = materialize(accepted.join(ledger.read(), "run_id", "left_anti")) if ledger.exists() else accepted
+    together(lake.spark, lambda: _load(lake, drops, new), lambda: refused.replace(not_accepted))
     return IngestReport(ledger.read().join(accepted, "run_id", "left_semi"), refused.read())
 
 

@@ -7,7 +7,10 @@ import pytest
 
 from cartilha.catalog import QUERIES
 from cartilha.definitions import has_definition
+from cartilha.gold.build import rebuild_gold
 from cartilha.schema import EVENTS, SNAPSHOTS
+from cartilha.silver.build import rebuild_silver
+from cartilha.sources.lake import Lake
 from tests.support.awkward import with_awkward_rows
 from tests.support.rows import write_tables
 from tests.support.spark import NOTHING_IS_SMALL, losing_executors, plan_of, run_selected, settings
@@ -33,6 +36,14 @@ def results(request, spark, tables):
     return run_selected(request, run)
 
 
+@pytest.fixture(scope="module")
+def lake_results(request, spark, tables, tmp_path_factory):
+    lake = Lake.open(spark, str(tmp_path_factory.mktemp("lake")), tables)
+    rebuild_silver(lake, lake.history)
+    rebuild_gold(lake)
+    return run_selected(request, lambda name: QUERIES[name](spark, lake.root).toArrow())
+
+
 @pytest.fixture(scope="module")
 def shuffled_results(request, spark, tables):
     with settings(spark, NOTHING_IS_SMALL), losing_executors(spark, every_seconds=3):
@@ -51,6 +62,15 @@ def test_query_returns_what_its_definition_says(tables, results, name):
     assert not [operator for operator in ("Cartesian", "NestedLoop", "EvalPython") if operator in plan]
 
 
+def _only_reads(name: str) -> bool:
+    return name.startswith(("dq_", "snapshot_")) or QUERIES[name].__module__.split(".")[1] in ("analytics", "models")
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if has_definition(name) and _only_reads(name)])
+def test_query_returns_the_same_from_a_built_lake(tables, lake_results, name):
+    assert_same_rows(lake_results[name].result(), defined(tables, name))
+
+
 @pytest.mark.exhaustive
 @pytest.mark.parametrize("name", list(filter(has_definition, QUERIES)))
 def test_query_returns_the_same_without_broadcasts_and_with_lost_executors(tables, shuffled_results, name):
