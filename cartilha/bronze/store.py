@@ -67,7 +67,7 @@ class Bronze:
             parts.append(landed.read().withColumnRenamed("run_id", "_run_id").selectExpr(*schema.names))
         rows = union_all(parts) if parts else literal_frame(self.lake.spark, [], schema)
         if name == EVENTS and (day := self.lake.read_json(LAST_EXPIRED_DAY)):
-            return rows.where(F.col("event_date") > date.fromisoformat(day))
+            return rows.where(F.isnull("event_date") | (F.col("event_date") > date.fromisoformat(day)))
         return rows
 
     def _directory(self, earlier: list[DataFrame]) -> DataFrame:

@@ -18,7 +18,7 @@ from cartilha.sources.table import Table
 class ChangeLog:
     """A full copy of the table as of one commit, and a folder of changes for each commit since.
 
-    Commits count from 0, and the rows of a key are those of the last commit that names it. A commit
+    Commit numbers rise, and the rows of a key are those of the last commit that names it. A commit
     writes only to folders with its own number and is announced last, so it can be repeated after a stop.
 
     Every ``check_every`` commits, a new full copy is written if the changes have grown to a quarter
@@ -31,14 +31,15 @@ class ChangeLog:
     split_by: tuple[str, ...] = ()
     check_every: int = 32
 
-    def exists(self) -> bool:
-        return storage.exists(self.spark, self._head_path)
+    def exists(self, through: int | None = None) -> bool:
+        """Whether there is any commit, or any up to ``through``."""
+        return storage.exists(self.spark, self._head_path) and (through is None or bool(self._copies(through)))
 
     def commit(self, number: int, rows: DataFrame, retired: DataFrame | None = None) -> None:
         """Replace the rows of every key in ``rows``, and remove the other keys in ``retired``."""
-        if number == 0:
-            copies = [0]
-            self._folder(0, "full").replace(rows)
+        if not self.exists(number - 1):
+            copies = [number]
+            self._folder(number, "full").replace(rows)
         else:
             copies = self._copies(number - 1)
             changes = rows.withColumn("_retired", F.lit(False))
@@ -55,7 +56,8 @@ class ChangeLog:
 
         ``only`` is a filter on key columns. It is applied to the files, before versions are compared.
         """
-        through = self._head()["last"] if through is None else through
+        last = self._head()["last"]
+        through = last if through is None else min(through, last)
         return self._with_changes(self._copies(through)[-1], through, only)
 
     def superseded_folders(self) -> list[str]:

@@ -19,6 +19,8 @@ from cartilha.streaming.inbox import with_message_ids
 from cartilha.streaming.messages import as_events, is_refused, is_valid, judge, mark_duplicates
 from cartilha.streaming.runner import run_stream, stream_identity
 
+DEFAULT_NAME = "inbox"
+
 
 def dead_letter_table(lake: Lake) -> Table:
     """The refused messages, untouched, each with its reason."""
@@ -29,18 +31,19 @@ def dead_letter_table(lake: Lake) -> Table:
 class Consumer:
     """Lands, sets aside or skips each message exactly once. A bad message never holds up the others.
 
-    Consumers with the same ``name`` on the same lake share one position, so a new one carries on where
-    the last one stopped. ``widened`` accepts unknown keys and absent optional fields. Subclasses change
-    what is done with a micro-batch by overriding ``handle``.
+    Consumers with the same ``name`` on the same lake share one position, whatever their class, so a new
+    one carries on where the last one stopped. ``widened`` accepts unknown keys and absent optional
+    fields. Subclasses change what is done with a micro-batch by overriding ``handle``.
     """
 
-    def __init__(self, lake: Lake, name: str = "inbox", widened: bool = False) -> None:
+    def __init__(self, lake: Lake, name: str = DEFAULT_NAME, widened: bool = False) -> None:
         self.lake = lake
         self.name = name
         self.widened = widened
         self._identity = stream_identity(lake, name)
         # Which commits hold messages of which delivery batch.
-        self._batches = ChangeLog(lake.spark, lake.path(f"checkpoints/{name}/batches"), ("batch_id", "commit"))
+        location = f"checkpoints/{name}/batches-{self._identity}"
+        self._batches = ChangeLog(lake.spark, lake.path(location), ("batch_id", "commit"))
 
     def consume(self, messages: DataFrame, every: str | None = None) -> int:
         """Work through the messages that are new in the stream, and return the number of events landed.
@@ -82,7 +85,7 @@ class Consumer:
 
     def _landed_earlier(self, batches: DataFrame, number: int) -> DataFrame | None:
         """The landed events of those delivery batches that began in an earlier micro-batch, if any did."""
-        if number == 0:
+        if not self._batches.exists(number - 1):
             return None
         of_batches = Restriction(batches)
         sightings = self._batches.read(number - 1, of_batches)

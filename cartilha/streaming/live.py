@@ -60,9 +60,9 @@ class LiveSummary:
     def apply(self, updates: DataFrame, number: int) -> None:
         """Take in the new versions of some members as commit ``number``."""
         members = self._members
-        if number == 0:
-            members.commit(0, updates)
-            self.table.commit(0, self.summarize(members.read(0)))
+        if not members.exists(number - 1):
+            members.commit(number, updates)
+            self.table.commit(number, self.summarize(members.read()))
             return
         updates = materialize(updates)
         groups, former_places = updates.select(*self.group), None

@@ -16,7 +16,7 @@ from cartilha.operators.frames import persisted
 from cartilha.operators.versions import latest_by
 from cartilha.schema import MESSAGE_FIELDS, raw_schema
 from cartilha.sources.lake import Lake
-from cartilha.streaming.consumer import Consumer
+from cartilha.streaming.consumer import DEFAULT_NAME, Consumer
 from cartilha.streaming.messages import BLANK, is_valid, judge
 
 WRITE_FAILED = "write_failed"
@@ -48,7 +48,7 @@ class RetryingConsumer(Consumer):
     def __init__(
         self,
         lake: Lake,
-        name: str = "retrying-inbox",
+        name: str = DEFAULT_NAME,
         policy: RetryPolicy | None = None,
         widened: bool = False,
         clock: Callable[[], float] = time.time,
@@ -103,7 +103,7 @@ class RetryingConsumer(Consumer):
 
     def _attempt(self, judged: DataFrame, commit: str, attempt: int, now: float) -> int:
         """One attempt on the messages of one micro-batch. The schedule changes last, so it can be repeated."""
-        folder, landed = f"{commit}-{attempt}", 0
+        folder, landed = commit if attempt == 1 else f"{commit}-{attempt}", 0
         any_valid, any_failed = judged.agg(F.bool_or(is_valid()), F.bool_or(~is_valid())).first()
         try:
             if any_valid:

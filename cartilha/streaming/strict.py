@@ -9,7 +9,7 @@ from cartilha.operators.frames import literal_frame
 from cartilha.operators.joins import Restriction, lookup
 from cartilha.schema import INBOX, INPUT_SCHEMAS
 from cartilha.sources.lake import Lake
-from cartilha.streaming.consumer import Consumer
+from cartilha.streaming.consumer import DEFAULT_NAME, Consumer
 from cartilha.streaming.live import LiveSummary
 from cartilha.streaming.messages import BLANK, MALFORMED, MISSING_FIELD, judge
 
@@ -44,10 +44,11 @@ class StrictConsumer(Consumer):
     earlier part cannot be called back, so producers should publish each batch as one file.
     """
 
-    def __init__(self, lake: Lake, name: str = "strict-inbox", stop_on_refusal: bool = False) -> None:
+    def __init__(self, lake: Lake, name: str = DEFAULT_NAME, stop_on_refusal: bool = False) -> None:
         super().__init__(lake, name)
         self._stop_on_refusal = stop_on_refusal
-        self._verdicts = LiveSummary(lake, name, ("batch_id", "message_id"), ("batch_id",), batch_verdicts)
+        message, batch = ("batch_id", "message_id"), ("batch_id",)
+        self._verdicts = LiveSummary(lake, f"{name}-verdicts", message, batch, batch_verdicts)
 
     def verdicts(self) -> DataFrame:
         """The verdict on every delivery batch seen so far."""

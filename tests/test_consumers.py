@@ -164,6 +164,13 @@ def test_a_strict_consumer_lands_nothing_of_a_refused_batch(lake, deliver):
     assert (_landed(lake), _refused(lake)) == ([1], [(2, "batch_refused"), (3, "malformed")])
 
 
+def test_changing_the_kind_of_consumer_consumes_nothing_twice(lake, deliver):
+    for number, kind in enumerate((RetryingConsumer, Consumer, StrictConsumer, Consumer, StrictConsumer)):
+        assert kind(lake).consume(deliver(message(number, payload(str(number)), f"b{number}"))) == 1
+    assert _landed(lake) == list(range(5))
+    assert values(StrictConsumer(lake).verdicts(), "batch_id") == ["b2", "b4"]
+
+
 def test_waits_double_from_ten_seconds_to_ten_minutes():
     assert [RetryPolicy().wait_after(attempt) for attempt in range(1, 9)] == [10, 20, 40, 80, 160, 320, 600, 600]
 
