@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cartilha.bronze.daily import Load, is_scheduled, lake_bronze
 from cartilha.bronze.drops import Drops
 from cartilha.bronze.extract import extract_tables
-from cartilha.bronze.ingest import ingest_directory, ingest_drops
+from cartilha.bronze.ingest import ingest_directory, ingest_drops, load_ledger
 from cartilha.bronze.retention import RETENTION_DAYS, expire_events
 from cartilha.bronze.store import Bronze, event_table
 from cartilha.catalog import QUERIES
@@ -72,7 +72,14 @@ def _lake(spark: SparkSession, args: Namespace) -> Lake:
 def _on_demand_lake(spark: SparkSession, args: Namespace) -> Lake:
     lake = _lake(spark, args)
     if is_scheduled(lake):
-        raise ValueError("This command ranks students by arrival, and the daily cycle ranks them by event time")
+        raise ValueError("This lake is kept by the daily cycle, which has its own Bronze and ranks by event time")
+    return lake
+
+
+def _scheduled_lake(spark: SparkSession, args: Namespace) -> Lake:
+    lake = _lake(spark, args)
+    if load_ledger(lake).exists():
+        raise ValueError("This lake holds loaded drops, which the daily cycle would leave out of Silver")
     return lake
 
 
@@ -100,7 +107,7 @@ def extract(spark: SparkSession, args: Namespace) -> Any:
 
 def ingest(spark: SparkSession, args: Namespace) -> Any:
     """Load a CSV drop into Bronze."""
-    lake = _lake(spark, args)
+    lake = _on_demand_lake(spark, args)
     return ingest_drops(lake, _open_drop(lake, args)).rows_per_table()
 
 
@@ -176,7 +183,7 @@ def backfill(spark: SparkSession, args: Namespace) -> Any:
 
 def run_all(spark: SparkSession, args: Namespace) -> Any:
     """Load a drop and new events, rebuild everything and check it. Repeat a run id to resume that run."""
-    lake = _lake(spark, args)
+    lake = _on_demand_lake(spark, args)
     drops = _open_drop(lake, args) if args.drop else None
     return run_everything(lake, args.run_id, drops, read_json_lines(spark, args.inbox) if args.inbox else None)
 
@@ -185,7 +192,7 @@ def daily(spark: SparkSession, args: Namespace) -> Any:
     """Run or resume today's scheduled cycle, or one stage of it."""
     now = datetime.now(UTC)
     load = Load(_upstream(spark, args), args.database or args.tables, args.run_id, now)
-    cycle = DailyCycle(_lake(spark, args), load, now)
+    cycle = DailyCycle(_scheduled_lake(spark, args), load, now)
     return cycle.run_stage(args.stage) if args.stage else cycle.run()
 
 

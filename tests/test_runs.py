@@ -73,6 +73,7 @@ def test_the_batch_stages_as_single_commands(spark, command, lake, tmp_path):
     assert command("extract", "--tables", tables, "--drop", drop) == LOADED
     assert command("directory", *in_lake, "--file", directory) == {"municipalities": 6}
     assert command("ingest", *in_lake, "--drop", drop) == LOADED
+    assert "holds loaded drops" in command("daily", *in_lake, "--tables", tables)
     assert command("silver", *in_lake) == SILVER
     assert command("gold", *in_lake) == GOLD
     assert command("quality", *in_lake, "--check-targets")["passed"] == 38
@@ -126,3 +127,4 @@ def test_a_second_daily_load_of_the_day_replaces_the_first(command, lake, tmp_pa
     for _ in range(2):
         assert command("daily", "--lake", lake.root, "--tables", tables, "--stage", "bronze") == LOADED
     assert "event time" in command("refresh", "--lake", lake.root, "--since", "2020-01-01")
+    assert "kept by the daily cycle" in command("run-all", "--lake", lake.root)
