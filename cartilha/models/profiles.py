@@ -11,7 +11,8 @@ from cartilha.functions.indicators import levels_add_up
 from cartilha.schema import LEVELS, RESULT_KEY
 from cartilha.sources.storage import materialize_measured
 
-_POINTS_PER_TASK = 50_000
+_POINTS_PER_TASK = 200_000
+_FEWEST_TASKS = 8
 
 
 def cluster_profiles(results: DataFrame, clusters: int = 5, seed: int = 0) -> DataFrame:
@@ -21,7 +22,7 @@ def cluster_profiles(results: DataFrame, clusters: int = 5, seed: int = 0) -> Da
     points = points.withColumn("features", array_to_vector(F.array(*LEVELS)))
     if count:
         # K-means draws its first centres partition by partition, so a repeatable fit needs a fixed layout.
-        tasks = count // _POINTS_PER_TASK + 1
+        tasks = max(_FEWEST_TASKS, count // _POINTS_PER_TASK)
         in_fixed_order = points.repartition(tasks, *RESULT_KEY).sortWithinPartitions(*RESULT_KEY)
         model = KMeans(k=clusters, seed=seed, maxIter=40, tol=0.02, predictionCol="cluster").fit(in_fixed_order)
         assigned = model.transform(points)
