@@ -50,16 +50,24 @@ class Consumer:
 
         With an interval such as ``every="1 minute"``, keep consuming until the query is stopped.
         """
-        landed = 0
+        landed = self.catch_up()
 
         def on_batch(batch: DataFrame, number: int) -> None:
             nonlocal landed
             with persisted(judge(spread(with_message_ids(batch), "message_id"), self.widened)) as judged:
                 landed += self.handle(judged, number)
 
-        run_stream(self.lake, self.name, messages, on_batch, every)
+        def between_batches() -> None:
+            nonlocal landed
+            landed += self.catch_up()
+
+        run_stream(self.lake, self.name, messages, on_batch, every, between_batches)
         return landed
 
+    def catch_up(self) -> int:
+        """Do any work that is due although no message has arrived, and return the number of events landed."""
+        return 0
+
     def handle(self, judged: DataFrame, number: int) -> int:
         """Store one micro-batch of judged messages, and return the number of events landed."""
         commit, batches = self.commit_name(number), judged.select("batch_id").distinct()

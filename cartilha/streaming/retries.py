@@ -60,9 +60,8 @@ class RetryingConsumer(Consumer):
         schema = raw_schema((*MESSAGE_FIELDS, "fault", "outcome", "commit")).add("attempt", "integer")
         self._attempts = lake.table(f"checkpoints/{name}/attempts", schema=schema, split_by=("commit", "attempt"))
 
-    def consume(self, messages: DataFrame, every: str | None = None) -> int:
-        """Retries that have become due are made at the start, and after each micro-batch."""
-        return self.retry_due() + super().consume(messages, every)
+    def catch_up(self) -> int:
+        return self.retry_due()
 
     def handle(self, judged: DataFrame, number: int) -> int:
         messages = judged.where(~F.col("fault").eqNullSafe(BLANK))

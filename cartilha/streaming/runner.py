@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from threading import Lock
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame
 from cartilha.session import tune
 from cartilha.sources.lake import Lake, checked_run_id
 
+_IDLE_SECONDS = 2
+
 
 def stream_identity(lake: Lake, name: str) -> str:
     """A name for what the stream writes. It changes if the position is lost and batch numbers start again."""
@@ -23,21 +26,29 @@ def stream_identity(lake: Lake, name: str) -> str:
 
 
 def run_stream(
-    lake: Lake, name: str, stream: DataFrame, on_batch: Callable[[DataFrame, int], None], every: str | None = None
+    lake: Lake,
+    name: str,
+    stream: DataFrame,
+    on_batch: Callable[[DataFrame, int], None],
+    every: str | None = None,
+    between_batches: Callable[[], None] = lambda: None,
 ) -> None:
     """Hand every new micro-batch and its number to ``on_batch``, and return at the end of the input.
 
-    With an interval such as ``every="1 minute"``, it keeps looking for input until the query is stopped.
+    With an interval such as ``every="1 minute"``, it keeps looking for input until the query is stopped,
+    and calls ``between_batches`` every few seconds, never during a micro-batch.
 
     For an aggregation, a micro-batch holds the keys that it changed. Spark records the position, in
     the lake, only after ``on_batch`` has returned. After a stop it repeats the unfinished micro-batch
     with the same rows and number, so ``on_batch`` must write to a place that the number determines.
     """
     errors: list[Exception] = []
+    busy = Lock()
 
     def guarded(batch: DataFrame, number: int) -> None:
         try:
-            on_batch(batch, number)
+            with busy:
+                on_batch(batch, number)
         except Exception as error:
             errors.append(error)
             raise
@@ -51,6 +62,9 @@ def run_stream(
         .start()
     )
     try:
+        while every and not query.awaitTermination(_IDLE_SECONDS):
+            with busy:
+                between_batches()
         query.awaitTermination()
     except StreamingQueryException:
         # Spark reports a failure of the callback as text. Callers want the exception itself.

@@ -92,7 +92,9 @@ def add_file(folder: str | Path, name: str, rows: list[dict]) -> None:
     """Add rows to an input table, as a file that a stream reads after the earlier ones."""
     table = Path(folder, f"{name}.parquet")
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow(name, rows), table / f"{len(list(table.iterdir())):04d}.parquet")
+    # Written under a hidden name first, since a running stream could otherwise pick up half a file.
+    pq.write_table(arrow(name, rows), table / "_draft")
+    (table / "_draft").rename(table / f"{len(list(table.iterdir())):04d}.parquet")
 
 
 def write_tables(folder: Path, **tables: list[dict]) -> str:

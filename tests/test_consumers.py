@@ -5,9 +5,9 @@ from __future__ import annotations
 import json
 import math
 import random
+import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
-from threading import Event
 from unittest.mock import patch
 
 import pytest
@@ -124,24 +124,28 @@ def test_the_first_line_of_a_split_file_wins(spark, lake, tmp_path):
     assert [reason for _, reason in _refused(lake)] == ["duplicate_event_id"] * 40 + ["malformed"]
 
 
-def test_a_running_consumer_picks_up_later_messages(spark, lake, deliver):
-    started = Event()
+def _wait_until(condition):
+    deadline = time.monotonic() + 120
+    while not condition():
+        assert time.monotonic() < deadline
+        time.sleep(0.2)
 
-    class Watched(Consumer):
-        def handle(self, judged, number):
-            started.set()
-            return super().handle(judged, number)
 
+def test_a_running_consumer_picks_up_later_messages_and_retries_while_idle(spark, lake, deliver):
+    now = 0
+    consumer = RetryingConsumer(lake, policy=RetryPolicy(max_attempts=2), clock=lambda: now)
     with ThreadPoolExecutor() as pool:
-        landed = pool.submit(Watched(lake).consume, deliver(message(1, payload("a"))), "100 milliseconds")
+        landed = pool.submit(consumer.consume, deliver(message(1, payload("a")), message(2, "{")), "100 milliseconds")
         try:
-            assert started.wait(60)
-            deliver(message(2, payload("b")))
+            _wait_until(lambda: consumer.next_due() == 10)
+            deliver(message(3, payload("b")))
             spark.streams.active[0].processAllAvailable()
+            now = 10
+            _wait_until(lambda: consumer.next_due() is None)
         finally:
             for query in spark.streams.active:
                 query.stop()
-    assert (landed.result(), _landed(lake)) == (2, [1, 2])
+    assert (landed.result(), _landed(lake), _refused(lake)) == (2, [1, 3], [(2, "malformed")])
 
 
 def test_a_replay_recovers_each_event_once(lake, deliver):
