@@ -40,23 +40,31 @@ class Lookup:
 
     The table is computed once, into the shared folder, and its size and any further ``metrics`` are
     measured in that same pass. A small table is broadcast and the facts stay where they are.
-    Otherwise the join is shuffled, with the hot keys salted.
+    Otherwise the join is shuffled, with the hot keys salted. ``limit`` is the largest size that is
+    broadcast where the session sets none.
     """
 
-    def __init__(self, table: DataFrame, on: Sequence[str], *metrics: Column, match_nulls: bool = False) -> None:
+    def __init__(
+        self,
+        table: DataFrame,
+        on: Sequence[str],
+        *metrics: Column,
+        match_nulls: bool = False,
+        limit: int = DEFAULT_BROADCAST_LIMIT,
+    ) -> None:
         self.rows, (size, *self.metrics) = materialize_measured(table, _size_in_bytes(table), *metrics)
         self.is_empty = size is None
-        self.is_small = (size or 0) <= int(table.sparkSession.conf.get(BROADCAST_LIMIT, str(DEFAULT_BROADCAST_LIMIT)))
+        self.is_small = (size or 0) <= int(table.sparkSession.conf.get(BROADCAST_LIMIT, str(limit)))
         self._on = list(on)
         self._match_nulls = match_nulls
 
     def join(self, facts: DataFrame, how: str = "left") -> DataFrame:
         """``how`` is left, inner, left_semi or left_anti."""
+        table, on = self.rows, self._on
         if self.is_small:
-            table, on = F.broadcast(self.rows), self._on
-        else:
-            hot = HotKeys(facts, self._on)
-            facts, table, on = hot.split(facts), hot.replicate(self.rows), [*self._on, SALT]
+            table = F.broadcast(table)
+        elif hot := HotKeys(facts, on):
+            facts, table, on = hot.split(facts), hot.replicate(table), [*on, SALT]
         joined = join_on_values(facts, table, on, how) if self._match_nulls else facts.join(table, on, how)
         return joined.drop(SALT)
 

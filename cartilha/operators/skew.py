@@ -37,8 +37,11 @@ class HotKeys:
 
     def split(self, rows: DataFrame) -> DataFrame:
         """Add a salt that divides each hot key's rows among as many tasks as its share calls for."""
-        # The input partition divides identical rows too, and gives a retried task the same salts again.
-        return self._salted(rows, F.pmod(F.spark_partition_id(), "_tasks"))
+        # The row's values divide a key that lies in one input partition, and the partition divides identical
+        # rows. Both give a retried task the same salts again.
+        values = [rows[f"`{name}`"] for name, kind in rows.dtypes if "map<" not in kind]
+        salt = F.pmod(F.hash(F.spark_partition_id(), *values), "_tasks")
+        return self._salted(rows, F.when(F.col("_tasks") > 1, salt).otherwise(0))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Repeat each hot key's row once per salt that ``split`` can give it."""

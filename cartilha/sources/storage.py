@@ -62,12 +62,16 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
-    """Write a small JSON document so that readers see the old one or the new one, never a part."""
+    write_bytes(spark, path, json.dumps(document, ensure_ascii=False, indent=2).encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file so that readers see the old one or the new one, never a part."""
     system, location = _resolve(spark, path)
     draft = _hadoop(spark, "Path")(location.getParent(), f".draft-{uuid.uuid4().hex}")
     stream = system.create(draft)
     try:
-        stream.write(json.dumps(document, ensure_ascii=False, indent=2).encode())
+        stream.write(content)
     finally:
         stream.close()
     if system.getUri().getScheme() == "file" and system.rename(draft, location):
