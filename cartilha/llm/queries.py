@@ -4,24 +4,44 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartilha.llm import packing, tokenization
+from cartilha.llm import packing, pseudonyms, tokenization
 from cartilha.llm.embedding_dedup import near_duplicate_vectors
 from cartilha.llm.exact_dedup import exact_duplicates
 from cartilha.llm.jaccard_join import JaccardJoin
+from cartilha.llm.language_id import identify_languages, train_language_model
+from cartilha.llm.secret_scan import KNOWN_SHAPES, scan_secrets
+from cartilha.llm.toxicity import learn_lexicon, score_toxicity
+from cartilha.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls, seed_labels, train_url_model
 from cartilha.llm.word_bpe import WordBpe
 from cartilha.session import tune
 
 SEQUENCE_TOKENS = 2048
 SEPARATOR_ID = 0
+TOXIC_FROM = 0.3
+
+URL_RULES = (
+    Rule(BLOCK, "net", "/"),
+    Rule(ALLOW, "example.net", "/en/"),
+    Rule(BLOCK, "example.com", "/de/"),
+    Rule(ALLOW, "org", "/fr/"),
+)
+
+# Session setting with the key of the pseudonyms. Without it they are made with a public key, and hide nothing.
+PSEUDONYM_KEY = "spark.cartilha.pseudonyms.secret"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return tune(spark).read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def held_out() -> Column:
+    """The quarter of the documents from which nothing is learned, so that they can measure accuracy."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 4 == 2).alias("held_out")
+
+
 def word_tokenizer(folder: str | None = None) -> WordBpe:
     """The production tokenizer, from ``folder`` or else from the one that TOKENIZER_DIR names."""
     return WordBpe(os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
@@ -37,6 +57,29 @@ def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), threshold=0.93)
 
 
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Locate the credentials in every document: those of known shapes, with counts and a digest, and all ``spans``."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return scan_secrets(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in KNOWN_SHAPES),
+        F.sha2(listed(of_kinds(*KNOWN_SHAPES)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by the site rules, or else by trees that have learned what abusive URLs look like."""
+    pages = read_table(spark, data_dir, "pages")
+    return filter_urls(pages, train_url_model(seed_labels(pages)), URL_RULES)
+
+
 def packed_pieces(docs: DataFrame) -> DataFrame:
     """Where each piece of each document goes, with a checksum in place of its ids."""
     pieces = packing.cut_pieces(tokenization.encode(docs, word_tokenizer()), SEQUENCE_TOKENS, SEPARATOR_ID)
@@ -49,6 +92,13 @@ def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     return packed_pieces(read_table(spark, data_dir, "documents"))
 
 
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn the languages from three quarters of the documents, and predict the language of all."""
+    docs = read_table(spark, data_dir, "documents")
+    predicted = identify_languages(docs, train_language_model(docs.where(~held_out())))
+    return predicted.select("doc_id", held_out(), "lang_pred", "score", "n_switches")
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again; report the number of tokens and digests of both forms."""
     docs, tokenizer = read_table(spark, data_dir, "documents"), word_tokenizer()
@@ -61,6 +111,22 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def pii_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text with its personal data replaced by pseudonyms, and how many values of each kind it had."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    rewritten = pseudonyms.pseudonymise(docs, spark.conf.get(PSEUDONYM_KEY, "public key for rehearsals"))
+    counts = ((F.size("pii") - F.size(F.array_remove("pii.kind", kind))).alias(f"n_{kind}") for kind in pseudonyms.KINDS)
+    return rewritten.select("doc_id", "text", F.size("pii").alias("n_pii"), *counts)
+
+
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that are linked by a Jaccard similarity of 0.85 or more on shingles of four words."""
     return JaccardJoin(read_table(spark, data_dir, "documents"), width=4, threshold=0.85).components()
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn a weighted lexicon from the labels of three quarters of the documents, and score all documents with it."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    scored = score_toxicity(docs, learn_lexicon(docs, labels.where(~held_out())))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out(), "score", predicted, F.size("matches").cast("long").alias("n_matches"))
