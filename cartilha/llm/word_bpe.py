@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -101,3 +102,11 @@ class WordBpe:
         unknown = np.flatnonzero((tokens < 0) | (tokens >= len(self._spellings)))
         spelled = self._spellings.take(np.delete(tokens, unknown))
         return pc.binary_join(as_lists(spelled, offsets - np.searchsorted(unknown, offsets)), " ")
+
+    def _words_of(self, chunk: str) -> Iterator[str]:
+        """With the library's own Unicode tables. A special token is recognised before normalisation, and is one word."""
+        for part in self._around_special.split(chunk):
+            if part in self._special:
+                yield part
+            else:
+                yield from (word for word, _ in self._splitter.pre_tokenize_str(self._normaliser.normalize_str(part)))
