@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from cartilha.llm.bin_plan import Pattern, plan_bins
 from cartilha.llm.corpus import bucket_count
+from cartilha.llm.tokenization import ID_BYTES
 from cartilha.operators.frames import computed_once, literal_frame
 from cartilha.sources.storage import materialize
 
@@ -25,16 +26,16 @@ _SLOTS = "length long, first_rank long, end_rank long, first_sequence long, copi
 
 
 def cut_pieces(encoded: DataFrame, capacity: int, separator: int) -> DataFrame:
-    """Each document's ``ids`` and the separator, in pieces of ``capacity`` ids of which only the last may be shorter."""
-    body = F.coalesce("ids", F.array().cast("array<int>"))
-    whole = computed_once(encoded.select("doc_id", "ids"), whole=F.concat(body, F.array(F.lit(separator))))
-    starts = F.sequence(F.lit(0), F.size("whole") - 1, F.lit(capacity))
-    pieces = F.transform(starts, lambda start: F.slice("whole", start + 1, capacity))
-    return whole.select("doc_id", F.posexplode(pieces).alias("piece", "ids")).select(
+    """Each document's packed ``ids`` and the separator, in pieces of ``capacity`` ids; only the last may be shorter."""
+    whole = F.concat(F.coalesce("ids", F.lit(b"")), F.lit(separator.to_bytes(ID_BYTES, "little")))
+    step = F.lit(capacity * ID_BYTES)
+    pieces = F.transform(F.sequence(F.lit(1), F.length("whole"), step), lambda start: F.substring("whole", start, step))
+    ended = computed_once(encoded.select("doc_id", "ids"), whole=whole)
+    return ended.select("doc_id", F.posexplode(pieces).alias("piece", "ids")).select(
         "doc_id",
         "piece",
         (F.col("piece").cast("long") * capacity).alias("start"),
-        F.size("ids").cast("long").alias("length"),
+        (F.length("ids") / ID_BYTES).cast("long").alias("length"),
         "ids",
     )
 
@@ -85,5 +86,9 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
 def assemble(packed: DataFrame) -> DataFrame:
     """One row per ``sequence_id``: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces, for attention masks."""
-    parts = packed.groupBy("sequence_id").agg(F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts"))
-    return parts.selectExpr("sequence_id", "flatten(parts.ids) AS ids", "parts.doc_id AS doc_ids", "parts.offset AS offsets")
+    parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    return packed.groupBy("sequence_id").agg(
+        F.aggregate(parts["ids"], F.lit(b""), lambda so_far, piece: F.concat(so_far, piece)).alias("ids"),
+        parts["doc_id"].alias("doc_ids"),
+        parts["offset"].alias("offsets"),
+    )

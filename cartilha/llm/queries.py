@@ -82,9 +82,8 @@ def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(docs: DataFrame) -> DataFrame:
     """Where each piece of each document goes, with a checksum in place of its ids."""
-    pieces = packing.cut_pieces(tokenization.encode(docs, word_tokenizer()), SEQUENCE_TOKENS, SEPARATOR_ID)
-    summed = pieces.withColumn("ids_crc32", F.crc32(tokenization.as_bytes("ids"))).drop("ids")
-    return packing.pack(summed, SEQUENCE_TOKENS)
+    pieces = packing.cut_pieces(tokenization.encode(docs, word_tokenizer(), packed=True), SEQUENCE_TOKENS, SEPARATOR_ID)
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,13 +101,10 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again; report the number of tokens and digests of both forms."""
     docs, tokenizer = read_table(spark, data_dir, "documents"), word_tokenizer()
-    encoded = tokenization.encode(docs, tokenizer, tokenization.compile_lexicon(docs, tokenizer))
-    return tokenization.decode(encoded, tokenizer).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(tokenization.as_bytes("ids"), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    encoded = tokenization.encode(docs, tokenizer, tokenization.compile_lexicon(docs, tokenizer), packed=True)
+    figures = {"n_tokens": (F.length("ids") / tokenization.ID_BYTES).cast("long"), "ids_sha256": F.sha2("ids", 256)}
+    decoded = tokenization.decode(encoded.withColumns(figures), tokenizer)
+    return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
 def pii_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,17 +12,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartilha.llm.batches import Columns, map_batches, prepare_workers
+from cartilha.llm.batches import Columns, as_lists, map_batches, offsets_of
 from cartilha.llm.corpus import whole_text
 from cartilha.llm.transducer import Transducer, compile_transducer
 from cartilha.llm.word_bpe import WordBpe
 from cartilha.sources import storage
 
 _LONGEST_LISTED_BYTES = 64
+_PACKED_ID = np.dtype("<u4")
+ID_BYTES = _PACKED_ID.itemsize
 
 
 @dataclass(frozen=True)
@@ -65,33 +68,36 @@ def compile_lexicon(docs: DataFrame, tokenizer: WordBpe, most_words: int = 200_0
     return lexicon
 
 
-def encode(docs: DataFrame, tokenizer: WordBpe, lexicon: Lexicon | None = None) -> DataFrame:
-    """Each row's ``doc_id`` and the ``ids`` of its text, without a shuffle."""
+def _packed(lists: pa.ListArray) -> pa.Array:
+    values = lists.values.to_numpy().astype(_PACKED_ID)
+    offsets = lists.offsets.to_numpy() * ID_BYTES
+    return pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
 
-    def work(batch: pa.RecordBatch) -> Columns:
-        return {"ids": tokenizer.encode(batch["text"], lexicon and lexicon.open())}
 
-    return map_batches(docs.select("doc_id", whole_text()), work, "ids array<int>", "doc_id")
+def _unpacked(packed: pa.Array) -> pa.ListArray:
+    rows = packed.fill_null(b"")
+    values = np.frombuffer(b"".join(rows.to_pylist()), _PACKED_ID).astype(np.int32)
+    return as_lists(values, offsets_of(pc.binary_length(rows).to_numpy() // ID_BYTES))
 
 
-def decode(encoded: DataFrame, tokenizer: WordBpe) -> DataFrame:
-    """Add, or replace, the column ``decoded`` with the text of the ``ids``. Null ids are no ids."""
-    prepare_workers(encoded.sparkSession)
+def encode(docs: DataFrame, tokenizer: WordBpe, lexicon: Lexicon | None = None, packed: bool = False) -> DataFrame:
+    """Each row's ``doc_id`` and the ``ids`` of its text, without a shuffle.
 
-    @F.arrow_udf("string")
-    def decoded(ids: pa.Array) -> pa.Array:
-        return tokenizer.decode(ids)
+    They are an array or, if ``packed``, bytes as trainers read them: little-endian unsigned 32-bit integers.
+    """
 
-    return encoded.withColumn("decoded", decoded("ids"))
+    def work(batch: pa.RecordBatch) -> Columns:
+        ids = tokenizer.encode(batch["text"], lexicon and lexicon.open())
+        return {"ids": _packed(ids) if packed else ids}
 
+    return map_batches(docs.select("doc_id", whole_text()), work, "ids binary" if packed else "ids array<int>", "doc_id")
 
-def as_bytes(ids: Column | str) -> Column:
-    """Ids as trainers read them: little-endian unsigned 32-bit integers."""
 
-    @F.arrow_udf("binary")
-    def packed(lists: pa.Array) -> pa.Array:
-        values = lists.values.to_numpy().astype("<u4")
-        offsets = lists.offsets.to_numpy() * values.itemsize
-        return pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+def decode(encoded: DataFrame, tokenizer: WordBpe) -> DataFrame:
+    """Replace the ``ids``, in either form, by their ``decoded`` text. Null ids are no ids; other columns stay."""
+
+    def work(batch: pa.RecordBatch) -> Columns:
+        ids = batch["ids"]
+        return {"decoded": tokenizer.decode(ids if pa.types.is_list(ids.type) else _unpacked(ids))}
 
-    return packed(ids)
+    return map_batches(encoded, work, "decoded string", *encoded.drop("ids", "decoded").columns)

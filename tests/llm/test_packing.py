@@ -17,6 +17,10 @@ from tests.support.spark import values
 CAPACITY = 30
 
 
+def _as_bytes(ids):
+    return np.array(ids, "<u4").tobytes()
+
+
 def _bins(patterns):
     return [sorted(Counter(dict(each.content)).elements()) for each in patterns for _ in range(each.bins)]
 
@@ -72,11 +76,12 @@ def test_sequences_hold_every_id_once_without_gaps_whatever_the_layout(spark):
     lengths = [0, 28, 29, 30, 59, 3_000, *[6] * 150, *(chance.randrange(40) for _ in range(200))]
     rows = [(place, chance.choices(range(1, 99), k=length)) for place, length in enumerate(lengths)]
     rows += [(None, None), rows[1]]
-    encoded = with_clashes(literal_frame(spark, rows, "doc_id long, tokens array<int>"))
+    listed = [(doc_id, None if ids is None else _as_bytes(ids)) for doc_id, ids in rows]
+    encoded = with_clashes(literal_frame(spark, listed, "doc_id long, tokens binary"))
     pieces = cut_pieces(encoded.withColumn("ids", encoded["tokens"]), CAPACITY, separator=0)
     packed = pack(pieces, CAPACITY)
     expected = [
-        (doc_id, start // CAPACITY, start, [*(ids or ()), 0][start : start + CAPACITY])
+        (doc_id, start // CAPACITY, start, _as_bytes([*(ids or ()), 0][start : start + CAPACITY]))
         for doc_id, ids in rows
         for start in range(0, len(ids or ()) + 1, CAPACITY)
     ]
@@ -84,7 +89,8 @@ def test_sequences_hold_every_id_once_without_gaps_whatever_the_layout(spark):
     places = values(packed, "sequence_id", "offset", "ids")
     for sequence_id, ids, offsets in values(assemble(packed), "sequence_id", "ids", "offsets"):
         parts = [part for place, _, part in places if place == sequence_id]
-        assert ids == sum(parts, []) and len(ids) <= CAPACITY and offsets == [0, *accumulate(map(len, parts))][:-1]
+        assert ids == b"".join(parts) and len(ids) <= 4 * CAPACITY
+        assert offsets == [0, *accumulate(len(part) // 4 for part in parts)][:-1]
     assert values(pack(pieces.repartition(3), CAPACITY), "sequence_id", "offset", "ids") == places
 
 

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from cartilha.llm.batches import offsets_of
-from cartilha.llm.tokenization import as_bytes, compile_lexicon, decode, encode
+from cartilha.llm.tokenization import compile_lexicon, decode, encode
 from cartilha.llm.transducer import Transducer, compile_transducer
 from cartilha.llm.word_bpe import WordBpe
 from tests.llm.support import documents, prose
@@ -82,12 +82,14 @@ def test_a_corpus_is_encoded_through_its_lexicon_and_decoded_without_a_shuffle(s
     docs = documents(spark, texts, rows=[(None, "the")] * 2)
     lexicon = compile_lexicon(docs, own, most_words=2_000)
     assert 50 < lexicon.n_words <= 2_000
-    both = decode(encode(docs, own, lexicon), own).withColumn("packed", as_bytes("ids"))
     expected = [library.encode(text or "", add_special_tokens=False).ids for text in ["the", "the", *texts]]
-    assert [row[1:] for row in values(both, "doc_id", "ids", "decoded", "packed")] == [
-        (ids, library.decode(ids, skip_special_tokens=False), np.array(ids, "<u4").tobytes()) for ids in expected
-    ]
-    assert "Exchange" not in plan_of(both)
+    for packed in (False, True):
+        both = decode(encode(docs, own, lexicon, packed).selectExpr("*", "ids AS encoded"), own)
+        assert [row[1:] for row in values(both, "doc_id", "encoded", "decoded")] == [
+            (np.array(ids, "<u4").tobytes() if packed else ids, library.decode(ids, skip_special_tokens=False))
+            for ids in expected
+        ]
+        assert "Exchange" not in plan_of(both)
 
 
 def test_null_and_unknown_ids_decode_to_nothing(own):
