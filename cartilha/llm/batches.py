@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections import deque
 from collections.abc import Callable, Iterator, Mapping
 from itertools import pairwise
 from pathlib import Path
@@ -21,13 +22,24 @@ Columns = Mapping[str, Any]
 
 # Working on text takes some thirty times its size. A longer document is still handled whole, on its own.
 _BATCH_BYTES = 4 * 1024 * 1024
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
-
-def prepare_workers(spark: SparkSession) -> None:
-    """Bound the batches sent to Python, and on a single machine let the workers find this package uninstalled."""
-    if tune(spark).conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, str(_BATCH_BYTES))
+# Spark sends input while a worker writes output. Where both fill their socket buffers, some kernels drop the
+# acknowledgements and neither side moves again. So a worker empties its buffer first, and one that falls
+# silent all the same is ended, for Spark to retry its task.
+_READ_AHEAD_BYTES = 64 * 1024 * 1024
+_WORKER_SETTINGS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(_BATCH_BYTES),
+    "spark.sql.execution.pyspark.udf.idleTimeoutSeconds": "600",
+    "spark.sql.execution.pyspark.udf.killOnIdleTimeout": "true",
+}
+
+
+def _prepare_workers(spark: SparkSession) -> None:
+    """Fill in unset worker settings, and on a single machine let the workers find this package uninstalled."""
+    tune(spark)
+    for name, value in _WORKER_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     if on_one_machine(spark):
         environment = spark.sparkContext.environment
         folders = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).resolve().parents[2])]
@@ -35,15 +47,27 @@ def prepare_workers(spark: SparkSession) -> None:
 
 
 def _schemas(rows: DataFrame, schema: str, carried: tuple[str, ...] = ()) -> tuple[StructType, pa.Schema]:
-    prepare_workers(rows.sparkSession)
+    _prepare_workers(rows.sparkSession)
     fields = StructType([*(rows.schema[name] for name in carried), *StructType.fromDDL(schema)]).toNullable()
     return fields, to_arrow_schema(fields)
 
 
+def _read_ahead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    waiting, size = deque(), 0
+    for batch in batches:
+        waiting.append(batch)
+        size += batch.nbytes
+        while size > _READ_AHEAD_BYTES:
+            size -= waiting[0].nbytes
+            yield waiting.popleft()
+    while waiting:
+        yield waiting.popleft()
+
+
 def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     cuts = []
     if "text" in batch.schema.names and batch.nbytes > 2 * _BATCH_BYTES:
-        ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)
+        ends = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy(), dtype=np.int64)
         cuts = np.flatnonzero(np.diff(ends // _BATCH_BYTES)) + 1
     return (batch.slice(start, end - start) for start, end in pairwise([0, *cuts, len(batch)]) if end > start)
 
@@ -53,7 +77,7 @@ def map_batches(rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], sche
     fields, arrow = _schemas(rows, schema, carried)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _read_ahead(batches):
             for part in _slices(batch):
                 yield pa.RecordBatch.from_pydict({**{name: part[name] for name in carried}, **work(part)}, arrow)
 
