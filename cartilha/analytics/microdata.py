@@ -100,10 +100,11 @@ def score_bands(students: DataFrame, dimension: DataFrame, width: int = BAND_WID
     band = LITERACY_CUTOFF + width * F.when(F.abs(widths) < 2**53, F.floor(widths)).otherwise(widths)
     state = Window.partitionBy("ano", "sigla_uf")
     whole = F.sum("weight").over(state)
+    municipal = students.where(is_assessed()).groupBy("ano", "id_municipio", band.alias("band_start"))
     return (
-        with_state(students.where(is_assessed()), dimension)
-        .groupBy("ano", "sigla_uf", band.alias("band_start"))
-        .agg(F.count("*").alias("students"), F.sum("peso_aluno").alias("weight"))
+        with_place(municipal.agg(F.count("*").alias("size"), F.sum("peso_aluno").alias("part")), dimension, "sigla_uf")
+        .groupBy("ano", "sigla_uf", "band_start")
+        .agg(F.sum("size").alias("students"), F.sum("part").alias("weight"))
         .withColumn("share_pct", percent(F.col("weight"), whole))
         .withColumn("at_or_above_pct", percent(F.sum("weight").over(state.orderBy(F.desc("band_start"))), whole))
         .drop("weight")

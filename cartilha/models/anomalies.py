@@ -25,15 +25,19 @@ _NORMAL_IQR = 1.349
 
 
 def _with_robust_z(rows: DataFrame, name: str, points: str, peers: Sequence[str]) -> DataFrame:
-    """Add how many robust standard deviations ``points`` lies from the median of the row's peers."""
+    """Add how many robust standard deviations ``points`` lies from the median of the row's peers.
+
+    Where the peers are too few, all rows stand in for them. Where those are too few, the score is null.
+    """
     # Tenths of a percentage point take at most 2,001 values, which bounds the exact percentile's memory.
     quartiles = F.percentile(F.round(points, 1), [0.25, 0.5, 0.75])
     scale = F.greatest((quartiles[2] - quartiles[0]) / _NORMAL_IQR, F.lit(1.0))
-    norms = rows.groupBy(*peers).agg(
-        quartiles[1].alias("_median"), F.when(F.count(points) >= FEWEST_PEERS, scale).alias("_scale")
-    )
-    z_score = (F.col(points) - F.col("_median")) / F.col("_scale")
-    return lookup(rows, norms, peers).withColumn(name, z_score).drop("_median", "_scale")
+    enough = F.count(points) >= FEWEST_PEERS
+    norm = F.when(enough, quartiles[1]).alias("_median"), F.when(enough, scale).alias("_scale")
+    overall = rows.agg(*norm).first()
+    median, scale = (F.coalesce(part, F.lit(overall[part])) for part in ("_median", "_scale"))
+    z_score = F.when(F.coalesce(*peers).isNotNull(), (F.col(points) - median) / scale)
+    return lookup(rows, rows.groupBy(*peers).agg(*norm), peers).withColumn(name, z_score).drop("_median", "_scale")
 
 
 def anomalous_results(results: DataFrame, targets: DataFrame, students: DataFrame) -> DataFrame:
@@ -73,6 +77,9 @@ def anomalous_results(results: DataFrame, targets: DataFrame, students: DataFram
         "implausible_participation": ~F.col(PARTICIPATION).between(LOWEST_PARTICIPATION, 100),
         "contradicts_microdata": F.abs("microdata_z") > Z_LIMIT,
     }
+    tests["too_few_peers_to_judge"] = (F.isnotnull("change_pp") & F.isnull("history_z")) | (
+        F.isnotnull("level_band") & rate.isNotNull() & F.isnull("profile_z")
+    )
     reasons = names_that_apply(tests).alias("reasons")
     judged = rows.select(*RESULT_KEY, RATE, PARTICIPATION, "history_z", "profile_z", "microdata_z", reasons)
     return judged.where(F.col("reasons") != "")

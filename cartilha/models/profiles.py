@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -11,20 +13,24 @@ from cartilha.functions.indicators import levels_add_up
 from cartilha.schema import LEVELS, RESULT_KEY
 from cartilha.sources.storage import materialize_measured
 
-_POINTS_PER_TASK = 200_000
-_FEWEST_TASKS = 8
 
+def cluster_profiles(
+    results: DataFrame, clusters: int = 5, seed: int = 0, most_iterations: int = 200, tasks: int = 8
+) -> DataFrame:
+    """The k-means cluster of each complete level profile, and its distance from that cluster's mean.
 
-def cluster_profiles(results: DataFrame, clusters: int = 5, seed: int = 0) -> DataFrame:
-    """The k-means cluster of each complete level profile, and its distance from that cluster's mean."""
+    The first centres are drawn partition by partition, so the fit depends on ``tasks`` as on the seed;
+    allow one per million results. It warns if the centres still move after ``most_iterations``.
+    """
     complete = results.dropna(subset=LEVELS).where(levels_add_up()).select(*RESULT_KEY, *LEVELS)
     points, (count,) = materialize_measured(complete, F.count("*"))
     points = points.withColumn("features", array_to_vector(F.array(*LEVELS)))
     if count:
-        # K-means draws its first centres partition by partition, so a repeatable fit needs a fixed layout.
-        tasks = max(_FEWEST_TASKS, count // _POINTS_PER_TASK)
         in_fixed_order = points.repartition(tasks, *RESULT_KEY).sortWithinPartitions(*RESULT_KEY)
-        model = KMeans(k=clusters, seed=seed, maxIter=40, tol=0.02, predictionCol="cluster").fit(in_fixed_order)
+        search = KMeans(k=clusters, seed=seed, maxIter=most_iterations, tol=0.02, predictionCol="cluster")
+        model = search.fit(in_fixed_order)
+        if model.summary.numIter >= most_iterations:
+            warnings.warn(f"K-means has not converged in {most_iterations} iterations", RuntimeWarning, stacklevel=2)
         assigned = model.transform(points)
     else:
         assigned = points.withColumn("cluster", F.lit(0))

@@ -17,7 +17,7 @@ BROADCAST_LIMIT = "spark.cartilha.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
 # Up to this many wanted values are spelled out in a filter, if they are of a type that Python holds exactly.
-_LISTED_VALUES = 200
+_LISTED_VALUES = 5_000
 _LITERAL_TYPES = ("int", "bigint", "string", "date")
 
 
@@ -83,22 +83,22 @@ class Restriction:
     """A filter for the rows that equal some row of ``wanted`` in all of its columns; null equals null.
 
     Each column's wanted values, or their range if they are many, also become a plain condition, with
-    which a scan can skip whole partitions and row groups. ``wanted`` is computed only once.
+    which a scan can skip whole partitions and pages. ``wanted`` is computed only once.
     """
 
-    def __init__(self, wanted: DataFrame) -> None:
+    def __init__(self, wanted: DataFrame, most_listed: int = _LISTED_VALUES) -> None:
         names = [name for name, kind in wanted.dtypes if kind in _LITERAL_TYPES]
         spans = (F.struct(F.min(name), F.max(name), F.max(F.isnull(name))) for name in names)
         self._lookup = Lookup(wanted.distinct(), wanted.columns, F.count("*"), *spans, match_nulls=True)
         self.values = self._lookup.rows
         count, *ranges = self._lookup.metrics
-        if count <= _LISTED_VALUES:
+        if count <= most_listed:
             listed = self.values.collect()
             conditions = [_is_among(name, {row[name] for row in listed}) for name in names]
         else:
             conditions = [_is_within(name, *span) for name, span in zip(names, ranges, strict=True)]
         self._condition = reduce(and_, conditions, F.lit(True))
-        self._is_exact = count <= _LISTED_VALUES and len(names) == len(wanted.columns) == 1
+        self._is_exact = count <= most_listed and len(names) == len(wanted.columns) == 1
 
     def __call__(self, rows: DataFrame) -> DataFrame:
         near = rows.where(self._condition)
@@ -116,6 +116,6 @@ def lookup(
     return Lookup(table, on, match_nulls=match_nulls).join(facts, how)
 
 
-def restrict(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+def restrict(rows: DataFrame, wanted: DataFrame, most_listed: int = _LISTED_VALUES) -> DataFrame:
     """Apply a ``Restriction`` once."""
-    return Restriction(wanted)(rows)
+    return Restriction(wanted, most_listed)(rows)

@@ -6,12 +6,14 @@ rows are ranked inside their bucket, and only the buckets' sizes are added up ac
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartilha.operators.joins import join_on_values, lookup
+from cartilha.sources.storage import materialize
 
 
 def _sum_before(weight: str, partition: Sequence[str], order: str) -> Column:
@@ -66,3 +68,18 @@ def draw_per_group(
         .where(F.col("_place") <= quota)
         .drop("_bucket", "_offset", "_place")
     )
+
+
+def any_rows(rows: DataFrame, limit: int) -> DataFrame:
+    """``limit`` rows from all over the input, or all rows if there are no more. They stay in their partitions.
+
+    The input is thinned to the limit plus twelve standard deviations, and each partition then gets a quota.
+    """
+    total = rows.count()
+    if total <= limit:
+        return rows
+    thinned = rows.sample(min(1.0, (limit + 12 * math.sqrt(limit) + 144) / total), seed=0)
+    placed = materialize(thinned.withColumns({"_part": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}))
+    parts = placed.groupBy("_part").agg(F.count("*").alias("_size"), F.min("_id").alias("_first"))
+    ends = parts.select("_part", (F.col("_first") + limit - _sum_before("_size", [], "_part")).alias("_end"))
+    return lookup(placed, ends, ["_part"]).where(F.col("_id") < F.col("_end")).select(*rows.columns)

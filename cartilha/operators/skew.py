@@ -8,7 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartilha.operators.frames import literal_frame
+from cartilha.operators.frames import literal_frame, quoted
+from cartilha.session import shuffle_partitions
 
 SALT = "_salt"
 
@@ -21,13 +22,15 @@ class HotKeys:
     """
 
     def __init__(self, rows: DataFrame, key: Sequence[str], at_least: int = 0) -> None:
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = shuffle_partitions(rows.sparkSession)
         self._slot = F.pmod(F.xxhash64(*key), F.lit(max(4_096, 16 * partitions)))
         # Fewer slots than partitions can exceed a partition's share. The roll-up adds the total, under null.
         slots = rows.select(self._slot.alias("slot")).rollup("slot").count()
         fullest = dict(slots.orderBy(F.desc("count")).take(partitions + 1))
         share = fullest.pop(None, 0) / partitions
-        self._tasks = {slot: math.ceil(size / share) for slot, size in fullest.items() if size > max(share, at_least)}
+        hot = {slot: size for slot, size in fullest.items() if size > max(share, at_least)}
+        # Twice as many salts as shares, since a hash does not divide evenly.
+        self._tasks = {slot: math.ceil(2 * size / share) for slot, size in hot.items()}
 
     def __bool__(self) -> bool:
         return bool(self._tasks)
@@ -39,7 +42,7 @@ class HotKeys:
         """Add a salt that divides each hot key's rows among as many tasks as its share calls for."""
         # The row's values divide a key that lies in one input partition, and the partition divides identical
         # rows. Both give a retried task the same salts again.
-        values = [rows[f"`{name}`"] for name, kind in rows.dtypes if "map<" not in kind]
+        values = [rows[quoted(name)] for name, kind in rows.dtypes if "map<" not in kind]
         salt = F.pmod(F.hash(F.spark_partition_id(), *values), "_tasks")
         return self._salted(rows, F.when(F.col("_tasks") > 1, salt).otherwise(0))
 

@@ -8,18 +8,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def first_by(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def first_by(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], hashed: bool = False) -> DataFrame:
     """The first row of each key in ``order``. Null is a key value like any other.
 
     Spark applies the limit on both sides of the shuffle, so a key with very many versions sends
-    one row per map task and no more.
+    one row per map task and no more. The result is partitioned by the key, ready for a join on it,
+    unless it is ``hashed``. That sorts faster where many ids have the same beginning.
     """
-    # Spark's sort compares eight bytes of the first column before anything else. Those of a hash settle
-    # nearly all comparisons; those of a year, or of ids with a common beginning, would settle none.
-    place = F.row_number().over(Window.partitionBy(F.xxhash64(*key), *key).orderBy(*order))
+    # Spark's sort compares eight bytes of the first column before anything else. Those of a year settle little.
+    types = dict(rows.dtypes)
+    leading = [F.xxhash64(*key), *key] if hashed else sorted(key, key=lambda name: types[name] != "string")
+    place = F.row_number().over(Window.partitionBy(*leading).orderBy(*order))
     return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
-def latest_by(rows: DataFrame, key: Sequence[str], rank: Sequence[str]) -> DataFrame:
+def latest_by(rows: DataFrame, key: Sequence[str], rank: Sequence[str], hashed: bool = False) -> DataFrame:
     """The row of each key that is greatest in the ``rank`` columns, nulls being lowest."""
-    return first_by(rows, key, [F.desc_nulls_last(column) for column in rank])
+    return first_by(rows, key, [F.desc_nulls_last(column) for column in rank], hashed)

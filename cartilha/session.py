@@ -31,6 +31,10 @@ _TUNING = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
 }
 
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+# Of compressed Parquet, which is several times as much in a shuffle.
+_INPUT_BYTES_PER_PARTITION = 256 * 1024 * 1024
+
 # A task writes one file per year that it holds, so smaller tasks would leave very many small files.
 _CLUSTER_TUNING = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "512m"}
 
@@ -82,6 +86,17 @@ def tune(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions with which a shuffle starts."""
+    return int(spark.conf.get(_INITIAL_PARTITIONS, None) or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Raise that number to what the input calls for. Adaptive execution merges partitions, but splits no window's."""
+    if (needed := input_bytes // _INPUT_BYTES_PER_PARTITION) > shuffle_partitions(spark):
+        spark.conf.set(_INITIAL_PARTITIONS, str(needed))
+
+
 def build_session(cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on the cluster that ``spark-submit`` names, or on ``cores`` local threads."""
     local = {} if cores is None else _SINGLE_MACHINE_STARTUP | {"spark.master": f"local[{cores}]"}

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import UTC, date, datetime, time, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from cartilha.functions.instants import period_number, utc_date
-from cartilha.operators.frames import names_that_apply
-from cartilha.operators.joins import lookup
+from cartilha.operators.frames import names_that_apply, record
 from cartilha.operators.skew import HotKeys
 from cartilha.operators.versions import latest_by
 from cartilha.schema import STUDENTS
@@ -36,23 +35,35 @@ def students_as_of(versions: DataFrame, cutoff: datetime) -> DataFrame:
     return current_students(versions.where(F.col("_ingested_at") < cutoff))
 
 
-def snapshot_changes(snapshots: DataFrame) -> DataFrame:
-    """The students added, removed or changed between the two latest snapshot days of each year."""
-    day = utc_date("_ingested_at")
+def _compared_days(snapshots: DataFrame, day: Column) -> list[Row]:
+    """The two latest days of each year that has two, with the ``years`` that share them."""
     recency = F.row_number().over(Window.partitionBy("ano").orderBy(F.desc("day")))
-    compared_days = (
-        snapshots.select("ano", day.alias("day"))
-        .distinct()
-        .withColumn("recency", recency)
-        .where(F.col("recency") <= 2)
-        .groupBy("ano")
-        .agg(F.min("day").alias("old_date"), F.max("day").alias("new_date"))
-        .where(F.col("old_date") < F.col("new_date"))
-    )
-    is_old, is_new = day == F.col("old_date"), day == F.col("new_date")
+    latest = snapshots.select("ano", day.alias("day")).distinct().withColumn("recency", recency).where("recency <= 2")
+    days = latest.groupBy("ano").agg(F.min("day").alias("old_date"), F.max("day").alias("new_date"))
+    return days.where("old_date < new_date").groupBy("old_date", "new_date").agg(F.collect_list("ano").alias("years")).collect()
+
+
+def snapshot_changes(snapshots: DataFrame) -> DataFrame:
+    """The students added, removed or changed between the two latest snapshot days of each year.
+
+    The days become literal conditions, so the scan skips all other days' folders or row groups.
+    """
+    by_folder = "ingest_date" in snapshots.columns
+
+    def arrived_on(day: date) -> Column:
+        start = datetime.combine(day, time(), UTC)
+        within = (F.col("_ingested_at") >= start) & (F.col("_ingested_at") < start + timedelta(days=1))
+        return F.col("ingest_date") == day if by_folder else within
+
+    wanted, compared = F.lit(False), F.lit(None).cast("struct<old_date: date, new_date: date>")
+    for old_date, new_date, years in _compared_days(snapshots, F.col("ingest_date") if by_folder else utc_date("_ingested_at")):
+        wanted |= F.col("ano").isin(years) & (arrived_on(old_date) | arrived_on(new_date))
+        days = record(old_date=F.lit(old_date), new_date=F.lit(new_date))
+        compared = F.when(F.col("ano").isin(years), days).otherwise(compared)
+    is_old, is_new = (utc_date("_ingested_at") == F.col(name) for name in ("old_date", "new_date"))
     pairs = (
-        lookup(_identified(snapshot_versions(snapshots)), compared_days, ["ano"], "inner")
-        .where(is_old | is_new)
+        _identified(snapshot_versions(snapshots.where(wanted)))
+        .withColumns({name: compared[name] for name in ("old_date", "new_date")})
         .groupBy(*_STUDENT, "old_date", "new_date")
         .agg(_best_version(is_old).alias("old"), _best_version(is_new).alias("new"))
     )

@@ -53,13 +53,13 @@ def student_versions(bronze: Tables) -> DataFrame:
 
 def current_students(versions: DataFrame) -> DataFrame:
     """One row per year and student: the version that arrived last."""
-    return latest_by(versions, STUDENTS.key, STUDENT_RANK)
+    return latest_by(versions, STUDENTS.key, STUDENT_RANK, hashed=True)
 
 
 def students_by_event_time(versions: DataFrame) -> DataFrame:
     """One row per year and student, ranking events by when they were made, so a late one cannot undo newer data."""
     timed = versions.withColumn("effective_at", F.coalesce("event_ts", "_ingested_at"))
-    return latest_by(timed, STUDENTS.key, ("effective_at", *STUDENT_RANK[1:], "_ingested_at"))
+    return latest_by(timed, STUDENTS.key, ("effective_at", *STUDENT_RANK[1:], "_ingested_at"), hashed=True)
 
 
 def municipal_dimension(directory: DataFrame) -> DataFrame:
