@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from cartilha.bronze.store import Bronze
 from cartilha.functions.instants import utc_date
-from cartilha.operators.frames import literal_frame
+from cartilha.operators.frames import literal_frame, quoted, record
 from cartilha.operators.versions import latest_by
-from cartilha.schema import FIRST_YEAR, LAST_YEAR, LINEAGE, SNAPSHOTS, raw_schema
+from cartilha.schema import EXTRA, FIRST_YEAR, LAST_YEAR, SNAPSHOTS, raw_schema
 from cartilha.session import in_parallel
 from cartilha.sources.dataset import Tables
 from cartilha.sources.lake import Lake, checked_run_id
@@ -21,49 +21,79 @@ from cartilha.sources.table import Table
 _FOLDER = "bronze_daily"
 
 
+def extra_columns(lake: Lake, name: str) -> dict[str, list[str]]:
+    """By day, the columns that its rows came with beyond the table's own."""
+    return lake.read_json(f"{_FOLDER}/{name}/_extra_columns.json") or {}
+
+
 def daily_table(lake: Lake, name: str) -> Table:
+    """All days as one table, with every column that any day came with. On the other days it is null."""
     table = SNAPSHOTS[name]
-    return lake.table(
-        f"{_FOLDER}/{name}",
-        schema=raw_schema((*table.fields, *LINEAGE, "ingest_date")),
-        split_by=("ingest_date",),
-        cluster_by=("ano", *table.clustering),
-    )
+    schema = raw_schema(table.taken_names)
+    for column in sorted({column for columns in extra_columns(lake, name).values() for column in columns}):
+        schema.add(column, "string")
+    return lake.table(f"{_FOLDER}/{name}", schema=schema, split_by=("ingest_date",), cluster_by=("ano", *table.clustering))
 
 
-def apply_loads(table: Table, loads: DataFrame) -> None:
+def apply_loads(lake: Lake, name: str, loads: DataFrame) -> None:
     """Make each UTC day's last load that day's snapshot, and leave all other days alone.
 
     A load is the rows with one ``_ingested_at`` and ``_run_id``. Since a load replaces its whole day,
     the earlier loads of a day need not be written at all. Years outside the programme are left out.
+    The entries of a map column ``EXTRA`` become columns.
     """
-    table.create()
+    daily_table(lake, name).create()
     load = ["ingested_micros", "_run_id"]
     rows = loads.withColumns({"ingest_date": utc_date("_ingested_at"), load[0]: F.unix_micros("_ingested_at")})
+    extra = F.col(EXTRA) if EXTRA in loads.columns else F.lit(None).cast("map<string, string>")
     in_programme = F.col("ano").between(FIRST_YEAR, LAST_YEAR)
-    sizes = rows.groupBy("ingest_date", *load).agg(F.count_if(in_programme).alias("kept"))
+    headers = rows.groupBy("ingest_date", *load, F.when(in_programme, F.map_keys(extra)).alias("names"))
+    sizes = headers.agg(F.count_if(in_programme).alias("kept")).groupBy("ingest_date", *load)
+    sizes = sizes.agg(F.sum("kept").alias("kept"), F.array_distinct(F.flatten(F.collect_list("names"))).alias("names"))
     # One row per calendar day, however large the loads are.
     last_loads = latest_by(sizes, ["ingest_date"], load).collect()
-    wanted = F.broadcast(literal_frame(table.spark, last_loads, sizes.schema))
-    table.replace_partitions(rows.where(in_programme).join(wanted, load, "left_semi"))
+    by_day = extra_columns(lake, name) | {str(last.ingest_date): last.names for last in last_loads}
+    lake.write_json(f"{_FOLDER}/{name}/_extra_columns.json", {day: names for day, names in by_day.items() if names})
+
+    table, declared = daily_table(lake, name), SNAPSHOTS[name].taken_names
+    wanted = F.broadcast(literal_frame(lake.spark, last_loads, sizes.schema).select(*load))
+    kept = rows.where(in_programme).join(wanted, load, "left_semi")
+    kept = kept.select(*declared, *(extra[column].alias(column) for column in table.schema.names[len(declared) :]))
+    table.replace_partitions(kept)
     for day in (last.ingest_date for last in last_loads if last.kept == 0):
-        table.partition(day).replace(rows.limit(0))
+        table.partition(day).replace(kept.limit(0))
 
 
 def snapshot_daily(lake: Lake, source: Tables) -> dict[str, int]:
     """Apply the loads of the six tables in ``source``, and return the rows that each table then holds."""
 
     def snapshot(name: str) -> int:
-        table = daily_table(lake, name)
-        apply_loads(table, source.read(name))
-        return table.read().count()
+        apply_loads(lake, name, source.read(name))
+        return daily_table(lake, name).read().count()
 
     return in_parallel(lake.spark, snapshot, SNAPSHOTS)
 
 
+def column_fill(lake: Lake, name: str) -> DataFrame:
+    """Per day and text column of a daily table: whether it is ``extra``, the rows, its values and their characters."""
+    table, declared = daily_table(lake, name), SNAPSHOTS[name]
+    columns = [*declared.fields[1:], *table.schema.names[len(declared.taken_names) :]]
+    figures = [
+        record(
+            column_name=F.lit(column),
+            extra=F.lit(column not in declared.fields),
+            row_count=F.count("*"),
+            filled=F.count(quoted(column)),
+            char_count=F.coalesce(F.sum(F.length(quoted(column))), F.lit(0)),
+        )
+        for column in columns
+    ]
+    return table.read().groupBy("ingest_date").agg(F.array(*figures).alias("all")).select("ingest_date", F.inline("all"))
+
+
 @dataclass(frozen=True)
 class Load:
-    """The present content of tables without lineage, such as an upstream catalog's, stamped as one load."""
+    """The present content of tables without lineage, such as an upstream catalog's, whole and as one load."""
 
     source: Tables
     origin: str
@@ -71,10 +101,13 @@ class Load:
     ingested_at: datetime
 
     def read(self, name: str) -> DataFrame:
-        text = (F.col(field).cast("string") for field in SNAPSHOTS[name].fields if field != "ano")
-        return self.source.read(name).select(
+        table, rows = SNAPSHOTS[name], self.source.read(name)
+        others = [column for column in rows.columns if column.lower() not in table.taken_names]
+        entries = (part for column in others for part in (F.lit(column.lower()), rows[quoted(column)].cast("string")))
+        return rows.select(
             F.col("ano").try_cast("int"),
-            *text,
+            *(F.col(field).cast("string") for field in table.fields if field != "ano"),
+            F.create_map(*entries).cast("map<string, string>").alias(EXTRA),
             F.lit(self.ingested_at).alias("_ingested_at"),
             F.lit(checked_run_id(self.run_id)).alias("_run_id"),
             F.lit(f"{self.origin}:{name}").alias("_source"),
@@ -89,7 +122,7 @@ class DailyBronze:
 
     def read(self, name: str) -> DataFrame:
         if name in SNAPSHOTS:
-            return daily_table(self.lake, name).read().drop("ingest_date")
+            return daily_table(self.lake, name).read().select(*SNAPSHOTS[name].taken_names)
         return Bronze(self.lake).read(name)
 
 

@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 
 from cartilha.functions.cleaning import integer
 from cartilha.functions.records import csv_cells
-from cartilha.operators.frames import computed_once, literal_frame, record, rows_of, union_all
+from cartilha.operators.frames import computed_once, record, rows_of
 from cartilha.operators.joins import Lookup
-from cartilha.schema import SNAPSHOTS, Snapshot, raw_schema
-from cartilha.session import in_parallel
+from cartilha.schema import EXTRA, SNAPSHOTS, Snapshot
 from cartilha.sources import storage
-from cartilha.sources.csv_files import read_cells, read_header, require_columns
+from cartilha.sources.csv_files import header_names, read_records, require_headers
 from cartilha.sources.lake import RUN_ID_PATTERN, checked_run_id
 
 # Records with equal values in these columns have the same fields in the same places.
@@ -29,10 +28,6 @@ def file_name(table: Snapshot) -> str:
     return f"{table.name}.csv"
 
 
-def _header() -> Column:
-    return F.coalesce(csv_cells(F.col("header_line")), F.array())
-
-
 @cache
 def _cell(field: str) -> Column:
     text = F.nullif(F.try_element_at("_cells", F.col(f"_at_{field}")), F.lit(""))
@@ -48,48 +43,32 @@ def _find_file(spark: SparkSession, folder: str, table: Snapshot) -> str:
 
 @dataclass(frozen=True)
 class Drops:
-    """The data ``records`` of some drops, the expression for their ``cells``, and their distinct ``layouts``.
+    """The data ``records`` of some drops, their distinct ``layouts``, and the ``source`` that they came from.
 
     Headers are interpreted once per layout, never once per record.
     """
 
     records: DataFrame
-    cells: Column
     layouts: DataFrame
+    source: str
 
     @classmethod
     def from_lines(cls, lines: DataFrame) -> Drops:
         """Drops that are held as a table with one row per data line, beside the header of its file."""
-        return cls(lines, csv_cells(F.col("data_line")), lines.groupBy(*_LAYOUT).agg(F.count("*").alias("lines")))
+        return cls(lines, lines.groupBy(*_LAYOUT).agg(F.count("*").alias("lines")), "a table of CSV lines")
 
     @classmethod
-    def from_folder(
-        cls,
-        spark: SparkSession,
-        folder: str,
-        run_id: str,
-        delivered_at: datetime | None = None,
-        multiline: bool = True,
-    ) -> Drops:
-        """The drop in ``folder``, where ``<table>.csv`` is a file or a folder of part files.
-
-        Only the headers are read here, so lines are not counted ahead of a load. An unsafe run id, a
-        missing file or a missing column raises at once. Turn ``multiline`` off for very large single
-        files without line breaks in their values, so that Spark can split them.
-        """
-        run_id, arrival = checked_run_id(run_id), F.lit(delivered_at or datetime.now(UTC))
-
-        def read(table: Snapshot) -> tuple[DataFrame, tuple]:
-            path = _find_file(spark, folder, table)
-            header = read_header(spark, path)
-            require_columns(path, header, table.fields)
-            layout = (run_id, file_name(table), ",".join('"{}"'.format(name.replace('"', '""')) for name in header))
-            labels = dict(zip(_LAYOUT, map(F.lit, layout), strict=True), delivered_at=arrival)
-            return read_cells(spark, path, header, multiline).withColumns(labels), (*layout, 0)
+    def from_folder(cls, spark: SparkSession, folder: str, run_id: str, delivered_at: datetime | None = None) -> Drops:
+        """The drop in ``folder``, where ``<table>.csv`` is a file or a folder of part files, each with its header.
 
-        files, layouts = zip(*in_parallel(spark, read, SNAPSHOTS.values()).values(), strict=True)
-        schema = raw_schema(_LAYOUT).add("lines", "long")
-        return cls(union_all(files), F.col("cells"), literal_frame(spark, layouts, schema))
+        An unsafe run id, a missing file or a missing column raises at once. Lines are not counted ahead of a load.
+        """
+        labels = {"run_id": F.lit(checked_run_id(run_id)), "file_name": F.col("source")}
+        files = read_records(spark, {file_name(table): _find_file(spark, folder, table) for table in SNAPSHOTS.values()})
+        require_headers(files.headers, {file_name(table): table.fields for table in SNAPSHOTS.values()})
+        records = files.lines.withColumns(labels | {"delivered_at": F.lit(delivered_at or datetime.now(UTC))})
+        layouts = files.headers.withColumns(labels).select(*_LAYOUT, F.lit(0).cast("long").alias("lines")).distinct()
+        return cls(records, layouts, folder)
 
     def verdicts(self) -> DataFrame:
         """Six rows per drop, saying what each table's file lacks and whether the drop may be loaded."""
@@ -105,7 +84,7 @@ class Drops:
         missing = F.array_join(F.array_sort(F.array_distinct(F.flatten(F.collect_set("missing")))), ",")
         complete = F.bool_and(F.col("missing_columns").eqNullSafe("")).over(Window.partitionBy("run_id"))
         return (
-            self.layouts.withColumn("header", _header())
+            self.layouts.withColumn("header", header_names())
             .select("run_id", rows_of(map(as_file_of, SNAPSHOTS.values())))
             .groupBy("run_id", "table_name")
             .agg(F.sum("lines").alias("line_count"), F.when(F.count("missing") > 0, missing).alias("missing_columns"))
@@ -120,9 +99,9 @@ class Drops:
     def reader(self, runs: DataFrame) -> DropReader:
         """A reader of the snapshot files of the drops whose ``run_id`` is in ``runs``."""
         known = self.layouts.where(F.col("file_name").isin(*map(file_name, SNAPSHOTS.values())))
-        chosen = known.join(runs, "run_id", "left_semi").withColumn("header", _header())
-        places = (F.array_position("header", field).cast("int").alias(f"_at_{field}") for field in _FIELDS)
-        return DropReader(self, Lookup(chosen.select(*_LAYOUT, F.size("header").alias("_width"), *places), _LAYOUT))
+        chosen = known.join(runs, "run_id", "left_semi").withColumn("header", header_names())
+        places = (f"nullif(int(array_position(header, '{field}')), 0) AS _at_{field}" for field in _FIELDS)
+        return DropReader(self, Lookup(chosen.selectExpr(*_LAYOUT, "size(header) AS _width", *places), _LAYOUT))
 
     def accepted(self) -> DropReader:
         """A reader of the drops that may be loaded."""
@@ -136,24 +115,40 @@ class DropReader:
     drops: Drops
     layouts: Lookup
 
-    def rows(self, table: Snapshot, *keep: str) -> DataFrame:
-        """A table's sound records in the Bronze shape, after the columns in ``keep``.
+    def parsed(self) -> DataFrame:
+        """Every record, parsed once: the fields of all tables, or if it is not ``sound``, its ``data_line``.
 
         Fields are found by header name. Empty fields become null, and only the year is typed.
         """
-        records = self._parsed(self.drops.records.where(F.col("file_name") == file_name(table)))
-        return records.where("_sound").select(
-            *keep,
-            *map(_cell, table.fields),
-            F.col("delivered_at").alias("_ingested_at"),
-            F.col("run_id").alias("_run_id"),
-            F.lit(f"csv:{file_name(table)}").alias("_source"),
-        )
-
-    def rejected_lines(self) -> DataFrame:
-        """The lines that are not one record with as many fields as their header."""
-        return self._parsed(self.drops.records).where(~F.col("_sound")).select("run_id", "file_name", "data_line")
-
-    def _parsed(self, records: DataFrame) -> DataFrame:
-        parsed = computed_once(self.layouts.join(records, "inner"), _cells=self.drops.cells)
-        return parsed.withColumn("_sound", F.array_size("_cells").eqNullSafe(F.col("_width")))
+        rejected = F.when(~F.col("sound"), F.col("data_line")).alias("data_line")
+        return self._split().select("run_id", "file_name", "delivered_at", "sound", rejected, *map(_cell, _FIELDS))
+
+    def rows(self, table: Snapshot, *keep: str | Column) -> DataFrame:
+        """A table's sound records in the Bronze shape, after the columns in ``keep``."""
+        return as_bronze(self._split().withColumns({field: _cell(field) for field in table.fields}), table, *keep)
+
+    def whole_rows(self, table: Snapshot) -> DataFrame:
+        """Like ``rows``, with the other columns as a map by lower-cased name. The first of each free name counts."""
+
+        def is_free(entry: Column, place: Column) -> Column:
+            return ~entry["_names"].isin("", *table.taken_names) & (F.array_position("_names", entry["_names"]) == place + 1)
+
+        split = computed_once(self._split(), _names=F.transform(header_names(), lambda name: F.lower(name)))
+        others = F.map_from_entries(F.filter(F.arrays_zip("_names", "_cells"), is_free))
+        extra = F.transform_values(others, lambda _, text: F.when(text != "", text)).alias(EXTRA)
+        return as_bronze(split.withColumns({field: _cell(field) for field in table.fields}), table, extra)
+
+    def _split(self) -> DataFrame:
+        split = computed_once(self.layouts.join(self.drops.records, "inner"), _cells=csv_cells(F.col("data_line")))
+        return split.withColumn("sound", F.array_size("_cells").eqNullSafe(F.col("_width")))
+
+
+def as_bronze(parsed: DataFrame, table: Snapshot, *keep: str | Column) -> DataFrame:
+    """Of parsed records, a table's sound ones with their lineage."""
+    return parsed.where((F.col("file_name") == file_name(table)) & F.col("sound")).select(
+        *keep,
+        *table.fields,
+        F.col("delivered_at").alias("_ingested_at"),
+        F.col("run_id").alias("_run_id"),
+        F.lit(f"csv:{file_name(table)}").alias("_source"),
+    )

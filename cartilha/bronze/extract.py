@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartilha.bronze.drops import file_name
+from cartilha.operators.ranking import any_rows
 from cartilha.schema import FIRST_YEAR, SNAPSHOTS, STUDENTS, raw_schema
 from cartilha.session import in_parallel
 from cartilha.sources import storage
@@ -15,19 +14,6 @@ from cartilha.sources.csv_files import read_csv, require_columns, write_counted_
 from cartilha.sources.dataset import Tables
 
 
-def _any_rows(rows: DataFrame, limit: int) -> DataFrame:
-    """``limit`` rows from all over the input, or all rows if there are no more.
-
-    A bare limit would have every input partition send that many rows to one task. The input is first
-    thinned to the limit plus twelve standard deviations, so the task receives hardly more than it keeps.
-    """
-    enough = limit + 12 * math.sqrt(limit) + 144
-    total = rows.count()
-    if total <= limit:
-        return rows
-    return rows.sample(min(1.0, enough / total), seed=0).limit(limit)
-
-
 def extract_tables(
     spark: SparkSession,
     source: Tables,
@@ -58,7 +44,7 @@ def extract_tables(
         require_columns(name, rows.columns, table.fields)
         rows = rows.where(F.col("ano").between(first_year, last_year)).select(*table.fields)
         if table is STUDENTS and student_limit:
-            rows = _any_rows(rows, student_limit)
+            rows = any_rows(rows, student_limit)
         return write_counted_csv(rows if mark_empty else rows.replace("", None), paths[name])
 
     return in_parallel(spark, extract, names)

@@ -9,15 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cartilha.bronze.drops import Drops
+from cartilha.bronze.drops import Drops, as_bronze
 from cartilha.bronze.store import directory_table, run_table
-from cartilha.operators.frames import stacked
-from cartilha.operators.joins import Restriction
 from cartilha.schema import DIRECTORY_FIELDS, SNAPSHOTS, raw_schema
-from cartilha.session import in_parallel, together
+from cartilha.session import together
 from cartilha.sources.csv_files import read_columns
 from cartilha.sources.lake import Lake
-from cartilha.sources.storage import materialize
+from cartilha.sources.storage import OwnFolder, materialize, shared_folder
 from cartilha.sources.table import Table
 
 _LEDGER_SCHEMA = "run_id string, table_name string, landed_rows long, rejected_lines long, null_years long"
@@ -49,35 +47,42 @@ def refused_drop_table(lake: Lake) -> Table:
     return lake.table("quarantine/refused_drops")
 
 
-def _ledger_entries(lake: Lake, verdicts: DataFrame, of_runs: Restriction) -> DataFrame:
-    """What is stored of the drops in ``verdicts``. Run and year are folder names, so no Bronze values are read."""
-    file, landed = ["run_id", "table_name"], F.col("landed")
-    tables = in_parallel(lake.spark, lambda name: run_table(lake, name).read().select("run_id", "ano"), SNAPSHOTS)
-    lines = rejected_line_table(lake).read().select("run_id", F.substring_index("file_name", ".", 1).alias(file[1]))
-    stored = of_runs(stacked(tables).withColumn("landed", F.lit(True)).unionByName(lines, allowMissingColumns=True))
-    counts = stored.groupBy(*file).agg(
-        F.count_if(landed).alias("landed_rows"),
-        F.count_if(landed.isNull()).alias("rejected_lines"),
-        F.count_if(landed & F.isnull("ano")).alias("null_years"),
+def _ledger_entries(verdicts: DataFrame, parsed: DataFrame) -> DataFrame:
+    """What each file of the drops in ``verdicts`` held, also if it held nothing."""
+    file, sound = ["run_id", "table_name"], F.col("sound")
+    lines = parsed.select("run_id", F.substring_index("file_name", ".", 1).alias("table_name"), sound, "ano")
+    return lines.unionByName(verdicts.select(*file), allowMissingColumns=True).groupBy(*file).agg(
+        F.count_if(sound).alias("landed_rows"),
+        F.count_if(~sound).alias("rejected_lines"),
+        F.count_if(sound & F.isnull("ano")).alias("null_years"),
     )
-    return verdicts.select(*file).join(counts, file, "left").fillna(0)
 
 
 def _load(lake: Lake, drops: Drops, verdicts: DataFrame) -> None:
-    """Store the rows and the broken lines of the drops in ``verdicts``, then enter them in the ledger."""
-    reader, of_runs = together(lake.spark, lambda: drops.reader(verdicts), lambda: Restriction(verdicts[["run_id"]]))
+    """Store the rows and the broken lines of the drops in ``verdicts``, then enter them in the ledger.
+
+    Each line is read and parsed once, into a folder per file, from which every table takes its own.
+    """
+    reader = drops.reader(verdicts)
     if reader.layouts.is_empty:
         return
-
-    def land(name: str) -> int:
-        rows = reader.rows(SNAPSHOTS[name]).withColumnRenamed("_run_id", "run_id")
-        return run_table(lake, name).replace_partitions(rows)
-
-    def set_aside() -> int:
-        return rejected_line_table(lake).replace_partitions(reader.rejected_lines())
-
-    together(lake.spark, *(partial(land, name) for name in SNAPSHOTS), set_aside)
-    load_ledger(lake).replace_partitions(_ledger_entries(lake, verdicts, of_runs))
+    staging = OwnFolder(lake.spark, shared_folder(lake.spark), "parsed")
+    try:
+        staged = Table(lake.spark, staging.path, split_by=("sound", "file_name"), compression="snappy")
+        staged.replace(reader.parsed())
+        parsed = staged.read()
+
+        def land(name: str) -> int:
+            rows = as_bronze(parsed, SNAPSHOTS[name]).withColumnRenamed("_run_id", "run_id")
+            return run_table(lake, name).replace_partitions(rows)
+
+        def set_aside() -> int:
+            return rejected_line_table(lake).replace_partitions(parsed.where("NOT sound"))
+
+        together(lake.spark, *(partial(land, name) for name in SNAPSHOTS), set_aside)
+        load_ledger(lake).replace_partitions(_ledger_entries(verdicts, parsed))
+    finally:
+        staging.remove()
 
 
 def ingest_drops(lake: Lake, drops: Drops) -> IngestReport:

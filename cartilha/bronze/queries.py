@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartilha.bronze.daily import daily_table, snapshot_daily
+from cartilha.bronze.daily import apply_loads, column_fill, daily_table, snapshot_daily
 from cartilha.bronze.drops import Drops
 from cartilha.bronze.extract import extract_tables, read_extract
 from cartilha.bronze.ingest import ingest_drops
@@ -15,7 +15,7 @@ from cartilha.bronze.retention import EventArchive, is_expired
 from cartilha.functions.instants import utc_date
 from cartilha.operators.frames import literal_frame, stacked
 from cartilha.schema import CSV_LINES, EVENTS, FIRST_YEAR, LAST_YEAR, SNAPSHOTS, STUDENTS
-from cartilha.session import tune
+from cartilha.session import in_parallel, tune
 from cartilha.sources.dataset import Dataset
 from cartilha.sources.lake import Lake
 
@@ -86,6 +86,19 @@ def bronze_daily_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return days.agg(F.count("*").alias("row_count"))
 
 
+def bronze_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the drops to the daily history with all their columns, and tell how each column is filled on each day."""
+    lake = Lake.scratch(spark, data_dir)
+    dropped = Drops.from_lines(lake.history.read(CSV_LINES)).accepted()
+
+    def evolve(name: str) -> DataFrame:
+        for loads in (lake.history.read(name), dropped.whole_rows(SNAPSHOTS[name])):
+            apply_loads(lake, name, loads)
+        return column_fill(lake, name)
+
+    return stacked(in_parallel(spark, evolve, SNAPSHOTS))
+
+
 def stream_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the events, expire old days as of the latest arrival, and count each day before and after."""
     lake = Lake.scratch(spark, data_dir)

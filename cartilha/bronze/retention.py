@@ -6,8 +6,9 @@ from datetime import date, timedelta
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
-from cartilha.bronze.store import LAST_EXPIRED_DAY, event_table
+from cartilha.bronze.store import LAST_EXPIRED_DAY, is_day_up_to, last_expired
 from cartilha.schema import EVENTS, INPUT_SCHEMAS, STUDENTS
 from cartilha.sources import storage
 from cartilha.sources.lake import Lake
@@ -27,29 +28,30 @@ def is_expired(today: date, retention_days: int = RETENTION_DAYS) -> Column:
     return F.col("event_date") <= last_expired_day(today, retention_days)
 
 
-def expired_folders(table: Table, today: date, retention_days: int = RETENTION_DAYS) -> list[str]:
-    """The day folders of an event table that are past retention, found by name without reading any data."""
-    levels = table.split_by[: table.split_by.index("event_date") + 1]
-    folders = storage.matching(table.spark, "/".join([table.path, *(f"{level}=*" for level in levels)]))
-    last = last_expired_day(today, retention_days).isoformat()
-    # Dates sort as text. Years beyond 9999 start with '+', which sorts before the digits, and a null date after them.
-    return [folder for folder in folders if "0" <= folder.rpartition("=")[2] <= last]
+def folders_up_to(table: Table, last_day: date | None) -> list[str]:
+    """The folders of a table that is split by a date, up to that day. They are found by name, without reading data."""
+    depth = next(place for place, name in enumerate(table.split_by, 1) if table.schema[name].dataType == DateType())
+    folders = storage.matching(table.spark, "/".join([table.path, *(f"{level}=*" for level in table.split_by[:depth])]))
+    return [folder for folder in folders if is_day_up_to(folder.rpartition("=")[2], last_day)]
+
 
+def expired_folders(table: Table, today: date, retention_days: int = RETENTION_DAYS) -> list[str]:
+    """The day folders of an event table that are past retention."""
+    return folders_up_to(table, last_expired_day(today, retention_days))
 
-def expire_events(lake: Lake, today: date, retention_days: int = RETENTION_DAYS) -> list[str]:
-    """Withdraw the expired days from everything that is built from the lake's Bronze from now on.
 
-    Returns their folders, which earlier runs wrote, for the owner or a storage lifecycle rule to remove.
-    """
-    lake.write_json(LAST_EXPIRED_DAY, last_expired_day(today, retention_days).isoformat())
-    return expired_folders(event_table(lake), today, retention_days)
+def move_cutoff(lake: Lake, today: date, retention_days: int = RETENTION_DAYS) -> date:
+    """Withdraw the expired days from all readers of events and dead letters, for good. Returns the last such day."""
+    day = max(last_expired_day(today, retention_days), last_expired(lake) or date.min)
+    lake.write_json(LAST_EXPIRED_DAY, day.isoformat())
+    return day
 
 
 class EventArchive:
     """Events stored by day in a new folder, from which the archive removes the expired days.
 
     The library deletes only what it has itself written in the same run. For the events of earlier
-    runs there is ``expire_events``.
+    runs there is ``plans.housekeeping.expire_lake``.
     """
 
     def __init__(self, spark: SparkSession, parent: str) -> None:
@@ -59,6 +61,6 @@ class EventArchive:
 
     def expire(self, today: date, retention_days: int = RETENTION_DAYS) -> int:
         """Remove the expired days, leave the other days' files as they are, and return the number removed."""
-        days = {folder.rpartition("/")[2] for folder in expired_folders(self.table, today, retention_days)}
-        self._folder.remove_children(days)
+        days = expired_folders(self.table, today, retention_days)
+        self._folder.remove_inside(days)
         return len(days)

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartilha.functions.instants import utc_date
 from cartilha.operators.frames import literal_frame, union_all
 from cartilha.schema import (
     DIRECTORY,
@@ -20,11 +21,16 @@ from cartilha.schema import (
     raw_schema,
     typed_schema,
 )
+from cartilha.sources import storage
+from cartilha.sources.dataset import Tables, file_stream
 from cartilha.sources.lake import Lake
 from cartilha.sources.table import Table
 
 LAST_EXPIRED_DAY = "bronze_stream/last_expired_day.json"
 
+# How the name of a commit begins that holds merged copies of earlier events.
+COMPACTED = "compacted."
+
 
 def run_table(lake: Lake, name: str) -> Table:
     """All loads of a snapshot table, in folders by run and year. Runs may differ in their columns."""
@@ -32,21 +38,94 @@ def run_table(lake: Lake, name: str) -> Table:
     return lake.table(f"bronze/{name}", schema=schema, split_by=("run_id", "ano"))
 
 
-def event_table(lake: Lake) -> Table:
-    """The landed events. Each micro-batch has its own ``commit`` folder, which never changes once complete."""
-    return lake.table(
-        f"bronze_stream/{STUDENTS.name}",
+def directory_table(lake: Lake) -> Table:
+    return lake.table(f"bronze/{DIRECTORY}")
+
+
+def last_expired(lake: Lake) -> date | None:
+    """The last day whose events the lake has given up, if it has given up any."""
+    day = lake.read_json(LAST_EXPIRED_DAY)
+    return date.fromisoformat(day) if day else None
+
+
+def is_day_up_to(day_name: str, last_day: date | None) -> bool:
+    """Whether the value in the name of a day's folder is a day up to ``last_day``."""
+    # Dates sort as text. Years beyond 9999 start with '+', which sorts before the digits, and a null date after them.
+    return last_day is not None and "0" <= day_name <= last_day.isoformat()
+
+
+def retained(events: DataFrame, last_day: date | None) -> DataFrame:
+    """The events after ``last_day``. One without a date, which only a strict consumer lands, goes by its arrival."""
+    if last_day is None:
+        return events
+    undated = F.isnull("event_date") & (utc_date("_ingested_at") > last_day)
+    return events.where((F.col("event_date") > last_day) | undated)
+
+
+def own_folder() -> Column:
+    """The folder of the event table from which a row is being read."""
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return F.regexp_extract(path, "(commit=[^/]+/[^/]+/[^/]+)/[^/]+$", 1)
+
+
+@dataclass(frozen=True)
+class EventTable(Table):
+    """The landed events. Each write has its own ``commit`` folder, which never changes once it is complete.
+
+    A compaction ``absorbs`` commits, and lists the ``folders`` of single days and years that stand for
+    them. So every row is in exactly one folder that is read, whenever the compaction stops.
+    """
+
+    last_expired: date | None = None
+
+    def layout(self) -> dict[str, list[str]]:
+        return storage.read_json(self.spark, f"{self.path}/_layout.json") or {"absorbs": [], "folders": []}
+
+    def publish(self, absorbs: list[str], folders: list[str]) -> None:
+        storage.write_json(self.spark, f"{self.path}/_layout.json", {"absorbs": absorbs, "folders": folders})
+
+    def commits(self, pattern: str = "") -> list[str]:
+        """The folders that consumers and replays have written, or those with a file like ``pattern``."""
+        paths = storage.matching(self.spark, f"{self.path}/commit=*{pattern}")
+        names = (path.removesuffix(pattern).rpartition("/")[2] for path in paths)
+        return [name for name in names if not name.startswith(f"commit={COMPACTED}")]
+
+    def unexpired(self, folders: list[str]) -> list[str]:
+        return [name for name in folders if not is_day_up_to(name.split("/")[1].partition("=")[2], self.last_expired)]
+
+    def read(self) -> DataFrame:
+        layout = self.layout()
+        fresh = sorted(set(self.commits()) - set(layout["absorbs"]))
+        return retained(self.read_folders([*fresh, *self.unexpired(layout["folders"])]), self.last_expired)
+
+    def stream(self, since: dict[str, list[str]]) -> DataFrame:
+        """Every event once, for a stream that first started when the ``layout`` was ``since``."""
+        storage.make_folder(self.spark, self.path)
+        absorbed = F.concat(F.lit("commit="), "commit").isin(since["absorbs"]) | F.col("commit").startswith(COMPACTED)
+        files = file_stream(self.spark).schema(self.schema).parquet(self.path)
+        wanted = ~absorbed | own_folder().isin(since["folders"]) if since["folders"] else ~absorbed
+        return retained(files.where(wanted), self.last_expired)
+
+    def superseded_folders(self) -> list[str]:
+        """The folders whose rows a compaction has copied. Live tables that are behind still read them."""
+        layout = self.layout()
+        merged = (f"commit={COMPACTED}", *(f"{commit}/" for commit in layout["absorbs"]))
+        found = {"/".join(path.split("/")[-3:]): path for path in storage.matching(self.spark, f"{self.path}/*=*/*=*/*=*")}
+        return [found[name] for name in sorted(found.keys() - set(layout["folders"])) if name.startswith(merged)]
+
+
+def event_table(lake: Lake) -> EventTable:
+    return EventTable(
+        lake.spark,
+        lake.path(f"bronze_stream/{STUDENTS.name}"),
         schema=typed_schema(("message_id", *EVENT_FIELDS, *LINEAGE, "commit")),
         split_by=("commit", "event_date", "ano"),
         sort_by=STUDENTS.clustering,
         gathered=True,
+        last_expired=last_expired(lake),
     )
 
 
-def directory_table(lake: Lake) -> Table:
-    return lake.table(f"bronze/{DIRECTORY}")
-
-
 @dataclass(frozen=True)
 class Bronze:
     """Everything that a lake knows: its earlier history, if any, and what has been landed since.
@@ -66,9 +145,14 @@ class Bronze:
         if landed.exists():
             parts.append(landed.read().withColumnRenamed("run_id", "_run_id").selectExpr(*schema.names))
         rows = union_all(parts) if parts else literal_frame(self.lake.spark, [], schema)
-        if name == EVENTS and (day := self.lake.read_json(LAST_EXPIRED_DAY)):
-            return rows.where(F.isnull("event_date") | (F.col("event_date") > date.fromisoformat(day)))
-        return rows
+        return retained(rows, last_expired(self.lake)) if name == EVENTS else rows
+
+    def stream_events(self, since: dict[str, list[str]]) -> DataFrame:
+        """The same events as a stream. ``since`` is as in ``EventTable.stream``."""
+        history, landed = self.lake.history, event_table(self.lake).stream(since).select(*INPUT_SCHEMAS[EVENTS].names)
+        if history and history.has(EVENTS):
+            return landed.unionByName(retained(history.stream(EVENTS), last_expired(self.lake)))
+        return landed
 
     def _directory(self, earlier: list[DataFrame]) -> DataFrame:
         """The directory has no versions: one that was loaded into the lake supersedes the history's."""
@@ -78,3 +162,15 @@ class Bronze:
         if not earlier:
             raise FileNotFoundError(f"The municipal directory {DIRECTORY} has not been loaded")
         return earlier[0]
+
+
+@dataclass(frozen=True)
+class BronzeAsOf:
+    """Of another Bronze, the whole directory and the rows that had arrived before ``cutoff``."""
+
+    bronze: Tables
+    cutoff: datetime
+
+    def read(self, name: str) -> DataFrame:
+        rows = self.bronze.read(name)
+        return rows if name == DIRECTORY else rows.where(F.col("_ingested_at") < self.cutoff)

@@ -13,30 +13,33 @@ from typing import Any
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from cartilha.bronze.compaction import compact_events
 from cartilha.bronze.daily import Load, is_scheduled, lake_bronze
 from cartilha.bronze.drops import Drops
 from cartilha.bronze.extract import extract_tables
 from cartilha.bronze.ingest import ingest_directory, ingest_drops, load_ledger
-from cartilha.bronze.retention import RETENTION_DAYS, expire_events
-from cartilha.bronze.store import Bronze, event_table
+from cartilha.bronze.retention import RETENTION_DAYS
+from cartilha.bronze.store import Bronze, BronzeAsOf, event_table
 from cartilha.catalog import QUERIES
 from cartilha.gold.build import export_indicator, rebuild_gold
 from cartilha.gold.refresh import refresh_monitor
+from cartilha.operators.ranking import any_rows
 from cartilha.plans.daily_run import STAGES, DailyCycle
-from cartilha.plans.full_run import run_everything
+from cartilha.plans.full_run import rebuild_served, recover, run_everything
+from cartilha.plans.housekeeping import expire_lake, unread_folders
 from cartilha.quality.backfill import backfill_student_checks
 from cartilha.quality.checks import standard_checks, target_range_checks
-from cartilha.quality.gate import QualityFailure, enforce_gate
+from cartilha.quality.gate import QualityFailure, enforce_gate, served_gold
 from cartilha.schema import DIRECTORY, FIRST_YEAR, STUDENTS
 from cartilha.session import build_session
 from cartilha.silver.build import rebuild_silver, roll_back_students
-from cartilha.silver.tables import DIMENSION, student_versions
+from cartilha.silver.tables import student_versions
 from cartilha.sources import storage
 from cartilha.sources.csv_files import read_columns
 from cartilha.sources.dataset import Database, Dataset, Tables
 from cartilha.sources.lake import Lake, new_run_id
-from cartilha.streaming import students, traffic
 from cartilha.streaming.consumer import Consumer
+from cartilha.streaming.following import LIVE_TABLES, follow_live_table
 from cartilha.streaming.inbox import publish_students, read_json_lines
 from cartilha.streaming.replay import replay_dead_letters
 from cartilha.streaming.retries import RetryingConsumer
@@ -52,18 +55,6 @@ _CONSUMERS = {
     "stop": partial(StrictConsumer, stop_on_refusal=True),
 }
 
-# Each live table's job, and the Silver tables that it takes besides the events.
-_LIVE_TABLES = {
-    "events": (traffic.follow_events,),
-    "hourly-volume": (traffic.follow_hourly_volume, DIMENSION),
-    "upload-sittings": (traffic.follow_upload_sittings,),
-    "latency-objective": (traffic.follow_latency_objective,),
-    "latency-percentiles": (traffic.follow_latency_percentiles,),
-    "monitor": (students.follow_monitor, DIMENSION),
-    "target-status": (students.follow_target_status, "meta_municipio"),
-    "stale-overwrites": (students.follow_stale_overwrites,),
-}
-
 
 def _lake(spark: SparkSession, args: Namespace) -> Lake:
     return Lake.open(spark, args.lake, args.history)
@@ -89,12 +80,12 @@ def _instant(text: str) -> datetime:
 
 
 def _upstream(spark: SparkSession, args: Namespace) -> Tables:
-    return Database(spark, args.database) if args.database else Dataset(spark, args.tables)
+    return Database(spark, args.database) if args.database else Dataset(spark, args.tables, all_columns=True)
 
 
 def _open_drop(lake: Lake, args: Namespace) -> Drops:
     """The drop in a folder. A municipal directory that comes with it is loaded right away."""
-    drops = Drops.from_folder(lake.spark, args.drop, args.run_id, multiline=not args.split_files)
+    drops = Drops.from_folder(lake.spark, args.drop, args.run_id)
     if storage.exists(lake.spark, file := f"{args.drop}/{DIRECTORY}.csv"):
         ingest_directory(lake, file)
     return drops
@@ -119,7 +110,7 @@ def directory(spark: SparkSession, args: Namespace) -> Any:
 def publish(spark: SparkSession, args: Namespace) -> Any:
     """Add the rows of a student CSV file to an inbox as events."""
     rows = read_columns(spark, args.students, STUDENTS.fields)
-    return {"published": publish_students(rows.limit(args.events) if args.events else rows, args.inbox)}
+    return {"published": publish_students(any_rows(rows, args.events) if args.events else rows, args.inbox)}
 
 
 def consume(spark: SparkSession, args: Namespace) -> Any:
@@ -129,9 +120,8 @@ def consume(spark: SparkSession, args: Namespace) -> Any:
 
 
 def follow(spark: SparkSession, args: Namespace) -> Any:
-    """Bring a live table up to date with the events that have landed."""
-    lake, (job, *silver_tables) = _lake(spark, args), _LIVE_TABLES[args.table]
-    return {"rows": job(lake, event_table(lake).stream(), *map(lake.silver.read, silver_tables)).count()}
+    """Bring a live table, or the Silver students, up to date with the lake's events."""
+    return {"rows": follow_live_table(_lake(spark, args), args.table).count()}
 
 
 def replay(spark: SparkSession, args: Namespace) -> Any:
@@ -165,8 +155,20 @@ def roll_back(spark: SparkSession, args: Namespace) -> Any:
 
 
 def export(spark: SparkSession, args: Namespace) -> Any:
-    """Replace the Parquet export of the municipal indicator."""
-    return {"exported": export_indicator(_lake(spark, args))}
+    """Replace the Parquet export of the municipal indicator; on a lake with a gate, with the last release."""
+    lake = _lake(spark, args)
+    return {"exported": export_indicator(lake, served_gold(lake))}
+
+
+def rebuild(spark: SparkSession, args: Namespace) -> Any:
+    """Rebuild Silver, Gold and the export while they are being read, on request as of an earlier time."""
+    lake = _on_demand_lake(spark, args)
+    return rebuild_served(lake, BronzeAsOf(Bronze(lake), args.before) if args.before else Bronze(lake))
+
+
+def quarantine(spark: SparkSession, args: Namespace) -> Any:
+    """After a failed gate, set the offending Silver rows aside and release Gold from the rest."""
+    return recover(_on_demand_lake(spark, args), args.run_id)
 
 
 def quality(spark: SparkSession, args: Namespace) -> Any:
@@ -197,8 +199,18 @@ def daily(spark: SparkSession, args: Namespace) -> Any:
 
 
 def expire(spark: SparkSession, args: Namespace) -> Any:
-    """Withdraw the events that are past retention from Bronze, and list their folders for removal."""
-    return expire_events(_lake(spark, args), args.today, args.days)
+    """Withdraw the events that are past retention from all tables, and list the folders to remove."""
+    return expire_lake(_lake(spark, args), args.today, args.days)
+
+
+def compact(spark: SparkSession, args: Namespace) -> Any:
+    """Merge the small files of the landed events."""
+    return {"merged": compact_events(event_table(_lake(spark, args)))}
+
+
+def unread(spark: SparkSession, args: Namespace) -> Any:
+    """List the folders that have expired or been superseded, for removal."""
+    return unread_folders(_lake(spark, args))
 
 
 def query(spark: SparkSession, args: Namespace) -> Any:
@@ -208,14 +220,13 @@ def query(spark: SparkSession, args: Namespace) -> Any:
 
 
 def _parser() -> ArgumentParser:
-    lake, run, upstream, csv = (ArgumentParser(add_help=False) for _ in range(4))
+    lake, run, upstream = (ArgumentParser(add_help=False) for _ in range(3))
     lake.add_argument("--lake", required=True, help="root folder of the lake")
     lake.add_argument("--history", help="folder of earlier Bronze tables, read in place and remembered")
     run.add_argument("--run-id", default=new_run_id())
     source = upstream.add_mutually_exclusive_group(required=True)
     source.add_argument("--tables", help="folder with one Parquet table per source table")
     source.add_argument("--database", help="database of a Spark catalog that holds the source tables")
-    csv.add_argument("--split-files", action="store_true", help="for huge files whose values hold no line breaks")
 
     parser = ArgumentParser(prog="cartilha", description=__doc__)
     parser.add_argument("--cores", type=int, help="run on this many local cores rather than on the submitted cluster")
@@ -234,7 +245,7 @@ def _parser() -> ArgumentParser:
     option("--last-year", type=int, default=FIRST_YEAR + 1)
     option("--student-limit", type=int, default=0, help="0 takes all students")
 
-    option = add(ingest, lake, run, csv)
+    option = add(ingest, lake, run)
     option("--drop", required=True, help="folder with the six CSV files")
 
     option = add(directory, lake)
@@ -248,13 +259,17 @@ def _parser() -> ArgumentParser:
     option = add(consume, lake)
     option("--inbox", required=True, help="folder of JSON Lines files")
     option("--on-error", choices=_CONSUMERS, default="set-aside")
-    option("--every", help="keep running, and look for new files at this interval, such as '1 minute'")
+    option("--every", type=float, help="keep running, and look for new files after pauses of so many seconds")
 
     option = add(follow, lake)
-    option("table", choices=_LIVE_TABLES)
+    option("table", choices=LIVE_TABLES)
 
-    for command in (replay, silver, gold, export):
+    for command in (replay, silver, gold, export, compact, unread):
         add(command, lake)
+    add(quarantine, lake, run)
+
+    option = add(rebuild, lake)
+    option("--before", type=_instant, help="an ISO date or time, by default in UTC")
 
     option = add(refresh, lake)
     option("--since", type=_instant, required=True, help="an ISO date or time, by default in UTC")
@@ -268,7 +283,7 @@ def _parser() -> ArgumentParser:
     option = add(quality, lake, run)
     option("--check-targets", action="store_true", help="also require the targets to lie from 0 to 100")
 
-    option = add(run_all, lake, run, csv)
+    option = add(run_all, lake, run)
     option("--drop", help="folder with the six CSV files")
     option("--inbox", help="folder of JSON Lines files")
 

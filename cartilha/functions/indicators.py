@@ -29,9 +29,9 @@ def two_decimals(value: Column) -> Column:
     return F.round(value * 100) / 100
 
 
-def mean_to_two_decimals(value: Column) -> Column:
-    """Aggregate: the rounded mean. One that lies on a half goes away from zero, whatever the order of the sum."""
-    return F.round(F.round(F.avg(value) * 100, 6)) / 100
+def rounded_mean(mean: Column) -> Column:
+    """A mean to two decimals. One that lies on a half goes away from zero, whatever the order of its sum."""
+    return F.round(F.round(mean * 100, 6)) / 100
 
 
 def percent(part: Column, whole: Column) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,25 +11,39 @@ from cartilha.gold.products import INDICATOR, PRODUCTS, GoldView
 from cartilha.operators.frames import literal_frame
 from cartilha.operators.joins import lookup
 from cartilha.session import in_parallel
+from cartilha.sources import storage
 from cartilha.sources.csv_files import read_csv, write_csv
 from cartilha.sources.dataset import Tables
 from cartilha.sources.lake import Lake
+from cartilha.sources.layer import Layer, ServedTable, Version
 from cartilha.sources.table import Table, writing_order
 
 PROCESSED_AT = "_gold_processed_at"
 PREVIEW = f"evidence/gold_{INDICATOR}.csv"
 PREVIEW_ORDER = ("ano", "sigla_uf", "nome_municipio")
 
+_EXPORTS = f"exports/{INDICATOR}"
+
 
-def gold_table(lake: Lake, name: str, clustered: bool = False) -> Table:
+def gold_table(lake: Lake, name: str, clustered: bool = False) -> ServedTable:
     """Where and how a product is stored: split by year, and on request clustered by place and network."""
     product = PRODUCTS[name]
-    return lake.table(f"gold/{name}", split_by=(product.year,), cluster_by=product.clustering if clustered else ())
+    return ServedTable(lake.gold, name, (product.year,), product.clustering if clustered else (), product.grain)
 
 
 def export_table(lake: Lake) -> Table:
-    """The latest export. It is not split, so that each file holds every column."""
-    return lake.table(f"exports/{INDICATOR}/latest", compression="snappy")
+    """The latest export. It is not split, so that each file holds every column.
+
+    In the instant between the two renames of ``export_indicator``, or after a stop there, it is the one before.
+    """
+    latest = lake.table(f"{_EXPORTS}/latest")
+    earlier = [] if latest.exists() else storage.matching(lake.spark, lake.path(f"{_EXPORTS}/until-*"))
+    return Table(lake.spark, earlier[-1]) if earlier else latest
+
+
+def superseded_exports(lake: Lake) -> list[str]:
+    served = storage.qualified(lake.spark, export_table(lake).path)
+    return [folder for folder in storage.matching(lake.spark, lake.path(f"{_EXPORTS}/*")) if folder != served]
 
 
 def stamped(rows: DataFrame) -> DataFrame:
@@ -45,29 +61,38 @@ def write_product(lake: Lake, silver: Tables, name: str, clustered: bool = False
 
 
 def rebuild_gold(lake: Lake, clustered: bool = False) -> dict[str, int]:
-    """Replace all products and the preview from the stored Silver, and return the rows per product."""
-    view = GoldView(lake.silver)
-    # Planned up front, so that an unfinished Silver stops the job before any product is touched.
+    """Replace all products, in one step, and the preview from the stored Silver. Returns the rows per product."""
+    view = GoldView(lake.silver.as_now())
+    # Planned up front, so that a missing Silver table stops the job before anything is written.
     plans = in_parallel(lake.spark, lambda name: stamped(view.read(name)), PRODUCTS)
 
-    def write(name: str) -> int:
-        rows = gold_table(lake, name, clustered).replace(plans[name])
+    def stage(name: str) -> Version:
+        version = gold_table(lake, name, clustered).stage(plans[name])
         if name == INDICATOR:
-            write_preview(lake)
-        return rows
+            write_preview(lake, Layer(lake.spark, lake.gold.path, {name: version}))
+        return version
+
+    return lake.gold.publish(in_parallel(lake.spark, stage, PRODUCTS))
 
-    return in_parallel(lake.spark, write, PRODUCTS)
 
+def export_indicator(lake: Lake, gold: Tables) -> int:
+    """Replace the export for outside readers with the indicator of ``gold``, and return its rows.
 
-def export_indicator(lake: Lake) -> int:
-    """Replace the export for outside readers with the stored indicator, and return its rows."""
-    return export_table(lake).replace(read_product(lake, INDICATOR))
+    Those readers know one folder and no pointer, so the new export is written beside it and then takes its name.
+    """
+    spark, latest = lake.spark, lake.path(f"{_EXPORTS}/latest")
+    staged = Table(spark, storage.OwnFolder(spark, lake.path(_EXPORTS), "staged").path, compression="snappy")
+    rows = staged.replace(gold.read(INDICATOR).drop(PROCESSED_AT))
+    if storage.exists(spark, latest):
+        storage.move(spark, latest, lake.path(f"{_EXPORTS}/until-{datetime.now(UTC):%Y%m%dT%H%M%S.%fZ}"))
+    storage.move(spark, staged.path, latest)
+    return rows
 
 
-def write_preview(lake: Lake) -> None:
+def write_preview(lake: Lake, gold: Tables | None = None) -> None:
     """Replace the CSV preview of the indicator. Its part files, taken by number, form one ordered list."""
-    ordered = read_product(lake, INDICATOR).orderBy(*map(F.asc_nulls_last, PREVIEW_ORDER))
-    write_csv(ordered, lake.path(PREVIEW))
+    indicator = (gold or lake.gold).read(INDICATOR).drop(PROCESSED_AT)
+    write_csv(indicator.orderBy(*map(F.asc_nulls_last, PREVIEW_ORDER)), lake.path(PREVIEW))
 
 
 def read_preview(lake: Lake) -> DataFrame:

@@ -18,8 +18,8 @@ from cartilha.functions.indicators import (
     NO_TARGET,
     is_present,
     is_yes,
-    mean_to_two_decimals,
     percent,
+    rounded_mean,
     target_for,
     target_status,
     two_decimals,
@@ -108,7 +108,7 @@ def monitor_figures(students: DataFrame) -> DataFrame:
         F.count("*").alias("alunos_recebidos"),
         present.alias("alunos_presentes"),
         two_decimals(percent(F.count_if(is_yes("alfabetizado")), present)).alias("taxa_alfabetizacao_amostra"),
-        mean_to_two_decimals(F.when(is_present(), F.col("proficiencia"))).alias("media_proficiencia"),
+        rounded_mean(F.avg(F.when(is_present(), F.col("proficiencia")))).alias("media_proficiencia"),
         F.max("event_ts").alias("ultimo_evento"),
     )
 

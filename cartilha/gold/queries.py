@@ -76,7 +76,7 @@ def build_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_gold_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the municipal indicator as Snappy Parquet, and return what outside readers get."""
     lake = _lake_with(spark, data_dir, INDICATOR)
-    build.export_indicator(lake)
+    build.export_indicator(lake, lake.gold)
     return build.export_table(lake).read()
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cartilha.gold.build import gold_table, stamped
 from cartilha.gold.products import MONITOR, MONITOR_COUNTS, MONITOR_FIGURES, monitor_figures, named_monitor
-from cartilha.operators.joins import Restriction, join_on_values, restrict
+from cartilha.operators.joins import Restriction, join_on_values
 from cartilha.schema import NETWORK_YEAR, STUDENTS
 from cartilha.silver.build import silver_table
 from cartilha.silver.tables import DIMENSION
@@ -48,13 +48,11 @@ def refresh_monitor(lake: Lake, versions: DataFrame) -> DataFrame:
     stopped midway is completed by running it again, and one that finished finds nothing to do.
     """
     students, monitor = silver_table(lake, STUDENTS.name), gold_table(lake, MONITOR)
-    monitor.recover()
     merge = Merge(students, versions)
     changes = materialize(monitor_changes(monitor.read(), students.read(), merge))
     if not changes.isEmpty():
-        years = restrict(monitor.read(), changes.select("ano"))
-        untouched = join_on_values(years, changes.select(*NETWORK_YEAR), NETWORK_YEAR, "left_anti")
-        recounted = named_monitor(changes.where(F.col("action") != "delete"), lake.silver.read(DIMENSION))
-        monitor.rewrite_partitions(untouched.unionByName(stamped(recounted)))
+        emptied = F.col("action") == "delete"
+        recounted = named_monitor(changes.where(~emptied), lake.silver.read(DIMENSION))
+        monitor.patch(stamped(recounted), retired=changes.where(emptied).select(*NETWORK_YEAR))
         merge.apply()
     return changes

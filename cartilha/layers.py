@@ -6,10 +6,14 @@ the costly choice of current versions is made once per build and not once per qu
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartilha.bronze.daily import lake_bronze
-from cartilha.gold.products import PRODUCTS, GoldView
+from cartilha.gold.build import export_table
+from cartilha.gold.products import INDICATOR, PRODUCTS, GoldView
+from cartilha.operators.frames import literal_frame, stacked
+from cartilha.quality.gate import served_gold
 from cartilha.schema import DIRECTORY, EVENTS, SNAPSHOTS
 from cartilha.silver.tables import SILVER_TABLES, SilverView
 from cartilha.sources.dataset import Dataset, Tables
@@ -27,6 +31,13 @@ def open_silver(spark: SparkSession, folder: str) -> Tables:
 
 
 def open_gold(spark: SparkSession, folder: str) -> Tables:
+    """On a lake with a quality gate this is the last release, never a build that failed the gate or still awaits it."""
+    lake = Lake.open(spark, folder)
+    return served_gold(lake) if lake.has("gold") or lake.has("releases") else GoldView(open_silver(spark, folder))
+
+
+def open_candidate_gold(spark: SparkSession, folder: str) -> Tables:
+    """The Gold that was built last, for looking into why it failed."""
     lake = Lake.open(spark, folder)
     return lake.gold if lake.has("gold") else GoldView(open_silver(spark, folder))
 
@@ -42,3 +53,24 @@ def create_views(spark: SparkSession, folder: str) -> list[str]:
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)
     return list(views)
+
+
+def served_tables(lake: Lake) -> DataFrame:
+    """What a reader gets now of each Silver table, product and export: its rows, last year and last arrival."""
+
+    def marks(rows: DataFrame) -> DataFrame:
+        year = next((name for name in ("ano", "ano_meta") if name in rows.columns), "NULL")
+        arrival = "_ingested_at" if "_ingested_at" in rows.columns else "NULL"
+        return rows.selectExpr("1 AS counted", f"int({year}) AS year", f"timestamp({arrival}) AS arrival")
+
+    silver, gold = lake.silver.as_now(), served_gold(lake).as_now()
+    layers = {
+        "silver": {name: marks(silver.read(name)) for name in SILVER_TABLES},
+        "gold": {name: marks(gold.read(name)) for name in PRODUCTS},
+        "export": {INDICATOR: marks(export_table(lake).read())},
+    }
+    listed = literal_frame(lake.spark, [(layer, name) for layer in layers for name in layers[layer]], "layer string, table_name string")
+    marked = stacked({layer: stacked(tables) for layer, tables in layers.items()}, "layer")
+    return marked.unionByName(listed, allowMissingColumns=True).groupBy(*listed.columns).agg(
+        F.count("counted").alias("row_count"), F.max("year").alias("last_year"), F.max("arrival").alias("last_ingested_at")
+    )

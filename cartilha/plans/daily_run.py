@@ -8,7 +8,7 @@ from cartilha.bronze.daily import DailyBronze, snapshot_daily
 from cartilha.gold.build import export_indicator, rebuild_gold
 from cartilha.gold.products import INDICATOR
 from cartilha.plans.journal import Journal
-from cartilha.quality.gate import run_daily_checks
+from cartilha.quality.gate import run_daily_checks, served_gold
 from cartilha.silver.build import rebuild_silver
 from cartilha.sources.dataset import Tables
 from cartilha.sources.lake import Lake
@@ -30,7 +30,7 @@ class DailyCycle:
             "bronze": lambda: snapshot_daily(lake, source),
             "silver": lambda: rebuild_silver(lake, DailyBronze(lake), scheduled=True),
             "gold": lambda: rebuild_gold(lake, clustered=True),
-            "export": lambda: {INDICATOR: export_indicator(lake)},
+            "export": lambda: {INDICATOR: export_indicator(lake, served_gold(lake))},
             "quality": lambda: {result.check_name: result.observed for result in run_daily_checks(lake, now)},
         }
 

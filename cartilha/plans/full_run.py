@@ -1,4 +1,4 @@
-"""The on-demand run: new drops and events into Bronze, then Silver, Gold, the gate and a manifest."""
+"""The on-demand runs: from new drops and events, or from a failed gate, to a checked release and a manifest."""
 
 from __future__ import annotations
 
@@ -10,18 +10,57 @@ from pyspark.sql import DataFrame
 
 from cartilha.bronze.drops import Drops
 from cartilha.bronze.ingest import ingest_drops
-from cartilha.bronze.store import Bronze, event_table
-from cartilha.gold.build import rebuild_gold
+from cartilha.bronze.store import Bronze
+from cartilha.gold.build import export_indicator, rebuild_gold
+from cartilha.gold.products import INDICATOR
 from cartilha.plans.journal import Journal
 from cartilha.quality import gate
 from cartilha.quality.checks import CheckResult
+from cartilha.quality.quarantine import rebuild_sound_silver
 from cartilha.schema import EVENTS, SNAPSHOTS
 from cartilha.silver.build import rebuild_silver
 from cartilha.sources import storage
+from cartilha.sources.dataset import Tables
 from cartilha.sources.lake import Lake
 from cartilha.streaming.consumer import Consumer
 
-_LAYER_FOLDERS = ("bronze", "bronze_stream", "silver", "gold")
+
+def _storage_bytes(lake: Lake) -> dict[str, int]:
+    folders = {name: [lake.path(name)] for name in ("bronze", "bronze_stream")}
+    folders |= {"silver": lake.silver.folders(), "gold": lake.gold.folders()}
+    return {name: sum(storage.size_in_bytes(lake.spark, path) for path in paths) for name, paths in folders.items()}
+
+
+class _GatedRun(Journal):
+    """A run whose Gold reaches readers only through the gate, and which ends with a manifest."""
+
+    def __init__(self, lake: Lake, run_id: str, source: str) -> None:
+        super().__init__(lake, run_id)
+        gate.close_gate(lake)
+        started_at = self.once("start", lambda: datetime.now(UTC).isoformat())
+        self._heading = {"run_id": run_id, "source": source, "started_at": started_at}
+
+    def check(self) -> list[CheckResult]:
+        def results() -> list[dict]:
+            return list(map(asdict, gate.check_and_release(self._lake, self._heading["run_id"])))
+
+        return [CheckResult(**result) for result in self.once("quality", results)]
+
+    def finish(self, row_counts: dict[str, dict[str, int]], stages: list[str]) -> dict[str, Any]:
+        results = self.check()
+        seconds = {stage: self.seconds(stage) for stage in stages if self.has(stage)}
+        manifest = {
+            **self._heading,
+            "finished_at": datetime.now(UTC).isoformat(),
+            **gate.verdict(results),
+            "row_counts": row_counts,
+            "storage_bytes": _storage_bytes(self._lake),
+            "seconds": seconds,
+            "total_seconds": round(sum(seconds.values()), 3),
+        }
+        self._lake.write_evidence("run", manifest["run_id"], manifest)
+        gate.raise_on_critical(results)
+        return manifest
 
 
 def run_everything(
@@ -32,18 +71,16 @@ def run_everything(
     Starting a stopped run again under the same id skips the stages that had finished. A critical
     quality failure raises ``QualityFailure``, once the manifest is written.
     """
-    journal = Journal(lake, run_id)
-    events = event_table(lake)
-    # New events are counted from storage, since a resumed consumer does not see what it landed before.
-    start = journal.once("start", lambda: {"at": datetime.now(UTC).isoformat(), "events": events.read().count()})
+    run, consumer = _GatedRun(lake, run_id, drops.source if drops else "bronze"), Consumer(lake)
+    landed_before = run.once("position", consumer.landed_so_far)
 
     def ingest() -> dict[str, int]:
         return ingest_drops(lake, drops).rows_per_table() if drops else dict.fromkeys(SNAPSHOTS, 0)
 
     def consume() -> dict[str, int]:
         if inbox is not None:
-            Consumer(lake).consume(inbox)
-        return {EVENTS: events.read().count() - start["events"]}
+            consumer.consume(inbox)
+        return {EVENTS: consumer.landed_so_far() - landed_before}
 
     layers = {
         "bronze_batch": ingest,
@@ -51,19 +88,29 @@ def run_everything(
         "silver": lambda: rebuild_silver(lake, Bronze(lake)),
         "gold": lambda: rebuild_gold(lake),
     }
-    row_counts = {layer: journal.once(layer, build) for layer, build in layers.items()}
-    stored_results = journal.once("quality", lambda: list(map(asdict, gate.check_and_release(lake, run_id))))
-    results = [CheckResult(**result) for result in stored_results]
-
-    manifest = {
-        "run_id": run_id,
-        "started_at": start["at"],
-        "finished_at": datetime.now(UTC).isoformat(),
-        **gate.verdict(results),
-        "row_counts": row_counts,
-        "storage_bytes": {folder: storage.size_in_bytes(lake.spark, lake.path(folder)) for folder in _LAYER_FOLDERS},
-        "seconds": {stage: journal.seconds(stage) for stage in (*layers, "quality")},
+    return run.finish({layer: run.once(layer, build) for layer, build in layers.items()}, [*layers, "quality"])
+
+
+def recover(lake: Lake, run_id: str) -> dict[str, Any]:
+    """After a failed gate: set the offending Silver rows aside, rebuild Gold from the rest, check and release it.
+
+    It resumes, fails and leaves its manifest like ``run_everything``. The export follows a release.
+    """
+    run = _GatedRun(lake, run_id, "bronze, less the quarantined rows")
+    row_counts = run.once("silver", lambda: rebuild_sound_silver(lake, Bronze(lake)))
+    row_counts = row_counts | {"gold": run.once("gold", lambda: rebuild_gold(lake))}
+    if gate.verdict(run.check())["status"] != gate.FAIL:
+        run.once("export", lambda: export_indicator(lake, gate.served_gold(lake)))
+    return run.finish(row_counts, ["silver", "gold", "quality", "export"])
+
+
+def rebuild_served(lake: Lake, bronze: Tables) -> dict[str, dict[str, int]]:
+    """Rebuild Silver, Gold and the export while they are being read. Each layer changes over in one step.
+
+    On a gated lake the export stays that of the last release.
+    """
+    return {
+        "silver": rebuild_silver(lake, bronze),
+        "gold": rebuild_gold(lake),
+        "export": {INDICATOR: export_indicator(lake, gate.served_gold(lake))},
     }
-    lake.write_evidence("run", run_id, manifest)
-    gate.raise_on_critical(results)
-    return manifest

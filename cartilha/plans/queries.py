@@ -6,17 +6,30 @@ A run raises on a critical quality failure. Its query returns the stored evidenc
 from __future__ import annotations
 
 from contextlib import suppress
+from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartilha.bronze.drops import Drops
-from cartilha.operators.frames import literal_frame
+from cartilha.bronze.store import Bronze, event_table
+from cartilha.functions.instants import utc_date
+from cartilha.gold.build import write_product
+from cartilha.gold.products import MONITOR, PRODUCTS
+from cartilha.operators.frames import literal_frame, stacked
 from cartilha.plans.daily_run import DailyCycle
-from cartilha.plans.full_run import run_everything
-from cartilha.quality.gate import QualityFailure, daily_results_table
-from cartilha.schema import CSV_LINES, INBOX
+from cartilha.plans.full_run import recover, run_everything
+from cartilha.plans.housekeeping import expire_lake
+from cartilha.quality.gate import QualityFailure, daily_results_table, released_gold
+from cartilha.quality.quarantine import quarantined_rows
+from cartilha.schema import CSV_LINES, EVENTS, INBOX, SNAPSHOTS, STUDENTS
+from cartilha.session import in_parallel, together
+from cartilha.silver.build import rebuild_silver
 from cartilha.sources.lake import Lake, new_run_id
+from cartilha.sources.storage import materialize
+from cartilha.streaming.consumer import Consumer, dead_letter_table, dead_letters
+from cartilha.streaming.following import follow_live_table
 
 
 def _flattened(counts: dict[str, dict[str, int]]) -> list[tuple[str, str, int]]:
@@ -42,3 +55,64 @@ def daily_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = {stage: counts for stage, counts in cycle.finished().items() if stage != "quality"}
     checks = daily_results_table(lake).read().select(F.lit("quality"), "check_name", "observed")
     return literal_frame(spark, _flattened(tables), "stage string, name string, value long").union(checks)
+
+
+def quarantine_and_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set the offending Silver rows aside and release Gold from the rest; count what was set aside, kept and served."""
+    lake = Lake.scratch(spark, data_dir)
+    with suppress(QualityFailure):
+        recover(lake, new_run_id())
+    manifest, release = lake.latest_evidence("run"), released_gold(lake)
+    no_check = F.lit(None).cast("string").alias("check_name")
+    layers = {
+        "quarantine": {name: quarantined_rows(lake).read(name).select("check_name") for name in SNAPSHOTS},
+        "silver": {name: lake.silver.read(name).select(no_check) for name in SNAPSHOTS},
+        "gold": {name: release.read(name).select(no_check) for name in PRODUCTS if release},
+    }
+    rows = stacked({layer: stacked(tables) for layer, tables in layers.items() if tables}, "layer")
+    listed = [("silver", name, None, 0) for name in SNAPSHOTS] + [("gold", name, None, 0) for name in PRODUCTS]
+    zeros = literal_frame(spark, listed, "layer string, table_name string, check_name string, rows int")
+    counts = zeros.union(rows.withColumn("rows", F.lit(1))).groupBy(*rows.columns).agg(F.sum("rows").alias("row_count"))
+    return counts.withColumns({name: F.lit(manifest[name]) for name in ("status", "score_pct")})
+
+
+def _event_census(lake: Lake) -> DataFrame:
+    """Per table built from events and year: its ``rows`` and its ``oldest`` event, as they stand."""
+    live = in_parallel(lake.spark, lambda name: follow_live_table(lake, name), ("events", "monitor"))
+    tables = {
+        EVENTS: Bronze(lake).read(EVENTS),
+        "stream_dead_letters": dead_letters(lake).selectExpr("int(NULL) AS ano", "timestamp(NULL) AS event_ts"),
+        "stream_dedup_events": live["events"],
+        "stream_live_monitor": live["monitor"],
+        "silver_alunos": lake.silver.read(STUDENTS.name),
+        f"gold_{MONITOR}": lake.gold.read(MONITOR),
+    }
+    timed = {name: rows.withColumnRenamed("ultimo_evento", "event_ts")[["ano", "event_ts"]] for name, rows in tables.items()}
+    years = stacked(timed).groupBy("table_name", "ano")
+    return materialize(years.agg(F.count("*").alias("rows"), F.min("event_ts").alias("oldest")))
+
+
+def lake_event_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store everything that is built from events, expire old days as of the latest arrival, and count before and after."""
+    scratch, inbox = Lake.scratch(spark, data_dir), Lake.scratch(spark, data_dir)
+    lake, events = replace(scratch, history=replace(scratch.history, without=(EVENTS,))), scratch.history.read(EVENTS)
+
+    def store_events() -> None:
+        event_table(lake).partition("history").replace(events.withColumn("message_id", F.lit(None).cast("long")))
+        rebuild_silver(lake, Bronze(lake), PRODUCTS[MONITOR].inputs)
+        write_product(lake, lake.silver, MONITOR)
+
+    def store_dead_letters() -> None:
+        Consumer(inbox).consume(inbox.history.stream(INBOX))
+        dead_letter_table(lake).append(dead_letters(inbox))
+
+    together(spark, store_events, store_dead_letters)
+    before = _event_census(lake)
+    today = events.agg(F.max(utc_date("_ingested_at"))).first()[0] or date.today()
+    lake.own_folder.remove_inside(expire_lake(lake, today))
+    after = F.col("moment") == "after"
+    return stacked({"before": before, "after": _event_census(lake)}, "moment").groupBy("table_name", "ano").agg(
+        F.sum(F.when(after, 0).otherwise(F.col("rows"))).alias("rows_before"),
+        F.sum(F.when(after, F.col("rows")).otherwise(0)).alias("rows_after"),
+        F.min(F.when(after, F.col("oldest"))).alias("oldest_event"),
+    )

@@ -5,7 +5,9 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cache, reduce
+from itertools import starmap, zip_longest
 from operator import or_
+from types import FunctionType
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,10 +15,9 @@ from pyspark.sql import functions as F
 from cartilha.functions.cleaning import is_blank
 from cartilha.functions.indicators import LEVEL_SUM_TOLERANCE, contradicts_cutoff, is_percentage, levels_add_up
 from cartilha.gold.products import INDICATOR, PRODUCTS
-from cartilha.operators.frames import key_counts, record, rows_of, union_all
+from cartilha.operators.frames import key_counts, union_all
 from cartilha.quality.findings import MUNICIPAL_TABLES, RATE_TOLERANCE, rate_mismatches, unlisted
 from cartilha.schema import LITERACY_CUTOFF, PARTICIPATION, RATE, RESULT_TABLES, SNAPSHOTS, TARGET_TABLES, TARGETS
-from cartilha.session import in_parallel
 from cartilha.silver.tables import DIMENSION
 from cartilha.sources.dataset import Tables
 
@@ -27,18 +28,29 @@ Reader = Callable[[str], DataFrame]
 Tally = Callable[[Reader], DataFrame]
 
 
+@dataclass(frozen=True)
+class Surplus:
+    """Counts the rows beyond the first of each ``key``."""
+
+    key: Sequence[str]
+
+
+class Orphans:
+    """Counts the rows whose municipality the dimension lacks."""
+
+
 @dataclass(frozen=True, eq=False)
 class Check:
     """A number of rows that should be zero, or with ``expects_rows`` above zero.
 
-    ``counts`` is a condition on single rows of the table. A check that has to compare rows gives a
-    function instead, from a table reader to a DataFrame whose ``rows`` column adds up to the number.
+    ``counts`` is a condition on single rows of the table, or one of the two common comparisons between
+    rows, or a function from a table reader to a DataFrame whose ``rows`` column adds up to the number.
     """
 
     name: str
     table: str
     expectation: str
-    counts: Column | Tally
+    counts: Column | Surplus | Orphans | Tally
     severity: str = CRITICAL
     expects_rows: bool = False
 
@@ -68,14 +80,6 @@ def _layer_of(table: str) -> str:
     return "gold" if table in PRODUCTS else "silver"
 
 
-def _surplus(table: str, key: Sequence[str]) -> Tally:
-    return lambda read: key_counts(read(table), key).select((F.col("rows") - 1).alias("rows"))
-
-
-def _orphans(table: str) -> Tally:
-    return lambda read: unlisted(key_counts(read(table), ["id_municipio"]), read(DIMENSION))
-
-
 def _mismatched_rates(read: Reader) -> DataFrame:
     return rate_mismatches(read("municipio"), read("meta_municipio")).select(F.lit(1).alias("rows"))
 
@@ -88,7 +92,7 @@ def _standard_checks() -> Iterator[Check]:
     for name, table in SNAPSHOTS.items():
         yield Check("row_count", name, "the table has rows", F.lit(True), expects_rows=True)
         yield Check("not_null_key", name, "no key column is null or empty", has_blank_key(table.key))
-        yield Check("unique_key", name, "each key has one row", _surplus(name, table.key))
+        yield Check("unique_key", name, "each key has one row", Surplus(table.key))
     for table in (*RESULT_TABLES, *TARGET_TABLES):
         yield Check("taxa_range", table.name, "rates lie from 0 to 100", ~is_percentage(RATE))
     for table in RESULT_TABLES:
@@ -97,12 +101,12 @@ def _standard_checks() -> Iterator[Check]:
     for table in TARGET_TABLES:
         yield Check("participacao_range", table.name, "participation lies from 0 to 100", ~is_percentage(PARTICIPATION))
     for name in MUNICIPAL_TABLES:
-        yield Check("municipality_fk", name, "every municipality is in the dimension", _orphans(name))
+        yield Check("municipality_fk", name, "every municipality is in the dimension", Orphans())
     expectation = f"students are labelled literate exactly from {LITERACY_CUTOFF:g} points"
     yield Check("literacy_cutoff_consistency", "alunos", expectation, contradicts_cutoff())
     expectation = f"target statements repeat the published rate to within {RATE_TOLERANCE}"
     yield Check("cross_table_rate", "municipio", expectation, _mismatched_rates)
-    yield Check("gold_grain", INDICATOR, "each result has one row", _surplus(INDICATOR, PRODUCTS[INDICATOR].grain))
+    yield Check("gold_grain", INDICATOR, "each result has one row", Surplus(PRODUCTS[INDICATOR].grain))
     nameless = F.col("nome_municipio").isNull() | F.col("sigla_uf").isNull()
     yield Check("enrichment_complete", INDICATOR, "every result has its municipality's name and state", nameless)
 
@@ -136,27 +140,35 @@ def daily_checks() -> list[Check]:
     return [replace(standard[key], name=name) for key, name in _DAILY_NAMES.items()]
 
 
-def _observe(checks: Sequence[Check], read: Reader) -> dict[Check, int]:
-    """The numbers that the checks of one table count. All conditions on single rows share one scan."""
-    conditions, tallies = [], []
-    for position, check in enumerate(checks):
-        if isinstance(check.counts, Column):
-            conditions.append(record(position=F.lit(position), rows=F.count_if(check.counts)))
-        else:
-            tallies.append(check.counts(read).select(F.lit(position).alias("position"), "rows"))
-    if conditions:
-        tallies.append(read(checks[0].table).select(rows_of(conditions)))
-    observed = dict(union_all(tallies).groupBy("position").sum("rows").collect())
-    return {check: observed.get(position, 0) for position, check in enumerate(checks)}
+def _tallies(checks: Sequence[Check], read: Reader) -> Iterator[DataFrame]:
+    """Numbers of ``rows`` by the ``position`` of their check. Checks of one kind share a shuffle across all tables."""
+
+    def of_kind(kind: type) -> dict[int, Check]:
+        return {position: check for position, check in enumerate(checks) if isinstance(check.counts, kind)}
+
+    def counted(kind: type, key_of: Callable[[Check], Sequence[str]], names: Sequence[str]) -> DataFrame:
+        def keys(position: int, check: Check) -> DataFrame:
+            parts = zip_longest(key_of(check), names, fillvalue="NULL")
+            return read(check.table).selectExpr(f"{position} AS position", *(f"string({a}) AS {b}" for a, b in parts))
+
+        return key_counts(union_all(starmap(keys, of_kind(kind).items())), ["position", *names])
+
+    for table in dict.fromkeys(check.table for check in of_kind(Column).values()):
+        offended = (F.when(check.counts, position) for position, check in of_kind(Column).items() if check.table == table)
+        yield read(table).select(F.explode(F.array(*offended)).alias("position"), F.lit(1).alias("rows")).dropna()
+    if widest := max((len(check.counts.key) for check in of_kind(Surplus).values()), default=0):
+        sizes = counted(Surplus, lambda check: check.counts.key, [f"key_{place}" for place in range(widest)])
+        yield sizes.selectExpr("position", "rows - 1 AS rows")
+    if of_kind(Orphans):
+        codes = counted(Orphans, lambda _: ["id_municipio"], ["id_municipio"])
+        yield unlisted(codes, read(DIMENSION)).select("position", "rows")
+    for position, check in of_kind(FunctionType).items():
+        yield check.counts(read).select(F.lit(position).alias("position"), "rows")
 
 
 def evaluate(checks: Sequence[Check], silver: Tables, gold: Tables) -> list[CheckResult]:
-    """Run the checks, with one Spark query per table and all tables at once."""
+    """Run all the checks as one Spark query."""
     layers = {"silver": silver, "gold": gold}
     read = cache(lambda table: layers[_layer_of(table)].read(table))
-
-    def observe(table: str) -> dict[Check, int]:
-        return _observe([check for check in checks if check.table == table], read)
-
-    observed = in_parallel(read(checks[0].table).sparkSession, observe, {check.table for check in checks})
-    return [check.judged(observed[check.table][check]) for check in checks]
+    observed = dict(union_all(_tallies(checks, read)).groupBy("position").sum("rows").collect())
+    return [check.judged(observed.get(position, 0)) for position, check in enumerate(checks)]

@@ -11,7 +11,6 @@ from typing import Any
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cartilha.gold.products import PRODUCTS
 from cartilha.operators.frames import literal_frame
 from cartilha.quality.checks import (
     CRITICAL,
@@ -23,8 +22,8 @@ from cartilha.quality.checks import (
     evaluate,
     standard_checks,
 )
-from cartilha.session import in_parallel
-from cartilha.sources.lake import Lake, Layer, checked_run_id
+from cartilha.sources.lake import Lake, checked_run_id
+from cartilha.sources.layer import Layer, Version
 from cartilha.sources.table import Table
 
 PASS, WARN, FAIL = "PASS", "WARN", "FAIL"
@@ -57,37 +56,45 @@ def raise_on_critical(results: Sequence[CheckResult]) -> None:
         raise QualityFailure(f"Critical checks failed: {listed}")
 
 
-def write_report(lake: Lake, run_id: str, checks: Sequence[Check] | None = None) -> list[CheckResult]:
+def write_report(
+    lake: Lake, run_id: str, checks: Sequence[Check] | None = None, gold: Layer | None = None
+) -> list[CheckResult]:
     """Check the stored Silver and Gold, and keep the results and their verdict as the run's quality evidence."""
     run_id = checked_run_id(run_id)
-    results = evaluate(checks or standard_checks(), lake.silver, lake.gold)
+    results = evaluate(checks or standard_checks(), lake.silver.as_now(), gold or lake.gold)
     heading = {"run_id": run_id, "generated_at": datetime.now(UTC).isoformat()}
     lake.write_evidence("quality", run_id, heading | verdict(results) | {"results": list(map(asdict, results))})
     return results
 
 
-def released_gold(lake: Lake) -> Layer | None:
-    """The Gold that readers should use: that of the last run to pass the gate, if any has."""
-    current = lake.read_json(_CURRENT_RELEASE)
-    return Layer(lake.spark, lake.path(current["folder"])) if current else None
+def close_gate(lake: Lake) -> None:
+    """From now on, the lake's readers get Gold only once it has been released."""
+    if not lake.has(_CURRENT_RELEASE):
+        lake.write_json(_CURRENT_RELEASE, {"run_id": None, "products": {}})
 
 
-def _release(lake: Lake, run_id: str) -> None:
-    """Copy Gold to a folder that nobody reads yet, then point the readers to it in one step."""
-    folder = f"releases/{datetime.now(UTC):%Y%m%dT%H%M%S.%fZ}-{run_id}"
+def served_gold(lake: Lake) -> Layer:
+    """The Gold that readers get: on a gated lake the last release, and on any other the last build."""
+    release = lake.read_json(_CURRENT_RELEASE)
+    if release is None:
+        return lake.gold
+    return Layer(lake.spark, lake.gold.path, {name: Version(**entry) for name, entry in release["products"].items()})
 
-    def copy(name: str) -> int:
-        return lake.table(f"{folder}/{name}", split_by=(PRODUCTS[name].year,)).replace(lake.gold.read(name))
 
-    in_parallel(lake.spark, copy, PRODUCTS)
-    lake.write_json(_CURRENT_RELEASE, {"run_id": run_id, "folder": folder})
+def released_gold(lake: Lake) -> Layer | None:
+    """The Gold of the last run to pass the gate, if any has."""
+    served = served_gold(lake)
+    return served if served.pinned else None
 
 
 def check_and_release(lake: Lake, run_id: str, checks: Sequence[Check] | None = None) -> list[CheckResult]:
-    """Write the report and release the stored Gold, unless a critical check failed."""
-    results = write_report(lake, run_id, checks)
+    """Write the report and, unless a critical check failed, point the readers to the very files that were checked."""
+    close_gate(lake)
+    candidate = lake.gold.as_now()
+    results = write_report(lake, run_id, checks, candidate)
     if verdict(results)["status"] != FAIL:
-        _release(lake, run_id)
+        products = {name: asdict(version) for name, version in candidate.versions().items()}
+        lake.write_json(_CURRENT_RELEASE, {"run_id": run_id, "products": products})
     return results
 
 

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from cartilha.gold.build import rebuild_gold, write_product
 from cartilha.gold.products import INDICATOR, PRODUCTS
-from cartilha.layers import open_bronze, open_gold, open_silver
+from cartilha.layers import open_bronze, open_candidate_gold, open_silver
 from cartilha.operators.frames import literal_frame
 from cartilha.quality import findings, gate, profiling
 from cartilha.quality.backfill import backfill_student_checks, backfill_table
@@ -107,7 +107,7 @@ def dq_directory_defects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_gold_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five Gold products tested for repeats at their declared grain."""
-    return findings.gold_grain(open_gold(spark, data_dir))
+    return findings.gold_grain(open_candidate_gold(spark, data_dir))
 
 
 def dq_key_defects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,8 @@ LEVELS = tuple(f"proporcao_aluno_nivel_{level}" for level in range(9))
 RATE = "taxa_alfabetizacao"
 PARTICIPATION = "percentual_participacao"
 LINEAGE = ("_ingested_at", "_run_id", "_source")
+# A map in which a load carries the columns that its table does not declare.
+EXTRA = "_extra"
 
 # Fields that arrive as text and are doubles from Silver on.
 NUMBERS = (RATE, "media_portugues", *LEVELS, *TARGETS.values(), PARTICIPATION, "proficiencia", "peso_aluno")
@@ -60,6 +62,11 @@ class Snapshot:
         """The names under which sources deliver the table."""
         return (self.name, self.long_name) if self.long_name else (self.name,)
 
+    @property
+    def taken_names(self) -> tuple[str, ...]:
+        """The names that no further column of a source can have in the daily history."""
+        return (*self.fields, *LINEAGE, "ingest_date")
+
     @property
     def values(self) -> tuple[str, ...]:
         return tuple(field for field in self.fields if field not in self.key)

@@ -11,22 +11,24 @@ from cartilha.operators.joins import lookup
 from cartilha.schema import SNAPSHOTS, STUDENTS
 from cartilha.session import in_parallel
 from cartilha.silver.history import students_as_of
-from cartilha.silver.tables import DIMENSION, SILVER_TABLES, SilverView, student_versions
+from cartilha.silver.tables import DIMENSION, SILVER_TABLES, STUDENT_RANK, SilverView, student_versions
 from cartilha.sources.dataset import Tables
 from cartilha.sources.lake import Lake
+from cartilha.sources.layer import ServedTable
 from cartilha.sources.storage import materialize
-from cartilha.sources.table import Table, writing_order
+from cartilha.sources.table import writing_order
 
 PROCESSED_AT = "_processed_at"
 
 
-def silver_table(lake: Lake, name: str, clustered: bool = False) -> Table:
+def silver_table(lake: Lake, name: str, clustered: bool = False) -> ServedTable:
     """Where and how a Silver table is stored: split by year, and on request clustered by place and network."""
     if name == DIMENSION:
         split_by, clustering = (), ("id_municipio",)
     else:
         split_by, clustering = ("ano",), SNAPSHOTS[name].clustering
-    return lake.table(f"silver/{name}", split_by=split_by, cluster_by=clustering if clustered else ())
+    merging = (STUDENTS.key, STUDENT_RANK) if name == STUDENTS.name else ()
+    return ServedTable(lake.silver, name, split_by, clustering if clustered else (), *merging)
 
 
 def stamped(rows: DataFrame) -> DataFrame:
@@ -36,11 +38,12 @@ def stamped(rows: DataFrame) -> DataFrame:
 def rebuild_silver(
     lake: Lake, bronze: Tables, names: tuple[str, ...] = SILVER_TABLES, scheduled: bool = False
 ) -> dict[str, int]:
-    """Replace Silver tables with what the whole Bronze history gives, and return the rows per table."""
+    """Replace Silver tables, all in one step, with what the whole Bronze history gives. Returns the rows per table."""
     view = SilverView(bronze, scheduled)
-    # Planned up front, so that a missing input stops the job before any table is touched.
+    # Planned up front, so that a missing input stops the job before anything is written.
     plans = in_parallel(lake.spark, lambda name: stamped(view.read(name)), names)
-    return in_parallel(lake.spark, lambda name: silver_table(lake, name, scheduled).replace(plans[name]), names)
+    staged = in_parallel(lake.spark, lambda name: silver_table(lake, name, scheduled).stage(plans[name]), names)
+    return lake.silver.publish(staged)
 
 
 def roll_back_students(lake: Lake, bronze: Tables, cutoff: datetime) -> int:
@@ -48,7 +51,7 @@ def roll_back_students(lake: Lake, bronze: Tables, cutoff: datetime) -> int:
     return silver_table(lake, STUDENTS.name).replace(stamped(students_as_of(student_versions(bronze), cutoff)))
 
 
-def file_spans(table: Table) -> DataFrame:
+def file_spans(table: ServedTable) -> DataFrame:
     """For each cluster of a clustered table: its rows, and the first and last file of its partition that hold them.
 
     Files are numbered from 1 in the order of their rows. The shorter the spans, the more files a reader skips.

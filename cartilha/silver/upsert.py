@@ -2,26 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartilha.operators.joins import Lookup, Restriction, join_on_values, restrict
+from cartilha.operators.joins import Lookup, Restriction, join_on_values
 from cartilha.schema import STUDENTS
 from cartilha.silver.build import stamped
 from cartilha.silver.tables import STUDENT_COLUMNS, STUDENT_RANK, current_students
+from cartilha.sources.layer import ServedTable
 from cartilha.sources.storage import materialize
-from cartilha.sources.table import Table
 
 
-def weigh_against_stored(candidates: DataFrame, stored: DataFrame, *carried: Column) -> DataFrame:
+def weigh_against_stored(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     """Decide between one candidate version per student and that student's stored row.
 
     Returns the winner's columns, any further columns of the candidate, the ``stored`` version as a
-    struct, the ``carried`` columns of the stored row, and the ``action``: insert, update if the
-    candidate strictly outranks the stored row, or keep.
+    struct, and the ``action``: insert, update if the candidate strictly outranks the stored row, or keep.
     """
     held = Restriction(candidates.select(*STUDENTS.key)).narrow(stored)
-    held = held.select(*STUDENTS.key, F.struct(*STUDENT_RANK).alias("stored"), *carried)
+    held = held.select(*STUDENTS.key, F.struct(*STUDENT_RANK).alias("stored"))
     action = (
         F.when(F.col("stored").isNull(), "insert")
         .when(F.struct(*STUDENT_RANK) > F.col("stored"), "update")
@@ -42,8 +41,7 @@ class Merge:
     repeating a merge changes nothing.
     """
 
-    def __init__(self, table: Table, versions: DataFrame) -> None:
-        table.recover()
+    def __init__(self, table: ServedTable, versions: DataFrame) -> None:
         self._table = table
         self.decisions = materialize(weigh_against_stored(materialize(current_students(versions)), table.read()))
         self.winners = self.decisions.where(F.col("action") != "keep")
@@ -54,12 +52,12 @@ class Merge:
         return self._changed.join(stored, "left_anti").unionByName(stamped(self.winners.select(*STUDENT_COLUMNS)))
 
     def apply(self) -> None:
-        """Change the table. Only years in which a student changes are read and rewritten."""
+        """Change the table. Only the students who change are written."""
         if not self._changed.is_empty:
-            self._table.rewrite_partitions(self.applied_to(restrict(self._table.read(), self.winners.select("ano"))))
+            self._table.patch(stamped(self.winners.select(*STUDENT_COLUMNS)))
 
 
-def merge_students(table: Table, versions: DataFrame) -> DataFrame:
+def merge_students(table: ServedTable, versions: DataFrame) -> DataFrame:
     """Apply a ``Merge`` and return its decisions."""
     merge = Merge(table, versions)
     merge.apply()

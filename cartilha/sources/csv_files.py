@@ -2,18 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
+
+from cartilha.functions.records import csv_cells
+from cartilha.operators.frames import computed_once, stacked
+from cartilha.operators.joins import Lookup, lookup
+from cartilha.sources.lines import block_start, numbered
+from cartilha.sources.storage import materialize, materialize_measured
 
 # Spark's defaults escape quotes with a backslash and trim values when writing.
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-# Keeps each file small enough for one task, since a file whose values hold line breaks cannot be split.
+# Keeps each written file small enough for readers that cannot split a file whose values hold line breaks.
 ROWS_PER_FILE = 2_000_000
 
+# A quote that is not closed within this many lines is taken for a stray one.
+MOST_LINES_PER_RECORD = 1_000
+
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace the folder ``path`` with the rows. Null is an empty field and empty text is ``""``."""
@@ -34,42 +44,90 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).options(**_DIALECT, **options).csv(path)
 
 
-def read_header(spark: SparkSession, path: str) -> list[str]:
-    """The column names of a file, or of a folder of files with one layout, exactly as spelled."""
-    first = spark.read.options(**_DIALECT).csv(path).head(1)
-    return [name or "" for name in first[0]] if first else []
-
-
 def require_columns(source: str, present: Sequence[str], required: Sequence[str]) -> None:
     if missing := sorted(set(required) - set(present)):
         raise ValueError(f"{source} lacks the columns {', '.join(missing)}")
 
 
-def read_cells(spark: SparkSession, path: str, header: Sequence[str], multiline: bool) -> DataFrame:
-    """The records of a delivered file, as text: ``cells``, or for a broken record null and its ``data_line``.
+class Records(NamedTuple):
+    """Per record its ``source``, ``header_line`` and ``data_line``; and per file, even one without records, the first two."""
 
-    A part file with another header fails the read, though Spark can only check a header whose names are
-    distinct. ``multiline`` allows line breaks inside quoted values, at the price of one task per file.
-    """
-    places = [f"cell_{place}" for place in range(len(header))]
-    checkable = len({name.lower() for name in header} - {"", "data_line"}) == len(header)
-    names = (*(header if checkable else places), "data_line")
-    reader = spark.read.schema(StructType([StructField(name, StringType()) for name in names])).options(
-        **_DIALECT,
-        header=True,
-        enforceSchema=not checkable,
-        multiLine=multiline,
-        columnNameOfCorruptRecord="data_line",
-        columnPruning=False,
+    lines: DataFrame
+    headers: DataFrame
+
+
+def _without_line_end(name: str) -> Column:
+    line = F.col(name)
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
+def _sound_spans(lines: DataFrame, unbalanced: DataFrame) -> DataFrame:
+    """The stretches from one line with an odd number of quotes to the next that are one sound record together."""
+    stretch = F.floor(F.col("line_no") / MOST_LINES_PER_RECORD)
+    near = unbalanced.select("file", "line_no", F.explode(F.array(stretch, stretch - 1)).alias("stretch"))
+    spans = (
+        near.withColumn("last", F.lead("line_no").over(Window.partitionBy("file", "stretch").orderBy("line_no")))
+        .where((F.col("stretch") == stretch) & (F.col("last") - F.col("line_no") < MOST_LINES_PER_RECORD))
+        .selectExpr("file", "line_no AS first", "last", "explode(sequence(line_no, last)) AS line_no")
     )
-    records = reader.csv(path).toDF(*places, "data_line")
-    return records.select(F.when(F.col("data_line").isNull(), F.array(*places)).alias("cells"), "data_line")
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"], "\n")
+    parts = lookup(lines, spans, ["file", "line_no"], "inner").groupBy("source", "header_line", "file", "first", "last")
+    width = F.array_size(csv_cells(F.col("header_line")))
+    sound = materialize(parts.agg(text.alias("line")).where(F.array_size(csv_cells(_without_line_end("line"))) == width))
+
+    # A line that closes one record cannot open another. So of spans that follow on like that, every second goes.
+    following = sound.join(sound.selectExpr("file", "last AS first"), ["file", "first"], "left_semi")
+    in_file = Window.partitionBy("file").orderBy("first")
+    placed = following.select("file", "first", F.row_number().over(in_file).alias("place"), F.lag("last").over(in_file).alias("end"))
+    chain_start = F.max(F.when(~F.col("end").eqNullSafe(F.col("first")), F.col("place"))).over(in_file)
+    overlapping = placed.withColumn("step", F.col("place") - chain_start).where("step % 2 = 0")
+    return sound.join(overlapping, ["file", "first"], "left_anti")
+
+
+def read_records(spark: SparkSession, paths: Mapping[str, str]) -> Records:
+    """The unparsed records of delivered files, or folders of part files, by the name of their source.
+
+    Files of any size are read line by line in parallel. Lines are joined only where together they are
+    one record as wide as their header, so a stray quote costs its own line and no other.
+    """
+
+    def scan(path: str) -> DataFrame:
+        text = spark.read.text(path, lineSep="\n")
+        return text.select(F.col("_metadata.file_path").alias("file"), block_start(), F.col("value").alias("line"))
+
+    lines = numbered(stacked({source: scan(path) for source, path in paths.items()}, "source"), "file")
+    is_header = F.col("line_no") == 0
+    is_unbalanced = F.col("line").contains('"') & (F.regexp_count("line", F.lit('"')) % 2 == 1)
+    notable, (unbalanced,) = materialize_measured(lines.where(is_header | is_unbalanced), F.count_if(~is_header))
+    headers = notable.where(is_header).select("source", "file", _without_line_end("line").alias("header_line"))
+    records = Lookup(headers.drop("source"), ["file"]).join(lines.where(~is_header))
+    if unbalanced:
+        joined = _sound_spans(records, notable.where(~is_header))
+        covered = joined.selectExpr("file", "explode(sequence(first, last)) AS line_no")
+        records = lookup(records, covered, ["file", "line_no"], "left_anti").unionByName(joined, allowMissingColumns=True)
+    return Records(records.select("source", "header_line", _without_line_end("line").alias("data_line")), headers.drop("file"))
+
+
+def header_names() -> Column:
+    """The names in ``header_line``; none if it is broken."""
+    return F.coalesce(csv_cells(F.col("header_line")), F.array())
+
+
+def require_headers(headers: DataFrame, required: Mapping[str, Sequence[str]]) -> None:
+    """Refuse a source that has no file, or any file without one of its ``required`` columns."""
+    wanted = F.create_map(*(F.lit(part) for source, fields in required.items() for part in (source, list(fields))))
+    present = headers.select("source", F.array_intersect(wanted[F.col("source")], header_names()).alias("names"))
+    fewest = dict(present.groupBy("source").agg(F.min_by("names", F.size("names"))).collect())
+    for source, fields in required.items():
+        require_columns(source, fewest.get(source, ()), fields)
 
 
 def read_columns(spark: SparkSession, path: str, fields: Sequence[str]) -> DataFrame:
     """The named text columns of a file, wherever its header puts them. A broken record fails the read."""
-    header = read_header(spark, path)
-    require_columns(path, header, fields)
-    cells = F.coalesce("cells", F.raise_error(F.lit(f"{path} holds a record that does not match its header")))
-    records = read_cells(spark, path, header, multiline=True)
-    return records.select(*(cells[header.index(field)].alias(field) for field in fields))
+    records = read_records(spark, {path: path})
+    require_headers(records.headers, {path: fields})
+    parsed = computed_once(records.lines.where("data_line != ''"), names=header_names(), cells=csv_cells(F.col("data_line")))
+    broken = F.raise_error(F.lit(f"{path} holds a record that does not match its header"))
+    cells = F.when(F.array_size("cells") == F.array_size("names"), F.col("cells")).otherwise(broken)
+    values = (F.nullif(F.element_at(cells, F.array_position("names", field).cast("int")), F.lit("")) for field in fields)
+    return parsed.select(*values).toDF(*fields)

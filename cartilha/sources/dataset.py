@@ -31,20 +31,27 @@ class Tables(Protocol):
 
 @dataclass(frozen=True)
 class Dataset:
-    """The tables ``<folder>/<name>.parquet``, read with their declared schemas."""
+    """The tables ``<folder>/<name>.parquet``, read with their declared schemas.
+
+    With ``all_columns``, whatever else the files hold is read too. The tables named in ``without`` are overlooked.
+    """
 
     spark: SparkSession
     folder: str
+    all_columns: bool = False
+    without: tuple[str, ...] = ()
 
     def has(self, name: str) -> bool:
-        return storage.exists(self.spark, f"{self.folder}/{name}.parquet")
+        return name not in self.without and storage.exists(self.spark, f"{self.folder}/{name}.parquet")
 
     def read(self, name: str) -> DataFrame:
         """A whole table. Only the events are optional: not every school system sends any."""
         if name == EVENTS and not self.has(name):
             return literal_frame(self.spark, [], INPUT_SCHEMAS[name])
         self._require(name)
-        return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        reader = self.spark.read
+        reader = reader.option("mergeSchema", True) if self.all_columns else reader.schema(INPUT_SCHEMAS[name])
+        return reader.parquet(f"{self.folder}/{name}.parquet")
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of its files, including those that are added later."""

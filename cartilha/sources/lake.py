@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartilha.session import tune
 from cartilha.sources import storage
 from cartilha.sources.dataset import Dataset
+from cartilha.sources.layer import Layer
 from cartilha.sources.table import Table
 
 # Run ids become folder and file names, so they are limited to characters that are safe there.
@@ -30,28 +31,18 @@ def checked_run_id(run_id: str) -> str:
     return run_id
 
 
-@dataclass(frozen=True)
-class Layer:
-    """A folder of tables that are each replaced as a whole."""
-
-    spark: SparkSession
-    path: str
-
-    def read(self, name: str) -> DataFrame:
-        return Table(self.spark, f"{self.path}/{name}").read()
-
-
 @dataclass(frozen=True)
 class Lake:
     """A lake under ``root``.
 
     ``history`` is Bronze data that existed before the lake did. It is read in place, as a part of
-    the lake's Bronze, and is never copied or changed.
+    the lake's Bronze, and is never copied or changed. Only a scratch lake has its ``own_folder``.
     """
 
     spark: SparkSession
     root: str
     history: Dataset | None = None
+    own_folder: storage.OwnFolder | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, root: str, history_dir: str | None = None) -> Lake:
@@ -60,13 +51,15 @@ class Lake:
         if history_dir:
             lake.write_json(_HISTORY, storage.qualified(spark, history_dir))
         folder = lake.read_json(_HISTORY)
+        storage.size_shuffles_for(spark, *filter(None, (root, folder)))
         return cls(spark, root, Dataset(spark, folder)) if folder else lake
 
     @classmethod
     def scratch(cls, spark: SparkSession, data_dir: str) -> Lake:
         """An empty lake on top of the tables in ``data_dir`` that lasts as long as the application."""
         folder = storage.OwnFolder(spark, storage.shared_folder(spark), "lake").until_exit()
-        return cls(spark, folder.path, Dataset(tune(spark), data_dir))
+        storage.size_shuffles_for(tune(spark), data_dir)
+        return cls(spark, folder.path, Dataset(spark, data_dir), folder)
 
     @property
     def silver(self) -> Layer:

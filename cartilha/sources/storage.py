@@ -5,11 +5,12 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
+from collections.abc import Iterable
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from cartilha.session import on_one_machine
+from cartilha.session import on_one_machine, size_shuffles
 
 
 def _hadoop(spark: SparkSession, class_name: str) -> Any:
@@ -37,6 +38,13 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a name that is not taken."""
+    system, location = _resolve(spark, source)
+    if exists(spark, target) or not system.rename(location, _hadoop(spark, "Path")(target)):
+        raise OSError(f"{source} could not be renamed to {target}")
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
     system, location = _resolve(spark, pattern)
@@ -49,6 +57,12 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength() if system.exists(location) else 0
 
 
+def size_shuffles_for(spark: SparkSession, *folders: str) -> None:
+    """On a cluster, let shuffles start with enough partitions for the data in these folders."""
+    if not on_one_machine(spark):
+        size_shuffles(spark, sum(size_in_bytes(spark, folder) for folder in folders))
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """A small JSON document, or None if it does not exist."""
     system, location = _resolve(spark, path)
@@ -121,6 +135,7 @@ class OwnFolder:
     """
 
     def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
+        self._spark = spark
         self._path = f"{parent}/{label}-{uuid.uuid4().hex}"
         self._system, self._location = _resolve(spark, self._path)
         self._system.mkdirs(self._location)
@@ -134,10 +149,14 @@ class OwnFolder:
         self._system.deleteOnExit(self._location)
         return self
 
-    def remove_children(self, names: set[str]) -> None:
-        for status in self._system.listStatus(self._location):
-            if status.getPath().getName() in names:
-                self._system.delete(status.getPath(), True)
+    def remove_inside(self, paths: Iterable[str]) -> None:
+        """Remove some of what has been written into this folder. Any other path is refused."""
+        inside = f"{self._system.makeQualified(self._location).toString()}/"
+        for path in paths:
+            location = self._system.makeQualified(_hadoop(self._spark, "Path")(path))
+            if not location.toString().startswith(inside):
+                raise ValueError(f"{path} does not lie in {self._path}")
+            self._system.delete(location, True)
 
     def remove(self) -> None:
         self._system.delete(self._location, True)

@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cartilha.operators.frames import literal_frame
+from cartilha.operators.frames import literal_frame, quoted
 from cartilha.sources import storage
-from cartilha.sources.dataset import file_stream
 
 
 def writing_order(file_name: str) -> list[Column]:
@@ -26,11 +25,12 @@ class Table:
 
     A table that grows piece by piece declares its ``schema``, and is empty until something is written.
     A table without one records the schema at the end of each ``replace``, so it stays readable when
-    empty and is unreadable when its build was interrupted.
+    empty and is unreadable when its build was interrupted. Tables with readers belong in a ``Layer``.
 
     ``cluster_by`` orders the rows across all files of a partition, so that a reader of one value
     skips most files. ``sort_by`` orders them only inside each file, which needs no shuffle. A
-    ``gathered`` table has each partition in as few files as its size allows.
+    ``gathered`` table has each partition in as few files as its size allows. A reader of single keys
+    of a sorted table reads ``rows_per_page`` rows for each.
     """
 
     spark: SparkSession
@@ -41,34 +41,33 @@ class Table:
     sort_by: tuple[str, ...] = ()
     gathered: bool = False
     compression: str = "zstd"
+    rows_per_page: int = 20_000
 
     def exists(self) -> bool:
         return storage.exists(self.spark, self.path if self.schema else self._schema_path)
 
-    def read(self, partitions: Iterable[object] = ()) -> DataFrame:
-        """All rows, or those of some values of the first split column, without listing the other folders.
+    def is_complete(self) -> bool:
+        """Whether a write of the whole folder has finished."""
+        return storage.exists(self.spark, f"{self.path}/_SUCCESS")
 
-        Files are matched to the schema by column name, and an absent column is null.
-        """
-        if self.schema and not self.exists():
-            return literal_frame(self.spark, [], self.schema)
-        if self._unpublished():
-            raise RuntimeError(f"A rewrite of {self.path} is under way or was interrupted; let its job run to the end")
-        schema = self.schema or self._recorded_schema()
-        folders = [self.partition(value).path for value in partitions] or [self.path]
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).selectExpr(*schema.names)
+    def read(self) -> DataFrame:
+        """All rows. Files are matched to the schema by column name, and an absent column is null."""
+        return self.read_folders([] if self.schema and not self.exists() else [""])
 
-    def stream(self) -> DataFrame:
-        """A table that only ever gains files, as a stream."""
-        if not self.exists():
-            raise FileNotFoundError(f"Nothing has been written to {self.path} yet")
-        return file_stream(self.spark).schema(self.schema or self._recorded_schema()).parquet(self.path)
+    def read_folders(self, folders: Sequence[str]) -> DataFrame:
+        """The rows in some sub-folders, without listing the others."""
+        schema = self.schema or self._recorded_schema()
+        if not folders:
+            return literal_frame(self.spark, [], schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).selectExpr(*map(quoted, schema.names))
 
-    def partition(self, value: object) -> Table:
+    def partition(self, value: object, gathered: bool | None = None) -> Table:
         """The folder of one value of the first split column, as a table of its own."""
         column, *others = self.split_by
         schema = StructType([field for field in self.schema or self._recorded_schema() if field.name != column])
-        return replace(self, path=f"{self.path}/{column}={value}", schema=schema, split_by=tuple(others))
+        layout = tuple(others), self.cluster_by, self.sort_by, self.gathered if gathered is None else gathered
+        return Table(self.spark, f"{self.path}/{column}={value}", schema, *layout, self.compression)
 
     def create(self) -> None:
         """Create the table, empty, if it is missing."""
@@ -82,50 +81,18 @@ class Table:
             storage.write_json(self.spark, self._schema_path, rows.schema.jsonValue())
         return written
 
-    def write_once(self, rows: DataFrame, key: Sequence[str]) -> int:
-        """Like ``replace``, but a complete earlier write stays and only gains the keys that it lacks.
-
-        So a stream that reads the table never meets a row twice.
-        """
-        if not storage.exists(self.spark, f"{self.path}/_SUCCESS"):
-            return self.replace(rows)
-        stored = self.read()
-        return stored.count() + self._write(rows.join(stored, list(key), "left_anti"), "append")
+    def append(self, rows: DataFrame) -> int:
+        """Add ``rows`` and return their number."""
+        return self._write(rows, "append")
 
     def replace_partitions(self, rows: DataFrame) -> int:
         """Replace the partitions in which ``rows`` fall and leave the others untouched."""
         return self._write(rows, "overwrite", scope="dynamic")
 
-    def rewrite_partitions(self, rows: DataFrame) -> None:
-        """Like ``replace_partitions``, for rows that are computed from this very table.
-
-        A stop while partitions are being swapped would destroy the input needed to try again. So the
-        rows are first staged beside the table, and ``recover`` can repeat the swap from there.
-        """
-        parent, name = self.path.rsplit("/", 1)
-        staging = storage.OwnFolder(self.spark, parent, f"staging-{name}")
-        Table(self.spark, staging.path).replace(rows)
-        storage.write_json(self.spark, self._rewrite_path, {"staged": staging.path})
-        self.recover()
-        staging.remove()
-
-    def recover(self) -> None:
-        """Publish the staged rows of an unfinished ``rewrite_partitions``, if there is one."""
-        if staged := self._unpublished():
-            self.replace_partitions(Table(self.spark, staged).read())
-            storage.write_json(self.spark, self._rewrite_path, {"staged": None})
-
     @property
     def _schema_path(self) -> str:
         return f"{self.path}/_schema.json"
 
-    @property
-    def _rewrite_path(self) -> str:
-        return f"{self.path}/_rewrite.json"
-
-    def _unpublished(self) -> str | None:
-        return (storage.read_json(self.spark, self._rewrite_path) or {}).get("staged")
-
     def _recorded_schema(self) -> StructType:
         recorded = storage.read_json(self.spark, self._schema_path)
         if recorded is None:
@@ -134,7 +101,7 @@ class Table:
 
     def _write(self, rows: DataFrame, mode: str, scope: str = "static") -> int:
         if self.schema:
-            rows = rows.selectExpr(*self.schema.names)
+            rows = rows.selectExpr(*map(quoted, self.schema.names))
         if self.cluster_by:
             # The input partition breaks ties, so that one very large cluster spans several files.
             rows = rows.repartitionByRange(*self.split_by, *self.cluster_by, F.spark_partition_id())
@@ -145,5 +112,5 @@ class Table:
         if order := self.cluster_by or self.sort_by:
             rows = rows.sortWithinPartitions(*self.split_by, *order)
         writer = rows.write.mode(mode).options(compression=self.compression, partitionOverwriteMode=scope)
-        writer.partitionBy(*self.split_by).parquet(self.path)
+        writer.option("parquet.page.row.count.limit", self.rows_per_page).partitionBy(*self.split_by).parquet(self.path)
         return written.get["rows"]

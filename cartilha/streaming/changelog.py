@@ -13,6 +13,9 @@ from cartilha.operators.joins import join_on_values
 from cartilha.sources import storage
 from cartilha.sources.table import Table
 
+# Files are sorted by key and have small pages, so that a micro-batch reads little more than its own keys.
+_ROWS_PER_PAGE = 256
+
 
 @dataclass(frozen=True)
 class ChangeLog:
@@ -82,7 +85,8 @@ class ChangeLog:
 
     def _folder(self, copy: int, name: str) -> Table:
         order = tuple(column for column in self.key if column not in self.split_by)
-        return Table(self.spark, f"{self.path}/since={copy}/{name}", split_by=self.split_by, sort_by=order)
+        path = f"{self.path}/since={copy}/{name}"
+        return Table(self.spark, path, split_by=self.split_by, sort_by=order, rows_per_page=_ROWS_PER_PAGE)
 
     def _outgrown(self, copy: int) -> bool:
         full, changes = (self._folder(copy, name).path for name in ("full", "changes"))

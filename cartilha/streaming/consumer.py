@@ -1,18 +1,27 @@
-"""The event consumer: valid messages go to Bronze, the others to the dead-letter table."""
+"""The event consumer: valid messages go to Bronze, the others to the dead-letter table.
+
+Whether a message is a repeat depends on the rest of its delivery batch, which Spark may have cut into
+several micro-batches. So a micro-batch is only judged and staged. What has been staged is settled as
+a whole at the end of the available input, and no outcome depends on the cut.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from threading import Event
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartilha.bronze.store import event_table
-from cartilha.operators.frames import persisted, spread
+from cartilha.bronze.store import event_table, last_expired
+from cartilha.functions.instants import utc_date
+from cartilha.operators.frames import spread, union_all
 from cartilha.operators.joins import Restriction
 from cartilha.schema import MESSAGE_FIELDS, raw_schema
 from cartilha.session import together
 from cartilha.sources.lake import Lake
+from cartilha.sources.storage import OwnFolder
 from cartilha.sources.table import Table
 from cartilha.streaming.changelog import ChangeLog
 from cartilha.streaming.inbox import with_message_ids
@@ -22,10 +31,25 @@ from cartilha.streaming.runner import run_stream, stream_identity
 DEFAULT_NAME = "inbox"
 
 
+def message_table(lake: Lake, name: str) -> Table:
+    """Untouched messages, each with a reason. They expire by their ``day``: the event's, or else that of receipt."""
+    schema = raw_schema((*MESSAGE_FIELDS, "reason", "commit")).add("day", "date")
+    return lake.table(f"quarantine/{name}", schema=schema, split_by=("commit", "day"), gathered=True)
+
+
 def dead_letter_table(lake: Lake) -> Table:
-    """The refused messages, untouched, each with its reason."""
-    schema = raw_schema((*MESSAGE_FIELDS, "reason", "commit"))
-    return lake.table("quarantine/dead_letters", schema=schema, split_by=("commit",), gathered=True)
+    return message_table(lake, "dead_letters")
+
+
+def dead_letters(lake: Lake) -> DataFrame:
+    """The refused messages that have not expired."""
+    letters, last_day = dead_letter_table(lake).read(), last_expired(lake)
+    return letters.where(F.col("day") > last_day) if last_day else letters
+
+
+def keep_messages(table: Table, judged: DataFrame, commit: str) -> int:
+    day = F.coalesce("event_date", utc_date("received_at"))
+    return table.partition(commit).replace(judged.withColumnRenamed("fault", "reason").withColumn("day", day))
 
 
 class Consumer:
@@ -33,7 +57,10 @@ class Consumer:
 
     Consumers with the same ``name`` on the same lake share one position, whatever their class, so a new
     one carries on where the last one stopped. ``widened`` accepts unknown keys and absent optional
-    fields. Subclasses change what is done with a micro-batch by overriding ``handle``.
+    fields. Subclasses change how messages are settled by overriding ``handle``.
+
+    A message that is published after its delivery batch was settled cannot undo what has landed. If it
+    repeats a landed event, it is the repeat, whatever its id.
     """
 
     def __init__(self, lake: Lake, name: str = DEFAULT_NAME, widened: bool = False) -> None:
@@ -41,42 +68,47 @@ class Consumer:
         self.name = name
         self.widened = widened
         self._identity = stream_identity(lake, name)
-        # Which commits hold messages of which delivery batch.
-        location = f"checkpoints/{name}/batches-{self._identity}"
-        self._batches = ChangeLog(lake.spark, lake.path(location), ("batch_id", "commit"))
+        self._home = f"checkpoints/{name}"
+        self._settled_batches = ChangeLog(lake.spark, lake.path(f"{self._home}/batches-{self._identity}"), ("batch_id",))
+        self._own_staging: list[OwnFolder] = []
+        self._stopped = Event()
 
-    def consume(self, messages: DataFrame, every: str | None = None) -> int:
+    def consume(self, messages: DataFrame, every: float | None = None) -> int:
         """Work through the messages that are new in the stream, and return the number of events landed.
 
-        With an interval such as ``every="1 minute"``, keep consuming until the query is stopped.
+        With a pause of ``every`` seconds, do so again and again until ``stop`` is called.
         """
-        landed = self.catch_up()
-
-        def on_batch(batch: DataFrame, number: int) -> None:
-            nonlocal landed
-            with persisted(judge(spread(with_message_ids(batch), "message_id"), self.widened)) as judged:
-                landed += self.handle(judged, number)
-
-        def between_batches() -> None:
-            nonlocal landed
+        landed = 0
+        while True:
             landed += self.catch_up()
+            if self._position()["settling"]:
+                landed += self._settle()
+            run_stream(self.lake, self.name, messages, self._stage)
+            landed += self._settle()
+            if every is None or self._stopped.wait(every):
+                return landed
 
-        run_stream(self.lake, self.name, messages, on_batch, every, between_batches)
-        return landed
+    def stop(self) -> None:
+        """Have ``consume`` return at the end of its current pass. Any thread may call this."""
+        self._stopped.set()
+
+    def landed_so_far(self) -> int:
+        """The events landed when messages were settled, over all starts."""
+        return self._position()["landed"]
 
     def catch_up(self) -> int:
         """Do any work that is due although no message has arrived, and return the number of events landed."""
         return 0
 
     def handle(self, judged: DataFrame, number: int) -> int:
-        """Store one micro-batch of judged messages, and return the number of events landed."""
-        commit, batches = self.commit_name(number), judged.select("batch_id").distinct()
+        """Store judged messages as commit ``number``, and return the events landed. It may be called again for them."""
+        batches = judged.select("batch_id").distinct()
         marked = mark_duplicates(judged, self._landed_earlier(batches, number))
 
         def note_batches() -> None:
-            self._batches.commit(number, batches.withColumn("commit", F.lit(commit)))
+            self._settled_batches.commit(number, batches)
 
-        return self.store(marked.where(is_valid()), marked.where(is_refused()), commit, note_batches)
+        return self.store(marked.where(is_valid()), marked.where(is_refused()), self.commit_name(number), note_batches)
 
     def commit_name(self, number: int) -> str:
         return f"{self._identity}-{number:010d}"
@@ -86,19 +118,54 @@ class Consumer:
         return together(self.lake.spark, *writes, *meanwhile)[0]
 
     def land(self, judged: DataFrame, commit: str) -> int:
-        return event_table(self.lake).partition(commit).write_once(as_events(judged), ("_run_id", "event_id"))
+        """A commit that an earlier attempt completed stays, since others may have read it. What it lacks is added."""
+        events, landed, table = as_events(judged), 0, event_table(self.lake)
+        while (written := table.partition(commit)).is_complete():
+            events = events.join(written.read(), ["_run_id", "event_id"], "left_anti")
+            landed, commit = landed + written.read().count(), f"{commit}-rest"
+            if events.isEmpty():
+                return landed
+        return landed + written.replace(events)
 
     def set_aside(self, judged: DataFrame, commit: str) -> int:
-        return dead_letter_table(self.lake).partition(commit).replace(judged.withColumnRenamed("fault", "reason"))
+        return keep_messages(dead_letter_table(self.lake), judged, commit)
+
+    def _position(self) -> dict[str, Any]:
+        return self.lake.read_json(f"{self._home}/position.json") or {"staged": {}, "settling": False, "landed": 0}
+
+    def _record(self, **changes: Any) -> None:
+        self.lake.write_json(f"{self._home}/position.json", self._position() | changes)
+
+    def _stage(self, batch: DataFrame, number: int) -> None:
+        folder = OwnFolder(self.lake.spark, self.lake.path(self._home), "staged")
+        self._own_staging.append(folder)
+        judged = judge(spread(with_message_ids(batch), "message_id"), self.widened)
+        Table(self.lake.spark, folder.path, compression="snappy").replace(judged)
+        entry = {"folder": folder.path.rpartition("/")[2], "widened": self.widened}
+        self._record(staged=self._position()["staged"] | {str(number): entry})
+
+    def _staged(self, folder: str, widened: bool) -> DataFrame:
+        judged = self.lake.table(f"{self._home}/{folder}").read()
+        return judged if widened == self.widened else judge(judged.select(*MESSAGE_FIELDS), self.widened)
+
+    def _settle(self) -> int:
+        """Once begun, a settlement is finished before anything more is staged, so it is repeated with the same rows."""
+        position = self._position()
+        if not (staged := position["staged"]):
+            return 0
+        self._record(settling=True)
+        landed = self.handle(union_all(self._staged(**entry) for entry in staged.values()), max(map(int, staged)))
+        self._record(staged={}, settling=False, landed=position["landed"] + landed)
+        while self._own_staging:
+            self._own_staging.pop().remove()
+        return landed
 
     def _landed_earlier(self, batches: DataFrame, number: int) -> DataFrame | None:
-        """The landed events of those delivery batches that began in an earlier micro-batch, if any did."""
-        if not self._batches.exists(number - 1):
+        """The landed events of those delivery batches that were settled before, if any was; usually none was."""
+        if not self._settled_batches.exists(number - 1):
             return None
-        of_batches = Restriction(batches)
-        sightings = self._batches.read(number - 1, of_batches)
-        # One name per micro-batch that such a delivery batch was spread over; usually there is none.
-        commits = [row.commit for row in sightings.select("commit").distinct().collect()]
-        if not commits:
+        continued = self._settled_batches.read(number - 1, Restriction(batches))
+        if continued.isEmpty():
             return None
-        return of_batches(event_table(self.lake).read(commits).withColumnRenamed("_run_id", "batch_id"))
+        earlier = event_table(self.lake).read().where(~F.col("commit").startswith(self.commit_name(number)))
+        return Restriction(continued)(earlier.withColumnRenamed("_run_id", "batch_id"))

@@ -11,18 +11,21 @@ from cartilha.functions.cleaning import integer, number
 from cartilha.schema import EVENT_FIELDS, MESSAGE_FIELDS, STUDENTS
 from cartilha.sources import storage
 from cartilha.sources.dataset import file_stream
+from cartilha.sources.lines import block_start, numbered
 
 
 def read_json_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The lines of the files in ``folder`` as a stream of messages. Each file is one delivery batch.
+    """The lines of the files under ``folder`` as a stream of messages.
 
-    An inbox that nobody has published to yet is created, empty.
+    Each file is one delivery batch, named by its path in the folder. An inbox that nobody has published
+    to yet is created, empty.
     """
     storage.make_folder(spark, folder)
-    lines = file_stream(spark, files_per_batch).text(folder)
+    depth = len([part for part in storage.qualified(spark, folder).split("/") if part])
+    lines = file_stream(spark, files_per_batch).option("recursiveFileLookup", True).text(folder)
     return lines.select(
-        F.col("_metadata.file_name").alias("batch_id"),
-        F.col("_metadata.file_block_start").alias("block_start"),
+        F.regexp_replace("_metadata.file_path", f"^(?:[^/]+/+){{{depth}}}", "").alias("batch_id"),
+        block_start(),
         F.col("_metadata.file_modification_time").alias("published_at"),
         F.current_timestamp().alias("received_at"),
         F.col("value").alias("payload"),
@@ -32,12 +35,12 @@ def read_json_lines(spark: SparkSession, folder: str, files_per_batch: int | Non
 def with_message_ids(batch: DataFrame) -> DataFrame:
     """A micro-batch with a ``message_id`` that rises with the position in the delivery batch.
 
-    A log supplies its own. For a line of a file, the high bits are the start of its block in KiB and
-    the low 30 bits count the lines that its task has read, so numbering needs no shuffle.
+    A log supplies its own. For a line of a file, the high half is a hash of the file's name and the
+    low half the number of the line.
     """
     if "message_id" not in batch.columns:
-        lines_read = F.monotonically_increasing_id() % 2**30
-        batch = batch.withColumn("message_id", F.shiftright("block_start", 10) * 2**30 + lines_read)
+        file = F.shiftleft(F.shiftrightunsigned(F.xxhash64("batch_id"), 33), 32)
+        batch = numbered(batch, "batch_id").withColumn("message_id", file + F.col("line_no"))
     return batch.select(*MESSAGE_FIELDS)
 
 

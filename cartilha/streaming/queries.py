@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from cartilha.bronze.store import event_table
 from cartilha.schema import EVENTS, INBOX, STUDENTS
+from cartilha.silver.build import silver_table, stamped
 from cartilha.silver.tables import DIMENSION, SilverView, current_students, snapshot_versions
 from cartilha.sources.lake import Lake
 from cartilha.streaming import health, students, traffic
-from cartilha.streaming.consumer import Consumer, dead_letter_table
+from cartilha.streaming.consumer import Consumer, dead_letters
 from cartilha.streaming.replay import replay_dead_letters
 from cartilha.streaming.retries import RetryingConsumer
 from cartilha.streaming.strict import StrictConsumer
@@ -34,7 +35,7 @@ def consume_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the inbox, and return the refused messages with their reasons."""
-    return dead_letter_table(_consumed(spark, data_dir)).read().select("message_id", "batch_id", "reason", "payload")
+    return dead_letters(_consumed(spark, data_dir)).select("message_id", "batch_id", "reason", "payload")
 
 
 def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,8 +69,9 @@ def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_to_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the events into students built from the snapshots, and return the students that had events."""
     lake, events = _streaming(spark, data_dir, EVENTS)
-    from_snapshots = current_students(snapshot_versions(lake.history.read(STUDENTS.name)))
-    return students.follow_students(lake, events, from_snapshots).where(F.col("deliveries") > 0)
+    silver = silver_table(lake, STUDENTS.name)
+    silver.replace(stamped(current_students(snapshot_versions(lake.history.read(STUDENTS.name)))))
+    return students.follow_students(lake, events, silver).where(F.col("deliveries") > 0)
 
 
 def stream_live_monitor(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,11 +9,11 @@ from cartilha.bronze.daily import is_scheduled, lake_bronze
 from cartilha.bronze.store import Bronze, event_table
 from cartilha.operators.joins import lookup, restrict
 from cartilha.operators.versions import first_by
-from cartilha.schema import EVENTS, MESSAGE_FIELDS, STUDENTS
+from cartilha.schema import EVENTS, MESSAGE_FIELDS, STUDENTS, raw_schema
 from cartilha.silver.build import rebuild_silver
 from cartilha.sources.lake import Lake, new_run_id
 from cartilha.sources.storage import materialize
-from cartilha.streaming.consumer import dead_letter_table
+from cartilha.streaming.consumer import dead_letters
 from cartilha.streaming.messages import as_events, is_valid, judge
 
 RECOVERED, ALREADY_LANDED, STILL_INVALID = "recovered", "already_landed", "still_invalid"
@@ -21,13 +21,13 @@ RECOVERED, ALREADY_LANDED, STILL_INVALID = "recovered", "already_landed", "still
 _MESSAGE = ["message_id", "batch_id", "commit"]
 
 
-def rejudge(dead_letters: DataFrame, landed: DataFrame) -> DataFrame:
+def rejudge(letters: DataFrame, landed: DataFrame) -> DataFrame:
     """Dead letters judged by the widened schema, each with its ``outcome``.
 
     Of the now valid messages with one event id only the first is recovered, and none is if the id is
     among the ``landed`` events. Those are only scanned for the ids in question, not shuffled.
     """
-    judged = materialize(judge(dead_letters.select(*MESSAGE_FIELDS, "reason", "commit"), widened=True).drop("payload"))
+    judged = materialize(judge(letters.select(*MESSAGE_FIELDS, "reason", "commit"), widened=True).drop("payload"))
     valid = judged.where(is_valid())
     known = restrict(landed.select("event_id"), valid.select("event_id")).distinct()
     recovered = first_by(valid, ["event_id"], _MESSAGE).join(known, "event_id", "left_anti")
@@ -39,13 +39,15 @@ def rejudge(dead_letters: DataFrame, landed: DataFrame) -> DataFrame:
 def replay_dead_letters(lake: Lake) -> DataFrame:
     """Land the dead letters that have become valid, rebuild the Silver students, and return every outcome.
 
-    Events keep their ids, which is why a second replay finds them landed and adds nothing. The
-    dead-letter table is left as it is.
+    Events keep their ids, which is why a second replay finds them landed and adds nothing. The ids
+    alone are also remembered beyond their events' retention. The dead-letter table is left as it is.
     """
-    outcomes = rejudge(dead_letter_table(lake).read(), Bronze(lake).read(EVENTS))
+    remembered = lake.table("quarantine/recovered_ids", schema=raw_schema(["event_id"]))
+    outcomes = rejudge(dead_letters(lake), Bronze(lake).read(EVENTS).select("event_id").union(remembered.read()))
     recovered = outcomes.where(F.col("outcome") == RECOVERED)
     if not recovered.isEmpty():
         event_table(lake).partition(f"replay-{new_run_id()}").replace(as_events(recovered))
+        remembered.append(recovered)
     rebuild_silver(lake, lake_bronze(lake), (STUDENTS.name,), is_scheduled(lake))
     event_id = F.when(is_valid(), F.col("event_id")).alias("event_id")
     return outcomes.select("message_id", "reason", "outcome", event_id)

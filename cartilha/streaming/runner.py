@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Callable
-from threading import Lock
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
-from cartilha.session import tune
+from cartilha.session import on_one_machine, tune
 from cartilha.sources.lake import Lake, checked_run_id
 
-_IDLE_SECONDS = 2
+_CLEANING = "spark.cleaner.referenceTracking.cleanCheckpoints"
+
+_log = logging.getLogger(__name__)
 
 
 def stream_identity(lake: Lake, name: str) -> str:
@@ -25,46 +27,32 @@ def stream_identity(lake: Lake, name: str) -> str:
     return identity
 
 
-def run_stream(
-    lake: Lake,
-    name: str,
-    stream: DataFrame,
-    on_batch: Callable[[DataFrame, int], None],
-    every: str | None = None,
-    between_batches: Callable[[], None] = lambda: None,
-) -> None:
-    """Hand every new micro-batch and its number to ``on_batch``, and return at the end of the input.
-
-    With an interval such as ``every="1 minute"``, it keeps looking for input until the query is stopped,
-    and calls ``between_batches`` every few seconds, never during a micro-batch.
+def run_stream(lake: Lake, name: str, stream: DataFrame, on_batch: Callable[[DataFrame, int], None]) -> None:
+    """Hand every new micro-batch and its number to ``on_batch``, and return at the end of the available input.
 
     For an aggregation, a micro-batch holds the keys that it changed. Spark records the position, in
     the lake, only after ``on_batch`` has returned. After a stop it repeats the unfinished micro-batch
     with the same rows and number, so ``on_batch`` must write to a place that the number determines.
     """
     errors: list[Exception] = []
-    busy = Lock()
 
     def guarded(batch: DataFrame, number: int) -> None:
         try:
-            with busy:
-                on_batch(batch, number)
+            on_batch(batch, number)
         except Exception as error:
             errors.append(error)
             raise
 
-    tune(lake.spark)
+    if tune(lake.spark).conf.get(_CLEANING, "false") != "true" and not on_one_machine(lake.spark):
+        _log.warning("Start the application with %s=true, or each micro-batch leaves its checkpoints behind", _CLEANING)
     query = (
         stream.writeStream.outputMode("update")
         .foreachBatch(guarded)
-        .trigger(**{"processingTime": every} if every else {"availableNow": True})
+        .trigger(availableNow=True)
         .option("checkpointLocation", lake.path(f"checkpoints/{checked_run_id(name)}"))
         .start()
     )
     try:
-        while every and not query.awaitTermination(_IDLE_SECONDS):
-            with busy:
-                between_batches()
         query.awaitTermination()
     except StreamingQueryException:
         # Spark reports a failure of the callback as text. Callers want the exception itself.

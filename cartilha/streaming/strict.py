@@ -9,9 +9,10 @@ from cartilha.operators.frames import literal_frame
 from cartilha.operators.joins import Restriction, lookup
 from cartilha.schema import INBOX, INPUT_SCHEMAS
 from cartilha.sources.lake import Lake
-from cartilha.streaming.consumer import DEFAULT_NAME, Consumer
+from cartilha.sources.table import Table
+from cartilha.streaming.consumer import DEFAULT_NAME, Consumer, keep_messages, message_table
 from cartilha.streaming.live import LiveSummary
-from cartilha.streaming.messages import BLANK, MALFORMED, MISSING_FIELD, judge
+from cartilha.streaming.messages import BLANK, MALFORMED, MISSING_FIELD, is_valid, judge
 
 BATCH_REFUSED = "batch_refused"
 
@@ -20,6 +21,11 @@ class BatchRefused(RuntimeError):
     """The consumer stopped at a refused delivery batch, and its position has not moved."""
 
 
+def altered_message_table(lake: Lake) -> Table:
+    """The messages that landed with their batch although Bronze has no place or no type for one of their values."""
+    return message_table(lake, "altered_messages")
+
+
 def batch_verdicts(judged: DataFrame) -> DataFrame:
     """Accept a delivery batch only if all of it is complete JSON objects with distinct event ids.
 
@@ -39,9 +45,9 @@ def batch_verdicts(judged: DataFrame) -> DataFrame:
 class StrictConsumer(Consumer):
     """Lands a delivery batch whole or not at all.
 
-    A refused batch goes to the dead-letter table or, with ``stop_on_refusal``, ends the run. A batch
-    whose messages arrive over several micro-batches is judged on all that has arrived so far; its
-    earlier part cannot be called back, so producers should publish each batch as one file.
+    A refused batch goes to the dead-letter table or, with ``stop_on_refusal``, ends the run before
+    anything new lands. A batch is judged on all of it that has been published, however Spark cuts the
+    stream. Types are not checked, so a value may land as null; its message is then kept as altered.
     """
 
     def __init__(self, lake: Lake, name: str = DEFAULT_NAME, stop_on_refusal: bool = False) -> None:
@@ -66,4 +72,9 @@ class StrictConsumer(Consumer):
                 raise BatchRefused(f"Delivery batch {first_refused} has a broken message or a repeated event id")
         messages = lookup(judged.where(~F.col("fault").eqNullSafe(BLANK)), verdicts, ["batch_id"])
         refused = messages.where(~F.col("accepted")).fillna(BATCH_REFUSED, ["fault"])
-        return self.store(messages.where("accepted"), refused, self.commit_name(number))
+        accepted, commit = messages.where("accepted"), self.commit_name(number)
+
+        def keep_altered() -> None:
+            keep_messages(altered_message_table(self.lake), accepted.where(~is_valid()), commit)
+
+        return self.store(accepted, refused, commit, keep_altered)

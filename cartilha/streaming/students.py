@@ -12,14 +12,18 @@ from pyspark.sql import functions as F
 
 from cartilha.functions.cleaning import cleaned
 from cartilha.functions.indicators import AWAITED, NO_TARGET, target_for
-from cartilha.gold.products import monitor_figures, student_monitor, with_gap_and_status
+from cartilha.gold.products import named_monitor, with_gap_and_status
+from cartilha.operators.frames import literal_frame
+from cartilha.operators.joins import join_on_values
 from cartilha.schema import NETWORK_YEAR, STUDENTS
+from cartilha.silver.build import stamped
 from cartilha.silver.tables import STUDENT_COLUMNS, STUDENT_RANK, event_versions
-from cartilha.silver.upsert import weigh_against_stored
 from cartilha.sources.lake import Lake
+from cartilha.sources.layer import ServedTable
 from cartilha.sources.storage import materialize
 from cartilha.streaming.changelog import ChangeLog
-from cartilha.streaming.live import LiveSummary, follow
+from cartilha.streaming.live import follow
+from cartilha.streaming.monitor import LiveMonitor
 from cartilha.streaming.runner import run_stream
 
 
@@ -33,52 +37,49 @@ def current_events(events: DataFrame) -> DataFrame:
     )
 
 
-def follow_students(lake: Lake, events: DataFrame, snapshot_students: DataFrame) -> DataFrame:
-    """Silver students that start as ``snapshot_students`` and take in each micro-batch by key.
+def follow_students(lake: Lake, events: DataFrame, silver: ServedTable) -> DataFrame:
+    """Keep the stored Silver students current, and return them, each with the ``deliveries`` of their events.
 
-    A micro-batch writes only its own students. An event replaces a stored row only if it outranks it.
-    The stream keeps no state: a repeated micro-batch is merged into the same earlier commit again.
+    A micro-batch appends its students' best events as a patch, and reads nothing of the table. An
+    event counts only where it outranks the stored row, so offering it again changes nothing.
     """
-    table = ChangeLog(lake.spark, lake.path("live/students"), STUDENTS.key, split_by=("ano",))
-    if not table.exists():
-        table.commit(0, snapshot_students.select(*STUDENT_COLUMNS, F.lit(0).cast("long").alias("deliveries")))
+    deliveries = ChangeLog(lake.spark, lake.path("checkpoints/students/deliveries"), STUDENTS.key)
+    best = current_events(events)
 
     def merge(batch: DataFrame, number: int) -> None:
-        candidates, stored = materialize(current_events(batch)), table.read(through=number)
-        merged = weigh_against_stored(candidates, stored, F.col("deliveries").alias("earlier")).fillna(0, ["earlier"])
-        deliveries = (F.col("earlier") + F.col("deliveries")).alias("deliveries")
-        table.commit(number + 1, merged.select(*STUDENT_COLUMNS, deliveries))
+        candidates = materialize(batch)
+        silver.patch(stamped(candidates))
+        deliveries.commit(number, candidates.select(*STUDENTS.key, "deliveries"))
 
-    run_stream(lake, "students", events, merge)
-    return table.read()
+    run_stream(lake, "students", best, merge)
+    counted = deliveries.read() if deliveries.exists() else literal_frame(lake.spark, [], best.schema)
+    students, counted = silver.read().select(*STUDENT_COLUMNS), counted.select(*STUDENTS.key, "deliveries")
+    return join_on_values(students, counted, STUDENTS.key, "left").fillna(0, ["deliveries"])
 
 
-def _follow_networks(
-    lake: Lake, name: str, events: DataFrame, summarize: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Keep a summary of the current students of each municipal network. A correction may move a student."""
+def _follow_networks(lake: Lake, name: str, events: DataFrame, present: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Keep the figures of the current students of each municipal network. A correction may move a student."""
     needed = ("id_aluno", "presenca", "alfabetizado", "proficiencia", "event_ts")
     students = current_events(events).select(*NETWORK_YEAR, *needed, (F.col("deliveries") > 1).alias("resent"))
-    summary = LiveSummary(lake, name, STUDENTS.key, NETWORK_YEAR, summarize, split_by=("ano",), may_have_moved="resent")
-    return summary.follow(students)
+    return LiveMonitor(lake, name, present).follow(students)
 
 
 def follow_monitor(lake: Lake, events: DataFrame, dimension: DataFrame) -> DataFrame:
     """The municipal monitor from events alone, in which each student counts once, in their current version."""
-    return _follow_networks(lake, "monitor", events, lambda students: student_monitor(students, dimension))
+    return _follow_networks(lake, "monitor", events, lambda figures: named_monitor(figures, dimension))
 
 
-def sample_against_targets(students: DataFrame, targets: DataFrame) -> DataFrame:
-    """The literacy rate of the students received so far against their municipality's target for the year."""
+def sample_against_targets(figures: DataFrame, targets: DataFrame) -> DataFrame:
+    """The literacy rate in the monitor's figures against the municipality's target for the year."""
     rate = "taxa_alfabetizacao_amostra"
     agreed = targets.select(*NETWORK_YEAR, target_for(F.col("ano")).alias("meta_ano"))
-    rates = monitor_figures(students).select(*NETWORK_YEAR, "alunos_presentes", rate)
+    rates = figures.select(*NETWORK_YEAR, "alunos_presentes", rate)
     return with_gap_and_status(rates.join(agreed, list(NETWORK_YEAR), "left"), rate, "meta_ano", NO_TARGET, AWAITED)
 
 
 def follow_target_status(lake: Lake, events: DataFrame, targets: DataFrame) -> DataFrame:
     """``sample_against_targets``, kept up to date as events arrive."""
-    return _follow_networks(lake, "target-status", events, lambda students: sample_against_targets(students, targets))
+    return _follow_networks(lake, "target-status", events, lambda figures: sample_against_targets(figures, targets))
 
 
 def follow_stale_overwrites(lake: Lake, events: DataFrame) -> DataFrame:
