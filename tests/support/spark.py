@@ -85,6 +85,17 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+@contextmanager
+def rows_read(spark: SparkSession) -> Iterator[list[int]]:
+    """Afterwards the list holds the rows that each stage of the block read from files and checkpoints."""
+    context = spark.sparkContext._jsc.sc()
+    first, counts = context.dagScheduler().nextStageId(), []
+    yield counts
+    context.listenerBus().waitUntilEmpty()
+    for stage in range(first, context.dagScheduler().nextStageId()):
+        counts.append(context.statusStore().lastStageAttempt(stage).inputRecords())
+
+
 def data_files(folder: str) -> set[Path]:
     """Every write names its files anew, so equal sets mean that nothing was rewritten."""
     return set(Path(folder).rglob("part-*"))

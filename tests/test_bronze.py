@@ -1,8 +1,11 @@
 from __future__ import annotations
 
+import random
+import re
 from collections import Counter
 from datetime import date, timedelta
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,15 +13,16 @@ from pyspark.sql import functions as F
 from cartilha.bronze.daily import Load, apply_loads, daily_table
 from cartilha.bronze.drops import Drops
 from cartilha.bronze.extract import extract_tables, read_extract
-from cartilha.bronze.ingest import ingest_directory, ingest_drops, rejected_line_table
+from cartilha.bronze.ingest import ingest_directory, ingest_drops, load_ledger, rejected_line_table
 from cartilha.bronze.retention import EventArchive
 from cartilha.bronze.store import Bronze, run_table
 from cartilha.schema import CSV_LINES, DIRECTORY, EVENTS, SNAPSHOTS, STUDENTS
-from cartilha.sources.csv_files import read_columns
+from cartilha.sources.csv_files import read_columns, read_records
 from cartilha.sources.dataset import Database, Dataset
 from tests.support.rows import at, csv_line, drop, event, frame, row, write_tables
 from tests.support.sample import write_drop
-from tests.support.spark import data_files, stopping_at, values
+from tests.support.spark import data_files, settings, stopping_at, values
+from tests.support.sql import assert_same_rows, defined, select
 
 
 def _ingest(lake, lines):
@@ -44,27 +48,71 @@ def test_an_interrupted_load_is_redone_without_doubling(lake):
     assert _ingest(lake, drop("run")).rows_per_table() == dict.fromkeys(SNAPSHOTS, 1)
 
 
-@pytest.mark.parametrize("multiline", [True, False])
-def test_files_are_read_by_their_own_header(spark, lake, tmp_path, multiline):
+def test_files_are_read_by_their_own_header(spark, lake, tmp_path):
     folder = write_drop(tmp_path / "drop", uf=[])
     header = ",".join(("note", *reversed(STUDENTS.fields)))
     # The last two records are made up to be broken.
     records = ['x,"1,5",""," ",,s,r,g,"a ""b""",id\\,e,1, 2024.0', "x,too,short", "x" + ",long" * 13]
     Path(folder, "alunos.csv").write_text("\n".join([header, *records]), encoding="utf-8-sig")
-    report = ingest_drops(lake, Drops.from_folder(spark, folder, "run", at(days=1), multiline))
+    report = ingest_drops(lake, Drops.from_folder(spark, folder, "run", at(days=1)))
     loaded = {name: counts for name, *counts in values(report.loaded, "table_name", "landed_rows", "rejected_lines")}
-    assert (loaded["alunos"], loaded["uf"], loaded["meta_municipio"]) == ([1, 2], [0, 0], [12, 0])
+    assert (loaded["alunos"], loaded["uf"], loaded["meta_municipio"]) == ([1, 2], [0, 0], [6, 0])
     assert values(Bronze(lake).read("alunos"), *STUDENTS.fields, "_ingested_at", "_source") == [
         (2024, "1", "e", "id\\", 'a "b"', "g", "r", "s", None, " ", None, "1,5", at(days=1), "csv:alunos.csv")
     ]
 
 
-def test_part_files_must_share_their_header(spark, tmp_path):
+def test_each_part_file_is_read_by_its_own_header_and_must_have_the_columns(spark, tmp_path):
     (tmp_path / "one.csv").write_text("a,b.c\n1,2\n")
-    assert read_columns(spark, str(tmp_path), ["a"]).first() == ("1",)
-    (tmp_path / "other.csv").write_text("b.c,a\n2,1\n")
-    with pytest.raises(Exception, match="CSV header does not conform"):
-        read_columns(spark, str(tmp_path), ["a"]).collect()
+    (tmp_path / "other.csv").write_text("b.c,a\n4,3\n")
+    assert values(read_columns(spark, str(tmp_path), ["a"]), "a") == ["1", "3"]
+    (tmp_path / "third.csv").write_text("b.c\n5\n")
+    with pytest.raises(ValueError, match="lacks the columns a"):
+        read_columns(spark, str(tmp_path), ["a"])
+
+
+def test_a_stray_quote_costs_its_own_line_only_and_a_large_file_is_split(spark, lake, tmp_path):
+    folder, sound = write_drop(tmp_path / "drop"), csv_line("run", "alunos")
+    # The two stray quotes are made up for the test.
+    stray = [sound["data_line"].replace("C1", booklet) for booklet in ('C"1', '"C1')]
+    Path(folder, "alunos.csv").write_text("\n".join([sound["header_line"], *stray, *[sound["data_line"]] * 1_000]))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "20k"}):
+        drops = Drops.from_folder(spark, folder, "run")
+    assert drops.records.where("file_name = 'alunos.csv'").select(F.spark_partition_id()).distinct().count() > 3
+    students = ingest_drops(lake, drops).loaded.where("table_name = 'alunos'")
+    assert values(students, "landed_rows", "rejected_lines") == [(1_000, 2)]
+    assert values(rejected_line_table(lake).read(), "data_line") == sorted(stray)
+
+
+def _records_one_by_one(lines):
+    field = r'(?:"(?:[^"]|"")*"|[^",\r\n]*)'
+    while lines:
+        odd = [place for place, line in enumerate(lines) if line.count('"') % 2]
+        joins = odd[:1] == [0] and len(odd) > 1 and re.fullmatch(f"{field},{field}\r?", "\n".join(lines[: odd[1] + 1]))
+        taken = odd[1] + 1 if joins else 1
+        yield "\n".join(lines[:taken]).removesuffix("\r")
+        lines = lines[taken:]
+
+
+def test_lines_are_joined_across_splits_as_a_sequential_reader_joins_them(spark, tmp_path):
+    chance = random.Random(1)
+    lines = chance.choices(['a,"b', '"', 'c"\r', '",', ',"', '",d', "e,f", '"g",""', "", "h\r"], k=1_500)
+    (tmp_path / "file.csv").write_bytes("\n".join(["x,y", *lines, ""]).encode())
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        records = read_records(spark, {"file": str(tmp_path / "file.csv")})
+    assert values(records.lines, "data_line") == sorted(_records_one_by_one(lines))
+
+
+def test_dropped_lines_load_to_the_same_counts_from_real_files(spark, lake, tmp_path, data_root):
+    expected = defined(data_root / "sf0.001", "ingest_csv_snapshot")
+    grouped = "SELECT run_id, file_name, header_line, list(data_line ORDER BY line_id) AS lines FROM accepted_records GROUP BY ALL"
+    for place, file in enumerate(select(data_root / "sf0.001", grouped).to_pylist()):
+        folder = tmp_path / file["run_id"] / file["file_name"]
+        folder.mkdir(parents=True, exist_ok=True)
+        (folder / str(place)).write_bytes("\r\n".join([file["header_line"], *file["lines"], ""]).encode())
+    for run_id in expected["run_id"].unique().to_pylist():
+        ingest_drops(lake, Drops.from_folder(spark, str(tmp_path / run_id), run_id))
+    assert_same_rows(load_ledger(lake).read(), expected)
 
 
 def test_of_two_columns_with_one_name_the_first_counts(spark, tmp_path):
@@ -83,11 +131,11 @@ def test_an_incomplete_folder_is_refused_before_anything_is_read(spark, tmp_path
 
 def test_a_broken_directory_file_leaves_the_loaded_one_in_place(lake, tmp_path):
     file = Path(write_drop(tmp_path / "drop"), f"{DIRECTORY}.csv")
-    assert ingest_directory(lake, str(file)) == 6
+    assert ingest_directory(lake, str(file)) == 4
     file.write_text(file.read_text() + "one,field,too,many,in,here\n")
     with pytest.raises(Exception, match="does not match its header"):
         ingest_directory(lake, str(file))
-    assert Bronze(lake).read(DIRECTORY).count() == 6
+    assert Bronze(lake).read(DIRECTORY).count() == 4
 
 
 def test_runs_with_different_columns_are_read_as_one_table(spark, lake):
@@ -104,7 +152,7 @@ def test_a_daily_load_replaces_only_its_own_day(spark, lake):
 
     def load(run_id, hours, *years):
         rows = [row(ano=year, _run_id=run_id, _ingested_at=at(hours=hours)) for year in years]
-        apply_loads(table, frame(spark, "uf", rows))
+        apply_loads(lake, "uf", frame(spark, "uf", rows))
         return values(table.read(), "_run_id", "ano")
 
     assert load("a", 1, 2022, 2023, 2023, None) == [("a", 2023)] * 2
@@ -115,6 +163,18 @@ def test_a_daily_load_replaces_only_its_own_day(spark, lake):
     assert first_day <= data_files(table.path)
 
 
+def test_a_new_upstream_column_is_kept_without_rewriting_earlier_days(spark, lake):
+    def load(day, upstream):
+        apply_loads(lake, "uf", Load(SimpleNamespace(read=lambda _: upstream), "db", "run", at(days=day)).read("uf"))
+
+    load(0, frame(spark, "uf", [row()]))
+    first_day = data_files(daily_table(lake, "uf").path)
+    load(1, frame(spark, "uf", [row()]).withColumn("Nova `a.b`", F.lit(7)))
+    history = daily_table(lake, "uf").read().withColumnRenamed("nova `a.b`", "new")
+    assert values(history, "_ingested_at", "new") == [(at(), None), (at(days=1), "7")]
+    assert first_day < data_files(daily_table(lake, "uf").path)
+
+
 def test_an_upstream_database_is_stamped_as_one_load(spark):
     typed = frame(spark, "meta_brasil", [row()]).withColumn("taxa_alfabetizacao", F.lit(61.5))
     typed.createOrReplaceGlobalTempView("meta_alfabetizacao_brasil")

@@ -8,11 +8,11 @@ import random
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
-from unittest.mock import patch
+from unittest.mock import DEFAULT, patch
 
 import pytest
 
-from cartilha.bronze.retention import expired_folders
+from cartilha.bronze.retention import expired_folders, move_cutoff
 from cartilha.bronze.store import event_table
 from cartilha.schema import EVENT_FIELDS, INBOX
 from cartilha.sources.dataset import Dataset
@@ -21,9 +21,11 @@ from cartilha.streaming.inbox import read_json_lines
 from cartilha.streaming.messages import is_valid, judge
 from cartilha.streaming.replay import replay_dead_letters
 from cartilha.streaming.retries import RetryingConsumer, RetryPolicy
-from cartilha.streaming.strict import BatchRefused, StrictConsumer
-from tests.support.rows import add_file, frame, message, payload
-from tests.support.spark import data_files, settings, stopping_at, values
+from cartilha.streaming.strict import BatchRefused, StrictConsumer, altered_message_table
+from tests.support.awkward import with_awkward_rows
+from tests.support.rows import add_file, frame, message, payload, write_tables
+from tests.support.spark import Stopped, data_files, settings, stopping_at, values
+from tests.support.sql import assert_same_rows, select
 
 # Payloads, and their fault under the event schema and under the widened one.
 FAULTS = [
@@ -122,6 +124,38 @@ def test_the_first_line_of_a_split_file_wins(spark, lake, tmp_path):
         assert Consumer(lake).consume(read_json_lines(spark, str(tmp_path / "inbox"))) == 20
     assert sorted(map(int, values(event_table(lake).read(), "caderno"))) == list(range(20))
     assert [reason for _, reason in _refused(lake)] == ["duplicate_event_id"] * 40 + ["malformed"]
+    first, *others = _landed(lake)
+    assert first % 2**32 == 0 and others == [first + line for line in range(1, 20)]
+
+
+@pytest.mark.parametrize("kind", [Consumer, StrictConsumer])
+def test_neither_the_order_nor_the_cut_of_the_inbox_nor_a_stop_shows(spark, lake, tmp_path, data_root, kind):
+    messages = with_awkward_rows(data_root / "sf0.001")[INBOX]
+    shuffled, tables = random.Random(6).sample(messages, len(messages)), write_tables(tmp_path / "tables")
+    add_file(tables, INBOX, [*shuffled[0::2], message(-1, payload("a"), "repeats"), message(-3, payload("b"), "broken")])
+    add_file(tables, INBOX, [*shuffled[1::2], message(-2, payload("a"), "repeats"), message(-4, "{", "broken")])
+    add_file(tables, INBOX, [message(-5, payload("c"), "sound")])
+    inbox = Dataset(spark, tables).stream(INBOX, files_per_batch=1)
+    with patch("cartilha.streaming.consumer.judge", wraps=judge, side_effect=[DEFAULT, DEFAULT, Stopped]):
+        with pytest.raises(Stopped):
+            kind(lake).consume(inbox)
+    kind(lake).consume(inbox)
+
+    strictly = "if(accepted, 'landed', coalesce(fault, 'batch_refused'))"
+    outcomes = f"""
+        SELECT message_id, {strictly if kind is StrictConsumer else "outcome"} AS reason
+        FROM judged_messages JOIN stream_batch_verdicts USING (batch_id) WHERE outcome <> 'blank'
+    """
+    landed = event_table(lake).read().selectExpr("message_id", "'landed' AS reason")
+    assert_same_rows(landed.union(dead_letter_table(lake).read()[landed.columns]), select(tables, outcomes))
+
+
+def test_a_strict_consumer_keeps_the_payload_of_values_that_it_cannot_store(lake, deliver):
+    mistyped = payload("b", ano="x", event_date="2026-02-30")
+    assert StrictConsumer(lake).consume(deliver(message(1, payload("a")), message(2, mistyped))) == 2
+    assert values(altered_message_table(lake).read(), "message_id", "reason", "payload") == [(2, "bad_type", mistyped)]
+    move_cutoff(lake, date(2027, 3, 1))
+    assert _landed(lake) == []
 
 
 def _wait_until(condition):
@@ -131,20 +165,19 @@ def _wait_until(condition):
         time.sleep(0.2)
 
 
-def test_a_running_consumer_picks_up_later_messages_and_retries_while_idle(spark, lake, deliver):
+def test_a_running_consumer_picks_up_later_messages_and_retries_while_idle(lake, deliver):
     now = 0
     consumer = RetryingConsumer(lake, policy=RetryPolicy(max_attempts=2), clock=lambda: now)
     with ThreadPoolExecutor() as pool:
-        landed = pool.submit(consumer.consume, deliver(message(1, payload("a")), message(2, "{")), "100 milliseconds")
+        landed = pool.submit(consumer.consume, deliver(message(1, payload("a")), message(2, "{")), every=0.1)
         try:
             _wait_until(lambda: consumer.next_due() == 10)
             deliver(message(3, payload("b")))
-            spark.streams.active[0].processAllAvailable()
+            _wait_until(lambda: consumer.landed_so_far() == 2)
             now = 10
             _wait_until(lambda: consumer.next_due() is None)
         finally:
-            for query in spark.streams.active:
-                query.stop()
+            consumer.stop()
     assert (landed.result(), _landed(lake), _refused(lake)) == (2, [1, 3], [(2, "malformed")])
 
 

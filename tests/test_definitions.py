@@ -8,12 +8,12 @@ import pytest
 from cartilha.catalog import QUERIES
 from cartilha.definitions import has_definition
 from cartilha.gold.build import rebuild_gold
-from cartilha.schema import EVENTS, SNAPSHOTS
+from cartilha.schema import EVENTS, INPUT_SCHEMAS, SNAPSHOTS
 from cartilha.silver.build import rebuild_silver
 from cartilha.sources.lake import Lake
 from tests.support.awkward import with_awkward_rows
 from tests.support.rows import write_tables
-from tests.support.spark import NOTHING_IS_SMALL, losing_executors, plan_of, run_selected, settings
+from tests.support.spark import NOTHING_IS_SMALL, losing_executors, plan_of, rows_read, run_selected, settings
 from tests.support.sql import assert_same_rows, defined, select
 
 
@@ -71,14 +71,18 @@ def test_query_returns_the_same_from_a_built_lake(tables, lake_results, name):
     assert_same_rows(lake_results[name].result(), defined(tables, name))
 
 
-@pytest.mark.exhaustive
-@pytest.mark.parametrize("name", list(filter(has_definition, QUERIES)))
+def _mostly_exhaustive(names):
+    """One query of each kind always runs, and the others on request."""
+    always = ("ingest_csv_snapshot", "gold_indicador_municipio", "quality_report", "consume_stream", "proficiency_bands")
+    return [pytest.param(name, marks=() if name in always else pytest.mark.exhaustive) for name in names]
+
+
+@pytest.mark.parametrize("name", _mostly_exhaustive(filter(has_definition, QUERIES)))
 def test_query_returns_the_same_without_broadcasts_and_with_lost_executors(tables, shuffled_results, name):
     assert_same_rows(shuffled_results[name].result(), defined(tables, name))
 
 
-@pytest.mark.exhaustive
-@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("name", _mostly_exhaustive(QUERIES))
 def test_query_copes_with_empty_tables(empty_tables, empty_results, name):
     rows = empty_results[name].result()
     if has_definition(name):
@@ -176,3 +180,80 @@ def test_preview_holds_the_indicator_in_order(spark, tables):
 def test_rehearsal_extract_of_a_small_table_is_all_of_it_unchanged(spark, tables):
     eligible = select(tables, "SELECT COLUMNS('^[^_]') FROM alunos WHERE ano IN (2023, 2024)")
     assert_same_rows(QUERIES["extract_students_limited"](spark, tables), eligible)
+
+
+def test_score_bands_read_the_students_once_also_without_broadcasts(spark, tables):
+    def cost():
+        with rows_read(spark) as counts:
+            QUERIES["proficiency_bands"](spark, tables).collect()
+        return sum(counts)
+
+    with settings(spark, NOTHING_IS_SMALL):
+        shuffled = cost()
+    assert shuffled == cost() > 0
+
+
+def test_retries_deliver_the_valid_messages_at_once_and_give_up_on_the_others(spark, tables):
+    outcomes = """
+        SELECT message_id, batch_id, if(fault IS NULL, 'delivered', 'dead_lettered') AS outcome,
+            if(fault IS NULL, 1, 5) AS attempts, if(fault IS NULL, 0, 10 + 20 + 40 + 80) AS backoff_seconds, fault AS reason
+        FROM judged_messages WHERE fault IS DISTINCT FROM 'blank'
+    """
+    assert_same_rows(QUERIES["stream_delivery_retries"](spark, tables), select(tables, outcomes))
+
+
+def _with_first_offence(name: str) -> str:
+    table = SNAPSHOTS[name]
+    listed = "id_municipio IN (SELECT id_municipio FROM dim_municipio WHERE id_municipio IS NOT NULL"
+    repeated = "SELECT taxa_alfabetizacao FROM silver_meta_municipio WHERE (ano, id_municipio, rede) = (own.ano, own.id_municipio, own.rede)"
+    offences = {
+        "not_null_key": " OR ".join(f"coalesce({column}::VARCHAR, '') = ''" for column in table.key),
+        "taxa_range": name != "alunos" and "taxa_alfabetizacao NOT BETWEEN 0 AND 100",
+        "participacao_range": name.startswith("meta") and "percentual_participacao NOT BETWEEN 0 AND 100",
+        "municipality_fk": table.place == "id_municipio" and f"({listed})) IS NOT TRUE",
+        "literacy_cutoff_consistency": name == "alunos" and "presenca = 'Presente' AND (proficiencia >= 743) <> (alfabetizado = 'Sim')",
+        "cross_table_rate": name == "municipio" and f"abs(taxa_alfabetizacao - ({repeated})) > 0.01",
+        "enrichment_complete": name == "municipio" and f"{listed} AND nome_municipio || sigla_uf IS NULL)",
+    }
+    cases = " ".join(f"WHEN {condition} THEN '{check}'" for check, condition in offences.items())
+    return f"SELECT *, CASE {cases} END AS check_name FROM silver_{name} AS own"
+
+
+def test_quarantine_sets_each_row_aside_for_its_first_offence_and_releases_the_rest(spark, tables):
+    judged = {f"judged_{name}": select(tables, _with_first_offence(name)) for name in SNAPSHOTS}
+    sound = "SELECT ano, COLUMNS('^[a-z].{3,}')::VARCHAR, _ingested_at, _run_id, _source FROM judged_%s WHERE check_name IS NULL"
+    kept = {name: select(tables, sound % name, **judged).select(INPUT_SCHEMAS[name].names) for name in SNAPSHOTS}
+    marks = " UNION ALL ".join(f"SELECT '{name}' AS table_name, check_name FROM judged_{name}" for name in SNAPSHOTS)
+    counts = f"""
+        SELECT counts.*, status, score_pct FROM quality_gate, (
+            SELECT if(check_name IS NULL, 'silver', 'quarantine') AS layer, *, count(*) AS row_count FROM ({marks}) GROUP BY ALL
+            UNION ALL SELECT 'gold', table_name, NULL, count(*) FROM gold_keys GROUP BY ALL
+        ) AS counts
+    """
+    expected = select(tables, counts, **judged, **kept, alunos_stream=select(tables, "FROM alunos_stream LIMIT 0"))
+    assert_same_rows(QUERIES["quarantine_and_release"](spark, tables), expected)
+
+
+def test_expiry_leaves_every_table_as_the_remaining_events_define_it(spark, tables):
+    cutoff = "(SELECT max(_ingested_at)::DATE - 365 FROM alunos_stream)"
+    census = """
+        SELECT 'alunos_stream' AS table_name, ano, event_ts FROM alunos_stream
+        UNION ALL SELECT 'stream_dedup_events', ano, event_ts FROM stream_dedup_events
+        UNION ALL SELECT 'stream_live_monitor', ano, ultimo_evento FROM stream_live_monitor
+        UNION ALL SELECT 'silver_alunos', ano, event_ts FROM silver_alunos
+        UNION ALL SELECT 'gold_monitoramento_stream', ano, ultimo_evento FROM gold_monitoramento_stream
+    """
+    remaining = select(tables, f"FROM alunos_stream WHERE event_date > {cutoff}")
+    counts = f"""
+        SELECT table_name, ano, count(*) FILTER (was) AS rows_before, count(*) FILTER (stays) AS rows_after,
+            min(event_ts) FILTER (stays) AS oldest_event
+        FROM (
+            SELECT *, true AS was, false AS stays FROM earlier
+            UNION ALL SELECT *, false, true FROM later
+            UNION ALL SELECT 'stream_dead_letters', NULL, NULL, true, coalesce(event_date, received_at::DATE) > {cutoff}
+            FROM judged_messages WHERE outcome NOT IN ('landed', 'blank')
+        ) GROUP BY ALL
+    """
+    expected = select(tables, counts, earlier=select(tables, census), later=select(tables, census, alunos_stream=remaining))
+    assert expected["rows_before"] != expected["rows_after"]
+    assert_same_rows(QUERIES["lake_event_expiry"](spark, tables), expected)

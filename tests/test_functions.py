@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cartilha.functions.cleaning import integer, label, municipality_code, number
 from cartilha.functions.geography import REGIONS, region_of
-from cartilha.functions.indicators import AWAITED, NO_TARGET, mean_to_two_decimals, target_status, two_decimals
+from cartilha.functions.indicators import AWAITED, NO_TARGET, rounded_mean, target_status, two_decimals
 from cartilha.functions.instants import iso_date, rfc3339_instant, utc_date, utc_hour
 from cartilha.functions.records import csv_cells, json_members
 from cartilha.operators.frames import literal_frame
@@ -81,7 +81,7 @@ def test_a_mean_on_a_half_does_not_depend_on_the_order_of_the_scores(spark):
     orders = enumerate(itertools.permutations((700.11, 752.37, 801.29, 755.09)))
     rows = [(ordering, score) for ordering, ordered in orders for score in ordered]
     scores = literal_frame(spark, rows, "ordering int, x double").coalesce(1)
-    assert {mean for _, mean in scores.groupBy("ordering").agg(mean_to_two_decimals(F.col("x"))).collect()} == {752.22}
+    assert {mean for _, mean in scores.groupBy("ordering").agg(rounded_mean(F.avg(F.col("x")))).collect()} == {752.22}
 
 
 def test_statuses_at_their_bounds(check):

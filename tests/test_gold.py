@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import csv
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,58 +12,87 @@ from cartilha.gold.products import INDICATOR, MONITOR, PRODUCTS, GoldView
 from cartilha.gold.refresh import refresh_monitor
 from cartilha.schema import EVENTS, RATE
 from cartilha.silver.build import rebuild_silver
-from cartilha.silver.tables import event_versions
+from cartilha.silver.tables import SilverView, event_versions
 from cartilha.sources.dataset import Dataset
 from cartilha.sources.lake import Lake
+from cartilha.sources.storage import move
 from tests.support.rows import at, event, frame, row, write_tables
-from tests.support.sample import MUNICIPALITIES, sample_tables
-from tests.support.spark import data_files, settings, stopping_at, values
+from tests.support.sample import AGUADA, BREJO, CEDRO, DUNAS, GOLD, sample_tables
+from tests.support.spark import Stopped, data_files, plan_of, settings, stopping_at, values
 from tests.support.sql import assert_same_rows
 
-FIRST_RATES = sorted((entry[0], entry[-1]) for entry in MUNICIPALITIES)
-
 
 @pytest.fixture(scope="module")
 def sample(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("gold")
     lake = Lake(spark, str(folder / "lake"))
     rebuild_silver(lake, Dataset(spark, write_tables(folder / "bronze", **sample_tables())))
-    assert list(build.rebuild_gold(lake).values()) == [12, 42, 12, 6, 12]
+    assert build.rebuild_gold(lake) == GOLD
     return lake
 
 
 def test_indicator_of_the_sample(sample):
-    found = values(sample.gold.read(INDICATOR), "ano", "id_municipio", RATE, "meta_ano", "gap_meta_pp", "status_meta")
-    assert found[:6] == [(2023, code, rate, None, None, "SEM_META") for code, rate in FIRST_RATES]
-    assert found[6:] == [(2024, code, rate + 5, rate + 7, -2.0, "ATENCAO") for code, rate in FIRST_RATES]
-    one = build.read_product(sample, INDICATOR).where("ano = 2024 AND id_municipio = '1200401'").first()
-    assert one[2:13] == ("Rio Branco", "AC", "Acre", "Norte", "2 ano", "Publica", 57.0, 742.6, 59.0, 2, 89.0)
+    assert values(sample.gold.read(INDICATOR), "id_municipio", "ano", RATE, "meta_ano", "gap_meta_pp", "status_meta") == [
+        (AGUADA, 2024, 60, 60, 0, "ATINGIDA"),
+        (AGUADA, 2025, 70.5, 64, 6.5, "ATINGIDA"),
+        (BREJO, 2024, 47, 50, -3, "ATENCAO"),
+        (BREJO, 2025, 51.75, 55, -3.25, "CRITICO"),
+        (CEDRO, 2024, 44, None, None, "SEM_META"),
+        (CEDRO, 2025, 39, 40, -1, "ATENCAO"),
+        (DUNAS, 2025, 81, None, None, "SEM_META"),
+    ]
+    one = build.read_product(sample, INDICATOR).where(f"ano = 2025 AND id_municipio = '{BREJO}'").first()
+    assert one[2:13] == ("Brejo Alto", "TO", "Tocantins", "Norte", "2 ano", "Municipal", 51.75, 745.0, 55.0, 3, 90.0)
 
 
 def test_horizon_of_the_sample(sample):
-    found = values(sample.gold.read("meta_resultado_municipio"), "ano_meta", "gap_meta_pp", "status_meta")
-    awaited = [(year, None, "AGUARDANDO_RESULTADO") for year in range(2025, 2031) for _ in MUNICIPALITIES]
-    assert found == [(2024, -2.0, "ATENCAO")] * 6 + awaited
+    horizon = sample.gold.read("meta_resultado_municipio")
+    found = values(horizon, "ano_meta", "id_municipio", "meta", "gap_meta_pp", "status_meta")
+    assert found[:7] == [
+        (2024, AGUADA, 60, 0, "ATINGIDA"),
+        (2024, BREJO, 50, -3, "ATENCAO"),
+        (2024, CEDRO, None, None, "CRITICO"),
+        (2025, AGUADA, 64, 6.5, "ATINGIDA"),
+        (2025, BREJO, 55, -3.25, "CRITICO"),
+        (2025, CEDRO, 40, -1, "ATENCAO"),
+        (2026, AGUADA, 68, None, "AGUARDANDO_RESULTADO"),
+    ]
+    assert {row[3:] for row in found[7:]} == {(None, "AGUARDANDO_RESULTADO")} and found[-1][:3] == (2030, CEDRO, 80)
 
 
 def test_evolution_of_the_sample(sample):
     evolution = sample.gold.read("evolucao_municipio")
-    found = values(evolution, "ano", "id_municipio", "taxa_ano_anterior", "variacao_anual_pp")
-    assert found[:6] == [(2023, code, None, None) for code, _ in FIRST_RATES]
-    assert found[6:] == [(2024, code, rate, 5.0) for code, rate in FIRST_RATES]
+    assert values(evolution, "ano", "id_municipio", "taxa_ano_anterior", "variacao_anual_pp") == [
+        *((2024, code, None, None) for code in (AGUADA, BREJO, CEDRO)),
+        (2025, AGUADA, 60, 10.5),
+        (2025, BREJO, 47, 4.75),
+        (2025, CEDRO, 44, -5),
+        (2025, DUNAS, None, None),
+    ]
 
 
 def test_state_summary_of_the_sample(sample):
-    with_target = sample.gold.read("resumo_uf").dropna(subset="meta_ano")
-    found = values(with_target, "sigla_uf", RATE, "meta_ano", "gap_meta_pp")
-    assert found == [("AC", 55.5, 57.5, -2.0), ("PR", 67.5, 69.5, -2.0), ("SP", 68.5, 70.5, -2.0)]
+    assert values(sample.gold.read("resumo_uf"), "ano", "sigla_uf", RATE, "meta_ano", "gap_meta_pp") == [
+        (2024, "SE", 44, 42.5, 1.5),
+        (2024, "TO", 55, 56, -1),
+        (2025, "SE", 58, None, None),
+        (2025, "TO", 62, None, None),
+    ]
 
 
 def test_monitor_of_the_sample(sample):
-    figures = ("media_proficiencia", "taxa_alfabetizacao_amostra", "alunos_recebidos", "alunos_presentes")
-    found = values(sample.gold.read(MONITOR), "ano", *figures)
-    assert found[:6] == [(2023, mean, 57.14, 8, 7) for mean in range(748, 760, 2)]
-    assert found[6:] == [(2024, mean, 71.43, 8, 7) for mean in range(762, 774, 2)]
+    figures = ("alunos_recebidos", "alunos_presentes", "taxa_alfabetizacao_amostra", "media_proficiencia")
+    assert values(sample.gold.read(MONITOR), "ano", "id_municipio", *figures) == [
+        (2024, AGUADA, 4, 3, 66.67, 747.67),
+        (2025, AGUADA, 2, 2, 100, 775),
+        (2025, BREJO, 5, 4, 25, 709.5),
+        (2025, CEDRO, 1, 0, None, None),
+    ]
+
+
+def test_the_indicator_shuffles_no_key_again_that_was_just_deduplicated(spark, data_root, nothing_is_small):
+    plan = plan_of(GoldView(SilverView(Dataset(spark, str(data_root / "sf0.001")))).read(INDICATOR))
+    assert plan.count(") Exchange") == 5
 
 
 def test_no_product_names_a_student_or_a_school(sample):
@@ -70,9 +100,18 @@ def test_no_product_names_a_student_or_a_school(sample):
 
 
 def test_an_export_replaces_the_earlier_one_with_self_contained_snappy_files(sample):
-    assert build.export_indicator(sample) == build.export_indicator(sample) == 12
+    assert build.export_indicator(sample, sample.gold) == 7
+
+    def stop_before_the_second_rename(spark, source, target):
+        if target.endswith("latest"):
+            raise Stopped
+        move(spark, source, target)
+
+    with patch("cartilha.sources.storage.move", stop_before_the_second_rename), pytest.raises(Stopped):
+        build.export_indicator(sample, sample.gold)
+    assert build.export_table(sample).read().count() == build.export_indicator(sample, sample.gold) == 7
     files = [pq.read_metadata(file) for file in data_files(build.export_table(sample).path)]
-    assert sum(file.num_rows for file in files) == 12
+    assert sum(file.num_rows for file in files) == 7
     assert {file.row_group(0).column(0).compression for file in files} == {"SNAPPY"}
     assert all(file.schema.names == build.read_product(sample, INDICATOR).columns for file in files)
 
@@ -83,7 +122,7 @@ def test_a_preview_in_several_files_is_one_ordered_list(spark, sample):
     files = sorted(data_files(sample.path(build.PREVIEW)))
     lines = [line for file in files for line in csv.DictReader(Path(file).read_text().splitlines())]
     written = [(int(line["ano"]), line["sigla_uf"], line["nome_municipio"]) for line in lines]
-    assert len(files) > 1 and len(written) == 12 and written == sorted(written)
+    assert len(files) > 1 and len(written) == 7 and written == sorted(written)
     numbered = values(build.read_preview(sample), "line_no", *build.PREVIEW_ORDER)
     assert numbered == [(place, *line) for place, line in enumerate(written, start=1)]
 
@@ -93,7 +132,7 @@ def test_a_refresh_ends_as_a_rebuild_would(spark, lake, tmp_path, stopped):
     students = [row(id_aluno="moves", rede=None), row(id_aluno="stays"), row(id_aluno="other"), row(ano=2024)]
     rebuild_silver(lake, Dataset(spark, write_tables(tmp_path / "bronze", alunos=students)), PRODUCTS[MONITOR].inputs)
     build.write_product(lake, lake.silver, MONITOR)
-    other_year = data_files(lake.path(f"gold/{MONITOR}/ano=2024"))
+    stored_files = data_files(build.gold_table(lake, MONITOR).path)
     events = [
         event("1", id_aluno="moves", rede="Estadual"),
         event("2", id_aluno="stays", presenca="nao"),
@@ -110,4 +149,4 @@ def test_a_refresh_ends_as_a_rebuild_would(spark, lake, tmp_path, stopped):
         assert changes == [(None, "delete", 0, 0), ("Estadual", "insert", 1, 1), ("Municipal", "update", 2, 1)]
     assert refresh_monitor(lake, versions).isEmpty()
     assert_same_rows(build.read_product(lake, MONITOR), GoldView(lake.silver).read(MONITOR))
-    assert data_files(lake.path(f"gold/{MONITOR}/ano=2024")) == other_year
+    assert data_files(build.gold_table(lake, MONITOR).path) == stored_files

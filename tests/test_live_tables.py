@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 
 from cartilha.operators.frames import literal_frame
 from cartilha.schema import EVENTS, INBOX
+from cartilha.silver.build import silver_table, stamped
 from cartilha.silver.tables import DIMENSION, SilverView, current_students, snapshot_versions
 from cartilha.sources.dataset import Dataset
+from cartilha.sources.lake import Lake
 from cartilha.streaming import health, students, traffic
 from cartilha.streaming.changelog import ChangeLog
 from cartilha.streaming.strict import StrictConsumer
 from tests.support.awkward import with_awkward_rows
 from tests.support.rows import add_file, at, event, frame, message, write_tables
-from tests.support.spark import stopping_at, values
+from tests.support.spark import rows_read, stopping_at, values
 from tests.support.sql import assert_same_rows, defined
 
 
@@ -28,8 +30,10 @@ def _follow_verdicts(lake, messages):
 
 
 def _follow_students(lake, events, snapshots):
-    stored = students.follow_students(lake, events, current_students(snapshot_versions(snapshots)))
-    return stored.where("deliveries > 0")
+    silver = silver_table(lake, "alunos")
+    if not lake.silver.exists():
+        silver.replace(stamped(current_students(snapshot_versions(snapshots))))
+    return students.follow_students(lake, events, silver).where("deliveries > 0")
 
 
 # The definition of each live table, its job, its stream and the tables that stand still.
@@ -90,6 +94,34 @@ def test_an_earlier_delivery_that_comes_later_empties_the_events_former_group(sp
     assert_same_rows(job(lake, bronze.stream(EVENTS), *inputs), defined(bronze.folder, name))
 
 
+def test_the_monitor_takes_back_what_a_corrected_student_had_contributed(spark, lake, tmp_path):
+    first = [event("stays", id_aluno="0"), event("latest", id_aluno="1", event_ts=at(hours=3))]
+    first += [event("wild", id_aluno="2", rede="A", proficiencia=1e300), event("alone", id_aluno="3", rede=None)]
+    bronze = Dataset(spark, write_tables(tmp_path / "tables", alunos_stream=first))
+    dimension = SilverView(bronze).read(DIMENSION)
+    students.follow_monitor(lake, bronze.stream(EVENTS), dimension)
+    add_file(bronze.folder, EVENTS, [event("new", id_aluno=str(n), rede="A", _ingested_at=at(days=1)) for n in (1, 2, 3)])
+    monitor = students.follow_monitor(lake, bronze.stream(EVENTS), dimension)
+    assert_same_rows(monitor, defined(bronze.folder, "stream_live_monitor"))
+
+
+@pytest.mark.parametrize("name", ["stream_to_silver_upsert", "stream_live_monitor"])
+def test_the_rows_read_for_a_micro_batch_stay_level_when_the_table_grows_tenfold(spark, tmp_path, name):
+    def cost(stored):
+        known = [event(str(n), id_aluno=f"{n:05d}") for n in range(stored)]
+        bronze = Dataset(spark, write_tables(tmp_path / str(stored), alunos_stream=known))
+        lake, (job, _, table) = Lake(spark, f"{bronze.folder}/lake"), JOBS[name]
+        still = (bronze if table == "alunos" else SilverView(bronze)).read(table)
+        job(lake, bronze.stream(EVENTS), still)
+        newcomers = [event("new", id_aluno=f"{each['id_aluno']}-new") for each in known[:: stored // 300]]
+        add_file(bronze.folder, EVENTS, [*newcomers, *known[:: stored // 2]])
+        with rows_read(spark) as counts:
+            job(lake, bronze.stream(EVENTS), still)
+        return sum(counts)
+
+    assert cost(30_000) < 1.5 * cost(3_000)
+
+
 def test_latency_percentiles_hold_their_rank_across_restarts(spark, lake, tmp_path):
     chance = random.Random(4)
     made = [at(seconds=-chance.expovariate(0.01)) for _ in range(3_000)]

@@ -45,6 +45,11 @@ def test_a_small_lookup_leaves_the_facts_in_place(facts, names):
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
+def test_salt_splits_a_hot_key_that_lies_in_one_partition(facts):
+    salted = HotKeys(facts, ["key"]).split(facts.coalesce(1))
+    assert max(values(salted.groupBy("key", SALT).count(), "count")) <= 4_000 / 8
+
+
 def test_salt_cuts_a_hot_key_down_to_a_fair_share(facts):
     hot = HotKeys(facts, ["key"])
     assert values(facts.where(hot.is_hot()).select("key").distinct(), "key") == [0]
@@ -59,7 +64,7 @@ def test_a_restriction_matches_nulls_and_reaches_the_scan(spark, tmp_path, hours
     stored = spark.read.parquet(str(tmp_path / "rows"))
     wanted = [(key, seen, None) for key, seen, _ in rows if key != 2 and seen.hour % 2 == (key == 1)]
     keys = literal_frame(spark, wanted * 2, stored.schema)
-    found = restrict(stored, keys)
+    found = restrict(stored, keys, most_listed=200)
     assert values(found, *stored.columns) == wanted
     assert pushed in plan_of(found)
     assert values(restrict(stored, keys.select("key")), "key") == [key for key, *_ in rows if key != 2]

@@ -19,7 +19,7 @@ from cartilha.sources.dataset import Dataset
 from cartilha.sources.lake import Lake
 from cartilha.sources.storage import materialize
 from tests.support.rows import at, row, write_tables
-from tests.support.sample import sample_tables
+from tests.support.sample import AGUADA, sample_tables
 from tests.support.spark import values
 
 
@@ -79,11 +79,11 @@ DEFECTS = {
         },
     ),
     "missing municipality": (
-        {"dim_municipio": lambda rows: rows[1:]},
+        {"dim_municipio": lambda rows: [each for each in rows if each["id_municipio"] != AGUADA]},
         {
             ("municipality_fk", "municipio"): 2,
             ("municipality_fk", "meta_municipio"): 2,
-            ("municipality_fk", "alunos"): 16,
+            ("municipality_fk", "alunos"): 6,
         },
     ),
 }
@@ -131,12 +131,12 @@ def test_gold_is_released_on_warnings_and_held_back_on_failure(built):
 
     indicator = gold_table(built, INDICATOR)
     indicator.replace(materialize(indicator.read().withColumn("sigla_uf", F.lit(None).cast("string"))))
-    with pytest.raises(gate.QualityFailure, match=r"enrichment_complete on indicador_municipio \(12 rows\)"):
+    with pytest.raises(gate.QualityFailure, match=r"enrichment_complete on indicador_municipio \(7 rows\)"):
         gate.enforce_gate(built, "failed")
     report = built.latest_evidence("quality")
     assert (report["run_id"], report["status"], report["score_pct"]) == ("failed", "FAIL", 97.14)
     assert len(report["results"]) == 35
-    assert set(values(gate.released_gold(built).read(INDICATOR), "sigla_uf")) == {"AC", "PR", "SP"}
+    assert set(values(gate.released_gold(built).read(INDICATOR), "sigla_uf")) == {"SE", "TO"}
 
 
 def test_daily_results_replace_their_own_day_only(built):

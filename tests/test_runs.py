@@ -9,26 +9,20 @@ from unittest.mock import patch
 import pytest
 
 from cartilha import cli
+from cartilha.analytics.queries import status_scoreboard
 from cartilha.bronze.store import Bronze
-from cartilha.layers import create_views
+from cartilha.gold.build import export_table
+from cartilha.gold.products import INDICATOR, MONITOR
+from cartilha.layers import create_views, open_candidate_gold, open_gold
 from cartilha.plans.daily_run import DailyCycle
 from cartilha.quality.gate import released_gold
 from cartilha.schema import EVENTS, RATE
 from cartilha.sources.dataset import Dataset
 from cartilha.sources.lake import Lake
-from tests.support.rows import at, payload, write_tables
-from tests.support.sample import sample_tables, write_drop
+from tests.support.rows import at, payload, row, write_tables
+from tests.support.sample import AGUADA, BREJO, DUNAS, GOLD, LOADED, SILVER, sample_tables, write_drop
 from tests.support.spark import stopping_at, values
-
-LOADED = {"uf": 6, "municipio": 12, "meta_brasil": 2, "meta_uf": 6, "meta_municipio": 12, "alunos": 96}
-SILVER = LOADED | {"dim_municipio": 6}
-GOLD = {
-    "indicador_municipio": 12,
-    "meta_resultado_municipio": 42,
-    "evolucao_municipio": 12,
-    "resumo_uf": 6,
-    "monitoramento_stream": 12,
-}
+from tests.support.sql import assert_same_rows
 
 
 @pytest.fixture
@@ -46,23 +40,45 @@ def command(spark, capsys):
 
 def test_a_stopped_run_resumes_to_the_counts_of_the_sample(command, lake, tmp_path):
     drop, inbox = write_drop(tmp_path / "drop"), tmp_path / "inbox"
-    assert command("publish", "--students", f"{drop}/alunos.csv", "--inbox", inbox, "--events", 24) == {"published": 24}
+    assert command("publish", "--students", f"{drop}/alunos.csv", "--inbox", inbox, "--events", 9) == {"published": 9}
     run = ("run-all", "--lake", lake.root, "--drop", drop, "--inbox", inbox, "--run-id", "demo")
     for step in ("bronze.ingest._ledger_entries", "streaming.consumer.Consumer.set_aside", "gold.build.write_preview"):
         with stopping_at(f"cartilha.{step}"):
             command(*run)
     manifest = command(*run)
     assert (manifest["status"], manifest["score_pct"], manifest["checks"]) == ("PASS", 100.0, 35)
-    assert list(manifest["row_counts"].values()) == [LOADED, {"alunos_stream": 24}, SILVER, GOLD]
+    assert list(manifest["row_counts"].values()) == [LOADED, {"alunos_stream": 9}, SILVER, GOLD]
     assert min(manifest["storage_bytes"].values()) > 0 and min(manifest["seconds"].values()) > 0
     assert lake.latest_evidence("run") == lake.read_json("evidence/run_demo.json") == manifest
-    assert released_gold(lake).read("monitoramento_stream").dropna(subset="ultimo_evento").count() == 3
+    assert manifest["source"] == drop and manifest["total_seconds"] == pytest.approx(sum(manifest["seconds"].values()))
+    with_events = released_gold(lake).read("monitoramento_stream").dropna(subset="ultimo_evento")
+    assert set(values(with_events, "ano", "id_municipio")) == set(values(Bronze(lake).read(EVENTS), "ano", "id_municipio"))
 
 
 def test_a_failed_run_leaves_its_manifest_and_releases_nothing(command, lake, tmp_path):
     drop = write_drop(tmp_path / "drop", uf=[each | {RATE: "101"} for each in sample_tables()["uf"]])
-    assert "taxa_range on uf (6 rows)" in command("run-all", "--lake", lake.root, "--drop", drop)
+    assert "taxa_range on uf (4 rows)" in command("run-all", "--lake", lake.root, "--drop", drop)
     assert (lake.latest_evidence("run")["status"], released_gold(lake)) == ("FAIL", None)
+    assert "not been released" in command("export", "--lake", lake.root)
+
+
+def test_readers_keep_the_last_release_until_the_offending_rows_are_quarantined(spark, command, lake, tmp_path):
+    def top_rates():
+        command("export", "--lake", lake.root)
+        create_views(spark, lake.root)
+        served = open_gold(spark, lake.root).read(INDICATOR), spark.table(f"gold_{INDICATOR}"), export_table(lake).read()
+        return {values(rows, RATE)[-1] for rows in served}
+
+    assert command("run-all", "--lake", lake.root, "--drop", write_drop(tmp_path / "good"))["status"] == "PASS"
+    scoreboard = status_scoreboard(spark, lake.root).toArrow()
+    revised = [row(id_municipio=BREJO, **{RATE: "999"}), row(id_municipio=DUNAS, **{RATE: "85"})]
+    assert "taxa_range" in command("run-all", "--lake", lake.root, "--drop", write_drop(tmp_path / "bad", municipio=revised))
+    assert top_rates() == {81} and values(open_candidate_gold(spark, lake.root).read(INDICATOR), RATE)[-1] == 999
+    assert_same_rows(status_scoreboard(spark, lake.root), scoreboard)
+    assert not set(command("unread", "--lake", lake.root)) & set(released_gold(lake).folders())
+
+    manifest = command("quarantine", "--lake", lake.root)
+    assert (manifest["status"], sum(manifest["row_counts"]["quarantine"].values()), top_rates()) == ("PASS", 1, {85})
 
 
 def test_the_batch_stages_as_single_commands(spark, command, lake, tmp_path):
@@ -70,18 +86,18 @@ def test_the_batch_stages_as_single_commands(spark, command, lake, tmp_path):
     directory = Path(write_drop(tmp_path / "sample"), "municipios_referencia.csv")
     in_lake = ("--lake", lake.root)
     assert "has not been loaded" in command("silver", *in_lake)
-    assert command("extract", "--tables", tables, "--drop", drop) == LOADED
-    assert command("directory", *in_lake, "--file", directory) == {"municipalities": 6}
+    assert command("extract", "--tables", tables, "--drop", drop, "--last-year", 2025) == LOADED
+    assert command("directory", *in_lake, "--file", directory) == {"municipalities": 4}
     assert command("ingest", *in_lake, "--drop", drop) == LOADED
     assert "holds loaded drops" in command("daily", *in_lake, "--tables", tables)
     assert command("silver", *in_lake) == SILVER
     assert command("gold", *in_lake) == GOLD
     assert command("quality", *in_lake, "--check-targets")["passed"] == 38
-    assert command("export", *in_lake) == {"exported": 12}
+    assert command("export", *in_lake) == {"exported": 7}
     assert command("backfill", *in_lake) == {"days": 1}
-    assert command("query", "status_scoreboard", "--tables", lake.root, "--output", tmp_path / "board") == {"rows": 6}
+    assert command("query", "status_scoreboard", "--tables", lake.root, "--output", tmp_path / "board") == {"rows": 4}
     assert len(create_views(spark, lake.root)) == 20
-    assert spark.sql("SELECT count(_processed_at) FROM silver_alunos").first()[0] == 96
+    assert spark.sql("SELECT count(_processed_at) FROM silver_alunos").first()[0] == 12
 
 
 def test_the_life_of_events_as_single_commands(command, lake, tmp_path):
@@ -90,7 +106,7 @@ def test_the_life_of_events_as_single_commands(command, lake, tmp_path):
     assert (command("silver", *in_lake, "--history", history), command("gold", *in_lake)) == (SILVER, GOLD)
     assert command("consume", *in_lake, "--inbox", inbox) == {"landed": 0}
 
-    (inbox / "first.jsonl").write_text(payload("e1", id_municipio="1200401", extra=1))
+    (inbox / "first.jsonl").write_text(payload("e1", id_municipio=AGUADA, extra=1))
     assert command("consume", *in_lake, "--inbox", inbox) == {"landed": 0}
     assert command("replay", *in_lake) == {"recovered": 1}
     assert command("follow", "monitor", *in_lake) == {"rows": 1}
@@ -100,9 +116,17 @@ def test_the_life_of_events_as_single_commands(command, lake, tmp_path):
     assert command("follow", "monitor", *in_lake) == {"rows": 2}
     assert command("refresh", *in_lake, "--since", "2020-01-01") == {"insert": 1}
 
-    assert len(command("expire", *in_lake, "--today", "2030-01-01")) == 1
-    assert values(Bronze(lake).read(EVENTS), "event_id") == ["e2"]
-    assert command("roll-back", *in_lake, "--before", at(seconds=1).isoformat()) == {"alunos": 96}
+    (inbox / "third.jsonl").write_text(payload("e3", id_aluno="third", event_date="2029-06-01"))
+    assert command("consume", *in_lake, "--inbox", inbox) == {"landed": 1}
+    assert command("compact", *in_lake) == {"merged": 1}
+    assert (command("follow", "students", *in_lake), command("gold", *in_lake)[MONITOR]) == ({"rows": 15}, 5)
+    assert sum(values(lake.gold.read(MONITOR), "alunos_recebidos")) == 15
+
+    removable = command("expire", *in_lake, "--today", "2030-01-01")
+    assert len([folder for folder in removable if folder.endswith("event_date=2026-03-01")]) == 1
+    assert values(Bronze(lake).read(EVENTS), "event_id") == ["e2", "e3"]
+    assert sum(values(lake.gold.read(MONITOR), "alunos_recebidos")) == 14
+    assert command("roll-back", *in_lake, "--before", at(seconds=1).isoformat()) == {"alunos": 12}
 
 
 def test_the_daily_cycle_resumes_and_can_be_repeated(spark, tmp_path):
@@ -114,7 +138,7 @@ def test_the_daily_cycle_resumes_and_can_be_repeated(spark, tmp_path):
     with patch("cartilha.plans.daily_run.snapshot_daily") as bronze_stage:
         counts = DailyCycle(lake, source, at(hours=1)).run()
     bronze_stage.assert_not_called()
-    assert list(counts.values())[:4] == [LOADED, SILVER, GOLD, {"indicador_municipio": 12}]
+    assert list(counts.values())[:4] == [LOADED, SILVER, GOLD, {"indicador_municipio": 7}]
     assert list(counts["quality"].values()) == [0] * 7
 
     cycle = DailyCycle(lake, source, at(hours=2))

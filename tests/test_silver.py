@@ -1,14 +1,17 @@
 from __future__ import annotations
 
 import random
+import re
 from itertools import pairwise
 
+import pyarrow.parquet as pq
 import pytest
 
+from cartilha.bronze.daily import DailyBronze, apply_loads
 from cartilha.layers import open_silver
 from cartilha.schema import EVENTS
 from cartilha.silver.build import PROCESSED_AT, file_spans, rebuild_silver, silver_table, stamped
-from cartilha.silver.history import students_as_of, version_history
+from cartilha.silver.history import snapshot_changes, students_as_of, version_history
 from cartilha.silver.tables import (
     SILVER_TABLES,
     current_students,
@@ -20,7 +23,7 @@ from cartilha.silver.tables import (
 from cartilha.silver.upsert import Merge, merge_students
 from cartilha.sources.dataset import Dataset
 from tests.support.rows import add_file, at, event, frame, row, write_tables
-from tests.support.sample import sample_tables
+from tests.support.sample import SILVER, sample_tables
 from tests.support.spark import data_files, plan_of, settings, stopping_at, values
 from tests.support.sql import assert_same_rows, defined
 
@@ -67,7 +70,7 @@ def test_a_rebuild_needs_the_directory_but_no_events_and_keeps_nothing(spark, la
     assert not data_files(lake.root)
 
     add_file(bronze.folder, *directory)
-    assert list(rebuild_silver(lake, bronze).values()) == [6, 12, 2, 6, 12, 96, 6]
+    assert rebuild_silver(lake, bronze) == SILVER
     assert None not in values(lake.silver.read("uf"), PROCESSED_AT)
     assert set(rebuild_silver(lake, Dataset(spark, write_tables(tmp_path / "empty"))).values()) == {0}
     assert all(lake.silver.read(name).isEmpty() for name in SILVER_TABLES)
@@ -79,13 +82,25 @@ def test_a_merge_equals_a_rebuild_also_when_stopped_or_repeated(spark, lake):
     new = [each | {"_run_id": "run-2", "caderno": "new"} for each in [*stored[1:], row(id_aluno="inserted")]]
     table = silver_table(lake, "alunos")
     table.replace(stamped(current_students(_versions(spark, stored))))
-    untouched_year = data_files(f"{table.path}/ano=2024")
+    stored_files = data_files(table.path)
 
-    with stopping_at("cartilha.sources.table.Table.replace_partitions"):
+    with stopping_at("cartilha.sources.layer.Layer.publish"):
         merge_students(table, _versions(spark, new))
+    assert values(merge_students(table, _versions(spark, new)), "action") == ["insert", "keep", "update", "update"]
     assert set(values(merge_students(table, _versions(spark, new)), "action")) == {"keep"}
     assert_same_rows(table.read().drop(PROCESSED_AT), current_students(_versions(spark, stored + new)))
-    assert data_files(f"{table.path}/ano=2024") == untouched_year
+    assert data_files(table.path) == stored_files
+    assert sum(pq.read_metadata(file).num_rows for file in data_files(lake.root) - stored_files) == 3
+
+
+def test_a_snapshot_diff_scans_only_the_compared_days(spark, lake, tmp_path):
+    loads = [row(caderno=str(day), _ingested_at=at(days=day)) for day in range(3)]
+    history = Dataset(spark, write_tables(tmp_path / "tables", alunos=loads)).read("alunos")
+    apply_loads(lake, "alunos", history)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        for snapshots, pushed in ((history, "PushedFilters.*_ingested_at,2026-03-02"), (DailyBronze(lake).read("alunos"), "PartitionFilters.*2026-03-02")):
+            changes = snapshot_changes(snapshots)
+            assert re.search(pushed, plan_of(changes)) and values(changes, "changed_fields") == ["caderno"]
 
 
 def test_a_small_merge_does_not_shuffle_the_stored_students(spark, lake):

@@ -1,7 +1,6 @@
 from __future__ import annotations
 
-from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,10 +8,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from cartilha.operators.frames import literal_frame
-from cartilha.session import together, tune
+from cartilha.session import shuffle_partitions, size_shuffles, together, tune
 from cartilha.sources import storage
 from cartilha.sources.csv_files import read_csv, write_csv
 from cartilha.sources.lake import Lake, checked_run_id
+from cartilha.sources.layer import ServedTable
 from tests.support.awkward import TEXTS
 from tests.support.spark import data_files, settings, stopping_at, values
 
@@ -46,21 +46,44 @@ def test_an_interrupted_build_is_not_mistaken_for_an_empty_table(spark, table):
         table.read()
 
 
-def test_a_rewrite_touches_only_its_partitions_and_leaves_no_staging(lake, table):
-    other_year = data_files(f"{table.path}/ano=2024")
-    table.rewrite_partitions(table.read().where("ano = 2025").withColumn("name", F.upper("name")))
-    assert values(table.read(), "name") == ["C", "a", "b"]
-    assert data_files(f"{table.path}/ano=2024") == other_year
-    assert [path.name for path in Path(lake.root).iterdir()] == ["things"]
+@pytest.fixture
+def served(lake, rows):
+    table = ServedTable(lake.silver, "things", ("ano",), key=("ano",))
+    assert table.replace(rows) == 3
+    return table
 
 
-def test_an_interrupted_rewrite_is_completed_from_its_staged_rows(table):
-    with stopping_at("cartilha.sources.table.Table.replace_partitions"):
-        table.rewrite_partitions(table.read().withColumn("name", F.upper("name")))
-    with pytest.raises(RuntimeError, match="interrupted"):
-        table.read()
-    table.recover()
-    assert values(table.read(), "name") == ["A", "B", "C"]
+def test_a_served_table_keeps_its_old_rows_for_open_readers_and_after_a_stop(lake, served):
+    opened, shouted = served.read(), served.read().withColumn("name", F.upper("name"))
+    with stopping_at("cartilha.sources.layer.Layer.publish"):
+        served.replace(shouted)
+    with pytest.raises(PySparkException):
+        served.replace(opened.withColumn("name", F.raise_error(F.lit("stop")).cast("string")))
+    assert values(served.read(), "ano", "name") == ROWS
+    served.replace(shouted)
+    assert (values(served.read(), "name"), values(opened, "name")) == (["A", "B", "C"], ["a", "b", "c"])
+    assert len(lake.silver.superseded_folders()) == 3
+
+
+def test_a_patch_writes_only_its_own_keys_and_a_stopped_one_changes_nothing(spark, served):
+    files, changed = data_files(served.path), literal_frame(spark, [(None, "z")], "ano int, name string")
+    with stopping_at("cartilha.sources.layer.Layer.publish"):
+        served.patch(changed.fillna(2024))
+    served.patch(changed, retired=literal_frame(spark, [(2025,)], "ano int"))
+    assert values(served.read(), "ano", "name") == [(None, "z"), (2024, "b")]
+    assert data_files(served.path) == files
+
+
+@pytest.mark.parametrize("size", [3, 30_000])
+def test_many_patches_are_merged_with_each_other_or_into_a_small_table(spark, lake, size):
+    table = ServedTable(lake.silver, "things", key=("id",), rank=("age",))
+    table.replace(spark.range(size, numPartitions=1).selectExpr("id", "1 AS age", "xxhash64(id) AS filling"))
+    first = table.path
+    with patch("cartilha.sources.layer._MOST_PATCHES", 2):
+        for key, age in ((0, 5), (0, 3), (1, 0), (2, 2)):
+            table.patch(literal_frame(spark, [(key, age, 0)], "id long, age int, filling long"))
+    assert values(table.read().where("id < 3"), "id", "age") == [(0, 5), (1, 1), (2, 2)]
+    assert (table.path == first, len(lake.silver.version("things").patches)) == ((True, 2) if size > 3 else (False, 1))
 
 
 def test_csv_gives_every_text_back(spark, tmp_path):
@@ -111,6 +134,13 @@ def test_a_cluster_gets_partitions_for_its_cores_and_no_single_machine_settings(
     assert chosen["spark.sql.shuffle.partitions"] == "16000" and "spark.sql.files.openCostInBytes" not in chosen
 
 
+def test_shuffles_start_with_as_many_partitions_as_a_large_input_needs(spark):
+    session = spark.newSession()
+    for input_bytes, partitions in ((2**20, 8), (2**45, 2**17), (2**40, 2**17)):
+        size_shuffles(session, input_bytes)
+        assert shuffle_partitions(session) == partitions
+
+
 def test_a_failure_among_concurrent_actions_waits_for_the_others(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):
