@@ -53,7 +53,8 @@ def compact_events(table: EventTable, rows_per_file: int = ROWS_PER_FILE) -> int
     for folder in table.unexpired(list(sizes)):
         days[_day_and_year(folder)].append(folder)
     rows = {day: sum(sizes[folder][1] for folder in folders) for day, folders in days.items()}
-    crowded = [day for day in days if sum(sizes[folder][0] for folder in days[day]) > math.ceil(rows[day] / rows_per_file)]
+    files = {day: sum(sizes[folder][0] for folder in folders) for day, folders in days.items()}
+    crowded = [day for day in days if files[day] > math.ceil(rows[day] / rows_per_file)]
     replaced, commit = [folder for day in crowded for folder in days[day]], f"{COMPACTED}{uuid.uuid4().hex}"
     if crowded:
         large = [day for day in crowded if rows[day] > 10 * rows_per_file]

@@ -32,7 +32,8 @@ def daily_table(lake: Lake, name: str) -> Table:
     schema = raw_schema(table.taken_names)
     for column in sorted({column for columns in extra_columns(lake, name).values() for column in columns}):
         schema.add(column, "string")
-    return lake.table(f"{_FOLDER}/{name}", schema=schema, split_by=("ingest_date",), cluster_by=("ano", *table.clustering))
+    layout = {"split_by": ("ingest_date",), "cluster_by": ("ano", *table.clustering)}
+    return lake.table(f"{_FOLDER}/{name}", schema=schema, **layout)
 
 
 def apply_loads(lake: Lake, name: str, loads: DataFrame) -> None:
@@ -88,7 +89,8 @@ def column_fill(lake: Lake, name: str) -> DataFrame:
         )
         for column in columns
     ]
-    return table.read().groupBy("ingest_date").agg(F.array(*figures).alias("all")).select("ingest_date", F.inline("all"))
+    days = table.read().groupBy("ingest_date").agg(F.array(*figures).alias("figures"))
+    return days.select("ingest_date", F.inline("figures"))
 
 
 @dataclass(frozen=True)

@@ -64,7 +64,8 @@ class Drops:
         An unsafe run id, a missing file or a missing column raises at once. Lines are not counted ahead of a load.
         """
         labels = {"run_id": F.lit(checked_run_id(run_id)), "file_name": F.col("source")}
-        files = read_records(spark, {file_name(table): _find_file(spark, folder, table) for table in SNAPSHOTS.values()})
+        paths = {file_name(table): _find_file(spark, folder, table) for table in SNAPSHOTS.values()}
+        files = read_records(spark, paths)
         require_headers(files.headers, {file_name(table): table.fields for table in SNAPSHOTS.values()})
         records = files.lines.withColumns(labels | {"delivered_at": F.lit(delivered_at or datetime.now(UTC))})
         layouts = files.headers.withColumns(labels).select(*_LAYOUT, F.lit(0).cast("long").alias("lines")).distinct()
@@ -131,7 +132,8 @@ class DropReader:
         """Like ``rows``, with the other columns as a map by lower-cased name. The first of each free name counts."""
 
         def is_free(entry: Column, place: Column) -> Column:
-            return ~entry["_names"].isin("", *table.taken_names) & (F.array_position("_names", entry["_names"]) == place + 1)
+            name = entry["_names"]
+            return ~name.isin("", *table.taken_names) & (F.array_position("_names", name) == place + 1)
 
         split = computed_once(self._split(), _names=F.transform(header_names(), lambda name: F.lower(name)))
         others = F.map_from_entries(F.filter(F.arrays_zip("_names", "_cells"), is_free))

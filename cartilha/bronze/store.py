@@ -110,7 +110,8 @@ class EventTable(Table):
         """The folders whose rows a compaction has copied. Live tables that are behind still read them."""
         layout = self.layout()
         merged = (f"commit={COMPACTED}", *(f"{commit}/" for commit in layout["absorbs"]))
-        found = {"/".join(path.split("/")[-3:]): path for path in storage.matching(self.spark, f"{self.path}/*=*/*=*/*=*")}
+        innermost = storage.matching(self.spark, f"{self.path}/*=*/*=*/*=*")
+        found = {"/".join(path.split("/")[-3:]): path for path in innermost}
         return [found[name] for name in sorted(found.keys() - set(layout["folders"])) if name.startswith(merged)]
 
 

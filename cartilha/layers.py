@@ -69,8 +69,11 @@ def served_tables(lake: Lake) -> DataFrame:
         "gold": {name: marks(gold.read(name)) for name in PRODUCTS},
         "export": {INDICATOR: marks(export_table(lake).read())},
     }
-    listed = literal_frame(lake.spark, [(layer, name) for layer in layers for name in layers[layer]], "layer string, table_name string")
+    names = [(layer, name) for layer in layers for name in layers[layer]]
+    listed = literal_frame(lake.spark, names, "layer string, table_name string")
     marked = stacked({layer: stacked(tables) for layer, tables in layers.items()}, "layer")
     return marked.unionByName(listed, allowMissingColumns=True).groupBy(*listed.columns).agg(
-        F.count("counted").alias("row_count"), F.max("year").alias("last_year"), F.max("arrival").alias("last_ingested_at")
+        F.count("counted").alias("row_count"),
+        F.max("year").alias("last_year"),
+        F.max("arrival").alias("last_ingested_at"),
     )

@@ -42,9 +42,10 @@ def unread_folders(lake: Lake) -> list[str]:
     """What has expired or been superseded, for the lake's owner to remove while no job runs and no live table lags."""
     events, release = event_table(lake), released_gold(lake)
     dated = (events, dead_letter_table(lake), altered_message_table(lake))
+    versioned = (events, lake.silver, lake.gold, quarantined_rows(lake))
     folders = {
         *(folder for table in dated for folder in folders_up_to(table, last_expired(lake))),
-        *(folder for kept in (events, lake.silver, lake.gold, quarantined_rows(lake)) for folder in kept.superseded_folders()),
+        *(folder for kept in versioned for folder in kept.superseded_folders()),
         *superseded_editions(lake),
         *superseded_exports(lake),
     }

@@ -87,13 +87,16 @@ def _event_census(lake: Lake) -> DataFrame:
         "silver_alunos": lake.silver.read(STUDENTS.name),
         f"gold_{MONITOR}": lake.gold.read(MONITOR),
     }
-    timed = {name: rows.withColumnRenamed("ultimo_evento", "event_ts")[["ano", "event_ts"]] for name, rows in tables.items()}
+    timed = {
+        name: rows.withColumnRenamed("ultimo_evento", "event_ts").select("ano", "event_ts")
+        for name, rows in tables.items()
+    }
     years = stacked(timed).groupBy("table_name", "ano")
     return materialize(years.agg(F.count("*").alias("rows"), F.min("event_ts").alias("oldest")))
 
 
 def lake_event_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store everything that is built from events, expire old days as of the latest arrival, and count before and after."""
+    """Store all that is built from events, expire old days as of the latest arrival, and count before and after."""
     scratch, inbox = Lake.scratch(spark, data_dir), Lake.scratch(spark, data_dir)
     lake, events = replace(scratch, history=replace(scratch.history, without=(EVENTS,))), scratch.history.read(EVENTS)
 

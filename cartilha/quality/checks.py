@@ -154,7 +154,7 @@ def _tallies(checks: Sequence[Check], read: Reader) -> Iterator[DataFrame]:
         return key_counts(union_all(starmap(keys, of_kind(kind).items())), ["position", *names])
 
     for table in dict.fromkeys(check.table for check in of_kind(Column).values()):
-        offended = (F.when(check.counts, position) for position, check in of_kind(Column).items() if check.table == table)
+        offended = (F.when(check.counts, place) for place, check in of_kind(Column).items() if check.table == table)
         yield read(table).select(F.explode(F.array(*offended)).alias("position"), F.lit(1).alias("rows")).dropna()
     if widest := max((len(check.counts.key) for check in of_kind(Surplus).values()), default=0):
         sizes = counted(Surplus, lambda check: check.counts.key, [f"key_{place}" for place in range(widest)])

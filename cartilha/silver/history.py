@@ -40,7 +40,8 @@ def _compared_days(snapshots: DataFrame, day: Column) -> list[Row]:
     recency = F.row_number().over(Window.partitionBy("ano").orderBy(F.desc("day")))
     latest = snapshots.select("ano", day.alias("day")).distinct().withColumn("recency", recency).where("recency <= 2")
     days = latest.groupBy("ano").agg(F.min("day").alias("old_date"), F.max("day").alias("new_date"))
-    return days.where("old_date < new_date").groupBy("old_date", "new_date").agg(F.collect_list("ano").alias("years")).collect()
+    pairs = days.where("old_date < new_date").groupBy("old_date", "new_date")
+    return pairs.agg(F.collect_list("ano").alias("years")).collect()
 
 
 def snapshot_changes(snapshots: DataFrame) -> DataFrame:
@@ -56,7 +57,8 @@ def snapshot_changes(snapshots: DataFrame) -> DataFrame:
         return F.col("ingest_date") == day if by_folder else within
 
     wanted, compared = F.lit(False), F.lit(None).cast("struct<old_date: date, new_date: date>")
-    for old_date, new_date, years in _compared_days(snapshots, F.col("ingest_date") if by_folder else utc_date("_ingested_at")):
+    arrival_day = F.col("ingest_date") if by_folder else utc_date("_ingested_at")
+    for old_date, new_date, years in _compared_days(snapshots, arrival_day):
         wanted |= F.col("ano").isin(years) & (arrived_on(old_date) | arrived_on(new_date))
         days = record(old_date=F.lit(old_date), new_date=F.lit(new_date))
         compared = F.when(F.col("ano").isin(years), days).otherwise(compared)

@@ -50,7 +50,7 @@ def require_columns(source: str, present: Sequence[str], required: Sequence[str]
 
 
 class Records(NamedTuple):
-    """Per record its ``source``, ``header_line`` and ``data_line``; and per file, even one without records, the first two."""
+    """Per record its ``source``, ``header_line`` and ``data_line``; and per file, even a bare one, the first two."""
 
     lines: DataFrame
     headers: DataFrame
@@ -73,12 +73,14 @@ def _sound_spans(lines: DataFrame, unbalanced: DataFrame) -> DataFrame:
     text = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"], "\n")
     parts = lookup(lines, spans, ["file", "line_no"], "inner").groupBy("source", "header_line", "file", "first", "last")
     width = F.array_size(csv_cells(F.col("header_line")))
-    sound = materialize(parts.agg(text.alias("line")).where(F.array_size(csv_cells(_without_line_end("line"))) == width))
+    joined = parts.agg(text.alias("line"))
+    sound = materialize(joined.where(F.array_size(csv_cells(_without_line_end("line"))) == width))
 
     # A line that closes one record cannot open another. So of spans that follow on like that, every second goes.
     following = sound.join(sound.selectExpr("file", "last AS first"), ["file", "first"], "left_semi")
     in_file = Window.partitionBy("file").orderBy("first")
-    placed = following.select("file", "first", F.row_number().over(in_file).alias("place"), F.lag("last").over(in_file).alias("end"))
+    order = {"place": F.row_number().over(in_file), "end": F.lag("last").over(in_file)}
+    placed = following.select("file", "first", "last").withColumns(order)
     chain_start = F.max(F.when(~F.col("end").eqNullSafe(F.col("first")), F.col("place"))).over(in_file)
     overlapping = placed.withColumn("step", F.col("place") - chain_start).where("step % 2 = 0")
     return sound.join(overlapping, ["file", "first"], "left_anti")
@@ -104,8 +106,10 @@ def read_records(spark: SparkSession, paths: Mapping[str, str]) -> Records:
     if unbalanced:
         joined = _sound_spans(records, notable.where(~is_header))
         covered = joined.selectExpr("file", "explode(sequence(first, last)) AS line_no")
-        records = lookup(records, covered, ["file", "line_no"], "left_anti").unionByName(joined, allowMissingColumns=True)
-    return Records(records.select("source", "header_line", _without_line_end("line").alias("data_line")), headers.drop("file"))
+        single = lookup(records, covered, ["file", "line_no"], "left_anti")
+        records = single.unionByName(joined, allowMissingColumns=True)
+    records = records.select("source", "header_line", _without_line_end("line").alias("data_line"))
+    return Records(records, headers.drop("file"))
 
 
 def header_names() -> Column:
@@ -126,8 +130,10 @@ def read_columns(spark: SparkSession, path: str, fields: Sequence[str]) -> DataF
     """The named text columns of a file, wherever its header puts them. A broken record fails the read."""
     records = read_records(spark, {path: path})
     require_headers(records.headers, {path: fields})
-    parsed = computed_once(records.lines.where("data_line != ''"), names=header_names(), cells=csv_cells(F.col("data_line")))
+    filled = records.lines.where("data_line != ''")
+    parsed = computed_once(filled, names=header_names(), cells=csv_cells(F.col("data_line")))
     broken = F.raise_error(F.lit(f"{path} holds a record that does not match its header"))
     cells = F.when(F.array_size("cells") == F.array_size("names"), F.col("cells")).otherwise(broken)
-    values = (F.nullif(F.element_at(cells, F.array_position("names", field).cast("int")), F.lit("")) for field in fields)
+    places = (F.array_position("names", field).cast("int") for field in fields)
+    values = (F.nullif(F.element_at(cells, place), F.lit("")) for place in places)
     return parsed.select(*values).toDF(*fields)

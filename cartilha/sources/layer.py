@@ -75,7 +75,8 @@ class Layer:
         patched = self.patch_rows(version)
         keys = patched.select(*version.key)
         if version.rank:
-            patched = patched.unionByName(join_on_values(whole, keys, version.key, "left_semi"), allowMissingColumns=True)
+            rivals = join_on_values(whole, keys, version.key, "left_semi")
+            patched = patched.unionByName(rivals, allowMissingColumns=True)
         winners = latest_by(patched, version.key, (*version.rank, "_patch")).where("_retired IS NOT TRUE")
         return join_on_values(whole, keys, version.key, "left_anti").unionByName(winners.select(*whole.columns))
 

@@ -19,7 +19,8 @@ def numbered(lines: DataFrame, file_column: str) -> DataFrame:
 
     Only a count per block is shuffled, and the numbers do not depend on how the files were split.
     """
-    stored, block = materialize(lines.withColumn("_read", F.monotonically_increasing_id())), [file_column, "block_start"]
+    stored = materialize(lines.withColumn("_read", F.monotonically_increasing_id()))
+    block = [file_column, "block_start"]
     sizes = stored.groupBy(*block).agg(F.count("*").alias("lines"), F.min("_read").alias("first"))
     before = F.sum("lines").over(Window.partitionBy(file_column).orderBy("block_start")) - F.col("lines")
     shifted = lookup(stored, sizes.select(*block, (before - F.col("first")).alias("_shift")), block)

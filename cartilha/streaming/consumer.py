@@ -69,7 +69,8 @@ class Consumer:
         self.widened = widened
         self._identity = stream_identity(lake, name)
         self._home = f"checkpoints/{name}"
-        self._settled_batches = ChangeLog(lake.spark, lake.path(f"{self._home}/batches-{self._identity}"), ("batch_id",))
+        batch_log = lake.path(f"{self._home}/batches-{self._identity}")
+        self._settled_batches = ChangeLog(lake.spark, batch_log, ("batch_id",))
         self._own_staging: list[OwnFolder] = []
         self._stopped = Event()
 

@@ -51,7 +51,8 @@ def follow_live_table(lake: Lake, name: str) -> DataFrame:
 
 def followed_tables(lake: Lake) -> list[str]:
     """The live tables that this or an earlier edition has."""
-    return [name for name in LIVE_TABLES if storage.matching(lake.spark, lake.path(f"{_EDITIONS}/*/starts/{name}.json"))]
+    starts = storage.matching(lake.spark, lake.path(f"{_EDITIONS}/*/starts/*.json"))
+    return [name for name in LIVE_TABLES if any(start.endswith(f"/{name}.json") for start in starts)]
 
 
 def superseded_editions(lake: Lake) -> list[str]:

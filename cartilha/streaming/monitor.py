@@ -100,7 +100,8 @@ class LiveMonitor:
         members, totals = self._state("members", STUDENTS.key), self._state("totals", NETWORK_YEAR)
         before = members.read(number - 1, Restriction(updates.where("resent").select(*STUDENTS.key)))
         members.commit(number, updates)
-        added, taken = (_contributions(rows, sign).withColumn("sign", F.lit(sign)) for rows, sign in ((updates, 1), (before, -1)))
+        added = _contributions(updates).withColumn("sign", F.lit(1))
+        taken = _contributions(before, sign=-1).withColumn("sign", F.lit(-1))
         changes = materialize(added.unionByName(taken))
         stored = totals.read(number - 1, Restriction(changes.select(*NETWORK_YEAR))).withColumn("sign", F.lit(0))
 

@@ -105,7 +105,8 @@ def test_lines_are_joined_across_splits_as_a_sequential_reader_joins_them(spark,
 
 def test_dropped_lines_load_to_the_same_counts_from_real_files(spark, lake, tmp_path, data_root):
     expected = defined(data_root / "sf0.001", "ingest_csv_snapshot")
-    grouped = "SELECT run_id, file_name, header_line, list(data_line ORDER BY line_id) AS lines FROM accepted_records GROUP BY ALL"
+    listed = "list(data_line ORDER BY line_id) AS lines"
+    grouped = f"SELECT run_id, file_name, header_line, {listed} FROM accepted_records GROUP BY ALL"
     for place, file in enumerate(select(data_root / "sf0.001", grouped).to_pylist()):
         folder = tmp_path / file["run_id"] / file["file_name"]
         folder.mkdir(parents=True, exist_ok=True)

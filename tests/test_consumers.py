@@ -132,7 +132,7 @@ def test_the_first_line_of_a_split_file_wins(spark, lake, tmp_path):
 def test_neither_the_order_nor_the_cut_of_the_inbox_nor_a_stop_shows(spark, lake, tmp_path, data_root, kind):
     messages = with_awkward_rows(data_root / "sf0.001")[INBOX]
     shuffled, tables = random.Random(6).sample(messages, len(messages)), write_tables(tmp_path / "tables")
-    add_file(tables, INBOX, [*shuffled[0::2], message(-1, payload("a"), "repeats"), message(-3, payload("b"), "broken")])
+    add_file(tables, INBOX, [*shuffled[::2], message(-1, payload("a"), "repeats"), message(-3, payload(), "broken")])
     add_file(tables, INBOX, [*shuffled[1::2], message(-2, payload("a"), "repeats"), message(-4, "{", "broken")])
     add_file(tables, INBOX, [message(-5, payload("c"), "sound")])
     inbox = Dataset(spark, tables).stream(INBOX, files_per_batch=1)

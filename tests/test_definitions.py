@@ -73,7 +73,7 @@ def test_query_returns_the_same_from_a_built_lake(tables, lake_results, name):
 
 def _mostly_exhaustive(names):
     """One query of each kind always runs, and the others on request."""
-    always = ("ingest_csv_snapshot", "gold_indicador_municipio", "quality_report", "consume_stream", "proficiency_bands")
+    always = "ingest_csv_snapshot gold_indicador_municipio quality_report consume_stream proficiency_bands".split()
     return [pytest.param(name, marks=() if name in always else pytest.mark.exhaustive) for name in names]
 
 
@@ -196,7 +196,8 @@ def test_score_bands_read_the_students_once_also_without_broadcasts(spark, table
 def test_retries_deliver_the_valid_messages_at_once_and_give_up_on_the_others(spark, tables):
     outcomes = """
         SELECT message_id, batch_id, if(fault IS NULL, 'delivered', 'dead_lettered') AS outcome,
-            if(fault IS NULL, 1, 5) AS attempts, if(fault IS NULL, 0, 10 + 20 + 40 + 80) AS backoff_seconds, fault AS reason
+            if(fault IS NULL, 1, 5) AS attempts, if(fault IS NULL, 0, 10 + 20 + 40 + 80) AS backoff_seconds,
+            fault AS reason
         FROM judged_messages WHERE fault IS DISTINCT FROM 'blank'
     """
     assert_same_rows(QUERIES["stream_delivery_retries"](spark, tables), select(tables, outcomes))
@@ -205,13 +206,15 @@ def test_retries_deliver_the_valid_messages_at_once_and_give_up_on_the_others(sp
 def _with_first_offence(name: str) -> str:
     table = SNAPSHOTS[name]
     listed = "id_municipio IN (SELECT id_municipio FROM dim_municipio WHERE id_municipio IS NOT NULL"
-    repeated = "SELECT taxa_alfabetizacao FROM silver_meta_municipio WHERE (ano, id_municipio, rede) = (own.ano, own.id_municipio, own.rede)"
+    same_network = "(ano, id_municipio, rede) = (own.ano, own.id_municipio, own.rede)"
+    repeated = f"SELECT taxa_alfabetizacao FROM silver_meta_municipio WHERE {same_network}"
+    mislabelled = "presenca = 'Presente' AND (proficiencia >= 743) <> (alfabetizado = 'Sim')"
     offences = {
         "not_null_key": " OR ".join(f"coalesce({column}::VARCHAR, '') = ''" for column in table.key),
         "taxa_range": name != "alunos" and "taxa_alfabetizacao NOT BETWEEN 0 AND 100",
         "participacao_range": name.startswith("meta") and "percentual_participacao NOT BETWEEN 0 AND 100",
         "municipality_fk": table.place == "id_municipio" and f"({listed})) IS NOT TRUE",
-        "literacy_cutoff_consistency": name == "alunos" and "presenca = 'Presente' AND (proficiencia >= 743) <> (alfabetizado = 'Sim')",
+        "literacy_cutoff_consistency": name == "alunos" and mislabelled,
         "cross_table_rate": name == "municipio" and f"abs(taxa_alfabetizacao - ({repeated})) > 0.01",
         "enrichment_complete": name == "municipio" and f"{listed} AND nome_municipio || sigla_uf IS NULL)",
     }
@@ -221,12 +224,14 @@ def _with_first_offence(name: str) -> str:
 
 def test_quarantine_sets_each_row_aside_for_its_first_offence_and_releases_the_rest(spark, tables):
     judged = {f"judged_{name}": select(tables, _with_first_offence(name)) for name in SNAPSHOTS}
-    sound = "SELECT ano, COLUMNS('^[a-z].{3,}')::VARCHAR, _ingested_at, _run_id, _source FROM judged_%s WHERE check_name IS NULL"
+    as_text = "ano, COLUMNS('^[a-z].{3,}')::VARCHAR, _ingested_at, _run_id, _source"
+    sound = f"SELECT {as_text} FROM judged_%s WHERE check_name IS NULL"
     kept = {name: select(tables, sound % name, **judged).select(INPUT_SCHEMAS[name].names) for name in SNAPSHOTS}
     marks = " UNION ALL ".join(f"SELECT '{name}' AS table_name, check_name FROM judged_{name}" for name in SNAPSHOTS)
     counts = f"""
         SELECT counts.*, status, score_pct FROM quality_gate, (
-            SELECT if(check_name IS NULL, 'silver', 'quarantine') AS layer, *, count(*) AS row_count FROM ({marks}) GROUP BY ALL
+            SELECT if(check_name IS NULL, 'silver', 'quarantine') AS layer, *, count(*) AS row_count
+            FROM ({marks}) GROUP BY ALL
             UNION ALL SELECT 'gold', table_name, NULL, count(*) FROM gold_keys GROUP BY ALL
         ) AS counts
     """
@@ -254,6 +259,7 @@ def test_expiry_leaves_every_table_as_the_remaining_events_define_it(spark, tabl
             FROM judged_messages WHERE outcome NOT IN ('landed', 'blank')
         ) GROUP BY ALL
     """
-    expected = select(tables, counts, earlier=select(tables, census), later=select(tables, census, alunos_stream=remaining))
+    earlier, later = select(tables, census), select(tables, census, alunos_stream=remaining)
+    expected = select(tables, counts, earlier=earlier, later=later)
     assert expected["rows_before"] != expected["rows_after"]
     assert_same_rows(QUERIES["lake_event_expiry"](spark, tables), expected)

@@ -32,7 +32,8 @@ def sample(spark, tmp_path_factory):
 
 
 def test_indicator_of_the_sample(sample):
-    assert values(sample.gold.read(INDICATOR), "id_municipio", "ano", RATE, "meta_ano", "gap_meta_pp", "status_meta") == [
+    indicator = sample.gold.read(INDICATOR)
+    assert values(indicator, "id_municipio", "ano", RATE, "meta_ano", "gap_meta_pp", "status_meta") == [
         (AGUADA, 2024, 60, 60, 0, "ATINGIDA"),
         (AGUADA, 2025, 70.5, 64, 6.5, "ATINGIDA"),
         (BREJO, 2024, 47, 50, -3, "ATENCAO"),

@@ -43,7 +43,8 @@ def test_a_compaction_changes_no_event_for_readers_consumers_or_live_tables(spar
     assert _consume(lake, 20, payload("d")) == 1
     assert values(table.read(), "message_id") == [0, 1, 10, 11, 20]
     assert values(follow_live_table(lake, "latency-percentiles"), "deliveries") == [5]
-    assert values(follow_live_table(lake, "events"), "event_id", "deliveries") == [("a", 2), ("b", 1), ("c", 1), ("d", 1)]
+    begun_later = follow_live_table(lake, "events")
+    assert values(begun_later, "event_id", "deliveries") == [("a", 2), ("b", 1), ("c", 1), ("d", 1)]
 
 
 def test_a_large_day_is_merged_into_several_files_even_if_one_place_holds_it(spark, lake):

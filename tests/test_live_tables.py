@@ -100,7 +100,8 @@ def test_the_monitor_takes_back_what_a_corrected_student_had_contributed(spark,
     bronze = Dataset(spark, write_tables(tmp_path / "tables", alunos_stream=first))
     dimension = SilverView(bronze).read(DIMENSION)
     students.follow_monitor(lake, bronze.stream(EVENTS), dimension)
-    add_file(bronze.folder, EVENTS, [event("new", id_aluno=str(n), rede="A", _ingested_at=at(days=1)) for n in (1, 2, 3)])
+    corrections = [event("new", id_aluno=str(n), rede="A", _ingested_at=at(days=1)) for n in (1, 2, 3)]
+    add_file(bronze.folder, EVENTS, corrections)
     monitor = students.follow_monitor(lake, bronze.stream(EVENTS), dimension)
     assert_same_rows(monitor, defined(bronze.folder, "stream_live_monitor"))
 

@@ -52,7 +52,8 @@ def test_a_stopped_run_resumes_to_the_counts_of_the_sample(command, lake, tmp_pa
     assert lake.latest_evidence("run") == lake.read_json("evidence/run_demo.json") == manifest
     assert manifest["source"] == drop and manifest["total_seconds"] == pytest.approx(sum(manifest["seconds"].values()))
     with_events = released_gold(lake).read("monitoramento_stream").dropna(subset="ultimo_evento")
-    assert set(values(with_events, "ano", "id_municipio")) == set(values(Bronze(lake).read(EVENTS), "ano", "id_municipio"))
+    places = ("ano", "id_municipio")
+    assert set(values(with_events, *places)) == set(values(Bronze(lake).read(EVENTS), *places))
 
 
 def test_a_failed_run_leaves_its_manifest_and_releases_nothing(command, lake, tmp_path):
@@ -66,13 +67,15 @@ def test_readers_keep_the_last_release_until_the_offending_rows_are_quarantined(
     def top_rates():
         command("export", "--lake", lake.root)
         create_views(spark, lake.root)
-        served = open_gold(spark, lake.root).read(INDICATOR), spark.table(f"gold_{INDICATOR}"), export_table(lake).read()
+        indicator = open_gold(spark, lake.root).read(INDICATOR)
+        served = indicator, spark.table(f"gold_{INDICATOR}"), export_table(lake).read()
         return {values(rows, RATE)[-1] for rows in served}
 
     assert command("run-all", "--lake", lake.root, "--drop", write_drop(tmp_path / "good"))["status"] == "PASS"
     scoreboard = status_scoreboard(spark, lake.root).toArrow()
     revised = [row(id_municipio=BREJO, **{RATE: "999"}), row(id_municipio=DUNAS, **{RATE: "85"})]
-    assert "taxa_range" in command("run-all", "--lake", lake.root, "--drop", write_drop(tmp_path / "bad", municipio=revised))
+    bad_drop = write_drop(tmp_path / "bad", municipio=revised)
+    assert "taxa_range" in command("run-all", "--lake", lake.root, "--drop", bad_drop)
     assert top_rates() == {81} and values(open_candidate_gold(spark, lake.root).read(INDICATOR), RATE)[-1] == 999
     assert_same_rows(status_scoreboard(spark, lake.root), scoreboard)
     assert not set(command("unread", "--lake", lake.root)) & set(released_gold(lake).folders())

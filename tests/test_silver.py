@@ -98,7 +98,10 @@ def test_a_snapshot_diff_scans_only_the_compared_days(spark, lake, tmp_path):
     history = Dataset(spark, write_tables(tmp_path / "tables", alunos=loads)).read("alunos")
     apply_loads(lake, "alunos", history)
     with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
-        for snapshots, pushed in ((history, "PushedFilters.*_ingested_at,2026-03-02"), (DailyBronze(lake).read("alunos"), "PartitionFilters.*2026-03-02")):
+        for snapshots, pushed in (
+            (history, "PushedFilters.*_ingested_at,2026-03-02"),
+            (DailyBronze(lake).read("alunos"), "PartitionFilters.*2026-03-02"),
+        ):
             changes = snapshot_changes(snapshots)
             assert re.search(pushed, plan_of(changes)) and values(changes, "changed_fields") == ["caderno"]
 
