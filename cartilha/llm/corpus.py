@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cartilha.operators.joins import Lookup
 from cartilha.operators.versions import latest_by
+from cartilha.session import shuffle_partitions
 
 # Executors share their memory with Python workers here, so less is broadcast than in the lake's jobs.
 _BROADCAST_BYTES = 24 * 1024 * 1024
@@ -24,7 +25,7 @@ def whole_text() -> Column:
 
 def bucket_count(rows: DataFrame, items: int = 0, per_bucket: int = 1) -> int:
     """Enough buckets for every shuffle partition to get one, and for each to hold about ``per_bucket`` items."""
-    return max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(items / per_bucket))
+    return max(shuffle_partitions(rows.sparkSession), math.ceil(items / per_bucket))
 
 
 def measured(table: DataFrame, *on: str) -> Lookup:

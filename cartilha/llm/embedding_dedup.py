@@ -30,6 +30,7 @@ from cartilha.sources.storage import materialize
 _GROUP = ["label", "dimension"]
 _TILE = [*_GROUP, "row_block", "column_block"]
 _QUANTISED = "dimension int, digest binary, codes binary, scale double, error double"
+_LINKED = "representative long, links long, root long"
 
 _LARGEST_CODE = 127
 # Sums of products of codes are exact in single precision up to this many components.
@@ -140,7 +141,7 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float, block_size:
     tiles = _tiles(members.where("vec_id = representative"), block_size)
     possible = map_groups(tiles, _TILE, partial(_screen, threshold), tiles.schema.toNullable().toDDL())
     full = possible.join(usable.drop("label"), "vec_id")
-    linked = materialize(map_groups(full, _TILE, partial(_confirm, threshold), "representative long, links long, root long"))
+    linked = materialize(map_groups(full, _TILE, partial(_confirm, threshold), _LINKED))
 
     degrees = measured(linked.groupBy("representative").agg(F.sum("links").alias("links")), "representative")
     components = connected_components(linked.select("representative", "root"))

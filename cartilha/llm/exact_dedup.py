@@ -123,7 +123,8 @@ class DigestIndex:
         entries = without(self.entries, ids)
         touched = only(self.entries, ids).select("key").distinct()
         dead = touched.join(entries.select("key").distinct(), "key", "left_anti")
-        return replace(self, shards=self._updated(dead, admit=False), entries=entries, content=without(self.content, ids))
+        shards = self._updated(dead, admit=False)
+        return replace(self, shards=shards, entries=entries, content=without(self.content, ids))
 
     def find(self, docs: DataFrame) -> DataFrame:
         """The ``doc_id`` of those ``docs`` whose text is live, with the ``keep_id`` that stands for it.

@@ -33,7 +33,7 @@ _LONGEST_DISGUISE = 2
 
 def _fold_character(character: str) -> str:
     category = unicodedata.category(character)
-    if category == "Cf" or "̀" <= character <= "ͯ":
+    if category == "Cf" or 0x300 <= ord(character) < 0x370:
         return _INVISIBLE
     plain = compatible if len(compatible := unicodedata.normalize("NFKC", character)) == 1 else character
     lower = _LATIN.get(plain, plain.lower()[0])
@@ -55,13 +55,13 @@ usual_reading = CharacterMap(lambda character: _SUBSTITUTES.get(character, chara
 
 
 def _punctuation(points: np.ndarray) -> np.ndarray:
-    """The places of the symbols that stand for no letter: long runs of them, and ``!`` at the end of a word."""
+    """The places of the symbols that stand for no letter: long runs of them, and ``!`` at the edge of a word."""
     places = np.flatnonzero((points == ord("@")) | (points == ord("$")) | (points == ord("!")))
     firsts = np.flatnonzero(np.diff(places, prepend=-2) > 1)
     lengths = np.diff(firsts, append=len(places))
-    closing = np.repeat(points[places[firsts] + lengths] == SPACE, lengths) & (points[places] == ord("!"))
-    mention = (points[places - 1] == SPACE) & (points[places] == ord("!"))
-    return places[np.repeat(lengths > _LONGEST_DISGUISE, lengths) | closing | mention]
+    at_edge = (points[places[firsts] - 1] == SPACE) | (points[places[firsts] + lengths] == SPACE)
+    exclaims = np.repeat(at_edge, lengths) & (points[places] == ord("!"))
+    return places[np.repeat(lengths > _LONGEST_DISGUISE, lengths) | exclaims]
 
 
 def fold(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -69,7 +69,7 @@ def _spelling_features(vocabulary: pa.Array) -> Iterator[tuple[np.ndarray, np.nd
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``rarity`` has a row per word of the ``lexicon`` and a column per language, and is 0 where that lacks the word."""
+    """``rarity`` has a row per word of the ``lexicon`` and a column per language; 0 means unlisted there."""
 
     languages: list[str]
     lexicon: pa.Array
@@ -98,7 +98,8 @@ def _count_words(batch: pa.RecordBatch) -> Columns:
     words, languages = _words(batch["text"]), batch["lang"].dictionary_encode()
     labels = np.repeat(languages.indices.to_numpy().astype(np.int64), words.counts)
     pairs, counts = tally(labels << 32 | words.codes)
-    return {"lang": languages.dictionary.take(pairs >> 32), "word": words.vocabulary.take(pairs & 0xFFFFFFFF), "n": counts}
+    lang, word = languages.dictionary.take(pairs >> 32), words.vocabulary.take(pairs & 0xFFFFFFFF)
+    return {"lang": lang, "word": word, "n": counts}
 
 
 def _lexicons(labelled: DataFrame, lexicon_size: int) -> pa.Table:

@@ -53,7 +53,8 @@ class Merges:
         """Words of equal width form a matrix. After one merge each, they join those that are one narrower."""
         lengths = np.diff(offsets)
         widest = lengths[lengths <= _LONGEST_IN_MATRIX].max(initial=1)
-        words, rows, ranks = np.empty(0, np.int64), np.empty((0, widest), np.int32), np.empty((0, widest - 1), np.uint32)
+        words = np.empty(0, np.int64)
+        rows, ranks = np.empty((0, widest), np.int32), np.empty((0, widest - 1), np.uint32)
         for width in range(widest, 1, -1):
             joining = np.flatnonzero(lengths == width)
             fresh = ids[offsets[joining, None] + np.arange(width)]

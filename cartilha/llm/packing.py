@@ -85,7 +85,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def assemble(packed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces, for attention masks."""
+    """Per ``sequence_id``: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces, for attention masks."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return packed.groupBy("sequence_id").agg(
         F.aggregate(parts["ids"], F.lit(b""), lambda so_far, piece: F.concat(so_far, piece)).alias("ids"),

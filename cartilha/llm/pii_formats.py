@@ -43,12 +43,16 @@ def _number(
         return let(_decimals(value), lambda row: F.slice(row, kept(value) + 1, F.size(row) - kept(value) - n_checks))
 
     def rebuilt(value: Column, new: Column) -> Column:
-        return replace_matches(value, "[0-9]", with_checks(value, F.concat(F.slice(_decimals(value), 1, kept(value)), new)))
+        body = F.concat(F.slice(_decimals(value), 1, kept(value)), new)
+        return replace_matches(value, "[0-9]", with_checks(value, body))
 
     def checks_agree(value: Column) -> Column:
         return rebuilt(value, free(value)) == value
 
-    return Format(kind, pattern, valid or checks_agree, free, lambda value: F.array_repeat(F.lit(10), F.length(value)), rebuilt)
+    def tens(value: Column) -> Column:
+        return F.array_repeat(F.lit(10), F.length(value))
+
+    return Format(kind, pattern, valid or checks_agree, free, tens, rebuilt)
 
 
 def _appended(body: Column, check: Callable[[Column], Column]) -> Column:
@@ -113,7 +117,10 @@ def _letters(first: str, last: str) -> str:
 
 # A character of an address is permuted within its own alphabet. Both cases of a letter have one place.
 _ADDRESS_ALPHABETS = [
-    digits, ascii_lowercase, ascii_uppercase, _letters("à", "þ"), _letters("À", "Þ"), _letters("а", "я"), _letters("А", "Я"),
+    digits,
+    ascii_lowercase,
+    ascii_uppercase,
+    *(_letters(first, last) for first, last in ("àþ", "ÀÞ", "ая", "АЯ")),
 ]
 _ADDRESS_SYMBOL = rf"[{''.join(_ADDRESS_ALPHABETS)}](?!\p{{L}}{{0,24}}$)"
 

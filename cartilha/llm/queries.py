@@ -17,6 +17,7 @@ from cartilha.llm.toxicity import learn_lexicon, score_toxicity
 from cartilha.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls, seed_labels, train_url_model
 from cartilha.llm.word_bpe import WordBpe
 from cartilha.session import tune
+from cartilha.sources.storage import size_shuffles_for
 
 SEQUENCE_TOKENS = 2048
 SEPARATOR_ID = 0
@@ -34,7 +35,9 @@ PSEUDONYM_KEY = "spark.cartilha.pseudonyms.secret"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return tune(spark).read.parquet(f"{data_dir}/{name}.parquet")
+    path = f"{data_dir}/{name}.parquet"
+    size_shuffles_for(tune(spark), path)
+    return spark.read.parquet(path)
 
 
 def held_out() -> Column:
@@ -111,8 +114,9 @@ def pii_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text with its personal data replaced by pseudonyms, and how many values of each kind it had."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     rewritten = pseudonyms.pseudonymise(docs, spark.conf.get(PSEUDONYM_KEY, "public key for rehearsals"))
-    counts = ((F.size("pii") - F.size(F.array_remove("pii.kind", kind))).alias(f"n_{kind}") for kind in pseudonyms.KINDS)
-    return rewritten.select("doc_id", "text", F.size("pii").alias("n_pii"), *counts)
+    n_pii = F.size("pii")
+    counts = ((n_pii - F.size(F.array_remove("pii.kind", kind))).alias(f"n_{kind}") for kind in pseudonyms.KINDS)
+    return rewritten.select("doc_id", "text", n_pii.alias("n_pii"), *counts)
 
 
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,7 +68,7 @@ def _balance(token: Column, alphabet: Column, n: Column, k: Column) -> Column:
 
 def _lag_one(values: Column, n: Column) -> Column:
     """The two-sided test that neighbours are uncorrelated, for values of mean 0 and variance 1."""
-    products = let(values, lambda row: F.transform(F.slice(row, 2, F.size(row)), lambda value, place: value * row[place]))
+    products = let(values, lambda row: F.transform(F.slice(row, 2, F.size(row)), lambda later, at: later * row[at]))
     return 2 * _normal_tail(F.abs(total(products)) / F.sqrt(n - 1))
 
 

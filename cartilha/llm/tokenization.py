@@ -56,7 +56,8 @@ def compile_lexicon(docs: DataFrame, tokenizer: WordBpe, most_words: int = 200_0
     The lexicon only saves work: a word outside it is merged, and gets the same ids.
     """
     spark = docs.sparkSession
-    counts, (occurrences,) = storage.materialize_measured(word_counts(docs, tokenizer).where("count > 1"), F.sum("count"))
+    repeated = word_counts(docs, tokenizer).where("count > 1")
+    counts, (occurrences,) = storage.materialize_measured(repeated, F.sum("count"))
     frequent = counts.where(F.col("count") >= (occurrences or 0) / most_words)
     words = frequent.where(F.octet_length("word") <= _LONGEST_LISTED_BYTES).toArrow()["word"].combine_chunks()
     ids = map(tuple, tokenizer.ids_of_words(words).to_pylist())
@@ -90,7 +91,8 @@ def encode(docs: DataFrame, tokenizer: WordBpe, lexicon: Lexicon | None = None,
         ids = tokenizer.encode(batch["text"], lexicon and lexicon.open())
         return {"ids": _packed(ids) if packed else ids}
 
-    return map_batches(docs.select("doc_id", whole_text()), work, "ids binary" if packed else "ids array<int>", "doc_id")
+    schema = "ids binary" if packed else "ids array<int>"
+    return map_batches(docs.select("doc_id", whole_text()), work, schema, "doc_id")
 
 
 def decode(encoded: DataFrame, tokenizer: WordBpe) -> DataFrame:

@@ -117,8 +117,9 @@ def _term_evidence(batch: pa.RecordBatch) -> Iterator[pa.Table]:
         pairs, times = tally(owners << 32 | terms.indices.to_numpy()[words.codes])
         term, in_toxic, evidence = pairs & 0xFFFFFFFF, toxic[pairs >> 32], np.minimum(times, _MOST_EVIDENCE)
         sums = {"toxic_docs": in_toxic, "in_toxic": evidence * in_toxic, "in_clean": evidence * ~in_toxic}
-        counts = {name: np.bincount(term, values, len(terms.dictionary)).astype(np.int64) for name, values in sums.items()}
-        yield pa.table({"term": terms.dictionary, **counts}).filter(pc.greater(pc.utf8_length(terms.dictionary), length))
+        counts = {name: np.bincount(term, each, len(terms.dictionary)).astype(np.int64) for name, each in sums.items()}
+        long_enough = pc.greater(pc.utf8_length(terms.dictionary), length)
+        yield pa.table({"term": terms.dictionary, **counts}).filter(long_enough)
 
 
 def _count_terms(batch: pa.RecordBatch) -> Columns:
@@ -133,7 +134,7 @@ def _candidates(examples: DataFrame, most: int) -> dict[str, float]:
     terms, (in_toxic, in_clean) = materialize_measured(sums, F.sum("in_toxic"), F.sum("in_clean"))
     if not in_toxic or not in_clean:
         return {}
-    # Every term is taken to occur once more in as much clean text as there is toxic text, or in all of it.
+    # Every term counts as seen once more in the clean text, or a fraction of once if that text is scarce.
     ratio = in_clean / in_toxic
     lift = F.col("in_toxic") / ((F.col("in_clean") + min(1.0, ratio / 8)) / ratio)
     lifted = terms.where((F.col("toxic_docs") > 1) & (lift >= _LEAST_LIFT)).select("term", F.log(lift).alias("lift"))
@@ -146,10 +147,10 @@ def _champions(examples: DataFrame, candidates: ToxicityLexicon) -> dict[str, fl
     A word that merely keeps company with real insults, as in a much copied text, is explained away by them.
     """
     matched = _matched(examples, candidates, "toxic")
-    strengths = dict(candidates.terms)
+    standing = {term: (-strength, term) for term, strength in candidates.terms.items()}
 
     def vote(batch: pa.RecordBatch) -> Columns:
-        ranked = [sorted(set(terms), key=lambda term: (-strengths[term], term)) for terms in batch["matches"].to_pylist()]
+        ranked = [sorted(set(terms), key=standing.get) for terms in batch["matches"].to_pylist()]
         terms = pa.array(ranked, pa.list_(pa.string()))
         places = np.array([place for found in ranked for place in range(len(found))])
         toxic = np.repeat(batch["toxic"].to_numpy(zero_copy_only=False), list_lengths(terms))
@@ -189,7 +190,8 @@ def learn_lexicon(
     toxic. Without examples of both kinds, or without a telling term, ``start`` is returned.
     """
     known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
-    chosen = sample_per_class(known.agg(F.max(F.col("toxic").cast("boolean")).alias("toxic")), "toxic", "doc_id", examples_per_class)
+    marks = known.agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
+    chosen = sample_per_class(marks, "toxic", "doc_id", examples_per_class)
     examples = measured(chosen, "doc_id").join(docs.select("doc_id", whole_text()), "inner")
     candidates = _candidates(examples, most_terms)
     if not candidates:

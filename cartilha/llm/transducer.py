@@ -65,7 +65,7 @@ class Transducer:
         return len(self._final_outputs)
 
     def look_up(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Walk many words at once, given as bytes and offsets. Returns their ids, and how many each has: 0 if unknown."""
+        """Walk many words at once, given as bytes and offsets. Returns their ids and their counts, 0 if unknown."""
         lengths = np.diff(offsets)
         # Each word has a place for the output of each of its bytes, and one for that of its last state.
         places = offsets_of(lengths + 1)

@@ -106,7 +106,8 @@ def _half() -> Column:
 
 def _suffix_statistics(labelled: DataFrame) -> Lookup:
     """Over all labelled URLs: how many each suffix has and how many are blocked, in each half of the hosts."""
-    rows = labelled.select("blocked", _half().alias("half"), F.explode(F.array(*map(_suffix, _SUFFIXES))).alias("suffix"))
+    suffixes = F.explode(F.array(*map(_suffix, _SUFFIXES))).alias("suffix")
+    rows = labelled.select("blocked", _half().alias("half"), suffixes)
     counts = [
         F.count_if((F.col("half") == half) & counted).alias(f"{name}_{half}")
         for name, counted in (("seen", F.lit(True)), ("blocked", F.col("blocked")))
@@ -127,7 +128,8 @@ def _with_features(urls: DataFrame, suffixes: Lookup, training: bool) -> DataFra
             f"{name}_seen": F.log2(visible("seen") + 1).cast("int"),
             f"{name}_blocked": (20 * (visible("blocked") + 0.25) / (visible("seen") + 1)).cast("int"),
         }
-        urls = suffixes.join(urls.withColumn("suffix", _suffix(name))).withColumns(statistics).drop(*suffixes.rows.columns)
+        counted = suffixes.join(urls.withColumn("suffix", _suffix(name)))
+        urls = counted.withColumns(statistics).drop(*suffixes.rows.columns)
     return urls.withColumns(_lexical_features())
 
 

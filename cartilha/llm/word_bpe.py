@@ -104,7 +104,7 @@ class WordBpe:
         return pc.binary_join(as_lists(spelled, offsets - np.searchsorted(unknown, offsets)), " ")
 
     def _words_of(self, chunk: str) -> Iterator[str]:
-        """With the library's own Unicode tables. A special token is recognised before normalisation, and is one word."""
+        """With the library's own Unicode tables. A special token is found before normalisation, and is one word."""
         for part in self._around_special.split(chunk):
             if part in self._special:
                 yield part

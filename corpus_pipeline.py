@@ -8,6 +8,8 @@ and no rows give no rows.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from cartilha.llm.jaccard_join import JaccardJoin
 from cartilha.llm.language_id import UNDETERMINED, identify_languages, train_language_model
 from cartilha.llm.queries import held_out, packed_pieces, read_table
 from cartilha.llm.secret_scan import redact_secrets
+from cartilha.session import build_session
 from cartilha.sources import storage
 
 # Under a half, so that a document in two languages stays.
@@ -86,3 +89,17 @@ def run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> Da
             storage.write_json(spark, f"{folder}/{name}.json", written := attempt.path.removeprefix(f"{folder}/"))
         docs = spark.read.parquet(f"{folder}/{written}")
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("--tables", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="folder for the stages; name it again to resume")
+    parser.add_argument("--cores", type=int, help="run on this many local cores rather than on the submitted cluster")
+    args = parser.parse_args()
+    packed = run(build_session(args.cores), args.tables, args.output)
+    packed.selectExpr("count_if(piece = 0) AS documents", "count_if(offset = 0) AS sequences").show()
+
+
+if __name__ == "__main__":
+    main()

@@ -47,9 +47,10 @@ def test_only_the_case_of_ascii_letters_is_ignored_and_the_last_copy_stays(spark
     long = "Long é " * 300_000
     texts = ["Été", "ÉTé", "été", None, "", " ", long, long.replace("L", "l"), long + "."]
     found = exact_duplicates(documents(spark, texts, rows=[(0, "Été"), (None, "été")]))
+    groups = [(1, 2), (1, 2), (2, 1), (4, 2), (4, 2), (5, 1), (7, 2), (7, 2), (8, 1)]
     assert values(found, "doc_id", "keep_id", "group_size", "kept") == [
         (place, keep_id, size, place == keep_id)
-        for place, (keep_id, size) in enumerate([(1, 2), (1, 2), (2, 1), (4, 2), (4, 2), (5, 1), (7, 2), (7, 2), (8, 1)])
+        for place, (keep_id, size) in enumerate(groups)
     ]
     assert values(found.where("doc_id = 1"), "text_sha256") == [sha256("Été".encode()).hexdigest()]
 

@@ -27,7 +27,8 @@ def test_forward_backward_equals_enumerating_all_labellings():
     marginals, crossings = np.zeros_like(scores), np.zeros_like(transitions)
     for places in np.split(np.arange(len(scores)), np.cumsum(lengths)[:-1]):
         paths = list(product(range(3), repeat=len(places)))
-        weights = np.exp([scores[places, path].sum() + sum(transitions[step] for step in pairwise(path)) for path in paths])
+        steps = [sum(transitions[step] for step in pairwise(path)) for path in paths]
+        weights = np.exp(np.add(steps, [scores[places, path].sum() for path in paths]))
         for path, share in zip(paths, weights / weights.sum(), strict=True):
             marginals[places, path] += share
             for step in pairwise(path):
@@ -53,7 +54,8 @@ def test_a_text_is_judged_whole_and_one_without_a_letter_is_undetermined(spark,
     chance = random.Random(11)
     mostly_south = f"{prose(chance, 10_000)} {prose(chance, 30_000, 'south')}"
     texts = [None, "", "12 ... ́", "KRASTU", mostly_south, "kra" * 50_000]
-    found = values(identify_languages(documents(spark, texts, rows=[(None, "ñola")] * 2), model), "doc_id", "lang_pred", "score")
+    identified = identify_languages(documents(spark, texts, rows=[(None, "ñola")] * 2), model)
+    found = values(identified, "doc_id", "lang_pred", "score")
     assert [row[1] for row in found] == ["south"] * 2 + ["und"] * 3 + ["north", "south", "north"]
     assert [row[2] for row in found[2:]] == pytest.approx([0, 0, 0, 1, 0.75, 1], abs=0.03)
     assert model.languages == ["north", "south"]
@@ -61,5 +63,6 @@ def test_a_text_is_judged_whole_and_one_without_a_letter_is_undetermined(spark,
 
 def test_without_anything_to_learn_from_all_is_undetermined(spark):
     untaught = train_language_model(documents(spark).withColumn("lang", F.lit("north")))
-    assert values(identify_languages(documents(spark, ["kra", None]), untaught), "lang_pred", "score") == [("und", 0)] * 2
+    identified = identify_languages(documents(spark, ["kra", None]), untaught)
+    assert values(identified, "lang_pred", "score") == [("und", 0)] * 2
     assert identify_languages(documents(spark), untaught).collect() == []

@@ -29,7 +29,8 @@ def corpus(spark):
     }
     docs = documents(spark, clean, rows=[*planted.items(), (4, clean[4]), (None, prose(chance, 50))])
     lang = F.expr("CASE WHEN doc_id = 6 THEN NULL WHEN doc_id % 2 = 0 THEN 'north' ELSE 'south' END")
-    return docs.withColumns({"lang": lang, "source": F.lit(None).cast("string"), "n_chars": F.length("text").cast("long")})
+    n_chars = F.length("text").cast("long")
+    return docs.withColumns({"lang": lang, "source": F.lit(None).cast("string"), "n_chars": n_chars})
 
 
 def test_each_stage_acts_on_its_cases_and_a_stopped_run_resumes(spark, corpus, tmp_path):

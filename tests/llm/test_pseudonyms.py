@@ -30,7 +30,8 @@ def _is_iban(value):
 
 def _is_cpf(value):
     digits = _digits(value)
-    return all(sum(d * (n + 1 - place) for place, d in enumerate(digits[:n])) * 10 % 11 % 10 == digits[n] for n in (9, 10))
+    sums = [sum(digit * (n + 1 - place) for place, digit in enumerate(digits[:n])) for n in (9, 10)]
+    return [total * 10 % 11 % 10 for total in sums] == digits[9:]
 
 
 # Values whose pseudonyms keep their very layout, with their kind and a test of validity.

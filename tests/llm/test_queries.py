@@ -18,7 +18,7 @@ from cartilha.llm import queries
 from tests.support.sql import assert_same_rows
 
 WITH_SQL = ("jaccard_join", "exact_dedup", "embedding_dedup")
-OTHERS = ("url_filter", "language_id", "toxicity", "secret_scan", "pii_pseudonyms", "bpe_round_trip", "sequence_packing")
+OTHERS = tuple("url_filter language_id toxicity secret_scan pii_pseudonyms bpe_round_trip sequence_packing".split())
 
 
 @pytest.fixture(scope="module")

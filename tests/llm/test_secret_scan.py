@@ -61,7 +61,7 @@ def test_running_sums_equal_accumulating(spark):
 
 def test_known_shapes_are_where_python_finds_them(spark):
     chance = random.Random(13)
-    parts = ["token", "API_KEY", "ſecret", "passwd'", "=", " : ", '"', "AKIA", "B7" * 6, "0f" * 8, "\U0001f511", "é\n", "x"]
+    parts = ["token", "API_KEY", "ſecret", "passwd'", " : ", "AKIA", "B7" * 6, "0f" * 8, "é\n", *'="x\U0001f511']
     texts = [None, "", *("".join(chance.choices(parts, k=40)) for _ in range(400))]
     texts += ["token=token: abcdefghij", "é " * 200_000 + "secret=abcdefgh \U0001f511 " * 3_000]
     scanned = scan_secrets(documents(spark, texts, rows=[(None, None)] * 2))
@@ -80,7 +80,7 @@ def test_random_tokens_fail_each_test_about_as_often_as_its_p_value_says(spark,
 
 
 def test_each_test_catches_its_own_kind_of_order(spark):
-    tokens = ["00700F0A00C00E000B00090D000800A0", "0F1E2D3C4B5A69780F1E2D3C4B5A6978", "0123456789ABCDEFFEDCBA9876543210"]
+    tokens = ["00700F0A00C00E000B00090D000800A0", "0F1E2D3C4B5A6978" * 2, "0123456789ABCDEFFEDCBA9876543210"]
     results = randomness.battery(F.col("text"), randomness.alphabet_of(randomness.inferred_encoding(F.col("text"))))
     lopsided, alternating, rising = documents(spark, tokens).select(F.inline(F.array(results))).collect()
     assert max(lopsided.uniformity, alternating.runs, rising.serial) < 1e-4

@@ -53,7 +53,7 @@ def test_seed_labels_go_by_whole_words_of_the_host(spark):
 
 
 def test_boosting_learns_a_sum_that_one_shallow_tree_cannot(spark):
-    grid = spark.range(4_000).selectExpr("int(id % 20) AS x", "int(id DIV 20 % 20) AS y").selectExpr("*", "x + y > 19 AS high")
+    grid = spark.range(4_000).selectExpr("int(id % 20) AS x", "int(id DIV 20 % 20) AS y", "x + y > 19 AS high")
     forest = fit_forest(grid, ["x", "y"], "high", n_trees=8, depth=2)
 
     def errors():
@@ -70,7 +70,8 @@ def test_trees_block_unseen_urls_by_their_shape_and_by_their_suffix(spark):
     def labelled(place):
         name, path = (prose(chance, 2).replace(" ", separator) for separator in ("", "/"))
         generated = f"http://{chance.getrandbits(48):x}.example/{path}?a=1&b={place}&c=3"
-        return [(generated, True), (f"http://{name}.invalid/{path}", True), *[(f"http://{name}.example/{path}", False)] * 2][place % 4]
+        ordinary = f"http://{name}.example/{path}", False
+        return [(generated, True), (f"http://{name}.invalid/{path}", True), ordinary, ordinary][place % 4]
 
     rows = list(map(labelled, range(1_000)))
     examples = literal_frame(spark, [*rows[200:], (None, False), ("http://x/", None)], "url string, blocked boolean")
