@@ -12,6 +12,7 @@ tiles that grows with the square of a label's distinct vectors.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from cartilha.llm.batches import Columns, list_lengths, map_batches, map_groups, offsets_of
 from cartilha.llm.components import connected_components, merge_roots, with_components
-from cartilha.llm.corpus import measured, one_per_id, with_representatives
+from cartilha.llm.corpus import bucket_count, measured, one_per_id, with_representatives
 from cartilha.sources.storage import materialize
 
 _GROUP = ["label", "dimension"]
@@ -35,9 +36,11 @@ _LINKED = "representative long, links long, root long"
 _LARGEST_CODE = 127
 # Sums of products of codes are exact in single precision up to this many components.
 _SINGLE_PRECISION_DIMENSIONS = 2**24 // _LARGEST_CODE**2
-# Far more than the rounding of the double-precision arithmetic in the bound itself.
-_SLACK = 1e-9
+# Far more than the rounding of the arithmetic in the bound itself.
+_SLACK, _SINGLE_PRECISION_SLACK = 1e-9, 1e-5
 _CELLS_AT_ONCE = 1 << 19
+# What a task's memory allows for one block.
+_MOST_VECTORS, _MOST_COMPONENTS = 1 << 16, 1 << 22
 
 
 def _rescaled(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -65,6 +68,10 @@ def quantise(batch: pa.RecordBatch) -> Columns:
     }
 
 
+def _margin(error: np.ndarray, other_error: np.ndarray) -> np.ndarray:
+    return error + other_error + error * other_error
+
+
 def _possible_pairs(tile: pa.Table, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The row numbers of the tile's pairs whose cosine may reach the threshold, a strip of the tile at a time."""
     codes = np.frombuffer(b"".join(tile["codes"].to_pylist()), np.int8).reshape(len(tile), -1)
@@ -72,14 +79,16 @@ def _possible_pairs(tile: pa.Table, threshold: float) -> Iterator[tuple[np.ndarr
     scale, error, block = (tile[name].to_numpy() for name in ("scale", "error", "block"))
     row_block, column_block = tile["row_block"][0].as_py(), tile["column_block"][0].as_py()
     rows, columns = np.flatnonzero(block == row_block), np.flatnonzero(block == column_block)
-    across = codes[columns].T
+    across, steps = codes[columns].T, scale[columns].astype(np.float32)
     for strip in np.array_split(rows, len(rows) * len(columns) // _CELLS_AT_ONCE + 1):
-        estimate = (codes[strip] @ across) * np.outer(scale[strip], scale[columns])
-        margin = np.outer(1 + error[strip], 1 + error[columns]) - 1
-        down, along = np.nonzero(estimate + margin >= threshold - _SLACK)
+        # Most cells are ruled out in single precision, as if every column had the largest error of them all.
+        products = codes[strip] @ across
+        needed = (threshold - _margin(error[strip], error.max()) - _SINGLE_PRECISION_SLACK) / scale[strip]
+        down, along = np.divmod(np.flatnonzero(products * steps >= needed[:, None].astype(np.float32)), len(columns))
         left, right = strip[down], columns[along]
-        once = (left < right) | (row_block != column_block)
-        yield left[once], right[once]
+        bound = products[down, along] * scale[left] * scale[right] + _margin(error[left], error[right])
+        possible = (bound >= threshold - _SLACK) & ((left < right) | (row_block != column_block))
+        yield left[possible], right[possible]
 
 
 def _screen(threshold: float, tile: pa.Table) -> Columns:
@@ -106,9 +115,15 @@ def _confirm(threshold: float, tile: pa.Table) -> Columns:
 
 
 def _tiles(distinct: DataFrame, block_size: int) -> DataFrame:
-    """Each vector once for every tile that its block takes part in."""
-    sizes = distinct.groupBy(*_GROUP).count().where("count > 1")
-    blocks = sizes.select(*_GROUP, F.ceil(F.col("count") / block_size).alias("blocks"))
+    """Each vector once for every tile that its block takes part in.
+
+    Blocks are of ``block_size`` until a label has a tile for every task. Then they grow as far as memory
+    allows, since a vector is shuffled once per block.
+    """
+    count, enough = F.col("count"), math.isqrt(2 * bucket_count(distinct)) + 1
+    fewest = F.greatest(count / _MOST_VECTORS, count * F.col("dimension") / _MOST_COMPONENTS)
+    n_blocks = F.ceil(F.greatest(F.least(count / block_size, F.lit(enough)), fewest))
+    blocks = distinct.groupBy(*_GROUP).count().where(count > 1).select(*_GROUP, n_blocks.alias("blocks"))
     return (
         measured(blocks, *_GROUP)
         .join(distinct, "inner")
