@@ -80,17 +80,27 @@ def _histograms(cells: DataFrame, features: Sequence[str], forest: Forest, node:
 
 
 def fit_forest(
-    examples: DataFrame, features: Sequence[str], label: str, n_trees: int = 12, depth: int = 3, rate: float = 0.5
+    examples: DataFrame,
+    features: Sequence[str],
+    label: str,
+    weight: Column | float = 1.0,
+    n_trees: int = 12,
+    depth: int = 3,
+    rate: float = 0.5,
 ) -> Forest:
-    """Minimise the logistic loss of a boolean ``label``. Without examples of both kinds, the forest is a constant.
+    """Minimise the logistic loss of a boolean ``label``. If nothing tells the kinds apart, it is a constant.
 
     Features are non-null integers of a few hundred values each. Equal examples are counted once into
     cells; each level of a tree is then one aggregation, of which only the histograms reach the caller.
     """
-    counted = examples.groupBy(*features).agg(F.count_if(label).alias("positives"), F.count("*").alias("rows"))
-    stored, (n_cells, positives, rows) = materialize_measured(counted, F.count("*"), F.sum("positives"), F.sum("rows"))
-    if positives in (None, 0, rows):
-        return Forest([Node(math.log(((positives or 0) + 1) / ((rows or 0) - (positives or 0) + 1)))])
+    positives = F.sum(F.when(F.col(label), weight).otherwise(0)).alias("positives")
+    counted = examples.groupBy(*features).agg(positives, F.sum(F.lit(weight)).alias("rows"))
+    stored, (n_cells, yes, no) = materialize_measured(
+        counted, F.count("*"), F.sum("positives"), F.sum(F.col("rows") - F.col("positives"))
+    )
+    constant = Forest([Node(math.log(((yes or 0) + 1) / ((no or 0) + 1)))])
+    if not yes or not no:
+        return constant
     forest = Forest()
     with persisted(stored.coalesce(math.ceil(n_cells / _CELLS_PER_TASK))) as cells:
         for _ in range(n_trees):
@@ -103,4 +113,4 @@ def fit_forest(
             if not root.children:
                 break
             forest.trees.append(root)
-    return forest
+    return forest if forest.trees else constant

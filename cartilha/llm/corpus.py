@@ -16,6 +16,7 @@ from cartilha.session import shuffle_partitions
 _BROADCAST_BYTES = 24 * 1024 * 1024
 
 _TICKETS = 1 << 53
+_ROWS_PER_LOT = 100
 
 
 def whole_text() -> Column:
@@ -75,12 +76,14 @@ def with_representatives(rows: DataFrame, id_column: str, digest: Sequence[str])
 
 
 def sample_per_class(rows: DataFrame, label: str, key: str, limit: int) -> DataFrame:
-    """For each ``label``, the ``limit`` rows whose ``key`` has the smallest hash, whatever the order of the rows.
+    """At most ``limit`` rows of each ``label``, chosen by a hash of their ``key`` whatever the order of the rows.
 
-    Each class is thinned to about twice the limit before it is shuffled.
+    Each gets a ``weight``: the number of rows that it stands for. A class is thinned to about twice the
+    limit before it is shuffled, and is then cut to size in lots, so that no task holds all of it.
     """
-    rates = rows.groupBy(label).agg(((2 * limit + 50) / F.count("*")).alias("rate"))
-    ticket = F.pmod(F.xxhash64(key), F.lit(_TICKETS)) / _TICKETS
-    thinned = measured(rates, label).join(rows, "inner").where(ticket < F.col("rate"))
-    place = F.row_number().over(Window.partitionBy(label).orderBy(ticket, *rows.columns))
-    return thinned.withColumn("place", place).where(F.col("place") <= limit).select(*rows.columns)
+    lots = math.ceil(limit / _ROWS_PER_LOT)
+    ticket, lot = F.pmod(F.xxhash64(key), F.lit(_TICKETS)) / _TICKETS, F.pmod(F.hash(key), F.lit(lots))
+    weights = rows.groupBy(label).agg(F.greatest(F.count("*") / limit, F.lit(1.0)).alias("weight"))
+    thinned = measured(weights, label).join(rows, "inner").where(ticket * F.col("weight") < 2 + 50 / limit)
+    place = F.row_number().over(Window.partitionBy(label, lot).orderBy(ticket, *rows.columns))
+    return thinned.withColumn("place", place).where(F.col("place") <= limit // lots).select(*rows.columns, "weight")

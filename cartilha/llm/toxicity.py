@@ -96,9 +96,9 @@ class ToxicityLexicon:
         return {"n_words": n_words, "matches": found, "density": 100 * weights / (n_words + _LENGTH_PADDING)}
 
 
-def _matched(rows: DataFrame, lexicon: ToxicityLexicon, carried: str) -> DataFrame:
+def _matched(rows: DataFrame, lexicon: ToxicityLexicon, *carried: str) -> DataFrame:
     schema = "n_words long, matches array<string>, density double"
-    return map_batches(rows.select(carried, whole_text()), lexicon.match, schema, carried)
+    return map_batches(rows.select(*carried, whole_text()), lexicon.match, schema, *carried)
 
 
 def score_toxicity(docs: DataFrame, lexicon: ToxicityLexicon = ToxicityLexicon(STARTER_TERMS)) -> DataFrame:
@@ -163,8 +163,8 @@ def _champions(examples: DataFrame, candidates: ToxicityLexicon) -> dict[str, fl
 
 def _calibration(examples: DataFrame, lexicon: ToxicityLexicon) -> tuple[float, float]:
     """Fit intercept and slope by Newton's method on a histogram of densities, drawn gently to the lexicon's own."""
-    cells = _matched(examples, lexicon, "toxic").groupBy(F.round(F.log1p("density"), 2), "toxic").count()
-    level, toxic, count = np.array(sorted(cells.collect()), float).T
+    cells = _matched(examples, lexicon, "toxic", "weight").groupBy(F.round(F.log1p("density"), 2), "toxic")
+    level, toxic, count = np.array(sorted(cells.agg(F.round(F.sum("weight"), 3)).collect()), float).T
     design, start = np.stack([np.ones_like(level), level], axis=1), np.array([lexicon.intercept, lexicon.slope])
     fitted, pull = start.copy(), np.diag([0.5, 0.05])
     for _ in range(100):

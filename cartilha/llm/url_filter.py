@@ -155,8 +155,9 @@ def train_url_model(labelled: DataFrame, examples_per_class: int = 100_000, n_tr
     """
     known = labelled.select("url", F.col("blocked").cast("boolean")).dropna(subset=["blocked"])
     suffixes = _suffix_statistics(_parsed(known, "blocked"))
-    sample = _parsed(sample_per_class(known, "blocked", "url", examples_per_class), "blocked")
-    return UrlModel(suffixes, fit_forest(_with_features(sample, suffixes, training=True), FEATURES, "blocked", n_trees))
+    sample = _parsed(sample_per_class(known, "blocked", "url", examples_per_class), "blocked", "weight")
+    examples = _with_features(sample, suffixes, training=True)
+    return UrlModel(suffixes, fit_forest(examples, FEATURES, "blocked", F.col("weight"), n_trees))
 
 
 def filter_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = (), threshold: float = 0.5) -> DataFrame:
