@@ -19,8 +19,11 @@ from cartilha.operators.frames import literal_frame
 from cartilha.quality import findings, gate, profiling
 from cartilha.quality.backfill import backfill_student_checks, backfill_table
 from cartilha.quality.checks import RESULT_SCHEMA
-from cartilha.schema import DIRECTORY
+from cartilha.quality.schedule import gold_freshness
+from cartilha.schema import DIRECTORY, STAGE_RUNS
+from cartilha.session import tune
 from cartilha.silver.build import rebuild_silver
+from cartilha.sources.dataset import Dataset
 from cartilha.sources.lake import Lake, new_run_id
 
 _VERDICT_SCHEMA = "status string, score_pct double, checks long, passed long, critical_failures long, warnings long"
@@ -133,3 +136,8 @@ def snapshot_volume_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_freshness_slo(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each load day had all six tables ready by 06:00 UTC."""
     return profiling.load_freshness(open_bronze(spark, data_dir))
+
+
+def gold_freshness_slo(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each site's Gold held the day's data by 06:00 UTC, or was late, stale or not built."""
+    return gold_freshness(Dataset(tune(spark), data_dir).read(STAGE_RUNS))

@@ -28,10 +28,9 @@ NUMBERS = (RATE, "media_portugues", *LEVELS, *TARGETS.values(), PARTICIPATION, "
 
 _RAW_TYPES = {
     "ano": T.IntegerType(),
-    "event_date": T.DateType(),
-    "ingest_date": T.DateType(),
-    "line_id": T.LongType(),
-    "message_id": T.LongType(),
+    **dict.fromkeys(("event_date", "ingest_date", "cycle_date"), T.DateType()),
+    **dict.fromkeys(("line_id", "message_id", "log_id", "site_id"), T.LongType()),
+    **dict.fromkeys(("started_at", "ended_at"), T.TimestampType()),
     **dict.fromkeys(("_ingested_at", "event_ts", "delivered_at", "published_at", "received_at"), T.TimestampType()),
 }
 _CLEAN_TYPES = {**_RAW_TYPES, **dict.fromkeys(NUMBERS, T.DoubleType()), "nivel_alfabetizacao": T.IntegerType()}
@@ -129,6 +128,7 @@ DIRECTORY = "municipios_referencia"
 EVENTS = "alunos_stream"
 INBOX = "alunos_inbox"
 CSV_LINES = "csv_lines"
+STAGE_RUNS = "stage_runs"
 
 DIRECTORY_FIELDS = ("id_municipio", "nome_municipio", "sigla_uf", "nome_uf", "regiao")
 EVENT_FIELDS = (*STUDENTS.fields, "event_id", "event_ts", "event_date")
@@ -140,4 +140,5 @@ INPUT_SCHEMAS = {
     EVENTS: typed_schema((*EVENT_FIELDS, *LINEAGE)),
     INBOX: raw_schema(MESSAGE_FIELDS),
     CSV_LINES: raw_schema(("line_id", "run_id", "delivered_at", "file_name", "header_line", "data_line")),
+    STAGE_RUNS: raw_schema(("log_id", "site_id", "cycle_date", "stage", "task", "started_at", "ended_at", "outcome")),
 }

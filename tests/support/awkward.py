@@ -6,7 +6,8 @@ import math
 from datetime import date
 from pathlib import Path
 
-from cartilha.schema import CSV_LINES, DIRECTORY, DIRECTORY_FIELDS, EVENTS, INBOX, RATE, SNAPSHOTS
+from cartilha.gold.products import PRODUCTS
+from cartilha.schema import CSV_LINES, DIRECTORY, DIRECTORY_FIELDS, EVENTS, INBOX, RATE, SNAPSHOTS, STAGE_RUNS
 from tests.support.rows import at, csv_line, drop, event, message, payload, read_tables, row
 
 TEXTS = ("", " ", "\t", "a,b", 'say "hi"', "back\\slash", "two\nlines", "cr\r\nlf", " x", "Água", "\U0001f600", "～")
@@ -73,6 +74,19 @@ def _csv_lines() -> list[dict]:
     return [line | {"line_id": -place} for place, line in enumerate(lines)]
 
 
+def _stage_runs() -> list[dict]:
+    """One site is ready at 06:00 sharp, one a moment later, and at one Bronze overruns the start of Silver."""
+    late = 1e-6
+    hours = {-1: ((2, 3), (3, 4), (4, 6)), -2: ((2, 3), (3, 4), (4, 6 + late)), -3: ((2, 3 + late), (3, 4), (4, 5))}
+    return [
+        {"log_id": 0, "site_id": site, "cycle_date": at().date(), "stage": stage, "task": task, "outcome": "SUCCEEDED"}
+        | {"started_at": at(hours=start), "ended_at": at(hours=end)}
+        for site, spans in hours.items()
+        for stage, (start, end) in zip(("bronze", "silver", "gold"), spans, strict=True)
+        for task in (PRODUCTS if stage == "gold" else SNAPSHOTS)
+    ]
+
+
 def with_awkward_rows(folder: Path) -> dict[str, list[dict]]:
     """The tables in ``folder``, each with some awkward rows added."""
     added = {
@@ -84,5 +98,6 @@ def with_awkward_rows(folder: Path) -> dict[str, list[dict]]:
         EVENTS: _events(),
         INBOX: _messages(),
         CSV_LINES: _csv_lines(),
+        STAGE_RUNS: _stage_runs(),
     }
     return {name: rows + added[name] for name, rows in read_tables(folder).items()}
