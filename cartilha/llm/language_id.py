@@ -6,8 +6,8 @@ language across words that say little themselves. A document is one chain, howev
 
 Predictions read nothing but ``text``. Every row gets one, whatever its ``doc_id`` and however often it is
 repeated. A text that is null or has no letter is ``und`` with a score of 0, and so is every text if no
-language was learned. Of equally likely languages the first in alphabetical order wins. Other columns are
-ignored, and no rows give no rows.
+language was learned. A text in an unknown script scores 0 too. Of equally likely languages the first in
+alphabetical order wins. Other columns are ignored, and no rows give no rows.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartilha.llm.batches import Columns, as_lists, map_batches, owners_of, ranges, tally
+from cartilha.llm.batches import Columns, as_lists, map_batches, offsets_of, owners_of, ranges, tally
 from cartilha.llm.corpus import measured, sample_per_class, whole_text
 from cartilha.llm.crf import Crf, Features, Trainer
 from cartilha.llm.words import CharacterMap, Words, code_points, spelled, split_words
@@ -69,11 +69,15 @@ def _spelling_features(vocabulary: pa.Array) -> Iterator[tuple[np.ndarray, np.nd
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``rarity`` has a row per word of the ``lexicon`` and a column per language; 0 means unlisted there."""
+    """``rarity`` has a row per word of the ``lexicon`` and a column per language; 0 means unlisted there.
+
+    ``letters`` are the code points that training has met.
+    """
 
     languages: list[str]
     lexicon: pa.Array
     rarity: np.ndarray
+    letters: np.ndarray
     crf: Crf
 
     def features(self, vocabulary: pa.Array) -> Features:
@@ -85,10 +89,17 @@ class LanguageModel:
         return Features(len(vocabulary), np.concatenate(owners), np.concatenate(hashes) >> 32 - _FEATURE_BITS)
 
     def probabilities(self, words: Words) -> np.ndarray:
-        """For each word of each text, the probability of each language given the whole text."""
+        """For each word of each text, the probability of each language given the whole text.
+
+        A word without one known letter is in none of the languages.
+        """
         if not self.languages:
             return np.zeros((len(words.codes), 1))
-        return self.crf.infer(self.features(words.vocabulary), words.codes, words.counts)[0]
+        points, offsets = code_points(words.vocabulary)
+        legible = np.diff(offsets_of(np.isin(points, self.letters))[offsets]) > 0
+        probabilities = self.crf.infer(self.features(words.vocabulary), words.codes, words.counts)[0]
+        probabilities[~legible[words.codes]] = 0
+        return probabilities
 
     def names(self, labels: np.ndarray) -> pa.Array:
         return pa.array(self.languages or [UNDETERMINED]).take(labels)
@@ -152,8 +163,10 @@ def train_language_model(
     rarity = np.zeros((len(lexicon), len(languages)), np.uint8)
     cells = pc.index_in(listed["word"], lexicon).to_numpy(), pc.index_in(listed["lang"], languages).to_numpy()
     rarity[cells] = listed["rarity"].to_numpy()
-    model = LanguageModel(languages.to_pylist(), lexicon, rarity, Crf.untrained(len(languages), 1 << _FEATURE_BITS))
     words = _words(sample["text"].combine_chunks())
+    letters = np.union1d(code_points(words.vocabulary)[0], code_points(lexicon)[0])
+    crf = Crf.untrained(len(languages), 1 << _FEATURE_BITS)
+    model = LanguageModel(languages.to_pylist(), lexicon, rarity, letters, crf)
     if len(words.codes):
         _fit(model, words, np.repeat(pc.index_in(sample["lang"], languages).to_numpy(), words.counts), epochs)
     return model

@@ -26,7 +26,7 @@ from cartilha.sources import storage
 LEAST_LANGUAGE_SHARE = 0.4
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents without a letter, and those in which no learned language has its share of the words.
 
     If no document has a language to learn from, only those without a letter go.
@@ -39,18 +39,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return without(docs, identify_languages(docs, model).where(rejected).select("doc_id"))
 
 
-def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of the documents with equal texts, keep the one with the largest id."""
     return without(one_per_id(docs, "doc_id", "text"), exact_duplicates(docs).where("NOT kept").select("doc_id"))
 
 
-def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group linked by a similarity of 0.8 on shingles of five words, keep the document with the smallest id."""
     surplus = JaccardJoin(docs, width=5, threshold=0.8).components().where("doc_id != component_id")
     return without(one_per_id(docs, "doc_id", "text"), surplus.select("doc_id"))
 
 
-def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every document, with its secrets masked and ``n_chars`` following a changed text."""
     redacted = redact_secrets(docs.select("text", F.struct("*").alias("row")))
     row = F.col("row").withField("text", F.col("text"))
@@ -59,7 +59,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
     return redacted.select(F.inline(F.array(row)))
 
 
-def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise the documents and say where each of their pieces goes among sequences of 2,048 tokens."""
     return packed_pieces(docs)
 
@@ -73,19 +73,19 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to the ``documents`` of a folder. Each is written as Parquet and read back by the next.
 
     The stages go to a scratch folder that ends with the application, or to ``output_dir``. There, a
     second run takes up after the last stage that was written completely.
     """
     folder = output_dir or storage.OwnFolder(spark, storage.shared_folder(spark), "corpus").until_exit().path
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         written = storage.read_json(spark, f"{folder}/{name}.json")
         if written is None:
             attempt = storage.OwnFolder(spark, folder, name)
-            stage(spark, docs, data_dir).write.mode("append").parquet(attempt.path, compression="zstd")
+            stage(spark, docs, sf_dir).write.mode("append").parquet(attempt.path, compression="zstd")
             storage.write_json(spark, f"{folder}/{name}.json", written := attempt.path.removeprefix(f"{folder}/"))
         docs = spark.read.parquet(f"{folder}/{written}")
     return docs

@@ -53,11 +53,11 @@ def test_learned_transitions_give_an_ambiguous_word_the_language_around_it(spark
 def test_a_text_is_judged_whole_and_one_without_a_letter_is_undetermined(spark, model):
     chance = random.Random(11)
     mostly_south = f"{prose(chance, 10_000)} {prose(chance, 30_000, 'south')}"
-    texts = [None, "", "12 ... ́", "KRASTU", mostly_south, "kra" * 50_000]
+    texts = [None, "", "12 ... ́", "KRASTU", mostly_south, "kra" * 50_000, "другой язык"]
     identified = identify_languages(documents(spark, texts, rows=[(None, "ñola")] * 2), model)
     found = values(identified, "doc_id", "lang_pred", "score")
-    assert [row[1] for row in found] == ["south"] * 2 + ["und"] * 3 + ["north", "south", "north"]
-    assert [row[2] for row in found[2:]] == pytest.approx([0, 0, 0, 1, 0.75, 1], abs=0.03)
+    assert [row[1] for row in found] == ["south"] * 2 + ["und"] * 3 + ["north", "south", "north", "north"]
+    assert [row[2] for row in found[2:]] == pytest.approx([0, 0, 0, 1, 0.75, 1, 0], abs=0.03)
     assert model.languages == ["north", "south"]
 
 

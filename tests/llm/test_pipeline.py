@@ -22,13 +22,14 @@ def corpus(spark):
         30: None,
         31: "",
         32: "123 !!!",
+        33: "другой язык",
         34: clean[0].upper(),
         36: clean[2] + " kra",
         38: f"{prose(chance, 100)} password = 'not-a-real-one' é",
         40: prose(chance, 30_000),
     }
     docs = documents(spark, clean, rows=[*planted.items(), (4, clean[4]), (None, prose(chance, 50))])
-    lang = F.expr("CASE WHEN doc_id = 6 THEN NULL WHEN doc_id % 2 = 0 THEN 'north' ELSE 'south' END")
+    lang = F.expr("CASE WHEN doc_id IN (6, 33) THEN NULL WHEN doc_id % 2 = 0 THEN 'north' ELSE 'south' END")
     n_chars = F.length("text").cast("long")
     return docs.withColumns({"lang": lang, "source": F.lit(None).cast("string"), "n_chars": n_chars})
 
@@ -54,7 +55,7 @@ def test_each_stage_acts_on_its_cases_and_a_stopped_run_resumes(spark, corpus, t
 
 def test_without_labels_only_documents_without_a_letter_go(spark, corpus):
     unlabelled = corpus.where("doc_id >= 30").withColumn("lang", F.lit(None).cast("string"))
-    assert values(corpus_pipeline.keep_known_languages(spark, unlabelled, ""), "doc_id") == [34, 36, 38, 40]
+    assert values(corpus_pipeline.keep_known_languages(spark, unlabelled, ""), "doc_id") == [33, 34, 36, 38, 40]
 
 
 def test_an_empty_corpus_gives_no_sequences(spark, corpus, tmp_path):
