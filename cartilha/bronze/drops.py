@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 from functools import cache
@@ -85,7 +86,8 @@ class Drops:
         missing = F.array_join(F.array_sort(F.array_distinct(F.flatten(F.collect_set("missing")))), ",")
         complete = F.bool_and(F.col("missing_columns").eqNullSafe("")).over(Window.partitionBy("run_id"))
         return (
-            self.layouts.withColumn("header", header_names())
+            self.layouts.repartition("run_id")
+            .withColumn("header", header_names())
             .select("run_id", rows_of(map(as_file_of, SNAPSHOTS.values())))
             .groupBy("run_id", "table_name")
             .agg(F.sum("lines").alias("line_count"), F.when(F.count("missing") > 0, missing).alias("missing_columns"))
@@ -97,16 +99,19 @@ class Drops:
         """The same drops with their layouts computed, for callers that use them several times."""
         return replace(self, layouts=storage.materialize(self.layouts))
 
-    def reader(self, runs: DataFrame) -> DropReader:
-        """A reader of the snapshot files of the drops whose ``run_id`` is in ``runs``."""
-        known = self.layouts.where(F.col("file_name").isin(*map(file_name, SNAPSHOTS.values())))
-        chosen = known.join(runs, "run_id", "left_semi").withColumn("header", header_names())
-        places = (f"nullif(int(array_position(header, '{field}')), 0) AS _at_{field}" for field in _FIELDS)
-        return DropReader(self, Lookup(chosen.selectExpr(*_LAYOUT, "size(header) AS _width", *places), _LAYOUT))
+    def reader(self, run_ids: Sequence[str]) -> DropReader:
+        """A reader of the snapshot files of these drops."""
+        return self._reader_of(self.layouts.where(F.col("run_id").isin(list(run_ids))))
 
     def accepted(self) -> DropReader:
         """A reader of the drops that may be loaded."""
-        return self.reader(self.verdicts().where("drop_accepted"))
+        return self._reader_of(self.layouts.join(self.verdicts().where("drop_accepted"), "run_id", "left_semi"))
+
+    def _reader_of(self, layouts: DataFrame) -> DropReader:
+        known = layouts.where(F.col("file_name").isin(*map(file_name, SNAPSHOTS.values())))
+        places = (f"nullif(int(array_position(header, '{field}')), 0) AS _at_{field}" for field in _FIELDS)
+        placed = known.withColumn("header", header_names()).selectExpr(*_LAYOUT, "size(header) AS _width", *places)
+        return DropReader(self, Lookup(placed, _LAYOUT))
 
 
 @dataclass(frozen=True)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from cartilha.bronze.drops import Drops, as_bronze
 from cartilha.bronze.store import directory_table, run_table
+from cartilha.operators.frames import literal_frame
 from cartilha.schema import DIRECTORY_FIELDS, SNAPSHOTS, raw_schema
 from cartilha.session import together
 from cartilha.sources.csv_files import read_columns
@@ -29,7 +32,8 @@ class IngestReport:
     refused: DataFrame
 
     def rows_per_table(self) -> dict[str, int]:
-        return dict.fromkeys(SNAPSHOTS, 0) | dict(self.loaded.groupBy("table_name").sum("landed_rows").collect())
+        entries = self.loaded.collect()
+        return {name: sum(entry.landed_rows for entry in entries if entry.table_name == name) for name in SNAPSHOTS}
 
 
 def load_ledger(lake: Lake) -> Table:
@@ -47,29 +51,29 @@ def refused_drop_table(lake: Lake) -> Table:
     return lake.table("quarantine/refused_drops")
 
 
-def _ledger_entries(verdicts: DataFrame, parsed: DataFrame) -> DataFrame:
-    """What each file of the drops in ``verdicts`` held, also if it held nothing."""
+def _ledger_entries(run_ids: Sequence[str], parsed: DataFrame) -> DataFrame:
+    """What each file of these drops held, also if it held nothing."""
     file, sound = ["run_id", "table_name"], F.col("sound")
     lines = parsed.select("run_id", F.substring_index("file_name", ".", 1).alias("table_name"), sound, "ano")
-    return lines.unionByName(verdicts.select(*file), allowMissingColumns=True).groupBy(*file).agg(
+    files = literal_frame(parsed.sparkSession, product(run_ids, SNAPSHOTS), raw_schema(file))
+    return lines.unionByName(files, allowMissingColumns=True).groupBy(*file).agg(
         F.count_if(sound).alias("landed_rows"),
         F.count_if(~sound).alias("rejected_lines"),
         F.count_if(sound & F.isnull("ano")).alias("null_years"),
     )
 
 
-def _load(lake: Lake, drops: Drops, verdicts: DataFrame) -> None:
-    """Store the rows and the broken lines of the drops in ``verdicts``, then enter them in the ledger.
+def _load(lake: Lake, drops: Drops, run_ids: Sequence[str]) -> None:
+    """Store the rows and the broken lines of these drops, then enter them in the ledger.
 
     Each line is read and parsed once, into a folder per file, from which every table takes its own.
     """
-    reader = drops.reader(verdicts)
-    if reader.layouts.is_empty:
+    if not run_ids:
         return
     staging = OwnFolder(lake.spark, shared_folder(lake.spark), "parsed")
     try:
         staged = Table(lake.spark, staging.path, split_by=("sound", "file_name"), compression="snappy")
-        staged.replace(reader.parsed())
+        staged.replace(drops.reader(run_ids).parsed())
         parsed = staged.read()
 
         def land(name: str) -> int:
@@ -80,7 +84,7 @@ def _load(lake: Lake, drops: Drops, verdicts: DataFrame) -> None:
             return rejected_line_table(lake).replace_partitions(parsed.where("NOT sound"))
 
         together(lake.spark, *(partial(land, name) for name in SNAPSHOTS), set_aside)
-        load_ledger(lake).replace_partitions(_ledger_entries(verdicts, parsed))
+        load_ledger(lake).replace_partitions(_ledger_entries(run_ids, parsed))
     finally:
         staging.remove()
 
@@ -92,11 +96,15 @@ def ingest_drops(lake: Lake, drops: Drops) -> IngestReport:
     Before that, loading it again replaces the folders of the interrupted attempt.
     """
     drops, ledger, refused = drops.scanned(), load_ledger(lake), refused_drop_table(lake)
-    verdicts = materialize(drops.verdicts())
-    accepted, not_accepted = verdicts.where("drop_accepted"), verdicts.where("NOT drop_accepted")
-    new = materialize(accepted.join(ledger.read(), "run_id", "left_anti")) if ledger.exists() else accepted
-    together(lake.spark, lambda: _load(lake, drops, new), lambda: refused.replace(not_accepted))
-    return IngestReport(ledger.read().join(accepted, "run_id", "left_semi"), refused.read())
+    checked = drops.verdicts()
+    # One verdict per file of a drop, however large the files are.
+    verdicts = checked.collect()
+    accepted = {verdict.run_id for verdict in verdicts if verdict.drop_accepted}
+    of_accepted = F.col("run_id").isin(sorted(accepted))
+    known = {entry.run_id for entry in ledger.read().where(of_accepted).collect()} if ledger.exists() else set()
+    refusals = literal_frame(lake.spark, [verdict for verdict in verdicts if not verdict.drop_accepted], checked.schema)
+    together(lake.spark, lambda: _load(lake, drops, sorted(accepted - known)), lambda: refused.replace(refusals))
+    return IngestReport(ledger.read().where(of_accepted), refusals)
 
 
 def ingest_directory(lake: Lake, path: str) -> int:
