@@ -26,6 +26,7 @@ from cartilha.sources.storage import materialize, materialize_measured
 # What the filters know of a document that has a shingle in its prefix. The smallest such record leads the
 # shingle's list: it has the fewest rarer shingles, and so lies nearest to the middle of a group.
 _HOLDER = ("place", "doc_id", "size", "lone", *PARITY_COLUMNS)
+_LONG_LIST = 16
 _HOLDERS_PER_BLOCK = 256
 
 
@@ -95,20 +96,23 @@ class JaccardJoin:
         return listed.withColumn("place", F.col("place") + F.col("lone"))
 
     def _pairs_with_leaders(self) -> DataFrame:
-        holders = self._holders(self._prefixes())
-        lists = holders.groupBy("rank").agg(F.min(F.struct(*_HOLDER)).alias("leader"), F.count("*").alias("length"))
-        leaders = lists.where("length > 1").selectExpr("rank", *(f"leader.{name} AS other_{name}" for name in _HOLDER))
+        """A long list gets a second leader by lot, in case the first is no part of the group that fills it."""
+        holders, holder = self._holders(self._prefixes()), F.struct(*_HOLDER)
+        drawn = F.when(F.count("*") > _LONG_LIST, F.min_by(holder, F.xxhash64("doc_id")))
+        chosen = F.array_distinct(F.array_compact(F.array(F.min(holder), drawn)))
+        lists = holders.groupBy("rank").agg(chosen.alias("leaders"), F.count("*").alias("length")).where("length > 1")
+        leaders = lists.select("rank", F.inline("leaders")).toDF("rank", *(f"other_{name}" for name in _HOLDER))
         led = measured(leaders, "rank").join(holders, "inner")
         return led.where((F.col("doc_id") != F.col("other_doc_id")) & self._may_link()).select("doc_id", "other_doc_id")
 
     def _pairs_across_components(self, prefixes: DataFrame) -> DataFrame:
-        """The holders outside their leader's component, against the whole list in blocks."""
-        holders = self._holders(prefixes)
-        lists = holders.groupBy("rank").agg(
-            F.min(F.struct("place", "doc_id", "component_id"))["component_id"].alias("leading"),
-            F.ceil(F.count("*") / _HOLDERS_PER_BLOCK).alias("blocks"),
+        """The holders outside their list's largest component, against the whole list in blocks."""
+        holders, length = self._holders(prefixes), F.sum("count")
+        lists = holders.groupBy("rank", "component_id").count().groupBy("rank").agg(
+            F.max(F.struct("count", "component_id"))["component_id"].alias("largest"),
+            F.ceil(length / _HOLDERS_PER_BLOCK).alias("blocks"),
             # A list of two was settled by the pair with its leader.
-            ((F.count("*") > 2) & (F.min("component_id") < F.max("component_id"))).alias("open"),
+            ((length > 2) & (F.count("*") > 1)).alias("open"),
         )
         unsettled = materialize(measured(lists.where("open").drop("open"), "rank").join(holders, "inner"))
         blocks = unsettled.select(
@@ -116,10 +120,10 @@ class JaccardJoin:
             F.pmod(F.xxhash64("doc_id"), "blocks").alias("block"),
             *(F.col(name).alias(f"other_{name}") for name in (*_HOLDER, "component_id")),
         )
-        outsiders = unsettled.where("component_id != leading").withColumn(
+        outsiders = unsettled.where("component_id != largest").withColumn(
             "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
         )
-        once = F.expr("other_component_id = leading OR other_component_id < component_id")
+        once = F.expr("other_component_id = largest OR other_component_id < component_id")
         return outsiders.join(blocks, ["rank", "block"]).where(once & self._may_link()).select("doc_id", "other_doc_id")
 
     def _confirmed(self, pairs: DataFrame) -> DataFrame:

@@ -60,6 +60,16 @@ def test_links_and_components_equal_brute_force(spark, width, percent, least_hot
     assert values(join.links(), "doc_id", "other_id", "overlap") == between_firsts
 
 
+def test_a_large_group_takes_a_linear_number_of_pairs_even_if_excerpts_lead_its_lists(spark):
+    words = [f"w{n}" for n in range(200)]
+    excerpts = [" ".join(words[start : start + 110]) for start in (0, 90)]
+    copies = [" ".join([*words, f"copy{n}"]) for n in range(600)]
+    with patch.object(JaccardJoin, "_confirmed", autospec=True, side_effect=JaccardJoin._confirmed) as confirmed:
+        found = JaccardJoin(documents(spark, [*excerpts, *copies])).components()
+    assert values(found, "component_id") == [0, 1, *[2] * 600]
+    assert sum(call.args[1].distinct().count() for call in confirmed.call_args_list) < 2 * 600
+
+
 def test_odd_texts_and_a_similarity_of_exactly_the_threshold(spark):
     words, long = [f"w{n}" for n in range(40)], prose(random.Random(4), 150_000)
     texts = [None, "", " \n", "One two", " one\tTWO ", "one two three", long, long + " more"]
