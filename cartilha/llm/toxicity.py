@@ -146,17 +146,16 @@ def _champions(examples: DataFrame, candidates: ToxicityLexicon) -> dict[str, fl
 
     A word that merely keeps company with real insults, as in a much copied text, is explained away by them.
     """
-    matched = _matched(examples, candidates, "toxic")
     standing = {term: (-strength, term) for term, strength in candidates.terms.items()}
 
     def vote(batch: pa.RecordBatch) -> Columns:
-        ranked = [sorted(set(terms), key=standing.get) for terms in batch["matches"].to_pylist()]
+        ranked = [sorted(set(terms), key=standing.get) for terms in candidates.match(batch)["matches"]]
         terms = pa.array(ranked, pa.list_(pa.string()))
         places = np.array([place for found in ranked for place in range(len(found))])
         toxic = np.repeat(batch["toxic"].to_numpy(zero_copy_only=False), list_lengths(terms))
         return {"term": terms.flatten(), "chosen": toxic & (places < _CHAMPIONS_PER_DOCUMENT), "toxic": toxic}
 
-    votes = map_batches(matched, vote, "term string, chosen boolean, toxic boolean").groupBy("term")
+    votes = map_batches(examples, vote, "term string, chosen boolean, toxic boolean").groupBy("term")
     weights = votes.agg(F.count_if("chosen").alias("chosen"), F.count_if(~F.col("toxic")).alias("clean"))
     return dict(weights.where("chosen > 0").selectExpr("term", "chosen / (chosen + clean + 2)").collect())
 
