@@ -187,3 +187,19 @@ def test_planted_anomalies_are_found_for_their_own_reason(spark, tmp_path):
         ("0000004", "implausible_participation"),
         ("0000005", "contradicts_microdata"),
     ]
+
+
+def test_a_result_with_few_peers_is_judged_against_all_or_reported_as_unjudged(spark, tmp_path):
+    def reasons(name, results):
+        tables = write_tables(tmp_path / name, municipio=results, meta_municipio=results)
+        return values(QUERIES["anomalous_municipal_results"](spark, tables), "ano", "reasons")
+
+    steady = [row(ano=year, id_municipio=str(n)) for n in range(12) for year in (2024, 2025)]
+    alone_in_its_year = row(ano=2026, id_municipio="1", **{RATE: "5"})
+    assert reasons("many", [*steady, alone_in_its_year]) == [(2026, "jump_from_history,contradicts_levels")]
+    assert reasons("one", [alone_in_its_year]) == [(2026, "too_few_peers_to_judge")]
+
+
+def test_clustering_warns_when_it_is_cut_short(spark, tables):
+    with pytest.warns(RuntimeWarning, match="not converged in 1 "):
+        cluster_profiles(open_silver(spark, tables).read("municipio"), most_iterations=1)

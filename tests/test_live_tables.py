@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -19,7 +21,7 @@ from cartilha.streaming.changelog import ChangeLog
 from cartilha.streaming.strict import StrictConsumer
 from tests.support.awkward import with_awkward_rows
 from tests.support.rows import add_file, at, event, frame, message, write_tables
-from tests.support.spark import rows_read, stopping_at, values
+from tests.support.spark import Stopped, rows_read, run_selected, values
 from tests.support.sql import assert_same_rows, defined
 
 
@@ -62,25 +64,37 @@ def tables(rows, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("live"), **rows)
 
 
-def _in_three_starts(spark, folder, name, rows, follow):
-    """Feed the shuffled rows in three parts, with a stop in the middle of the second."""
-    shuffled, feed = random.Random(3).sample(rows, len(rows)), Dataset(spark, str(folder))
-    add_file(folder, name, shuffled[0::3])
-    follow(feed.stream(name, files_per_batch=1))
-    add_file(folder, name, shuffled[1::3])
-    with stopping_at("cartilha.streaming.changelog.ChangeLog._announce"):
-        follow(feed.stream(name, files_per_batch=1))
-    add_file(folder, name, shuffled[2::3])
-    return follow(feed.stream(name, files_per_batch=1))
+def _in_three_starts(spark, folder, rows, follow_all):
+    """Feed the shuffled rows of each stream in three parts, and stop every job in the middle of the second."""
+    feed = Dataset(spark, str(folder))
+
+    def start(part):
+        for name, own in rows.items():
+            add_file(folder, name, random.Random(3).sample(own, len(own))[part::3])
+        return follow_all(partial(feed.stream, files_per_batch=1))
+
+    assert not any(future.exception() for future in start(0).values())
+    with patch("cartilha.streaming.changelog.ChangeLog._announce", side_effect=Stopped):
+        assert all(isinstance(future.exception(), Stopped) for future in start(1).values())
+    return start(2)
+
+
+@pytest.fixture(scope="module")
+def followed(request, spark, rows, tables, tmp_path_factory):
+    folder, bronze = tmp_path_factory.mktemp("followed"), Dataset(spark, tables)
+
+    def follow(fed, name):
+        job, stream, *still = JOBS[name]
+        inputs = [(bronze if table == "alunos" else SilverView(bronze)).read(table) for table in still]
+        return job(Lake(spark, str(folder / name)), fed(stream), *inputs)
+
+    streams = {name: rows[name] for name in (EVENTS, INBOX)}
+    return _in_three_starts(spark, folder / "feed", streams, lambda fed: run_selected(request, partial(follow, fed)))
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_order_cuts_and_stops_do_not_show(spark, lake, tmp_path, rows, tables, name):
-    job, stream, *still = JOBS[name]
-    bronze = Dataset(spark, tables)
-    inputs = [(bronze if table == "alunos" else SilverView(bronze)).read(table) for table in still]
-    result = _in_three_starts(spark, tmp_path / "feed", stream, rows[stream], lambda fed: job(lake, fed, *inputs))
-    assert_same_rows(result, defined(tables, name))
+def test_order_cuts_and_stops_do_not_show(followed, tables, name):
+    assert_same_rows(followed[name].result(), defined(tables, name))
 
 
 @pytest.mark.parametrize("name", ["stream_hourly_volume", "stream_upload_sessions", "stream_latency_slo"])
@@ -127,8 +141,12 @@ def test_latency_percentiles_hold_their_rank_across_restarts(spark, lake, tmp_pa
     chance = random.Random(4)
     made = [at(seconds=-chance.expovariate(0.01)) for _ in range(3_000)]
     events = [event("e", event_ts=instant, _ingested_at=at(hours=n % 2)) for n, instant in enumerate(made)]
-    follow = partial(traffic.follow_latency_percentiles, lake)
-    hours = _in_three_starts(spark, tmp_path / "feed", EVENTS, events, follow)
+
+    def follow(fed):
+        with ThreadPoolExecutor() as pool:
+            return {"hours": pool.submit(traffic.follow_latency_percentiles, lake, fed(EVENTS))}
+
+    hours = _in_three_starts(spark, tmp_path / "feed", {EVENTS: events}, follow)["hours"].result()
     found = values(hours, "hour_start", "deliveries", "p50_seconds", "p95_seconds", "p99_seconds")
     assert [hour[:2] for hour in found] == [(at(), 1_500), (at(hours=1), 1_500)]
     for hour, size, *estimates in found:
