@@ -14,10 +14,10 @@ from cartilha.functions.cleaning import cleaned, finite
 from cartilha.functions.indicators import is_present, is_yes
 from cartilha.functions.instants import period_number, seconds_between, utc_date, utc_hour
 from cartilha.operators.joins import lookup
-from cartilha.operators.ranking import value_ranks
 from cartilha.schema import EVENT_FIELDS
 from cartilha.silver.tables import with_state
 from cartilha.sources.lake import Lake
+from cartilha.streaming.latency import LiveLatency
 from cartilha.streaming.live import LiveSummary, follow
 
 # The objective: this percentage of events is in Bronze within this many seconds of being made.
@@ -126,36 +126,15 @@ def follow_upload_sittings(lake: Lake, deliveries: DataFrame) -> DataFrame:
     return summary.follow(events)
 
 
-def latency_objective(events: DataFrame) -> DataFrame:
-    """Per ``ingest_date``: the exact 95th percentile of ``latency``, and whether it met the limit."""
-    seconds = F.col("latency")
-    # Latencies span many orders of magnitude on both sides of zero, so the buckets widen with them.
-    ranks = value_ranks(events, ["ingest_date"], "latency", bucket=F.floor(F.asinh(seconds) * 128))
-    reaches_percentile = (F.col("below") + F.col("ties")) * 100 >= F.col("group_size") * LATENCY_PERCENTILE
-
-    def events_with(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("ties")).otherwise(0))
-
-    days = ranks.groupBy("ingest_date").agg(
-        F.sum("ties").alias("events"),
-        events_with(seconds <= LATENCY_LIMIT).alias("on_time"),
-        events_with(seconds < 0).alias("early"),
-        F.min(F.when(reaches_percentile, seconds)).alias("p95_seconds"),
-        F.max(seconds).alias("max_seconds"),
-    )
-    return days.withColumn("slo_met", F.col("p95_seconds") <= LATENCY_LIMIT)
-
-
 def follow_latency_objective(lake: Lake, deliveries: DataFrame) -> DataFrame:
-    """``latency_objective`` by the day on which each event first arrived."""
-    first_day, last_day = utc_date("_ingested_at"), utc_date("last_ingested_at")
+    """By the day on which events first arrived: the exact 95th percentile of latency, and whether it met the limit."""
     events = first_deliveries(deliveries).select(
-        *_EVENT, first_day.alias("ingest_date"), latency().alias("latency"), (first_day != last_day).alias("resent")
-    )
-    summary = LiveSummary(
-        lake, "latency-objective", _EVENT, ("ingest_date",), latency_objective, may_have_moved="resent"
+        *_EVENT,
+        utc_date("_ingested_at").alias("ingest_date"),
+        latency().alias("latency"),
+        (F.col("deliveries") > 1).alias("resent"),
     )
-    return summary.follow(events)
+    return LiveLatency(lake, LATENCY_PERCENTILE, LATENCY_LIMIT).follow(events)
 
 
 def follow_latency_percentiles(lake: Lake, deliveries: DataFrame) -> DataFrame:

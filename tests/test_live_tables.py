@@ -64,6 +64,10 @@ def tables(rows, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("live"), **rows)
 
 
+def _inputs(bronze, still):
+    return [(bronze if table == "alunos" else SilverView(bronze)).read(table) for table in still]
+
+
 def _in_three_starts(spark, folder, rows, follow_all):
     """Feed the shuffled rows of each stream in three parts, and stop every job in the middle of the second."""
     feed = Dataset(spark, str(folder))
@@ -85,8 +89,7 @@ def followed(request, spark, rows, tables, tmp_path_factory):
 
     def follow(fed, name):
         job, stream, *still = JOBS[name]
-        inputs = [(bronze if table == "alunos" else SilverView(bronze)).read(table) for table in still]
-        return job(Lake(spark, str(folder / name)), fed(stream), *inputs)
+        return job(Lake(spark, str(folder / name)), fed(stream), *_inputs(bronze, still))
 
     streams = {name: rows[name] for name in (EVENTS, INBOX)}
     return _in_three_starts(spark, folder / "feed", streams, lambda fed: run_selected(request, partial(follow, fed)))
@@ -120,18 +123,17 @@ def test_the_monitor_takes_back_what_a_corrected_student_had_contributed(spark,
     assert_same_rows(monitor, defined(bronze.folder, "stream_live_monitor"))
 
 
-@pytest.mark.parametrize("name", ["stream_to_silver_upsert", "stream_live_monitor"])
+@pytest.mark.parametrize("name", ["stream_to_silver_upsert", "stream_live_monitor", "stream_latency_slo"])
 def test_the_rows_read_for_a_micro_batch_stay_level_when_the_table_grows_tenfold(spark, tmp_path, name):
     def cost(stored):
-        known = [event(str(n), id_aluno=f"{n:05d}") for n in range(stored)]
+        known = [event(str(n), id_aluno=str(n), event_ts=at(seconds=-n % 600 - 600)) for n in range(stored)]
         bronze = Dataset(spark, write_tables(tmp_path / str(stored), alunos_stream=known))
-        lake, (job, _, table) = Lake(spark, f"{bronze.folder}/lake"), JOBS[name]
-        still = (bronze if table == "alunos" else SilverView(bronze)).read(table)
-        job(lake, bronze.stream(EVENTS), still)
-        newcomers = [event("new", id_aluno=f"{each['id_aluno']}-new") for each in known[:: stored // 300]]
-        add_file(bronze.folder, EVENTS, [*newcomers, *known[:: stored // 2]])
+        lake, (job, _, *still) = Lake(spark, f"{bronze.folder}/lake"), JOBS[name]
+        job(lake, bronze.stream(EVENTS), *_inputs(bronze, still))
+        newcomers = [each | dict.fromkeys(("event_id", "id_aluno"), f"{each['id_aluno']}-new") for each in known]
+        add_file(bronze.folder, EVENTS, [*newcomers[:: stored // 300], *known[:: stored // 2]])
         with rows_read(spark) as counts:
-            job(lake, bronze.stream(EVENTS), still)
+            job(lake, bronze.stream(EVENTS), *_inputs(bronze, still))
         return sum(counts)
 
     assert cost(30_000) < 1.5 * cost(3_000)
