@@ -30,18 +30,20 @@ def forward_backward(scores: np.ndarray, lengths: np.ndarray, transitions: np.nd
     laid = starts[ranges(np.zeros_like(lengths), lengths)] + np.repeat(lanes, lengths)
     potentials, passing = np.empty(scores.shape), np.exp(transitions - transitions.max())
     potentials[laid] = np.exp(scores - scores.max(axis=1, keepdims=True))
-    steps = [
-        (slice(previous, previous + width), slice(start, start + width))
-        for previous, start, width in zip(starts.tolist(), starts[1:].tolist(), running[1:].tolist())
-    ]
+
+    def rows_of(step: int) -> tuple[slice, slice]:
+        previous, start, end = starts[step - 1 : step + 2].tolist()
+        return slice(previous, previous + end - start), slice(start, end)
+
+    steps = range(1, len(running))
     forward, backward, across = potentials.copy(), np.ones(scores.shape), np.ones((len(passing), 1))
-    for before, now in steps:
+    for before, now in map(rows_of, steps):
         reached = (forward[before] @ passing) * potentials[now]
         scale = reached @ across
         forward[now] = reached / scale
         potentials[now] /= scale
     crossings = np.zeros(passing.shape)
-    for before, now in reversed(steps):
+    for before, now in map(rows_of, reversed(steps)):
         ahead = backward[now] * potentials[now]
         backward[before] = ahead @ passing.T
         crossings += forward[before].T @ ahead

@@ -13,13 +13,14 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterable, Iterator
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartilha.llm.bin_plan import Pattern, plan_bins
+from cartilha.llm.columns import let
 from cartilha.llm.corpus import bucket_count
 from cartilha.llm.tokenization import ID_BYTES
-from cartilha.operators.frames import computed_once, literal_frame
+from cartilha.operators.frames import literal_frame
 from cartilha.sources.storage import materialize
 
 _SLOTS = "length long, first_rank long, end_rank long, first_sequence long, copies long, base long, dominant boolean"
@@ -29,9 +30,11 @@ def cut_pieces(encoded: DataFrame, capacity: int, separator: int) -> DataFrame:
     """Each document's packed ``ids`` and the separator, in pieces of ``capacity`` ids; only the last may be shorter."""
     whole = F.concat(F.coalesce("ids", F.lit(b"")), F.lit(separator.to_bytes(ID_BYTES, "little")))
     step = F.lit(capacity * ID_BYTES)
-    pieces = F.transform(F.sequence(F.lit(1), F.length("whole"), step), lambda start: F.substring("whole", start, step))
-    ended = computed_once(encoded.select("doc_id", "ids"), whole=whole)
-    return ended.select("doc_id", F.posexplode(pieces).alias("piece", "ids")).select(
+
+    def pieces(ids: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.length(ids), step), lambda start: F.substring(ids, start, step))
+
+    return encoded.select("doc_id", F.posexplode(let(whole, pieces)).alias("piece", "ids")).select(
         "doc_id",
         "piece",
         (F.col("piece").cast("long") * capacity).alias("start"),
