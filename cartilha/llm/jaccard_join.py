@@ -23,8 +23,8 @@ from cartilha.llm.corpus import measured, one_per_id, whole_text, with_represent
 from cartilha.llm.shingles import FRAGMENT_SHIFT, PARITY_COLUMNS, profiles, segmented_sets
 from cartilha.sources.storage import materialize, materialize_measured
 
-# What the filters know of a document that has a shingle in its prefix. The smallest such record leads the
-# shingle's list: it has the fewest rarer shingles, and so lies nearest to the middle of a group.
+# What the filters know of a document that has a shingle in its prefix. The holder with the smallest place
+# leads the shingle's list: it has the fewest rarer shingles, and so lies nearest to the middle of a group.
 _HOLDER = ("place", "doc_id", "size", "lone", *PARITY_COLUMNS)
 _LONG_LIST = 16
 _HOLDERS_PER_BLOCK = 256
@@ -97,13 +97,19 @@ class JaccardJoin:
 
     def _pairs_with_leaders(self) -> DataFrame:
         """A long list gets a second leader by lot, in case the first is no part of the group that fills it."""
-        holders, holder = self._holders(self._prefixes()), F.struct(*_HOLDER)
+        holders, holder = self._holders(self._prefixes()).select("rank", "doc_id", "place"), F.struct("place", "doc_id")
         drawn = F.when(F.count("*") > _LONG_LIST, F.min_by(holder, F.xxhash64("doc_id")))
         chosen = F.array_distinct(F.array_compact(F.array(F.min(holder), drawn)))
         lists = holders.groupBy("rank").agg(chosen.alias("leaders"), F.count("*").alias("length")).where("length > 1")
-        leaders = lists.select("rank", F.inline("leaders")).toDF("rank", *(f"other_{name}" for name in _HOLDER))
-        led = measured(leaders, "rank").join(holders, "inner")
-        return led.where((F.col("doc_id") != F.col("other_doc_id")) & self._may_link()).select("doc_id", "other_doc_id")
+        leaders = lists.select("rank", F.inline("leaders").alias("other_place", "other_doc_id"))
+        met = measured(leaders, "rank").join(holders, "inner").where("doc_id != other_doc_id")
+        pairs = met.groupBy("doc_id", "other_doc_id").agg(*(F.min(at).alias(at) for at in ("place", "other_place")))
+
+        # Two documents meet in many lists, so what the filters know of them is joined to the distinct pairs only.
+        known = measured(self._sets.drop("segments"), "doc_id")
+        one_side = known.join(pairs)
+        swapped = [name.removeprefix("other_") if "other_" in name else f"other_{name}" for name in one_side.columns]
+        return known.join(one_side.toDF(*swapped)).where(self._may_link()).select("doc_id", "other_doc_id")
 
     def _pairs_across_components(self, prefixes: DataFrame) -> DataFrame:
         """The holders outside their list's largest component, against the whole list in blocks."""
