@@ -36,18 +36,18 @@ def forward_backward(scores: np.ndarray, lengths: np.ndarray, transitions: np.nd
         return slice(previous, previous + end - start), slice(start, end)
 
     steps = range(1, len(running))
-    forward, backward, across = potentials.copy(), np.ones(scores.shape), np.ones((len(passing), 1))
+    forward, across = potentials.copy(), np.ones((len(passing), 1))
     for before, now in map(rows_of, steps):
         reached = (forward[before] @ passing) * potentials[now]
         scale = reached @ across
         forward[now] = reached / scale
         potentials[now] /= scale
-    crossings = np.zeros(passing.shape)
+    crossings, backward = np.zeros(passing.shape), np.ones((len(lengths), len(passing)))
     for before, now in map(rows_of, reversed(steps)):
-        ahead = backward[now] * potentials[now]
-        backward[before] = ahead @ passing.T
+        continuing = backward[: now.stop - now.start]
+        ahead = continuing * potentials[now]
         crossings += forward[before].T @ ahead
-    forward *= backward
+        forward[before] *= np.matmul(ahead, passing.T, out=continuing)
     forward /= forward @ across
     return forward[laid], crossings * passing
 
@@ -63,10 +63,10 @@ class Crf:
     def untrained(cls, n_labels: int, n_features: int) -> Crf:
         return cls(np.zeros((n_labels, n_features), np.float32), np.zeros((n_labels, n_labels)))
 
-    def infer(self, features: Features, words: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """``forward_backward`` for chains of ``words``, which index the distinct words of ``features``."""
-        scores = [np.bincount(features.owners, row[features.indices], features.size) for row in self.weights]
-        return forward_backward(np.stack(scores, axis=1, dtype=np.float32)[words], lengths, self.transitions)
+    def scores(self, features: Features) -> np.ndarray:
+        """A row per distinct word, with the sum of its features' weights for each label."""
+        sums = [np.bincount(features.owners, row[features.indices], features.size) for row in self.weights]
+        return np.stack(sums, axis=1, dtype=np.float32)
 
 
 class Trainer:
@@ -78,7 +78,8 @@ class Trainer:
 
     def step(self, features: Features, words: np.ndarray, lengths: np.ndarray, labels: np.ndarray) -> None:
         """The gradient is what was observed less what the model expects."""
-        probabilities, expected = self._model.infer(features, words, lengths)
+        scores = self._model.scores(features)[words]
+        probabilities, expected = forward_backward(scores, lengths, self._model.transitions)
         surprise = np.eye(len(expected))[labels] - probabilities
         by_word = (np.bincount(words, column, features.size) for column in surprise.T)
         n_features = self._model.weights.shape[1]

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from cartilha.llm.batches import Columns, as_lists, map_batches, offsets_of, owners_of, ranges, tally
 from cartilha.llm.corpus import measured, sample_per_class, whole_text
-from cartilha.llm.crf import Crf, Features, Trainer
+from cartilha.llm.crf import Crf, Features, Trainer, forward_backward
 from cartilha.llm.words import CharacterMap, Words, code_points, spelled, split_words
 from cartilha.sources.storage import materialize
 
@@ -97,7 +97,8 @@ class LanguageModel:
             return np.zeros((len(words.codes), 1))
         points, offsets = code_points(words.vocabulary)
         legible = np.diff(offsets_of(np.isin(points, self.letters))[offsets]) > 0
-        probabilities = self.crf.infer(self.features(words.vocabulary), words.codes, words.counts)[0]
+        scores = self.crf.scores(self.features(words.vocabulary))[words.codes]
+        probabilities, _ = forward_backward(scores, words.counts, self.crf.transitions)
         probabilities[~legible[words.codes]] = 0
         return probabilities
 
