@@ -56,14 +56,14 @@ def test_query_returns_what_its_definition_says(engine, name):
 
 def test_held_out_languages_are_predicted(engine):
     right = "SELECT avg((lang = lang_pred)::INT) FROM language_id_result JOIN documents USING (doc_id) WHERE held_out"
-    assert engine.sql(right).fetchone()[0] > 0.99
+    assert engine.sql(right).fetchall()[0][0] > 0.99
     folds = engine.sql("SELECT doc_id, held_out FROM language_id_result").fetchall()
     assert all(held_out == (zlib.crc32(str(doc_id).encode()) % 4 == 2) for doc_id, held_out in folds)
 
 
 def test_held_out_toxicity_is_predicted(engine):
     f1 = "SELECT 2 * sum(toxic * predicted) / sum(toxic + predicted) FROM toxicity_result JOIN labels USING (doc_id)"
-    assert engine.sql(f"{f1} WHERE held_out").fetchone()[0] > 0.9
+    assert engine.sql(f"{f1} WHERE held_out").fetchall()[0][0] > 0.9
 
 
 def test_counts_and_digest_of_secrets_follow_from_their_spans(engine):
@@ -100,4 +100,4 @@ def test_pieces_carry_their_ids_and_fill_their_sequences(engine, ids):
         for start in range(0, len(own) + 1, 2_048)
     ]
     filled = "SELECT sum(length) / 2048 / count(DISTINCT sequence_id) FROM sequence_packing_result"
-    assert engine.sql(filled).fetchone()[0] > 0.995
+    assert engine.sql(filled).fetchall()[0][0] > 0.995
