@@ -29,9 +29,9 @@ def bucket_count(rows: DataFrame, items: int = 0, per_bucket: int = 1) -> int:
     return max(shuffle_partitions(rows.sparkSession), math.ceil(items / per_bucket))
 
 
-def measured(table: DataFrame, *on: str) -> Lookup:
+def measured(table: DataFrame, *on: str, limit: int = _BROADCAST_BYTES) -> Lookup:
     """A table with one row per key, ready to be broadcast if it proves small and joined with salts if not."""
-    return Lookup(table, on, limit=_BROADCAST_BYTES)
+    return Lookup(table, on, limit=limit)
 
 
 def _filter(rows: DataFrame, wanted: Lookup, how: str) -> DataFrame:

@@ -102,7 +102,8 @@ class JaccardJoin:
         chosen = F.array_distinct(F.array_compact(F.array(F.min(holder), drawn)))
         lists = holders.groupBy("rank").agg(chosen.alias("leaders"), F.count("*").alias("length")).where("length > 1")
         leaders = lists.select("rank", F.inline("leaders").alias("other_place", "other_doc_id"))
-        met = measured(leaders, "rank").join(holders, "inner").where("doc_id != other_doc_id")
+        # Leaders are nearly as many as holders, so broadcasting them would save nothing.
+        met = measured(leaders, "rank", limit=0).join(holders, "inner").where("doc_id != other_doc_id")
         pairs = met.groupBy("doc_id", "other_doc_id").agg(*(F.min(at).alias(at) for at in ("place", "other_place")))
 
         # Two documents meet in many lists, so what the filters know of them is joined to the distinct pairs only.
