@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cache, reduce
-from itertools import starmap, zip_longest
+from itertools import chain, starmap, zip_longest
 from operator import or_
-from types import FunctionType
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cartilha.functions.cleaning import is_blank
@@ -18,6 +18,7 @@ from cartilha.gold.products import INDICATOR, PRODUCTS
 from cartilha.operators.frames import key_counts, union_all
 from cartilha.quality.findings import MUNICIPAL_TABLES, RATE_TOLERANCE, rate_mismatches, unlisted
 from cartilha.schema import LITERACY_CUTOFF, PARTICIPATION, RATE, RESULT_TABLES, SNAPSHOTS, TARGET_TABLES, TARGETS
+from cartilha.session import in_parallel
 from cartilha.silver.tables import DIMENSION
 from cartilha.sources.dataset import Tables
 
@@ -26,6 +27,7 @@ WARNING = "warning"
 
 Reader = Callable[[str], DataFrame]
 Tally = Callable[[Reader], DataFrame]
+Numbered = Mapping[int, "Check"]
 
 
 @dataclass(frozen=True)
@@ -38,6 +40,8 @@ class Surplus:
 class Orphans:
     """Counts the rows whose municipality the dimension lacks."""
 
+    key = ("id_municipio",)
+
 
 @dataclass(frozen=True, eq=False)
 class Check:
@@ -140,35 +144,53 @@ def daily_checks() -> list[Check]:
     return [replace(standard[key], name=name) for key, name in _DAILY_NAMES.items()]
 
 
-def _tallies(checks: Sequence[Check], read: Reader) -> Iterator[DataFrame]:
-    """Numbers of ``rows`` by the ``position`` of their check. Checks of one kind share a shuffle across all tables."""
+def _offending_rows(checks: Numbered, read: Reader) -> DataFrame:
+    """All conditions on the rows of one table share a scan."""
+
+    def offences(table: str) -> DataFrame:
+        offended = (F.when(check.counts, position) for position, check in checks.items() if check.table == table)
+        return read(table).select(F.explode(F.array(*offended)).alias("position"), F.lit(1).alias("rows"))
+
+    return union_all(map(offences, dict.fromkeys(check.table for check in checks.values()))).dropna()
+
+
+def _rows_per_key(checks: Numbered, read: Reader, names: Sequence[str]) -> DataFrame:
+    def keys(position: int, check: Check) -> DataFrame:
+        parts = (f"string({own}) AS {name}" for own, name in zip_longest(check.counts.key, names, fillvalue="NULL"))
+        return read(check.table).selectExpr(f"{position} AS position", *parts)
+
+    return key_counts(union_all(starmap(keys, checks.items())), ["position", *names])
 
-    def of_kind(kind: type) -> dict[int, Check]:
-        return {position: check for position, check in enumerate(checks) if isinstance(check.counts, kind)}
 
-    def counted(kind: type, key_of: Callable[[Check], Sequence[str]], names: Sequence[str]) -> DataFrame:
-        def keys(position: int, check: Check) -> DataFrame:
-            parts = zip_longest(key_of(check), names, fillvalue="NULL")
-            return read(check.table).selectExpr(f"{position} AS position", *(f"string({a}) AS {b}" for a, b in parts))
+def _surplus_rows(checks: Numbered, read: Reader) -> DataFrame:
+    names = [f"key_{place}" for place in range(max(len(check.counts.key) for check in checks.values()))]
+    return _rows_per_key(checks, read, names).selectExpr("position", "rows - 1 AS rows")
 
-        return key_counts(union_all(starmap(keys, of_kind(kind).items())), ["position", *names])
 
-    for table in dict.fromkeys(check.table for check in of_kind(Column).values()):
-        offended = (F.when(check.counts, place) for place, check in of_kind(Column).items() if check.table == table)
-        yield read(table).select(F.explode(F.array(*offended)).alias("position"), F.lit(1).alias("rows")).dropna()
-    if widest := max((len(check.counts.key) for check in of_kind(Surplus).values()), default=0):
-        sizes = counted(Surplus, lambda check: check.counts.key, [f"key_{place}" for place in range(widest)])
-        yield sizes.selectExpr("position", "rows - 1 AS rows")
-    if of_kind(Orphans):
-        codes = counted(Orphans, lambda _: ["id_municipio"], ["id_municipio"])
-        yield unlisted(codes, read(DIMENSION)).select("position", "rows")
-    for position, check in of_kind(FunctionType).items():
-        yield check.counts(read).select(F.lit(position).alias("position"), "rows")
+def _orphan_rows(checks: Numbered, read: Reader) -> DataFrame:
+    return unlisted(_rows_per_key(checks, read, Orphans.key), read(DIMENSION))
+
+
+def _tallied_rows(checks: Numbered, read: Reader) -> DataFrame:
+    return union_all(check.counts(read).selectExpr(f"{place} AS position", "rows") for place, check in checks.items())
+
+
+# For each kind of check, the numbers of ``rows`` by the ``position`` of the check that counts them.
+_COUNTERS = {Column: _offending_rows, Surplus: _surplus_rows, Orphans: _orphan_rows, object: _tallied_rows}
 
 
 def evaluate(checks: Sequence[Check], silver: Tables, gold: Tables) -> list[CheckResult]:
-    """Run all the checks as one Spark query."""
+    """Run the checks, with one Spark query per kind of check across all tables, and all kinds at once."""
     layers = {"silver": silver, "gold": gold}
     read = cache(lambda table: layers[_layer_of(table)].read(table))
-    observed = dict(union_all(_tallies(checks, read)).groupBy("position").sum("rows").collect())
+    spark = read(checks[0].table).sparkSession
+    in_parallel(spark, read, {check.table for check in checks})
+    kinds: dict[type, dict[int, Check]] = defaultdict(dict)
+    for position, check in enumerate(checks):
+        kinds[next(kind for kind in _COUNTERS if isinstance(check.counts, kind))][position] = check
+
+    def observe(kind: type) -> list[Row]:
+        return _COUNTERS[kind](kinds[kind], read).groupBy("position").sum("rows").collect()
+
+    observed = dict(chain.from_iterable(in_parallel(spark, observe, kinds).values()))
     return [check.judged(observed.get(position, 0)) for position, check in enumerate(checks)]

@@ -75,7 +75,7 @@ def run_selected(request: pytest.FixtureRequest, job: Callable[[str], object]) -
     On small tables a job mostly waits for its next stage, and leaves the cores idle.
     """
     names = [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
-    with ThreadPoolExecutor(max_workers=4) as pool:
+    with ThreadPoolExecutor(max_workers=6) as pool:
         return {name: pool.submit(job, name) for name in names}
 
 
