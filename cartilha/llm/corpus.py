@@ -80,10 +80,12 @@ def sample_per_class(rows: DataFrame, label: str, key: str, limit: int) -> DataF
 
     Each gets a ``weight``: the number of rows that it stands for. A class is thinned to about twice the
     limit before it is shuffled, and is then cut to size in lots, so that no task holds all of it.
+    Every class is in the sample, also one whose rows all have the same key.
     """
     lots = math.ceil(limit / _ROWS_PER_LOT)
     ticket, lot = F.pmod(F.xxhash64(key), F.lit(_TICKETS)) / _TICKETS, F.pmod(F.hash(key), F.lit(lots))
-    weights = rows.groupBy(label).agg(F.greatest(F.count("*") / limit, F.lit(1.0)).alias("weight"))
-    thinned = measured(weights, label).join(rows, "inner").where(ticket * F.col("weight") < 2 + 50 / limit)
+    weight = F.greatest(F.count("*") / limit, F.lit(1.0))
+    classes = measured(rows.groupBy(label).agg(weight.alias("weight"), F.min(ticket).alias("lowest")), label)
+    thinned = classes.join(rows, "inner").where((ticket - F.col("lowest")) * F.col("weight") < 2 + 50 / limit)
     place = F.row_number().over(Window.partitionBy(label, lot).orderBy(ticket, *rows.columns))
     return thinned.withColumn("place", place).where(F.col("place") <= limit // lots).select(*rows.columns, "weight")

@@ -43,3 +43,9 @@ def test_a_sample_is_bounded_per_class_and_independent_of_the_layout(spark):
     sample = values(sample_per_class(rows, "rare", "id", 20), "id")
     assert len(sample) == 27 and sample[:7] == list(range(7))
     assert values(sample_per_class(rows.repartition(3), "rare", "id", 20), "id") == sample
+
+
+def test_a_class_of_one_much_repeated_row_is_in_the_sample(spark):
+    rows = spark.range(3_000).selectExpr("id % 3 AS id", "id % 3 AS kind")
+    sample = sample_per_class(rows, "kind", "id", 2)
+    assert values(sample, "kind", "weight") == [(kind, 500) for kind in (0, 0, 1, 1, 2, 2)]
