@@ -59,6 +59,17 @@ class JaccardJoin:
         apart = self._prefixes().withColumn("component_id", F.col("doc_id"))
         return self._confirmed(self._pairs_with_leaders().union(self._pairs_across_components(apart)))
 
+    def link_counts(self) -> DataFrame:
+        """Per document: ``n_links``, the other documents that it links with directly, those with its own set too.
+
+        It costs what ``links`` costs. Copies are counted and never paired.
+        """
+        copies = measured(self.members.groupBy("representative").agg(F.count("*").alias("copies")), "representative")
+        both_ways = self.links().selectExpr("stack(2, doc_id, other_id, other_id, doc_id) AS (partner, representative)")
+        reached = copies.join(both_ways).groupBy("partner").sum("copies").toDF("representative", "reached")
+        counted = measured(reached, "representative").join(copies.join(self.members))
+        return counted.selectExpr("doc_id", "copies - 1 + coalesce(reached, 0) AS n_links")
+
     def components(self) -> DataFrame:
         """Per document: ``n_shingles`` and ``component_id``, the smallest id that its links lead to.
 

@@ -79,5 +79,12 @@ def test_odd_texts_and_a_similarity_of_exactly_the_threshold(spark):
     assert values(found.where("doc_id < 6"), "n_shingles") == [0, 0, 0, 1, 1, 1]
 
 
+def test_link_counts_take_in_the_copies_at_both_ends(spark):
+    chain = [" ".join(f"w{n}" for n in range(length)) for length in (8, 10, 12)]
+    texts = [chain[0], chain[0].upper(), chain[1], *[chain[2]] * 3, "apart", None, None]
+    counts = JaccardJoin(documents(spark, texts), width=1).link_counts()
+    assert values(counts, "doc_id", "n_links") == list(enumerate([2, 2, 5, 3, 3, 3, 0, 0, 0]))
+
+
 def test_no_documents_give_no_components(spark):
     assert JaccardJoin(documents(spark)).components().collect() == []
