@@ -83,10 +83,15 @@ def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return filter_urls(pages, train_url_model(seed_labels(pages)), URL_RULES)
 
 
+def token_pieces(docs: DataFrame) -> DataFrame:
+    """Each document's tokens in pieces that fit a sequence, with their ``ids`` and the checksum of those."""
+    pieces = packing.cut_pieces(tokenization.encode(docs, word_tokenizer(), packed=True), SEQUENCE_TOKENS, SEPARATOR_ID)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+
+
 def packed_pieces(docs: DataFrame) -> DataFrame:
     """Where each piece of each document goes, with a checksum in place of its ids."""
-    pieces = packing.cut_pieces(tokenization.encode(docs, word_tokenizer(), packed=True), SEQUENCE_TOKENS, SEPARATOR_ID)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return packing.pack(token_pieces(docs).drop("ids"), SEQUENCE_TOKENS)
 
 
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,10 @@ and no rows give no rows.
 
 from __future__ import annotations
 
+import json
 from argparse import ArgumentParser
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +20,8 @@ from cartilha.llm.corpus import one_per_id, without
 from cartilha.llm.exact_dedup import exact_duplicates
 from cartilha.llm.jaccard_join import JaccardJoin
 from cartilha.llm.language_id import UNDETERMINED, identify_languages, train_language_model
-from cartilha.llm.queries import held_out, packed_pieces, read_table
+from cartilha.llm.packing import assemble
+from cartilha.llm.queries import held_out, packed_pieces, read_table, token_pieces
 from cartilha.llm.secret_scan import redact_secrets
 from cartilha.session import build_session
 from cartilha.sources import storage
@@ -73,32 +77,68 @@ STAGES = [
 ]
 
 
+def _written_once(spark: SparkSession, folder: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The table that ``<name>.json`` points to. Each attempt has its own folder, and the pointer is written last."""
+    written = storage.read_json(spark, f"{folder}/{name}.json")
+    if written is None:
+        attempt = storage.OwnFolder(spark, folder, name)
+        build().write.mode("append").parquet(attempt.path, compression="zstd")
+        storage.write_json(spark, f"{folder}/{name}.json", written := attempt.path.removeprefix(f"{folder}/"))
+    return spark.read.parquet(f"{folder}/{written}")
+
+
+def run_stages(spark: SparkSession, sf_dir: str, output_dir: str) -> dict[str, DataFrame]:
+    """Every stage's result by name, each written as Parquet and read back by the next.
+
+    A second run takes up after the last stage that was written completely. It raises ``ValueError`` if
+    ``output_dir`` was begun from another input folder.
+    """
+    docs, source = read_table(spark, sf_dir, "documents"), storage.qualified(spark, sf_dir)
+    if (begun_from := storage.read_json(spark, f"{output_dir}/source.json")) is None:
+        storage.write_json(spark, f"{output_dir}/source.json", source)
+    elif begun_from != source:
+        raise ValueError(f"{output_dir} holds the stages of {begun_from}, not of {source}")
+    results = {}
+    for name, stage in STAGES:
+        docs = results[name] = _written_once(spark, output_dir, name, partial(stage, spark, docs, sf_dir))
+    return results
+
+
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to the ``documents`` of a folder. Each is written as Parquet and read back by the next.
+    """Apply the stages to the ``documents`` of a folder, and return the result of the last.
 
-    The stages go to a scratch folder that ends with the application, or to ``output_dir``. There, a
-    second run takes up after the last stage that was written completely.
+    The stages go to ``output_dir``, or else to a scratch folder that ends with the application.
     """
     folder = output_dir or storage.OwnFolder(spark, storage.shared_folder(spark), "corpus").until_exit().path
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        written = storage.read_json(spark, f"{folder}/{name}.json")
-        if written is None:
-            attempt = storage.OwnFolder(spark, folder, name)
-            stage(spark, docs, sf_dir).write.mode("append").parquet(attempt.path, compression="zstd")
-            storage.write_json(spark, f"{folder}/{name}.json", written := attempt.path.removeprefix(f"{folder}/"))
-        docs = spark.read.parquet(f"{folder}/{written}")
-    return docs
+    return run_stages(spark, sf_dir, folder)["sequence_packing"]
+
+
+def write_sequences(spark: SparkSession, stages: Mapping[str, DataFrame], output_dir: str) -> DataFrame:
+    """Write what a trainer reads: per sequence its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces.
+
+    Packing stores no ids, so the texts are tokenised again here. A piece whose ids are not those that were
+    packed fails the job.
+    """
+
+    def assembled() -> DataFrame:
+        pieces = token_pieces(stages["secret_scan"]).select("doc_id", "piece", "ids_crc32", "ids")
+        placed = stages["sequence_packing"].join(pieces.hint("merge"), ["doc_id", "piece", "ids_crc32"], "left")
+        changed = F.raise_error(F.lit("The tokenizer has changed since the documents were packed"))
+        return assemble(placed.withColumn("ids", F.coalesce("ids", changed)))
+
+    return _written_once(spark, output_dir, "sequences", assembled)
 
 
 def main() -> None:
     parser = ArgumentParser(description="Turn raw documents into packed training sequences.")
     parser.add_argument("--tables", required=True, help="folder that holds documents.parquet")
-    parser.add_argument("--output", required=True, help="folder for the stages; name it again to resume")
+    parser.add_argument("--output", required=True, help="folder for the stages and sequences; name it again to resume")
     parser.add_argument("--cores", type=int, help="run on this many local cores rather than on the submitted cluster")
     args = parser.parse_args()
-    packed = run(build_session(args.cores), args.tables, args.output)
-    packed.selectExpr("count_if(piece = 0) AS documents", "count_if(offset = 0) AS sequences").show()
+    spark = build_session(args.cores)
+    stages = run_stages(spark, args.tables, args.output)
+    written = stages | {"sequences": write_sequences(spark, stages, args.output)}
+    print(json.dumps({name: rows.count() for name, rows in written.items()}))
 
 
 if __name__ == "__main__":

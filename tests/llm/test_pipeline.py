@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import json
+import os
 import random
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm.support import SYLLABLES, documents, prose
@@ -53,6 +56,33 @@ def test_each_stage_acts_on_its_cases_and_a_stopped_run_resumes(spark, corpus, t
     assert set(values(packed.where("piece > 0"), "doc_id")) == {40}
 
 
+def test_the_stages_of_another_input_are_not_taken_up(spark, corpus, tmp_path):
+    for name in ("first", "second"):
+        corpus.limit(1).write.parquet(str(tmp_path / name / "documents.parquet"))
+    with stopping_at("corpus_pipeline.one_per_id"):
+        corpus_pipeline.run(spark, str(tmp_path / "first"), str(tmp_path / "output"))
+    with pytest.raises(ValueError, match="holds the stages of"):
+        corpus_pipeline.run(spark, str(tmp_path / "second"), str(tmp_path / "output"))
+
+
+def test_sequences_hold_the_ids_of_their_documents_and_no_others(spark, tmp_path):
+    texts = [None, "kra stu", *(prose(random.Random(19), length) for length in (100, 300, 3_000))]
+    docs = documents(spark, texts)
+    stages = {"secret_scan": docs, "sequence_packing": corpus_pipeline.pack_sequences(spark, docs, "")}
+    with pytest.raises(Exception, match="tokenizer has changed"):
+        corpus_pipeline.write_sequences(spark, stages | {"secret_scan": documents(spark, texts[::-1])}, str(tmp_path))
+    found = [
+        (doc_id, ids.tolist())
+        for row in corpus_pipeline.write_sequences(spark, stages, str(tmp_path)).collect()
+        for doc_id, ids in zip(row.doc_ids, np.split(np.frombuffer(row.ids, "<u4"), row.offsets[1:]), strict=True)
+    ]
+    tokenizer = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))
+    whole = [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 0] for text in texts]
+    assert sorted(found) == sorted(
+        (doc_id, ids[start : start + 2_048]) for doc_id, ids in enumerate(whole) for start in range(0, len(ids), 2_048)
+    )
+
+
 def test_without_labels_only_documents_without_a_letter_go(spark, corpus):
     unlabelled = corpus.where("doc_id >= 30").withColumn("lang", F.lit(None).cast("string"))
     assert values(corpus_pipeline.keep_known_languages(spark, unlabelled, ""), "doc_id") == [33, 34, 36, 38, 40]
