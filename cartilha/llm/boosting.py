@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +33,11 @@ class Node:
     threshold: int = 0
     children: tuple[Node, ...] = ()
 
+    @classmethod
+    def from_dict(cls, fields: Mapping[str, Any]) -> Node:
+        """The inverse of ``dataclasses.asdict``."""
+        return cls(**{**fields, "children": tuple(map(cls.from_dict, fields["children"]))})
+
     def sql(self, numbered: Sequence[Node] | None = None) -> str:
         """The value of a row's leaf; or the leaf's place among the ``numbered`` ones, and null for any other."""
         if self.children:

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartilha.operators.joins import Lookup
 from cartilha.operators.versions import latest_by
 from cartilha.session import shuffle_partitions
+from cartilha.sources.storage import read_json
 
 # Executors share their memory with Python workers here, so less is broadcast than in the lake's jobs.
 _BROADCAST_BYTES = 24 * 1024 * 1024
@@ -24,6 +26,13 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
 
 
+def saved_json(spark: SparkSession, path: str) -> Any:
+    """The description of a model or an index. It is written last, so without it nothing was saved completely."""
+    if (saved := read_json(spark, path)) is None:
+        raise FileNotFoundError(f"{path} was not saved, or not completely")
+    return saved
+
+
 def bucket_count(rows: DataFrame, items: int = 0, per_bucket: int = 1) -> int:
     """Enough buckets for every shuffle partition to get one, and for each to hold about ``per_bucket`` items."""
     return max(shuffle_partitions(rows.sparkSession), math.ceil(items / per_bucket))

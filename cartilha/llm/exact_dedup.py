@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from cartilha.llm.batches import Columns, deal, gather, map_batches, map_buckets, tally
 from cartilha.llm.columns import lower_ascii
-from cartilha.llm.corpus import bucket_count, measured, one_per_id, only, whole_text, without
+from cartilha.llm.corpus import bucket_count, measured, one_per_id, only, saved_json, whole_text, without
 from cartilha.llm.cuckoo import CuckooFilter, Shard
 from cartilha.operators.frames import literal_frame
 from cartilha.sources import storage
@@ -90,9 +90,7 @@ class DigestIndex:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> DigestIndex:
-        layout = storage.read_json(spark, f"{path}/index.json")
-        if layout is None:
-            raise FileNotFoundError(f"{path} holds no completely saved index")
+        layout = saved_json(spark, f"{path}/index.json")
         content = spark.read.schema(layout["content"]).parquet(f"{path}/content")
         shards = spark.read.schema(_SHARDS).parquet(f"{path}/shards")
         return cls(layout["n_shards"], shards, content.drop("text", "bucket"), content)

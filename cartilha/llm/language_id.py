@@ -19,14 +19,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartilha.llm.batches import Columns, as_lists, map_batches, offsets_of, owners_of, ranges, tally
-from cartilha.llm.corpus import measured, sample_per_class, whole_text
+from cartilha.llm.corpus import measured, sample_per_class, saved_json, whole_text
 from cartilha.llm.crf import Crf, Features, Trainer, forward_backward
 from cartilha.llm.words import CharacterMap, Words, code_points, spelled, split_words
-from cartilha.sources.storage import materialize
+from cartilha.sources.storage import materialize, write_json
 
 UNDETERMINED = "und"
 
@@ -80,6 +80,20 @@ class LanguageModel:
     letters: np.ndarray
     crf: Crf
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageModel:
+        saved = saved_json(spark, path)
+        languages, lexicon = saved["languages"], pa.array(saved["lexicon"], pa.string())
+        rarity = np.array(saved["rarity"], np.uint8).reshape(len(lexicon), len(languages))
+        weights = np.array(saved["weights"], np.float32).reshape(len(languages), 1 << _FEATURE_BITS)
+        crf = Crf(weights, np.array(saved["transitions"]).reshape(len(languages), len(languages)))
+        return cls(languages, lexicon, rarity, np.array(saved["letters"], np.uint32), crf)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as one JSON file, with which crawls that have no labels can be judged."""
+        arrays = {"lexicon": self.lexicon, "rarity": self.rarity, "letters": self.letters, **vars(self.crf)}
+        write_json(spark, path, {"languages": self.languages} | {name: each.tolist() for name, each in arrays.items()})
+
     def features(self, vocabulary: pa.Array) -> Features:
         entries = pc.index_in(vocabulary, self.lexicon).fill_null(-1).to_numpy()
         listed = np.flatnonzero(entries >= 0)

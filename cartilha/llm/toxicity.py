@@ -12,21 +12,21 @@ rows give no rows.
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from functools import cached_property
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartilha.llm import folding
 from cartilha.llm.batches import Columns, list_lengths, map_batches, owners_of, tally
-from cartilha.llm.corpus import measured, sample_per_class, whole_text
+from cartilha.llm.corpus import measured, sample_per_class, saved_json, whole_text
 from cartilha.llm.words import SPACE, spelled, split_words
-from cartilha.sources.storage import materialize_measured
+from cartilha.sources.storage import materialize_measured, write_json
 
 STEM_MARK = "*"
 
@@ -60,6 +60,15 @@ class ToxicityLexicon:
     intercept: float = -4.0
     slope: float = 10.0
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ToxicityLexicon:
+        saved = saved_json(spark, path)
+        return cls(**saved | {"exceptions": tuple(saved["exceptions"])})
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the lexicon as a JSON file, in which moderators can read and amend terms and exceptions."""
+        write_json(spark, path, asdict(self))
+
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:
         """Maps a skeleton to its folded spellings, each with its term, or with None for an exception."""

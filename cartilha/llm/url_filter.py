@@ -9,17 +9,18 @@ however often it is repeated. Other columns are ignored, and no rows give no row
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartilha.llm.boosting import Forest, fit_forest
+from cartilha.llm.boosting import Forest, Node, fit_forest
 from cartilha.llm.columns import first_that_holds, lower_ascii, total
-from cartilha.llm.corpus import measured, sample_per_class
+from cartilha.llm.corpus import measured, sample_per_class, saved_json
 from cartilha.operators.frames import computed_once, record
 from cartilha.operators.joins import Lookup
+from cartilha.sources.storage import write_json
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -144,9 +145,21 @@ def seed_labels(pages: DataFrame, terms: Sequence[str] = ABUSE_TERMS) -> DataFra
 
 @dataclass(frozen=True)
 class UrlModel:
+    """The counts of labelled URLs by suffix, which grow with the hosts and so stay a table, and the trees."""
+
     suffixes: Lookup
     forest: Forest
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> UrlModel:
+        forest = Forest(list(map(Node.from_dict, saved_json(spark, f"{path}/trees.json"))))
+        return cls(measured(spark.read.parquet(f"{path}/suffixes"), "suffix"), forest)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder."""
+        self.suffixes.rows.write.parquet(f"{path}/suffixes")
+        write_json(spark, f"{path}/trees.json", list(map(asdict, self.forest.trees)))
+
 
 def train_url_model(labelled: DataFrame, examples_per_class: int = 100_000, n_trees: int = 12) -> UrlModel:
     """Learn from rows of ``url`` and ``blocked``; those with a null label are passed over.

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartilha.llm.crf import forward_backward
-from cartilha.llm.language_id import identify_languages, label_words, train_language_model
+from cartilha.llm.language_id import LanguageModel, identify_languages, label_words, train_language_model
 from tests.llm.support import SYLLABLES, documents, prose
 from tests.support.spark import values
 
@@ -61,6 +61,21 @@ def test_a_text_is_judged_whole_and_one_without_a_letter_is_undetermined(spark,
     assert model.languages == ["north", "south"]
 
 
+def test_a_saved_model_predicts_what_it_did_before(spark, model, tmp_path):
+    docs, path = documents(spark, ["krastu mita ñola", "bési quora", "другой", None]), str(tmp_path / "model.json")
+    with pytest.raises(FileNotFoundError):
+        LanguageModel.load(spark, path)
+    model.save(spark, path)
+    loaded = LanguageModel.load(spark, path)
+    assert identify_languages(docs, loaded).collect() == identify_languages(docs, model).collect()
+
+
+def test_a_language_is_learned_from_one_much_repeated_row(spark):
+    docs = documents(spark, rows=[(0, "krastu velnok"), (1, "ñola bési")] * 500)
+    learned = train_language_model(docs.withColumn("lang", F.expr("IF(doc_id = 0, 'north', 'south')")), 5)
+    assert values(identify_languages(docs, learned).distinct(), "doc_id", "lang_pred") == [(0, "north"), (1, "south")]
+
+
 def test_without_anything_to_learn_from_all_is_undetermined(spark):
     untaught = train_language_model(documents(spark).withColumn("lang", F.lit("north")))
     identified = identify_languages(documents(spark, ["kra", None]), untaught)

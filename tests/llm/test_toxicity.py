@@ -58,6 +58,12 @@ def test_unknown_insults_are_learned_from_labels_and_their_company_is_not(spark)
     assert values(flagged, "doc_id") == list(range(0, 100, 5))
 
 
+def test_a_saved_lexicon_comes_back_whole(spark, tmp_path):
+    lexicon, path = ToxicityLexicon(LEXICON.terms, ("sore loser",), -3.25, 7.5), str(tmp_path / "lexicon.json")
+    lexicon.save(spark, path)
+    assert ToxicityLexicon.load(spark, path) == lexicon
+
+
 def test_without_labels_of_both_kinds_the_starter_terms_serve(spark):
     docs = documents(spark, ["you moron", "good morning"])
     for marks in ([], [(0, 1)]):

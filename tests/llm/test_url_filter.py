@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cartilha.llm.boosting import fit_forest
 from cartilha.llm.queries import URL_RULES
-from cartilha.llm.url_filter import filter_urls, seed_labels, train_url_model
+from cartilha.llm.url_filter import UrlModel, filter_urls, seed_labels, train_url_model
 from cartilha.operators.frames import literal_frame
 from tests.llm.support import prose, runs_python, with_clashes
 from tests.support.spark import plan_of, values
@@ -64,7 +64,7 @@ def test_boosting_learns_a_sum_that_one_shallow_tree_cannot(spark):
     assert boosted < 250 < 500 < errors()
 
 
-def test_trees_block_unseen_urls_by_their_shape_and_by_their_suffix(spark):
+def test_trees_block_unseen_urls_by_their_shape_and_by_their_suffix_also_once_saved(spark, tmp_path):
     chance = random.Random(17)
 
     def labelled(place):
@@ -75,5 +75,9 @@ def test_trees_block_unseen_urls_by_their_shape_and_by_their_suffix(spark):
 
     rows = list(map(labelled, range(1_000)))
     examples = literal_frame(spark, [*rows[200:], (None, False), ("http://x/", None)], "url string, blocked boolean")
-    judged = filter_urls(_pages(spark, enumerate(url for url, _ in rows[:200])), train_url_model(examples, n_trees=3))
+    unseen, model = _pages(spark, enumerate(url for url, _ in rows[:200])), train_url_model(examples, n_trees=3)
+    judged = filter_urls(unseen, model)
     assert values(judged.where("verdict = 'block'"), "page_id") == [place for place in range(200) if rows[place][1]]
+    model.save(spark, str(tmp_path))
+    again = filter_urls(unseen, UrlModel.load(spark, str(tmp_path)))
+    assert values(again, "page_id", "block_score") == values(judged, "page_id", "block_score")
