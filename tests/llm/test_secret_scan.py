@@ -41,7 +41,7 @@ def _spans(scanned):
 
 def _by_python(text):
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, (pattern, group, shortest) in SHAPES.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -71,6 +71,12 @@ def test_known_shapes_are_where_python_finds_them(spark):
     assert not runs_python(plan := plan_of(scanned)) and "Exchange" not in plan
 
 
+def test_an_assignment_starts_at_its_name_and_so_precedes_the_shapes_in_its_value(spark):
+    texts = ["\U0001f511 my_Api_Key' : 'abcdefgh'", f"token={'0f' * 16} passwd=1234567"]
+    found = _spans(scan_secrets(documents(spark, texts), cutoffs={}))
+    assert found == [[("assign", 5, 25)], [("assign", 0, 38), ("hex", 6, 38)]]
+
+
 @pytest.mark.parametrize("encoding", ["hex", "base64"])
 def test_random_tokens_fail_each_test_about_as_often_as_its_p_value_says(spark, encoding):
     results = randomness.battery(F.col("text"), F.lit(randomness.ALPHABETS[encoding]))
