@@ -16,7 +16,15 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# Session setting with the bytes of input files for which a shuffle starts with one more partition.
+INPUT_PER_PARTITION = "spark.cartilha.inputBytesPerPartition"
+# Of compressed Parquet, which is some twenty times as much once a task sorts its rows.
+_INPUT_BYTES_PER_TASK = 16 * 1024 * 1024
+
 _TUNING = {
+    # Versions are sorted on both sides of a shuffle, so a larger input must make more tasks and not larger ones.
+    "spark.sql.files.maxPartitionBytes": str(_INPUT_BYTES_PER_TASK),
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
     # No event is ever too late, so aggregations have no watermark and keep every key. That takes a disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -32,11 +40,6 @@ _TUNING = {
 }
 
 _INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
-# Of compressed Parquet, which is several times as much in a shuffle.
-_INPUT_BYTES_PER_PARTITION = 256 * 1024 * 1024
-
-# A task writes one file per year that it holds, so smaller tasks would leave very many small files.
-_CLUSTER_TUNING = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "512m"}
 
 # On one machine the inputs are a few small files, which are cheap to open and to list.
 _SINGLE_MACHINE_TUNING = {
@@ -79,7 +82,7 @@ def tune(spark: SparkSession) -> SparkSession:
     if on_one_machine(spark):
         sizing = _SINGLE_MACHINE_TUNING | {"spark.sql.shuffle.partitions": str(max(8, cores))}
     else:
-        sizing = _CLUSTER_TUNING | {"spark.sql.shuffle.partitions": str(max(200, 4 * cores))}
+        sizing = {"spark.sql.shuffle.partitions": str(max(200, 4 * cores))}
     for name, value in (_TUNING | sizing).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
@@ -93,7 +96,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
     """Raise that number to what the input calls for. Adaptive execution merges partitions, but splits no window's."""
-    if (needed := input_bytes // _INPUT_BYTES_PER_PARTITION) > shuffle_partitions(spark):
+    per_partition = int(spark.conf.get(INPUT_PER_PARTITION, str(_INPUT_BYTES_PER_TASK)))
+    if (needed := input_bytes // per_partition) > shuffle_partitions(spark):
         spark.conf.set(_INITIAL_PARTITIONS, str(needed))
 
 

@@ -58,9 +58,8 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
 
 
 def size_shuffles_for(spark: SparkSession, *folders: str) -> None:
-    """On a cluster, let shuffles start with enough partitions for the data in these folders."""
-    if not on_one_machine(spark):
-        size_shuffles(spark, sum(size_in_bytes(spark, folder) for folder in folders))
+    """Let shuffles start with enough partitions for the data in these folders."""
+    size_shuffles(spark, sum(size_in_bytes(spark, folder) for folder in folders))
 
 
 def read_json(spark: SparkSession, path: str) -> Any:

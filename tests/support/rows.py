@@ -106,3 +106,10 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
 
 def read_tables(folder: str | Path) -> dict[str, list[dict]]:
     return {name: pq.read_table(Path(folder, f"{name}.parquet")).to_pylist() for name in INPUT_SCHEMAS}
+
+
+def hollow_table(folder: Path, name: str, size: int) -> str:
+    """A folder with a table that is made up for the test: it has ``size`` bytes, all zero, and cannot be read."""
+    with (folder / f"{name}.parquet").open("wb") as file:
+        file.truncate(size)
+    return str(folder)

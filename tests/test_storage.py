@@ -136,7 +136,7 @@ def test_a_cluster_gets_partitions_for_its_cores_and_no_single_machine_settings(
 
 def test_shuffles_start_with_as_many_partitions_as_a_large_input_needs(spark):
     session = spark.newSession()
-    for input_bytes, partitions in ((2**20, 8), (2**45, 2**17), (2**40, 2**17)):
+    for input_bytes, partitions in ((2**20, 8), (2**45, 2**21), (2**40, 2**21)):
         size_shuffles(session, input_bytes)
         assert shuffle_partitions(session) == partitions
 
