@@ -58,7 +58,8 @@ class LiveLatency:
         *_, days = together(
             self.lake.spark,
             lambda: by_event.commit(number, updates),
-            lambda: by_bucket.commit(number, updates, retired=before),
+            # A bucket that was spread over all files would cost its reader a page of each.
+            lambda: by_bucket.commit(number, updates.repartitionByRange(*by_bucket.key), retired=before),
             lambda: buckets.commit(number, sizes.where("events > 0"), retired=sizes),
             lambda: Restriction(sizes.select("ingest_date")),
         )
