@@ -14,6 +14,7 @@ from tests.support.spark import stopping_at
 
 SORTING_JOBS = (
     "dq_key_defects",
+    "dead_letter_replay",
 )
 
 
