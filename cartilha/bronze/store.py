@@ -21,6 +21,7 @@ from cartilha.schema import (
     raw_schema,
     typed_schema,
 )
+from cartilha.session import size_streams
 from cartilha.sources import storage
 from cartilha.sources.dataset import Tables, file_stream
 from cartilha.sources.lake import Lake
@@ -102,6 +103,7 @@ class EventTable(Table):
         """Every event once, for a stream that first started when the ``layout`` was ``since``."""
         storage.make_folder(self.spark, self.path)
         absorbed = F.concat(F.lit("commit="), "commit").isin(since["absorbs"]) | F.col("commit").startswith(COMPACTED)
+        size_streams(self.spark, storage.size_in_bytes(self.spark, self.path))
         files = file_stream(self.spark).schema(self.schema).parquet(self.path)
         wanted = ~absorbed | own_folder().isin(since["folders"]) if since["folders"] else ~absorbed
         return retained(files.where(wanted), self.last_expired)

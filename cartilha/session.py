@@ -94,13 +94,23 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(_INITIAL_PARTITIONS, None) or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _partitions_for(spark: SparkSession, input_bytes: int) -> int:
+    return input_bytes // int(spark.conf.get(INPUT_PER_PARTITION, str(_INPUT_BYTES_PER_TASK)))
+
+
 def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
     """Raise that number to what the input calls for. Adaptive execution merges partitions, but splits no window's."""
-    per_partition = int(spark.conf.get(INPUT_PER_PARTITION, str(_INPUT_BYTES_PER_TASK)))
-    if (needed := input_bytes // per_partition) > shuffle_partitions(spark):
+    if (needed := _partitions_for(spark, input_bytes)) > shuffle_partitions(spark):
         spark.conf.set(_INITIAL_PARTITIONS, str(needed))
 
 
+def size_streams(spark: SparkSession, input_bytes: int) -> None:
+    """Raise the partitions of new streams to what their input calls for. A state ignores the adaptive settings."""
+    # A task sorts its rows both before and after it reads the state, so it gets half as many.
+    if (needed := _partitions_for(spark, 2 * input_bytes)) > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        spark.conf.set("spark.sql.shuffle.partitions", str(needed))
+
+
 def build_session(cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on the cluster that ``spark-submit`` names, or on ``cores`` local threads."""
     local = {} if cores is None else _SINGLE_MACHINE_STARTUP | {"spark.master": f"local[{cores}]"}

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from cartilha.operators.frames import literal_frame
 from cartilha.schema import EVENTS, INPUT_SCHEMAS, SNAPSHOTS
+from cartilha.session import size_streams
 from cartilha.sources import storage
 
 # A backlog is worked off in micro-batches of this many bytes per core, so that a stop loses little work.
@@ -56,6 +57,7 @@ class Dataset:
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of its files, including those that are added later."""
         self._require(name)
+        size_streams(self.spark, storage.size_in_bytes(self.spark, f"{self.folder}/{name}.parquet"))
         reader = file_stream(self.spark, files_per_batch).schema(INPUT_SCHEMAS[name])
         # The file source insists on a folder unless it is given a pattern, which matches a single file too.
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")

@@ -5,16 +5,22 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from cartilha.bronze.store import Bronze, event_table
 from cartilha.catalog import QUERIES
 from cartilha.operators.versions import latest_by
-from cartilha.session import shuffle_partitions, tune
+from cartilha.schema import EVENTS
+from cartilha.session import INPUT_PER_PARTITION, shuffle_partitions, tune
 from cartilha.sources.lake import Lake
-from tests.support.rows import hollow_table
+from cartilha.sources.storage import size_in_bytes
+from cartilha.streaming.runner import run_stream
+from cartilha.streaming.students import current_events
+from tests.support.rows import event, hollow_table, write_tables
 from tests.support.spark import stopping_at
 
 SORTING_JOBS = (
     "dq_key_defects",
     "dead_letter_replay",
+    "stream_to_silver_upsert",
 )
 
 
@@ -52,3 +58,27 @@ def test_the_rows_that_one_task_sorts_stay_level_when_the_input_grows_fourfold(s
         return current.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
 
     assert most_in_a_task(20_000) < 1.5 * most_in_a_task(5_000)
+
+
+def test_a_new_state_has_partitions_for_the_size_of_its_stream(spark, tmp_path):
+    session = spark.newSession()
+    folder = write_tables(tmp_path / "input", alunos_stream=[event(str(n), id_aluno=str(n)) for n in range(300)])
+    lake, places = Lake.scratch(session, folder), []
+    session.conf.set(INPUT_PER_PARTITION, size_in_bytes(session, f"{folder}/{EVENTS}.parquet") // 6)
+
+    def note_places(batch, number):
+        places.extend(row[0] for row in batch.select(F.spark_partition_id()).collect())
+
+    run_stream(lake, "students", current_events(lake.history.stream(EVENTS)), note_places)
+    assert (len(places), set(places)) == (300, set(range(12)))
+
+
+def test_landed_events_size_a_stream_too_and_a_small_table_lowers_nothing(spark, tmp_path):
+    session = spark.newSession()
+    lake = Lake.scratch(session, write_tables(tmp_path / "input", alunos_stream=[event("1")]))
+    landed = event_table(lake)
+    landed.partition("first").replace(lake.history.read(EVENTS).withColumn("message_id", F.lit(1).cast("long")))
+    for share in (size_in_bytes(session, landed.path) // 6, 2**30):
+        session.conf.set(INPUT_PER_PARTITION, share)
+        Bronze(Lake(session, lake.root)).stream_events(landed.layout())
+        assert session.conf.get("spark.sql.shuffle.partitions") == "12"
