@@ -21,6 +21,7 @@ SORTING_JOBS = (
     "dq_key_defects",
     "dead_letter_replay",
     "stream_to_silver_upsert",
+    "run_all",
 )
 
 
