@@ -22,6 +22,7 @@ SORTING_JOBS = (
     "dead_letter_replay",
     "stream_to_silver_upsert",
     "run_all",
+    "build_gold",
 )
 
 
