@@ -23,6 +23,7 @@ SORTING_JOBS = (
     "stream_to_silver_upsert",
     "run_all",
     "build_gold",
+    "build_silver",
 )
 
 
