@@ -24,6 +24,7 @@ SORTING_JOBS = (
     "run_all",
     "build_gold",
     "build_silver",
+    "gold_incremental_refresh",
 )
 
 
