@@ -25,6 +25,7 @@ SORTING_JOBS = (
     "build_gold",
     "build_silver",
     "gold_incremental_refresh",
+    "quality_daily_checks",
 )
 
 
