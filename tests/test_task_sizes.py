@@ -26,6 +26,7 @@ SORTING_JOBS = (
     "build_silver",
     "gold_incremental_refresh",
     "quality_daily_checks",
+    "quality_gate",
 )
 
 
