@@ -27,6 +27,7 @@ SORTING_JOBS = (
     "gold_incremental_refresh",
     "quality_daily_checks",
     "quality_gate",
+    "quality_report",
 )
 
 
