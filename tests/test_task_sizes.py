@@ -28,6 +28,7 @@ SORTING_JOBS = (
     "quality_daily_checks",
     "quality_gate",
     "quality_report",
+    "silver_alunos_upsert",
 )
 
 
