@@ -29,6 +29,7 @@ SORTING_JOBS = (
     "quality_gate",
     "quality_report",
     "silver_alunos_upsert",
+    "lake_event_expiry",
 )
 
 
