@@ -30,6 +30,7 @@ SORTING_JOBS = (
     "quality_report",
     "silver_alunos_upsert",
     "lake_event_expiry",
+    "silver_alunos_as_of",
 )
 
 
