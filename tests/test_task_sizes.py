@@ -31,6 +31,7 @@ SORTING_JOBS = (
     "silver_alunos_upsert",
     "lake_event_expiry",
     "silver_alunos_as_of",
+    "daily_cycle",
 )
 
 
