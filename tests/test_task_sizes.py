@@ -32,6 +32,7 @@ SORTING_JOBS = (
     "lake_event_expiry",
     "silver_alunos_as_of",
     "daily_cycle",
+    "student_version_history",
 )
 
 
