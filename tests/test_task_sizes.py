@@ -33,6 +33,7 @@ SORTING_JOBS = (
     "silver_alunos_as_of",
     "daily_cycle",
     "student_version_history",
+    "dq_cutoff_violations",
 )
 
 
