@@ -34,6 +34,7 @@ SORTING_JOBS = (
     "daily_cycle",
     "student_version_history",
     "dq_cutoff_violations",
+    "silver_alunos_event_time",
 )
 
 
