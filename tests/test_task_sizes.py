@@ -35,6 +35,7 @@ SORTING_JOBS = (
     "student_version_history",
     "dq_cutoff_violations",
     "silver_alunos_event_time",
+    "silver_clustered_layout",
 )
 
 
