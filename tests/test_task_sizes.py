@@ -36,6 +36,7 @@ SORTING_JOBS = (
     "dq_cutoff_violations",
     "silver_alunos_event_time",
     "silver_clustered_layout",
+    "silver_alunos",
 )
 
 
