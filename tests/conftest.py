@@ -20,6 +20,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.sql.warehouse.dir": str(shared / "warehouse"),
         "spark.sql.shuffle.partitions": "8",
         "spark.stage.maxConsecutiveAttempts": "100",
+        # Rows read are counted from the record of stages, of which Spark otherwise keeps only a thousand.
+        "spark.ui.retainedStages": "100000",
         # Days and hours are UTC whatever the session's zone, which only shows in a zone that is not.
         "spark.sql.session.timeZone": "America/Sao_Paulo",
     }
