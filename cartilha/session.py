@@ -5,8 +5,9 @@ No result depends on any setting in this module. They only make the jobs cheaper
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import partial
 from typing import TypeVar
 
@@ -20,6 +21,8 @@ Result = TypeVar("Result")
 INPUT_PER_PARTITION = "spark.cartilha.inputBytesPerPartition"
 # Of compressed Parquet, which is some twenty times as much once a task sorts its rows.
 _INPUT_BYTES_PER_TASK = 16 * 1024 * 1024
+# For files whose size says little. About as many versions as a task sorts after the shuffle.
+_ROWS_PER_TASK = 500_000
 
 _TUNING = {
     # Versions are sorted on both sides of a shuffle, so a larger input must make more tasks and not larger ones.
@@ -40,6 +43,7 @@ _TUNING = {
 }
 
 _INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_SCAN_PARTITIONS = "spark.sql.files.minPartitionNum"
 
 # On one machine the inputs are a few small files, which are cheap to open and to list.
 _SINGLE_MACHINE_TUNING = {
@@ -111,6 +115,24 @@ def size_streams(spark: SparkSession, input_bytes: int) -> None:
         spark.conf.set("spark.sql.shuffle.partitions", str(needed))
 
 
+@contextmanager
+def scans_sized_for(spark: SparkSession, rows: int) -> Iterator[None]:
+    """For the length of the block, cut scans into enough tasks for so many rows, however few bytes those take."""
+    chosen, needed = spark.conf.get(_SCAN_PARTITIONS, None), rows // _ROWS_PER_TASK
+    usual = spark.conf.get("spark.sql.leafNodeDefaultParallelism", None) or spark.sparkContext.defaultParallelism
+    if needed <= int(chosen or usual):
+        yield
+        return
+    spark.conf.set(_SCAN_PARTITIONS, str(needed))
+    try:
+        yield
+    finally:
+        if chosen is None:
+            spark.conf.unset(_SCAN_PARTITIONS)
+        else:
+            spark.conf.set(_SCAN_PARTITIONS, chosen)
+
+
 def build_session(cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on the cluster that ``spark-submit`` names, or on ``cores`` local threads."""
     local = {} if cores is None else _SINGLE_MACHINE_STARTUP | {"spark.master": f"local[{cores}]"}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cartilha.operators.joins import lookup
 from cartilha.schema import SNAPSHOTS, STUDENTS
-from cartilha.session import in_parallel
+from cartilha.session import in_parallel, scans_sized_for
 from cartilha.silver.history import students_as_of
 from cartilha.silver.tables import DIMENSION, SILVER_TABLES, STUDENT_RANK, SilverView, student_versions
 from cartilha.sources.dataset import Tables
@@ -42,7 +42,10 @@ def rebuild_silver(
     view = SilverView(bronze, scheduled)
     # Planned up front, so that a missing input stops the job before anything is written.
     plans = in_parallel(lake.spark, lambda name: stamped(view.read(name)), names)
-    staged = in_parallel(lake.spark, lambda name: silver_table(lake, name, scheduled).stage(plans[name]), names)
+    # Daily snapshots are clustered, and compress so well that a split by size holds too many rows for one sort.
+    clustered_rows = bronze.read(STUDENTS.name).count() if scheduled and STUDENTS.name in names else 0
+    with scans_sized_for(lake.spark, clustered_rows):
+        staged = in_parallel(lake.spark, lambda name: silver_table(lake, name, scheduled).stage(plans[name]), names)
     return lake.silver.publish(staged)
 
 

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import functions as F
 
 from cartilha.bronze.store import Bronze, event_table
 from cartilha.catalog import QUERIES
 from cartilha.operators.versions import latest_by
-from cartilha.schema import EVENTS
+from cartilha.schema import EVENTS, INPUT_SCHEMAS
 from cartilha.session import INPUT_PER_PARTITION, shuffle_partitions, tune
+from cartilha.silver.build import rebuild_silver
 from cartilha.sources.lake import Lake
+from cartilha.sources.layer import ServedTable
 from cartilha.sources.storage import size_in_bytes
 from cartilha.streaming.runner import run_stream
 from cartilha.streaming.students import current_events
@@ -55,6 +59,24 @@ def test_a_scan_is_cut_by_size_however_few_cores_there_are(spark, tmp_path):
     assert lake.history.read("alunos").rdd.getNumPartitions() == 16
 
 
+def test_a_scheduled_rebuild_cuts_well_compressed_students_by_their_rows(spark, tmp_path):
+    session, stage, scanned = spark.newSession(), ServedTable.stage, []
+    session.conf.set("spark.sql.leafNodeDefaultParallelism", "1")
+    blank = (F.lit(None).cast(field.dataType).alias(field.name) for field in INPUT_SCHEMAS["alunos"])
+    session.range(1_000_000, numPartitions=4).select(*blank).write.parquet(f"{tmp_path}/alunos.parquet")
+    lake = Lake.scratch(session, str(tmp_path))
+
+    def note_tasks(table, rows):
+        tasks = lake.history.read("alunos").groupBy(F.spark_partition_id()).count()
+        scanned.extend(task["count"] for task in tasks.collect())
+        return stage(table, rows)
+
+    with patch.object(ServedTable, "stage", note_tasks):
+        assert rebuild_silver(lake, lake.history, ("alunos",), scheduled=True) == {"alunos": 1}
+    assert scanned == [500_000, 500_000]
+    assert lake.history.read("alunos").rdd.getNumPartitions() == 1
+
+
 def test_shuffle_partitions_are_not_merged_into_large_tasks(spark):
     session = tune(spark.newSession())
     session.conf.set("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
