@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import add, and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartilha.operators.skew import SALT, HotKeys
@@ -26,6 +26,11 @@ def _size_in_bytes(table: DataFrame) -> Column:
     return F.sum(reduce(add, texts, F.lit(16 * len(table.columns)).cast("long")))
 
 
+def fits_broadcast(spark: SparkSession, size: int, limit: int = DEFAULT_BROADCAST_LIMIT) -> bool:
+    """Whether so many bytes may be sent to every executor. ``limit`` holds where the session sets none."""
+    return size <= int(spark.conf.get(BROADCAST_LIMIT, str(limit)))
+
+
 def join_on_values(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which null equals null. The key columns of ``left`` are kept."""
     # A sort-merge join is quickest when its first key column tells most rows apart, which a year does not.
@@ -54,7 +59,7 @@ class Lookup:
     ) -> None:
         self.rows, (size, *self.metrics) = materialize_measured(table, _size_in_bytes(table), *metrics)
         self.is_empty = size is None
-        self.is_small = (size or 0) <= int(table.sparkSession.conf.get(BROADCAST_LIMIT, str(limit)))
+        self.is_small = fits_broadcast(table.sparkSession, size or 0, limit)
         self._on = list(on)
         self._match_nulls = match_nulls
 

@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cartilha.operators.joins import join_on_values
+from cartilha.operators.joins import fits_broadcast, join_on_values
 from cartilha.operators.versions import latest_by
 from cartilha.sources import storage
 from cartilha.sources.table import Table
 
 _MOST_PATCHES = 16
+# In a broadcast, a key takes about this many times the bytes that its whole row takes in a compressed file.
+_BROADCAST_GROWTH = 4
 
 
 @dataclass(frozen=True)
@@ -74,6 +76,9 @@ class Layer:
             return whole
         patched = self.patch_rows(version)
         keys = patched.select(*version.key)
+        if not fits_broadcast(self.spark, _BROADCAST_GROWTH * self.patch_bytes(version)):
+            # Spark would judge the keys by their share of the files, and broadcast millions of them.
+            keys = keys.hint("merge")
         if version.rank:
             rivals = join_on_values(whole, keys, version.key, "left_semi")
             patched = patched.unionByName(rivals, allowMissingColumns=True)
@@ -84,6 +89,10 @@ class Layer:
         schema = StructType.fromJson(version.schema).add("_retired", "boolean").add("_patch", "long")
         return self._scan(f"{version.folder}-patches", schema, *(f"_patch={number}" for number in version.patches))
 
+    def patch_bytes(self, version: Version) -> int:
+        folders = (f"{self.path}/{version.folder}-patches/_patch={number}" for number in version.patches)
+        return sum(storage.size_in_bytes(self.spark, folder) for folder in folders)
+
     def folders(self) -> list[str]:
         """The folders that hold what is served."""
         stems = (f"{self.path}/{version.folder}" for version in self.versions().values())
@@ -145,8 +154,7 @@ class ServedTable:
             changes = changes.unionByName(retired.withColumn("_retired", F.lit(True)), allowMissingColumns=True)
         version = replace(version, patches=(*version.patches, self._write_patch(version, changes)))
         if len(version.patches) > _MOST_PATCHES:
-            sizes = (storage.size_in_bytes(spark, f"{self.path}-patches/_patch={number}") for number in version.patches)
-            if 4 * sum(sizes) >= storage.size_in_bytes(spark, self.path):
+            if 4 * self.layer.patch_bytes(version) >= storage.size_in_bytes(spark, self.path):
                 version = self.stage(replace(self.layer, pinned={self.name: version}).read(self.name))
             else:
                 merged = latest_by(self.layer.patch_rows(version), version.key, (*version.rank, "_patch"))

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from cartilha.bronze.store import Bronze, event_table
 from cartilha.catalog import QUERIES
+from cartilha.operators.frames import literal_frame
+from cartilha.operators.joins import BROADCAST_LIMIT
 from cartilha.operators.versions import latest_by
 from cartilha.schema import EVENTS, INPUT_SCHEMAS
 from cartilha.session import INPUT_PER_PARTITION, shuffle_partitions, tune
@@ -19,7 +21,7 @@ from cartilha.sources.storage import size_in_bytes
 from cartilha.streaming.runner import run_stream
 from cartilha.streaming.students import current_events
 from tests.support.rows import event, hollow_table, write_tables
-from tests.support.spark import stopping_at
+from tests.support.spark import plan_of, stopping_at, values
 
 SORTING_JOBS = (
     "dq_key_defects",
@@ -98,6 +100,17 @@ def test_the_rows_that_one_task_sorts_stay_level_when_the_input_grows_fourfold(s
     assert most_in_a_task(20_000) < 1.5 * most_in_a_task(5_000)
 
 
+def test_the_keys_of_large_patches_are_not_sent_to_every_task(spark, tmp_path):
+    session, columns = spark.newSession(), "id string, version int"
+    table = ServedTable(Lake(session, str(tmp_path)).silver, "rows", key=("id",), rank=("version",))
+    table.replace(literal_frame(session, [(None, 1), ("a", 1), ("b", 3), ("c", 1)], columns))
+    table.patch(literal_frame(session, [(None, 2), ("a", 2), ("a", 2), ("b", 2), ("d", 2)], columns))
+    for limit, is_broadcast in ((2**20, True), (size_in_bytes(session, f"{table.path}-patches"), False)):
+        session.conf.set(BROADCAST_LIMIT, limit)
+        assert ("BroadcastExchange" in plan_of(table.read())) == is_broadcast
+        assert values(table.read(), "id", "version") == [(None, 2), ("a", 2), ("b", 3), ("c", 1), ("d", 2)]
+
+
 def test_a_new_state_has_partitions_for_the_size_of_its_stream(spark, tmp_path):
     session = spark.newSession()
     folder = write_tables(tmp_path / "input", alunos_stream=[event(str(n), id_aluno=str(n)) for n in range(300)])
